@@ -16,10 +16,18 @@ from pyspark.sql.types import IntegerType, TimestampType
 
 from fleetlake.functions.measures import total
 from fleetlake.functions.parsing import parse_stamp, parse_year
-from fleetlake.functions.text import is_filled
+from fleetlake.functions.text import is_filled, translated
 from fleetlake.operators.joins import lookup_join
 from fleetlake.session import run_together
-from fleetlake.sources.extracts import RAW_TABLES, BrandKeywords, Contracts, DeliveredLines, Extract, FleetLog, Installers
+from fleetlake.sources.extracts import (
+    RAW_TABLES,
+    BrandKeywords,
+    Contracts,
+    DeliveredLines,
+    Extract,
+    FleetLog,
+    Installers,
+)
 from fleetlake.sources.ledger import Ledger
 from fleetlake.sources.scratch import cached
 from fleetlake.sources.tables import Table
@@ -34,8 +42,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
 def distinct_lines(delivered: DeliveredLines) -> DataFrame:
     """Each line once, with how often it came (``copies``) and whether its file has a good header."""
-    headers = F.create_map(*(F.lit(text) for raw in RAW_TABLES for text in (raw.name, ",".join(raw.schema.names))))
-    header = F.try_element_at(headers, "origem")
+    header = translated("origem", {raw.name: ",".join(raw.schema.names) for raw in RAW_TABLES})
     is_good = F.col("texto").isin(header, F.concat(F.lit(_BYTE_ORDER_MARK), header))
     file = F.struct("id_arquivo", "origem").alias("file")
     good_files = delivered.rows.where((F.col("num_linha") == 1) & is_good).select(file, F.lit(True).alias("header_ok"))

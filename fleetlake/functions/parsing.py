@@ -7,11 +7,11 @@ sources mean (``1e3``, ``2024-03-05``) and would pay for an exception on every b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions.text import WHITE_SPACE, as_column, trimmed
+from fleetlake.functions.text import ANY_SPACE, as_column, trimmed
 
 MONEY = "decimal(38,9)"
 
-_PADDING = f"[{WHITE_SPACE}]*+"
+_PADDING = f"{ANY_SPACE}*+"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 _DAY_MONTH_YEAR = rf"\A{_PADDING}([0-9]{{1,2}})/([0-9]{{1,2}})/(?!0000)([0-9]{{4}}){_PADDING}\z"
 _STAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})? UTC\z"

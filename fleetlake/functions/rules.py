@@ -7,14 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlake import vocabulary as V
-from fleetlake.functions.text import clean, empty_as_null
+from fleetlake.functions.text import clean, empty_as_null, translated
 
 
 def vehicle_line(category: Column | str) -> Column:
     """The clean category, with synonyms merged into the line that they stand for."""
-    lines = [F.lit(text) for line, synonyms in V.LINE_SYNONYMS.items() for name in synonyms for text in (name, line)]
+    lines = {name: line for line, synonyms in V.LINE_SYNONYMS.items() for name in synonyms}
     category = clean(category)
-    return F.coalesce(F.try_element_at(F.create_map(*lines), category), category)
+    return F.coalesce(translated(category, lines), category)
 
 
 def says_yes(flag: Column | str) -> Column:

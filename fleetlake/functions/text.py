@@ -1,16 +1,18 @@
 """Canonical forms of hand-typed text. Each takes a column or its name and gives null for null."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property. Spark's own trim knows only the plain space.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-)
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+
+# The same within a pattern, where a class that lists them one by one is several times slower.
+ANY_SPACE = r"\p{IsWhite_Space}"
 
 # What ends a word: white space, and ASCII punctuation other than apostrophe, backtick and "=".
-WORD_BREAKS = WHITE_SPACE + r'!"#$%&()*+,\-./:;<>?@\[\\\]^_{|}~'
+WORD_BREAKS = ANY_SPACE + r'!"#$%&()*+,\-./:;<>?@\[\\\]^_{|}~'
 
 
 def as_column(value: Column | str) -> Column:
@@ -38,8 +40,12 @@ def title(text: Column | str) -> Column:
 
     Unlike ``initcap``, this also starts a word after punctuation: ``embu-guaçu`` is ``Embu-Guaçu``.
     """
-    words = F.regexp_extract_all(lowered(text), F.lit(f"[^{WORD_BREAKS}]*+[{WORD_BREAKS}]?"), 0)
-    return F.array_join(F.transform(words, lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1)), "")
+    pieces = F.regexp_extract_all(lowered(text), F.lit(f"[^{WORD_BREAKS}]++[{WORD_BREAKS}]?|[{WORD_BREAKS}]"), 0)
+    return F.array_join(F.transform(pieces, _capitalized), "")
+
+
+def _capitalized(word: Column) -> Column:
+    return F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
 
 
 def digits(text: Column | str) -> Column:
@@ -72,6 +78,11 @@ def model_name(text: Column | str) -> Column:
     return clean(F.translate(text, "-.", "  "))
 
 
+def translated(text: Column | str, table: Mapping[str, str]) -> Column:
+    """The table's entry for the text; null if it has none."""
+    return F.try_element_at(F.create_map(*(F.lit(word) for entry in table.items() for word in entry)), as_column(text))
+
+
 def is_filled(text: Column | str) -> Column:
     """Holds for text that is neither null nor empty."""
     return as_column(text) != ""

@@ -1,39 +1,54 @@
-"""The dashboard's views: the partner ranking, the bottleneck map, the funnel and the cost audit."""
+"""The dashboard's views: the partner ranking, the bottleneck map, the funnel and the cost audit.
+
+A view starts from the nearest layer that it is given: the mart in ``gold_dir``, else the star schema in
+``silver_dir``, else the raw rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions import rules
 from fleetlake.functions.measures import ratio
-from fleetlake.gold.marts import build_operations, build_partners, operational_facts
+from fleetlake.gold.marts import OPERATIONS, PARTNERS, build_operations, build_partners, operational_facts
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.ranking import with_ranks
 from fleetlake.silver.star import Star
 from fleetlake.sources.scratch import materialize
+from fleetlake.sources.tables import stored_or_built
 
 FUNNEL_STAGES = ("contracted", "shipped", "delivered", "installed")
 
 _PARTNER = ("nome_instalador", "cidade_base", "uf")
 
 
-def partner_figures(spark: SparkSession, bronze_dir: str, *measures: str) -> DataFrame:
-    """The named measures of the partner mart, computed once for a view that reads them several times."""
-    star = Star(spark, bronze_dir)
-    return materialize(build_partners(star.facts, star.installers).select(*_PARTNER, *measures))
+def partner_figures(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None, gold_dir: str | None, *measures: str
+) -> DataFrame:
+    """The named measures of the partner mart, computed at most once for a view that reads them several times."""
+
+    def compute() -> DataFrame:
+        star = Star(spark, bronze_dir, silver_dir)
+        return materialize(build_partners(star.facts, star.installers).select(*_PARTNER, *measures))
+
+    return stored_or_built(spark, gold_dir, PARTNERS, compute).select(*_PARTNER, *measures)
 
 
-def partner_efficiency_ranking(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def partner_efficiency_ranking(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Rank installers nationally and within their state: most installations first, then least backlog."""
     installed, pending = F.col("qtd_instalados"), F.col("qtd_pendentes")
-    partners = partner_figures(spark, bronze_dir, "qtd_instalados", "qtd_pendentes")
+    partners = partner_figures(spark, bronze_dir, silver_dir, gold_dir, "qtd_instalados", "qtd_pendentes")
     rated = partners.withColumn("completion_rate", ratio(installed, installed + pending))
     return with_ranks(rated, [-installed, pending], {"national_rank": [], "state_rank": ["uf"]})
 
 
-def partner_cost_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def partner_cost_audit(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Set each installer's average ticket against its state's, and give its share of all pay."""
     orders, paid = "total_ordens_servico", "valor_total_repassado"
-    partners = partner_figures(spark, bronze_dir, orders, paid).withColumns(
+    partners = partner_figures(spark, bronze_dir, silver_dir, gold_dir, orders, paid).withColumns(
         # Wrapped in a struct, the null state is a key like any other.
         {"average_ticket": ratio(paid, orders), "state": F.struct("uf")}
     )
@@ -43,16 +58,23 @@ def partner_cost_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
         .agg(ratio(F.sum(paid), F.sum(orders)).alias("state_ticket"))
     )
     share = ratio(paid, partners.agg(F.sum(paid)).scalar()).alias("payout_share")
-    return lookup_join(partners, states, "state").select(*_PARTNER, orders, paid, "average_ticket", "state_ticket", share)
+    return lookup_join(partners, states, "state").select(
+        *_PARTNER, orders, paid, "average_ticket", "state_ticket", share
+    )
 
 
-def state_bottleneck_heatmap(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def state_bottleneck_heatmap(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Show how heavily each state is burdened with trackers in transit or lying idle."""
+    mart = stored_or_built(
+        spark, gold_dir, OPERATIONS, lambda: build_operations(Star(spark, bronze_dir, silver_dir).facts)
+    )
     idle = "qtd_estoque_parado"
     # The mart has one row per state, so a single window holds it.
     most_idle_first = Window.orderBy(F.desc(idle))
     all_states = most_idle_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return build_operations(Star(spark, bronze_dir).facts).select(
+    return mart.select(
         "uf_entrega",
         "total_veiculos",
         "qtd_em_transito",
@@ -64,12 +86,12 @@ def state_bottleneck_heatmap(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def operational_funnel(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def operational_funnel(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Count, per state, the vehicles that got as far as each step from contract to installation."""
     furthest = F.when(rules.is_installed(), 3).when(rules.has_arrived(), 2).when(rules.is_sent(), 1).otherwise(0)
     reached = F.array(*(F.count_if(furthest >= step) for step in range(len(FUNNEL_STAGES))))
     return (
-        operational_facts(Star(spark, bronze_dir).facts)
+        operational_facts(Star(spark, bronze_dir, silver_dir).facts)
         .groupBy("uf_entrega")
         .agg(reached.alias("reached"))
         .select("*", F.posexplode("reached").alias("step", "vehicles"))

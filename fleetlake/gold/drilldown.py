@@ -9,12 +9,14 @@ from fleetlake.operators.joins import lookup_join
 from fleetlake.silver.dimensions import build_vehicles_by_plate
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import BrandKeywords, Contracts
-from fleetlake.sources.tables import Table
+from fleetlake.sources.tables import Table, stored_or_built
 
 
-def installation_360(spark: SparkSession, bronze_dir: str, gold_dir: str | None = None) -> DataFrame:
+def installation_360(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Publish each installation with its member, its tracker and the days spent in each step."""
-    star = Star(spark, bronze_dir)
+    star = Star(spark, bronze_dir, silver_dir)
     members = star.members.select("id_associado", "nome_associado", F.col("uf").alias("member_uf"))
     wide = lookup_join(lookup_join(star.facts, members, "id_associado"), star.devices, "id_dispositivo").select(
         "id_instalacao",
@@ -34,7 +36,7 @@ def installation_360(spark: SparkSession, bronze_dir: str, gold_dir: str | None
     return Table(spark, gold_dir, "installation_360").replace(wide)
 
 
-def portfolio_rollup(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def portfolio_rollup(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Give the portfolio's measures with every subtotal over month, state and line.
 
     ``level`` adds 4 where the month is left out, 2 for the state and 1 for the line.
@@ -46,7 +48,7 @@ def portfolio_rollup(spark: SparkSession, bronze_dir: str) -> DataFrame:
     sums = portfolio_sums()
     resummed = [F.sum(name).alias(name) for name in sums]
     in_several_cells = F.count("*").over(Window.partitionBy("id_instalacao")) > 1
-    star = Star(spark, bronze_dir)
+    star = Star(spark, bronze_dir, silver_dir)
     return (
         portfolio_rows(star.facts, star.vehicles, star.members)
         .groupBy(*PORTFOLIO_KEYS, "id_instalacao")
@@ -64,12 +66,16 @@ def portfolio_rollup(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def fleet_brand_mix(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def fleet_brand_mix(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Break the vehicle base down by line and brand, with book value and each brand's share."""
+
+    def vehicles() -> DataFrame:
+        return build_vehicles_by_plate(Contracts.read(spark, bronze_dir), BrandKeywords.read(spark, bronze_dir))
+
     largest_first = Window.partitionBy("linha_veiculo").orderBy(F.desc("vehicles"))
     whole_line = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        build_vehicles_by_plate(Contracts.read(spark, bronze_dir), BrandKeywords.read(spark, bronze_dir))
+        stored_or_built(spark, silver_dir, "dim_vehicles_by_plate", vehicles)
         .groupBy("linha_veiculo", "marca")
         .agg(
             F.count("*").alias("vehicles"),

@@ -1,4 +1,8 @@
-"""The three marts: the portfolio, the state of operations, and the partner network."""
+"""The three marts: the portfolio, the state of operations, and the partner network.
+
+The ``build_`` functions only describe a mart. The ``agg_`` jobs replace the stored one and return it in
+display order. They read the silver tables stored in ``silver_dir``, and derive the others from the raw rows.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,21 +132,27 @@ def build_partners(facts: DataFrame, installers: DataFrame) -> DataFrame:
     return lookup_join(partners, work, "id_instalador", "inner").drop("id_instalador")
 
 
-def agg_portfolio_profile(spark: SparkSession, bronze_dir: str, gold_dir: str | None = None) -> DataFrame:
+def agg_portfolio_profile(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Publish the portfolio mart: contracts and protected value by month, state and line."""
-    star = Star(spark, bronze_dir)
+    star = Star(spark, bronze_dir, silver_dir)
     mart = build_portfolio(star.facts, star.vehicles, star.members)
     return in_display_order(PORTFOLIO, Table(spark, gold_dir, PORTFOLIO).replace(mart))
 
 
-def agg_operation_status(spark: SparkSession, bronze_dir: str, gold_dir: str | None = None) -> DataFrame:
+def agg_operation_status(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Publish the operations mart: trackers in transit, idle, installed and without consent, per state."""
-    mart = build_operations(Star(spark, bronze_dir).facts)
+    mart = build_operations(Star(spark, bronze_dir, silver_dir).facts)
     return in_display_order(OPERATIONS, Table(spark, gold_dir, OPERATIONS).replace(mart))
 
 
-def agg_partner_ranking(spark: SparkSession, bronze_dir: str, gold_dir: str | None = None) -> DataFrame:
+def agg_partner_ranking(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Publish the partner mart: orders, installations, backlog, pay and lead times of each installer."""
-    star = Star(spark, bronze_dir)
+    star = Star(spark, bronze_dir, silver_dir)
     mart = build_partners(star.facts, star.installers)
     return in_display_order(PARTNERS, Table(spark, gold_dir, PARTNERS).replace(mart))

@@ -68,6 +68,10 @@ def cohort_retention(spark: SparkSession, bronze_dir: str) -> DataFrame:
         .withColumns({"cohort": month_label("started"), "today": contracts.last_day()})
         .withColumn("horizon_days", F.explode(F.lit(list(HORIZON_DAYS))))
         .groupBy("cohort", "horizon_days")
-        .agg(F.count("*").alias("contracts"), F.count_if(observed).alias("observed"), F.count_if(retained).alias("retained"))
+        .agg(
+            F.count("*").alias("contracts"),
+            F.count_if(observed).alias("observed"),
+            F.count_if(retained).alias("retained"),
+        )
         .withColumn("retention", ratio("retained", "observed"))
     )

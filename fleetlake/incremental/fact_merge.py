@@ -1,34 +1,50 @@
-"""Bringing the per-plate fact up to date with new loads."""
+"""Bringing the per-plate fact up to date with new loads, without reading earlier contract or log rows.
+
+The fact holds all that it takes from a contract, but not all that it takes from an order: an order can come
+before its contract, or name an installer who is listed only later. So each plate's current order is kept in
+a second table beside it.
+"""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.operators.changes import UNCHANGED, with_change
+from fleetlake.operators.changes import with_change
 from fleetlake.operators.joins import lookup_join
+from fleetlake.operators.latest import first_by
 from fleetlake.operators.reshape import union_all
-from fleetlake.silver.facts import PLATE_FACT_COLUMNS, build_installations_by_plate
+from fleetlake.silver.facts import PLATE_CONTRACT_COLUMNS, join_by_plate, plate_contracts, plate_orders
 from fleetlake.sources.extracts import Contracts, FleetLog, Installers
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import KeyedTable
 
 
-def affected_plates(facts: DataFrame, contracts: Contracts, log: FleetLog, installers: Installers) -> DataFrame:
+def affected_plates(orders: DataFrame, contracts: Contracts, log: FleetLog, installers: Installers) -> DataFrame:
     """The plates that new rows can change: their own, and those whose order names a newly listed installer."""
     relisted = installers.select("nome_instalador").distinct()
-    repriced = lookup_join(facts.select("placa", "nome_instalador"), relisted, "nome_instalador", "left_semi")
+    repriced = lookup_join(orders.select("placa", "nome_instalador"), relisted, "nome_instalador", "left_semi")
     return union_all(rows.select("placa") for rows in (contracts, log, repriced)).distinct()
 
 
-def merge_loads(table: KeyedTable, contracts: Contracts, log: FleetLog, installers: Installers, since: datetime) -> None:
-    """Recompute the plates affected by the rows loaded ``since``, and upsert those that came out different.
+def merge_loads(
+    facts: KeyedTable, orders: KeyedTable, contracts: Contracts, log: FleetLog, installers: Installers, since: datetime
+) -> None:
+    """Recompute the plates affected by the rows loaded ``since``. The tables hold all earlier loads.
 
-    Only those plates' raw rows are aggregated, and the table changes in a single commit.
+    The fact changes in a single commit, after the orders. A merge that stops in between is simply run again.
     """
-    new_rows = (extract.loaded(since=since) for extract in (contracts, log, installers))
-    plates = materialize(affected_plates(table.read(), *new_rows))
-    fresh = build_installations_by_plate(contracts.among(plates), log.among(plates), installers)
-    table.upsert(with_change(fresh, table.matching(plates), "placa").where(f"change != '{UNCHANGED}'").drop("change"))
+    contracts, log = contracts.loaded(since=since), log.loaded(since=since)
+    orders.upsert(plate_orders(log))
+    plates = materialize(affected_plates(orders.read(), contracts, log, installers.loaded(since=since)))
+    versions = union_all(
+        [
+            facts.matching(plates).select(*PLATE_CONTRACT_COLUMNS, F.lit(False).alias("is_new")),
+            plate_contracts(contracts).withColumn("is_new", F.lit(True)),
+        ]
+    )
+    current = first_by(versions, ["placa"], [F.desc("is_new")])
+    facts.upsert(join_by_plate(current, orders.matching(plates), installers))
 
 
 def fct_incremental_merge(
@@ -42,10 +58,12 @@ def fct_incremental_merge(
     A table that does not exist yet starts from the earlier loads. Returns the fact, each row marked
     with its ``change`` since that start.
     """
-    extracts = [raw.read(spark, bronze_dir) for raw in (Contracts, FleetLog, Installers)]
-    table = KeyedTable(spark, silver_dir, "fct_installations_merged", ["placa"])
-    if not table.exists:
-        table.replace(build_installations_by_plate(*(extract.loaded(before=cutoff) for extract in extracts)))
-    merge_loads(table, *extracts, since=cutoff)
-    after, before = (rows.select(*PLATE_FACT_COLUMNS) for rows in (table.read(), table.read_initial()))
-    return with_change(after, before, "placa")
+    contracts, log, installers = (raw.read(spark, bronze_dir) for raw in (Contracts, FleetLog, Installers))
+    facts = KeyedTable(spark, silver_dir, "fct_installations_merged", ["placa"])
+    orders = KeyedTable(spark, silver_dir, "fct_installations_merged_orders", ["placa"])
+    if not facts.exists:
+        earlier_orders = orders.replace(plate_orders(log.loaded(before=cutoff)))
+        earlier_contracts = plate_contracts(contracts.loaded(before=cutoff))
+        facts.replace(join_by_plate(earlier_contracts, earlier_orders, installers.loaded(before=cutoff)))
+    merge_loads(facts, orders, contracts, log, installers, since=cutoff)
+    return with_change(facts.read(), facts.read_initial(), "placa")

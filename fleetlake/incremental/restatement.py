@@ -66,7 +66,7 @@ def portfolio_late_restatement(
     table = KeyedTable(spark, gold_dir, f"{PORTFOLIO}_by_month", [_MONTH], partition_by=[_MONTH])
 
     def portfolio(before: datetime | None) -> DataFrame:
-        star = Star(spark, bronze_dir, before)
+        star = Star(spark, bronze_dir, before=before)
         return build_portfolio(star.facts, star.vehicles, star.members)
 
     def publish_once() -> None:

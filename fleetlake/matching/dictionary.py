@@ -82,7 +82,8 @@ def keyword_suggestions(
             F.max(branded).alias("agreeing"),
             total("count", where=F.isnull("known_brand")).alias("unknown_vehicles"),
         )
-        .where((F.col("support") >= min_support) & (F.col("agreeing") * 100 >= F.col("support") * min_agreement_percent))
+        .where(F.col("support") >= min_support)
+        .where(F.col("agreeing") * 100 >= F.col("support") * min_agreement_percent)
     )
     dictionary = BrandKeywords.read(spark, bronze_dir).dictionary().where(is_filled("keyword"))
     return with_keyword_hits(reliable, "word", dictionary).where(F.size("hits") == 0).drop("hits")

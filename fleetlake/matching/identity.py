@@ -33,7 +33,9 @@ def member_contact_groups(spark: SparkSession, bronze_dir: str, max_holders: int
         members.select("cpf")
         .distinct()
         .join(groups, "cpf", "left")
-        .select("cpf", F.coalesce("group_id", "cpf").alias("group_id"), F.coalesce("count", F.lit(1)).alias("group_size"))
+        .select(
+            "cpf", F.coalesce("group_id", "cpf").alias("group_id"), F.coalesce("count", F.lit(1)).alias("group_size")
+        )
     )
 
 

@@ -13,7 +13,7 @@ from fleetlake.functions import rules
 from fleetlake.functions.measures import ratio
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.ranking import with_ranks
-from fleetlake.sources.extracts import Contracts, FleetLog, Installers
+from fleetlake.sources.extracts import STEP_DATES, Contracts, FleetLog, Installers
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import Table
 
@@ -70,14 +70,15 @@ def installation_anomaly_scores(spark: SparkSession, bronze_dir: str, model_dir:
     installers = Installers.read(spark, bronze_dir).current("uf", "atende_pesados", "preco_padrao", "preco_pesados")
     fitted = (
         FleetLog.read(spark, bronze_dir)
-        .current("nome_instalador", "uf", "logged_price", "data_envio", "data_entrega", "data_instalacao", "status_instalacao")
+        .current("nome_instalador", "uf", "logged_price", *STEP_DATES, "status_instalacao")
         .where(rules.is_installed() | rules.is_removed())
         .join(contracts, "placa", "left")
     )
     installations = materialize(
         lookup_join(fitted, installers.withColumnRenamed("uf", "uf_base"), "nome_instalador")
         .withColumn("list_price", rules.list_price())
-        .select("placa", "nome_instalador", "uf", "linha_veiculo", "logged_price", "list_price", _signals().alias("cells"))
+        .withColumn("cells", _signals())
+        .select("placa", "nome_instalador", "uf", "linha_veiculo", "logged_price", "list_price", "cells")
     )
     scores = score_anomalies(installations, Table(spark, model_dir, "installation_profile"))
     scored = installations.drop("cells").join(scores, "placa", "left").fillna({"score": 0.0})

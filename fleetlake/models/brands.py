@@ -66,7 +66,7 @@ def brand_classifier(spark: SparkSession, bronze_dir: str, model_dir: str | None
     ).where(F.isnotnull("model_token"))
     votes = learn_votes(vehicles.where("known_brand IS NOT NULL AND NOT holdout"))
     brands = materialize(predict_brands(vehicles, Table(spark, model_dir, "brand_classifier").replace(votes)))
-    predictions = lookup_join(vehicles, brands, "model_token").select("placa", "known_brand", "holdout", "predicted_brand")
+    predictions = lookup_join(vehicles, brands, "model_token").drop("model_token")
     is_right = F.col("known_brand").eqNullSafe(F.col("predicted_brand")).cast("int")
     metrics = predictions.where("known_brand IS NOT NULL AND holdout").agg(
         F.count("*").alias("holdout_rows"), F.avg(is_right).alias("accuracy")

@@ -89,6 +89,8 @@ def cancellation_risk(
     if examples.isEmpty():
         return cases.select("placa", "cancelled", "holdout", F.lit(None).cast("double").alias("risk"))
     model = fit_cancellations(examples)
-    scores = model.transform(cases).select("placa", "cancelled", "holdout", vector_to_array("probability")[1].alias("risk"))
-    publish(model, area_under_curve(scores.where("holdout"), F.col("cancelled"), "risk"), model_dir, "cancellation_risk")
+    risk = vector_to_array("probability")[1].alias("risk")
+    scores = model.transform(cases).select("placa", "cancelled", "holdout", risk)
+    metrics = area_under_curve(scores.where("holdout"), F.col("cancelled"), "risk")
+    publish(model, metrics, model_dir, "cancellation_risk")
     return scores

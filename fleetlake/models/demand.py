@@ -63,9 +63,8 @@ def contract_demand_forecast(
 ) -> DataFrame:
     """Forecast each state's new contracts for the weeks from ``start``, using only the weeks before it."""
     week = F.floor(F.datediff("data_contrato", F.lit(start)) / 7).alias("week")
-    counts = materialize(
-        Contracts.read(spark, bronze_dir).current("uf", "data_contrato").groupBy("uf", week).agg(F.count("*").alias("contracts"))
-    )
+    contracts = Contracts.read(spark, bronze_dir).current("uf", "data_contrato")
+    counts = materialize(contracts.groupBy("uf", week).agg(F.count("*").alias("contracts")))
     forecasts = forecast_weeks(counts.where(is_filled("uf")), weeks)
     errors = (F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "baseline"))
     report(forecasts.agg(*errors), model_dir, "contract_demand_forecast")

@@ -27,20 +27,29 @@ def assign_segments(partners: DataFrame, segments: int) -> DataFrame:
     return Pipeline(stages=stages).fit(partners).transform(partners).drop("measured", "features")
 
 
-def partner_segments(spark: SparkSession, bronze_dir: str, model_dir: str | None = None, segments: int = 4) -> DataFrame:
+def partner_segments(
+    spark: SparkSession,
+    bronze_dir: str,
+    silver_dir: str | None = None,
+    gold_dir: str | None = None,
+    model_dir: str | None = None,
+    segments: int = 4,
+) -> DataFrame:
     """Cluster the installers by completion, backlog and speed, and store each segment's centre.
 
     Installers with few orders or without both lead times are left out, as their rates say little.
     """
     orders = "total_ordens_servico"
+    measures = (orders, "qtd_instalados", "qtd_pendentes", *_LEAD_TIMES)
     partners = (
-        partner_figures(spark, bronze_dir, orders, "qtd_instalados", "qtd_pendentes", *_LEAD_TIMES)
+        partner_figures(spark, bronze_dir, silver_dir, gold_dir, *measures)
         .where(F.col(orders) >= MIN_ORDERS)
         .dropna(subset=_LEAD_TIMES)
         .withColumns({"install_rate": ratio("qtd_instalados", orders), "pending_rate": ratio("qtd_pendentes", orders)})
         .select("nome_instalador", "cidade_base", *FEATURES)
     )
     segmented = assign_segments(partners, segments)
-    centres = segmented.groupBy("segment").agg(F.count("*").alias("partners"), *(F.avg(name).alias(name) for name in FEATURES))
+    means = (F.avg(name).alias(name) for name in FEATURES)
+    centres = segmented.groupBy("segment").agg(F.count("*").alias("partners"), *means)
     Table(spark, model_dir, "partner_segment_centres").replace(centres)
     return segmented

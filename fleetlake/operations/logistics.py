@@ -11,9 +11,7 @@ from fleetlake.functions.text import is_filled
 from fleetlake.operators.balances import running_balances
 from fleetlake.operators.ranking import exact_percentiles
 from fleetlake.operators.reshape import labelled
-from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog
-
-_STEP_DATES = ("data_envio", "data_entrega", "data_instalacao")
+from fleetlake.sources.extracts import LOAD_TIME, STEP_DATES, Contracts, FleetLog
 
 
 def idle_stock_aging(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -47,7 +45,7 @@ def state_lead_time_percentiles(spark: SparkSession, bronze_dir: str) -> DataFra
     }
     shipped = (
         FleetLog.read(spark, bronze_dir)
-        .current("uf", "status_envio", *_STEP_DATES)
+        .current("uf", "status_envio", *STEP_DATES)
         .where(~F.col("status_envio").eqNullSafe(V.NO_SHIPPING))
     )
     return exact_percentiles(
@@ -70,13 +68,13 @@ def daily_logistics_backlog(spark: SparkSession, bronze_dir: str) -> DataFrame:
     log = FleetLog.read(spark, bronze_dir)
     passed_on = {
         "ordered": F.lit(None).cast("date"),
-        "sent": F.least(*_STEP_DATES),
+        "sent": F.least(*STEP_DATES),
         "delivered": F.least("data_entrega", "data_instalacao"),
         "installed": F.col("data_instalacao"),
     }
     steps = ["sent", "delivered", "installed"]
     movements = (
-        log.current("uf", *_STEP_DATES)
+        log.current("uf", *STEP_DATES)
         .where(is_filled("uf"))
         .select("uf", labelled("step", "day", passed_on))
         .withColumns({step: ((F.col("step") == step) & F.isnotnull("day")).cast("int") for step in steps})

@@ -13,8 +13,9 @@ TRACKERS_TO_RECOVER = f"""{RAW}
 SELECT placa, imei, empresa, nome_instalador, s.uf,
        (SELECT min(r.ingested_at) FROM contract_rows r
         WHERE r.placa = c.placa AND NOT EXISTS (
-            SELECT 1 FROM contract_rows later WHERE later.placa = r.placa AND later.recency >= r.recency
-                                                AND later.status_contrato IS DISTINCT FROM 'INATIVO')) AS cancelled_since
+            SELECT 1 FROM contract_rows later
+            WHERE later.placa = r.placa AND later.recency >= r.recency
+              AND later.status_contrato IS DISTINCT FROM 'INATIVO')) AS cancelled_since
 FROM contracts c JOIN shipments s USING (placa)
 WHERE status_contrato = 'INATIVO' AND {INSTALLED}"""
 

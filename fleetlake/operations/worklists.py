@@ -47,9 +47,13 @@ def cancelled_contracts(contracts: Contracts) -> DataFrame:
 
 def trackers_to_recover(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """List the trackers that are still installed although the vehicle's contract is cancelled."""
-    shipments = FleetLog.read(spark, bronze_dir).current("imei", "empresa", "nome_instalador", "uf", "status_instalacao")
-    installed = shipments.where(rules.is_installed()).drop("status_instalacao")
-    return installed.join(cancelled_contracts(Contracts.read(spark, bronze_dir)), "placa")
+    return (
+        FleetLog.read(spark, bronze_dir)
+        .current("imei", "empresa", "nome_instalador", "uf", "status_instalacao")
+        .where(rules.is_installed())
+        .drop("status_instalacao")
+        .join(cancelled_contracts(Contracts.read(spark, bronze_dir)), "placa")
+    )
 
 
 def heavy_vehicle_misassignments(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -14,6 +14,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def with_empty_groups(rows: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+    """Add one row per name that is null except in ``column``, so that a group without rows is still reported."""
+    groups = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    return union_all([rows, groups])
+
+
 def labelled(label: str, value: str, values: Mapping[str, Column | str]) -> Column:
     """For ``select``: one row per entry of ``values``, with its name in ``label`` and itself in ``value``."""
     entries = (F.struct(F.lit(name).alias(label), as_column(column).alias(value)) for name, column in values.items())

@@ -93,8 +93,8 @@ def as_of_join(
 
     probing = left.withColumn("_probe", F.struct(key, left_time))
     match = F.struct(position(right_time), F.struct(*right.drop(key).columns).alias("row")).alias("_match")
-    merged = union_all([probing.select(key, position(left_time), "_probe"), right.select(key, position(right_time), match)])
-    merged = merged.dropna(subset=[key, "_at"])
+    sides = probing.select(key, position(left_time), "_probe"), right.select(key, position(right_time), match)
+    merged = union_all(sides).dropna(subset=[key, "_at"])
     moments = merged.groupBy(key, "_at").agg(F.max("_probe").alias("_probe"), F.max("_match").alias("_match"))
     # The calendar bounds a history of days, so no key can be hot.
     matches = carry(moments, _Timeline(key)) if by_day else _by_size(moments, merged, key, hot_rows, carry)
@@ -115,7 +115,8 @@ class _Timeline:
         if not self.sliced:
             return rows
         # The first and last rows of a key's slices meet in one window. The others stay with their slice.
-        rows = rows.withColumns({"_head": F.lag("_at").over(local).isNull(), "_tail": F.lead("_at").over(local).isNull()})
+        is_head, is_tail = (neighbour("_at").over(local).isNull() for neighbour in (F.lag, F.lead))
+        rows = rows.withColumns({"_head": is_head, "_tail": is_tail})
         inner_slice = F.when(~F.col("_head") & ~F.col("_tail"), F.col("_slice"))
         ends = Window.partitionBy(self.key, inner_slice).orderBy("_at")
         return rows.withColumns(

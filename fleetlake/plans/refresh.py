@@ -17,12 +17,11 @@ from fleetlake.operators.reshape import union_all
 from fleetlake.quality.dates import strict_date_gate
 from fleetlake.session import run_together
 from fleetlake.silver import dimensions
-from fleetlake.silver.facts import build_installations, report_fact_dates
+from fleetlake.silver.facts import FACT, build_installations, report_fact_dates
 from fleetlake.sources.extracts import RAW_TABLES
 from fleetlake.sources.scratch import run_folder
 from fleetlake.sources.tables import Table
 
-FACT = "fct_installations"
 DIMENSIONS = tuple(dimensions.DIMENSION_IDS)
 SILVER_TABLES = (*DIMENSIONS, FACT)
 MART_INPUTS = ("dim_installers", "dim_members", "dim_vehicles", FACT)

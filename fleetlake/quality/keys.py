@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.measures import total
-from fleetlake.functions.text import is_filled
-from fleetlake.operators.reshape import labelled, union_all
+from fleetlake.functions.text import is_filled, translated
+from fleetlake.operators.reshape import labelled, union_all, with_empty_groups
 from fleetlake.silver.dimensions import DIMENSION_IDS
+from fleetlake.silver.facts import FACT
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import LOAD_TIME, Contracts, Extract, FleetLog
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import Table
 
+_FACT_ID = "id_instalacao"
+# The table of which each id is the primary key.
+_OWNERS = {key: table for table, key in DIMENSION_IDS.items()} | {_FACT_ID: FACT}
+
 
 def _keyed_versions(extract: Extract, rules: Mapping[str, tuple[str, Column]]) -> DataFrame:
     """Each distinct raw row, with its ``copies``, under its key for every rule that sees it."""
@@ -47,10 +52,8 @@ def dedup_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
             F.max_by("versions", LOAD_TIME).alias("last_versions"),
         )
     )
-    # One weightless row per rule, so that a rule that sees no rows is reported too.
-    names = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit([*on_contracts, *on_log])).alias("rule"))
     return (
-        union_all([groups, names])
+        with_empty_groups(groups, "rule", [*on_contracts, *on_log])
         .groupBy("rule")
         .agg(
             total("rows").alias("input_rows"),
@@ -63,35 +66,38 @@ def dedup_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def star_integrity_audit(spark: SparkSession, bronze_dir: str, audit_dir: str | None = None) -> DataFrame:
+def _id_counts(star: Star) -> DataFrame:
+    """For each ``value`` of each id column, the rows that hold it as ``primary`` and as ``foreign`` key."""
+    dimensions = zip(DIMENSION_IDS.values(), (star.installers, star.members, star.vehicles, star.devices))
+    in_dimensions = union_all(rows.unpivot([], [key], "column_name", "value") for key, rows in dimensions)
+    in_fact = star.facts.unpivot([], list(_OWNERS), "column_name", "value")
+    ids = in_dimensions.withColumn("is_primary", F.lit(True)).unionByName(
+        in_fact.withColumn("is_primary", F.col("column_name") == _FACT_ID)
+    )
+    return (
+        with_empty_groups(ids, "column_name", _OWNERS)
+        .groupBy("column_name", "value")
+        .agg(F.count_if("is_primary").alias("primary"), F.count_if(~F.col("is_primary")).alias("foreign"))
+    )
+
+
+def star_integrity_audit(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, audit_dir: str | None = None
+) -> DataFrame:
     """Check the star schema for repeated primary keys, and for fact keys that no dimension holds.
 
     All nine checks come from one count of every id in every table, with no join. The offending values
     are stored.
     """
-    star = Star(spark, bronze_dir)
-    fact, check = "fct_installations", ("table_name", "column_name", "kind")
-    owners = {key: table for table, key in DIMENSION_IDS.items()} | {"id_instalacao": fact}
-    dimensions = zip(DIMENSION_IDS.values(), (star.installers, star.members, star.vehicles, star.devices))
-    in_fact = star.facts.unpivot([], list(owners), "column_name", "value")
-    ids = union_all(
-        [
-            in_fact.withColumn("is_primary", F.col("column_name") == "id_instalacao"),
-            *(rows.select(F.lit(key), key, F.lit(True)).toDF("column_name", "value", "is_primary") for key, rows in dimensions),
-            # One row per column that counts for neither kind, so that empty tables are reported too.
-            spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(owners))).alias("column_name")),
-        ]
-    )
+    check = ("table_name", "column_name", "kind")
     is_primary = F.col("kind") == "primary"
-    owner = F.try_element_at(F.create_map(*(F.lit(name) for pair in owners.items() for name in pair)), "column_name")
-    is_bad = F.when(is_primary, F.col("held") > 1).otherwise(F.col("held") == 0)
+    is_bad = F.when(is_primary, F.col("primary") > 1).otherwise(F.col("primary") == 0)
     tallies = materialize(
-        ids.groupBy("column_name", "value")
-        .agg(F.count_if("is_primary").alias("held"), F.count_if(~F.col("is_primary")).alias("used"))
-        .select("*", labelled("kind", "rows", {"primary": "held", "foreign": "used"}))
-        .where(is_primary | (F.col("column_name") != "id_instalacao"))
-        .withColumns({"table_name": F.when(is_primary, owner).otherwise(fact), "bad_value": F.when(is_bad, F.col("value"))})
-        .groupBy(*check, "bad_value")
+        _id_counts(Star(spark, bronze_dir, silver_dir))
+        .select("*", labelled("kind", "rows", {"primary": "primary", "foreign": "foreign"}))
+        .where(is_primary | (F.col("column_name") != _FACT_ID))
+        .withColumn("table_name", F.when(is_primary, translated("column_name", _OWNERS)).otherwise(FACT))
+        .groupBy(*check, F.when(is_bad, F.col("value")).alias("bad_value"))
         .agg(F.sum("rows").alias("rows"), total("rows", where=F.isnull("value")).alias("null_rows"))
     )
     offends = F.isnotnull("bad_value")

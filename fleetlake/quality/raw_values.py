@@ -11,7 +11,7 @@ from fleetlake import vocabulary as V
 from fleetlake.functions.measures import total
 from fleetlake.functions.parsing import parse_money
 from fleetlake.functions.text import clean, digits, is_filled, plate_key, trimmed
-from fleetlake.operators.reshape import union_all
+from fleetlake.operators.reshape import union_all, with_empty_groups
 from fleetlake.session import run_together
 from fleetlake.sources.extracts import RAW_TABLES, Contracts, Extract, FleetLog, Installers
 from fleetlake.sources.tables import Table
@@ -97,11 +97,10 @@ def bronze_value_validation(spark: SparkSession, bronze_dir: str, audit_dir: str
 
 
 def _cells(extract: Extract) -> DataFrame:
-    """One row per text value, and a weightless one per column so that an empty table is reported too."""
+    """One row per text value, with its table and column."""
     columns = [column.name for column in extract.schema if column.dataType == StringType()]
     values = extract.rows.unpivot([], columns, "column_name", "value").withColumn("rows", F.lit(1))
-    names = extract.rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(columns)).alias("column_name"))
-    return union_all([values, names]).withColumn("source_table", F.lit(extract.name))
+    return with_empty_groups(values, "column_name", columns).withColumn("source_table", F.lit(extract.name))
 
 
 def bronze_column_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:

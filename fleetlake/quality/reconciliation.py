@@ -9,7 +9,7 @@ from fleetlake.functions.text import is_filled
 from fleetlake.gold.marts import OPERATIONS, PARTNERS, operations_disposition, partner_disposition
 from fleetlake.operators.reshape import labelled
 from fleetlake.silver.star import Star
-from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog
+from fleetlake.sources.extracts import LOAD_TIME, STEP_DATES, Contracts, FleetLog
 
 
 def contract_log_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -45,12 +45,12 @@ def contract_log_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFra
     )
 
 
-def mart_coverage_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def mart_coverage_reconciliation(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Explain which fact rows, and how much money, each filtered mart leaves out and why."""
-    dispositions = labelled("mart", "disposition", {PARTNERS: partner_disposition(), OPERATIONS: operations_disposition()})
+    dispositions = {PARTNERS: partner_disposition(), OPERATIONS: operations_disposition()}
     return (
-        Star(spark, bronze_dir)
-        .facts.select("id_instalacao", "valor_instalacao", dispositions)
+        Star(spark, bronze_dir, silver_dir)
+        .facts.select("id_instalacao", "valor_instalacao", labelled("mart", "disposition", dispositions))
         .groupBy("mart", "disposition")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -62,14 +62,13 @@ def mart_coverage_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFr
 
 def lifecycle_date_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """List the vehicles whose dates are out of order or later than their own load, and by how many days."""
-    steps = ("data_envio", "data_entrega", "data_instalacao")
     days_out_of_order = {
         "sent_before_contract": F.datediff("data_contrato", "data_envio"),
         "delivered_before_sent": F.datediff("data_envio", "data_entrega"),
         "installed_before_delivered": F.datediff("data_entrega", "data_instalacao"),
-        "future_date": F.datediff(F.greatest(*steps), utc_day(LOAD_TIME)),
+        "future_date": F.datediff(F.greatest(*STEP_DATES), utc_day(LOAD_TIME)),
     }
-    shipments = FleetLog.read(spark, bronze_dir).current(*steps, LOAD_TIME)
+    shipments = FleetLog.read(spark, bronze_dir).current(*STEP_DATES, LOAD_TIME)
     return (
         shipments.join(Contracts.read(spark, bronze_dir).current("data_contrato"), "placa", "left")
         .select("placa", labelled("rule", "days", days_out_of_order))

@@ -36,7 +36,8 @@ _VALIDITY = {
 VALUE_VERDICTS = " UNION ALL ".join(
     f"""SELECT '{table}' AS source_table, '{column}' AS column_name, count(*) - count(ok) AS blank_rows,
                count(*) FILTER (ok) AS valid_rows, count(*) FILTER (NOT ok) AS invalid_rows
-        FROM (SELECT CASE WHEN {trimmed("x")} <> '' THEN {is_valid} END AS ok FROM (SELECT {column} AS x FROM {table}))"""
+        FROM (SELECT CASE WHEN {trimmed("x")} <> '' THEN {is_valid} END AS ok
+              FROM (SELECT {column} AS x FROM {table}))"""
     for table, checks in _VALIDITY.items()
     for column, is_valid in checks.items()
 )
@@ -130,7 +131,8 @@ FROM judged GROUP BY ALL"""
 DATES_OUT_OF_ORDER = f"""{RAW}
 SELECT * FROM (
     SELECT placa,
-           unnest(['sent_before_contract', 'delivered_before_sent', 'installed_before_delivered', 'future_date']) AS rule,
+           unnest(['sent_before_contract', 'delivered_before_sent', 'installed_before_delivered', 'future_date'])
+               AS rule,
            unnest([data_contrato - data_envio, data_envio - data_entrega, data_entrega - data_instalacao,
                    greatest(data_envio, data_entrega, data_instalacao) - s.ingested_at::DATE])::INT AS days
     FROM shipments s LEFT JOIN contracts USING (placa)

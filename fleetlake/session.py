@@ -23,6 +23,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their cleaning code, and streams repeat theirs, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session would have every stream compile that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

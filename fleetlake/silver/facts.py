@@ -14,16 +14,19 @@ from fleetlake.operators.joins import lookup_join, repeat_rows
 from fleetlake.quality.dates import CONTRACT_DATE, LOG_DATES, date_findings, report_dates, strict_date_gate
 from fleetlake.session import run_together
 from fleetlake.silver.dimensions import build_installers, owners_vehicles
-from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog, Installers
-from fleetlake.sources.tables import Table
+from fleetlake.sources.extracts import LOAD_TIME, ORDER_STATUSES, STEP_DATES, Contracts, FleetLog, Installers
+from fleetlake.sources.tables import Table, stored_or_built
 
-ORDER_PROGRESS = ("data_envio", "data_entrega", "data_instalacao", "status_envio", "status_instalacao", "termo_assinado")
-_ORDER_FIELDS = ("imei", "nome_instalador", *ORDER_PROGRESS, "cidade", "uf")
+FACT = "fct_installations"
+
+_PROGRESS = (*STEP_DATES, *ORDER_STATUSES)
+_ORDER_FIELDS = ("imei", "nome_instalador", *_PROGRESS, "cidade", "uf")
 _CONTRACT_FIELDS = ("cpf", "data_contrato", "status_contrato")
-_MEASURES = ("data_contrato", "status_contrato", "valor_instalacao", *ORDER_PROGRESS, "cidade_entrega", "uf_entrega")
+_MEASURES = ("data_contrato", "status_contrato", "valor_instalacao", *_PROGRESS, "cidade_entrega", "uf_entrega")
 
 FACT_COLUMNS = ("id_instalacao", "id_associado", "id_veiculo", "id_dispositivo", "id_instalador", *_MEASURES, LOAD_TIME)
 PLATE_FACT_COLUMNS = ("placa", "id_associado", "id_dispositivo", "id_instalador", "linha_veiculo", *_MEASURES)
+PLATE_CONTRACT_COLUMNS = ("placa", "id_associado", "linha_veiculo", "data_contrato", "status_contrato")
 
 
 def build_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame, installers: DataFrame) -> DataFrame:
@@ -36,25 +39,40 @@ def build_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame
     vehicle_id = surrogate_key("placa").alias("id_veiculo")
     orders = log.latest_by("raw_placa", "placa", *_ORDER_FIELDS).select(vehicle_id, *_ORDER_FIELDS)
     listings = vehicles.groupBy("id_veiculo", F.when(rules.is_heavy(), V.HEAVY).alias("linha_veiculo")).count()
-    joined = signed.select(vehicle_id, "*").join(orders, "id_veiculo", "left").join(listings, "id_veiculo", "left")
+    joined = (
+        signed.select(vehicle_id, surrogate_key("cpf").alias("id_associado"), "*")
+        .join(orders, "id_veiculo", "left")
+        .join(listings, "id_veiculo", "left")
+    )
     facts = _complete(joined, installers).withColumn("id_instalacao", surrogate_key("placa", "id_associado"))
     return repeat_rows(facts, F.coalesce("count", F.lit(1)), spread_by="id_veiculo").select(*FACT_COLUMNS)
 
 
-def build_installations_by_plate(contracts: Contracts, log: FleetLog, installers: Installers) -> DataFrame:
-    """One fact row per plate, from its current contract, its current order and that order's installer.
+def plate_contracts(contracts: Contracts) -> DataFrame:
+    """What the per-plate fact takes from each plate's current contract."""
+    current = contracts.current(*_CONTRACT_FIELDS, "linha_veiculo")
+    return current.withColumn("id_associado", surrogate_key("cpf")).select(*PLATE_CONTRACT_COLUMNS)
 
-    Beside the fact's columns stands ``nome_instalador`` as it was logged, listed or not, by which a
-    later change to the installer list finds the plates that it affects.
-    """
+
+def plate_orders(log: FleetLog) -> DataFrame:
+    """What the per-plate fact takes from each plate's current order."""
+    return log.current(*_ORDER_FIELDS)
+
+
+def join_by_plate(contracts: DataFrame, orders: DataFrame, installers: Installers) -> DataFrame:
+    """The per-plate fact of some :func:`plate_contracts` and :func:`plate_orders`, at today's prices."""
     listed = installers.current("cidade_base", "uf", "preco_padrao", "preco_pesados")
-    joined = contracts.current(*_CONTRACT_FIELDS, "linha_veiculo").join(log.current(*_ORDER_FIELDS), "placa", "left")
-    facts = _complete(joined, listed.withColumn("id_instalador", surrogate_key("nome_instalador")))
-    return facts.select(*PLATE_FACT_COLUMNS, "nome_instalador")
+    workshops = listed.withColumn("id_instalador", surrogate_key("nome_instalador"))
+    return _complete(contracts.join(orders, "placa", "left"), workshops).select(*PLATE_FACT_COLUMNS)
+
+
+def build_installations_by_plate(contracts: Contracts, log: FleetLog, installers: Installers) -> DataFrame:
+    """One fact row per plate, from its current contract, its current order and that order's installer."""
+    return join_by_plate(plate_contracts(contracts), plate_orders(log), installers)
 
 
 def _complete(orders: DataFrame, installers: DataFrame) -> DataFrame:
-    """Attach the installer, then derive the keys, the price, the place and the dates that are implied.
+    """Attach the installer, then derive the tracker's key, the price, the place and the dates that are implied.
 
     The price comes from the installer's list, never from the log. A tracker that needed no shipping
     was sent and delivered on the day it was fitted. A vehicle that came with a tracker has been
@@ -66,7 +84,6 @@ def _complete(orders: DataFrame, installers: DataFrame) -> DataFrame:
     handed_over = F.when(F.col("status_envio") == V.NO_SHIPPING, F.col("data_instalacao"))
     return lookup_join(orders, workshops, "nome_instalador").withColumns(
         {
-            "id_associado": surrogate_key("cpf"),
             "id_dispositivo": surrogate_key("imei"),
             "valor_instalacao": rules.list_price(),
             "data_envio": F.coalesce("data_envio", handed_over),
@@ -95,16 +112,13 @@ def fct_installations(
     if strict:
         strict_date_gate(spark, bronze_dir, silver_dir, strict=True)
     contracts, log = Contracts.read(spark, bronze_dir), FleetLog.read(spark, bronze_dir)
-    vehicles, installers = Table(spark, silver_dir, "dim_vehicles"), Table(spark, silver_dir, "dim_installers")
 
     def store() -> DataFrame:
-        rows = build_installations(
-            contracts,
-            log,
-            vehicles.read() if vehicles.exists else owners_vehicles(contracts),
-            installers.read() if installers.exists else build_installers(Installers.read(spark, bronze_dir)),
+        vehicles = stored_or_built(spark, silver_dir, "dim_vehicles", lambda: owners_vehicles(contracts))
+        installers = stored_or_built(
+            spark, silver_dir, "dim_installers", lambda: build_installers(Installers.read(spark, bronze_dir))
         )
-        return Table(spark, silver_dir, "fct_installations").replace(rows)
+        return Table(spark, silver_dir, FACT).replace(build_installations(contracts, log, vehicles, installers))
 
     facts, _ = run_together(spark, store, lambda: report_fact_dates(contracts, log, silver_dir))
     return facts
@@ -113,4 +127,4 @@ def fct_installations(
 def fct_installations_by_plate(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Rebuild the installation fact with exactly one row per plate."""
     rows = build_installations_by_plate(*(raw.read(spark, bronze_dir) for raw in (Contracts, FleetLog, Installers)))
-    return Table(spark, silver_dir, "fct_installations_by_plate").replace(rows).select(*PLATE_FACT_COLUMNS)
+    return Table(spark, silver_dir, "fct_installations_by_plate").replace(rows)

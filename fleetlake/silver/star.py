@@ -1,34 +1,58 @@
 """The star schema as a set of frames, for the jobs that report on it."""
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.silver.dimensions import build_devices, build_installers, build_members, owners_vehicles
-from fleetlake.silver.facts import build_installations
+from fleetlake.silver.dimensions import PROCESSED_AT, build_devices, build_installers, build_members, owners_vehicles
+from fleetlake.silver.facts import FACT, build_installations
 from fleetlake.sources.extracts import Contracts, FleetLog, Installers
+from fleetlake.sources.tables import stored_or_built
 
 
 class Star:
-    """The silver tables as built from the raw rows, or from those loaded ``before`` a time.
+    """The silver tables, each as it is stored in ``silver_dir`` or else as built from the raw rows.
 
-    Nothing is stored, so Spark computes only the tables and the columns that a report asks for.
+    Building stores nothing, so Spark computes only the tables and the columns that a report asks for.
+    With ``before``, tables are built from the rows that had been loaded by that time.
     """
 
-    def __init__(self, spark: SparkSession, bronze_dir: str, before: datetime | None = None):
-        self._contracts = Contracts.read(spark, bronze_dir).loaded(before=before)
-        self._log = FleetLog.read(spark, bronze_dir).loaded(before=before)
-        self.installers = build_installers(Installers.read(spark, bronze_dir).loaded(before=before))
-        self.vehicles = owners_vehicles(self._contracts)
-        self.facts = build_installations(self._contracts, self._log, self.vehicles, self.installers)
+    def __init__(
+        self, spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, before: datetime | None = None
+    ):
+        self._spark = spark
+        self._silver_dir = silver_dir
+        self._raw = cache(lambda extract: extract.read(spark, bronze_dir).loaded(before=before))
+
+    @cached_property
+    def installers(self) -> DataFrame:
+        """The installer dimension."""
+        return self._table("dim_installers", lambda: build_installers(self._raw(Installers)))
 
     @cached_property
     def members(self) -> DataFrame:
         """The member dimension."""
-        return build_members(self._contracts)
+        return self._table("dim_members", lambda: build_members(self._raw(Contracts)))
+
+    @cached_property
+    def vehicles(self) -> DataFrame:
+        """The id, line and value of each row of the vehicle dimension. None of them needs the brand dictionary."""
+        vehicles = self._table("dim_vehicles", lambda: owners_vehicles(self._raw(Contracts)))
+        return vehicles.select("id_veiculo", "linha_veiculo", "valor_fipe")
 
     @cached_property
     def devices(self) -> DataFrame:
         """The tracker inventory."""
-        return build_devices(self._log)
+        return self._table("dim_devices", lambda: build_devices(self._raw(FleetLog)))
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The installation fact."""
+        return self._table(
+            FACT, lambda: build_installations(self._raw(Contracts), self._raw(FleetLog), self.vehicles, self.installers)
+        )
+
+    def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return stored_or_built(self._spark, self._silver_dir, name, build).drop(PROCESSED_AT)

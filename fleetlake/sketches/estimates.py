@@ -68,7 +68,8 @@ def approx_fipe_quantiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
         .select("valor_fipe", F.struct("uf", "linha_veiculo").alias("group"))
     )
     rough = F.col("valor_fipe").cast("double")
-    marks = values.groupBy("group").agg(F.percentile_approx(rough, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("marks"))
+    estimates = F.percentile_approx(rough, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    marks = values.groupBy("group").agg(estimates.alias("marks"))
     amounts = (
         F.min(F.when(rough == F.col("marks")[place], F.col("valor_fipe"))).alias(name)
         for place, name in enumerate(QUANTILES)

@@ -25,6 +25,10 @@ from fleetlake.sources.files import Folder
 
 LOAD_TIME = "ingested_at"
 
+# The fields that tell how far a tracker order has come.
+STEP_DATES = ("data_envio", "data_entrega", "data_instalacao")
+ORDER_STATUSES = ("status_envio", "status_instalacao", "termo_assinado")
+
 
 class SchemaError(ValueError):
     """A raw table lacks a column that the warehouse needs."""

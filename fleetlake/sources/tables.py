@@ -113,6 +113,13 @@ class Table(Versions):
         return rows.select(schema.names) if self._partition_by else rows
 
 
+def stored_or_built(spark: SparkSession, location: str | None, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table as it is stored at the location, or what ``build`` gives if there is no such location or table."""
+    if location and (table := Table(spark, location, name)).exists:
+        return table.read()
+    return build()
+
+
 class KeyedTable(Table):
     """A table whose rows can also be replaced key by key.
 

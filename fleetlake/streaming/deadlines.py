@@ -123,8 +123,8 @@ def update_waits(waits: KeyedTable, history: Ledger, batch: FleetLog) -> None:
     newly_due, retired = [], None
     if waits.exists:
         stored = waits.read()
-        reopened = lookup_join(stored, replays, "placa", "inner").where("resolved_at IS NULL OR resolved_at >= replay_from")
-        retired = reopened.select("placa", "waiting_since")
+        touched = lookup_join(stored, replays, "placa", "inner")
+        retired = touched.where("resolved_at IS NULL OR resolved_at >= replay_from").select("placa", "waiting_since")
         newly_due = [lookup_join(stored.where(is_stalled & ~F.col("stalled")), replays, "placa", "left_anti")]
         replays = replays.union(retired).groupBy("placa").agg(F.min("replay_from").alias("replay_from"))
     keyed = history.read().withColumn("plate", FleetLog.field("placa"))

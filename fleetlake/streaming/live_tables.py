@@ -11,13 +11,11 @@ from fleetlake.functions import rules
 from fleetlake.gold.marts import board_conditions
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.reshape import union_all
-from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog, Installers
+from fleetlake.sources.extracts import LOAD_TIME, ORDER_STATUSES, STEP_DATES, Contracts, FleetLog, Installers
 from fleetlake.sources.scratch import cached, run_folder
 from fleetlake.sources.tables import KeyedTable, Table
 from fleetlake.streaming.runner import run_stream
 
-_STATUSES = ("status_envio", "status_instalacao", "termo_assinado")
-
 
 def stream_current_shipments(
     spark: SparkSession,
@@ -29,7 +27,7 @@ def stream_current_shipments(
     """Keep a live table of each vehicle's current tracker order. A stale row can only move ``first_seen``."""
     state_dir = state_dir or run_folder(spark)
     table = KeyedTable(spark, state_dir, "current_shipments", ["placa"])
-    fields = ("imei", "nome_instalador", *_STATUSES, "data_envio", "data_entrega", "data_instalacao", LOAD_TIME)
+    fields = ("imei", "nome_instalador", *ORDER_STATUSES, *STEP_DATES, LOAD_TIME)
     shipments = (
         FleetLog.stream(spark, bronze_dir, files_per_batch)
         .current(*fields, first_seen=F.min(LOAD_TIME))
@@ -105,10 +103,10 @@ def stream_operation_status(
 
     def refresh(shipments: DataFrame, number: int) -> None:
         placed = lookup_join(shipments.join(contracts, "placa", "left"), installers, "nome_instalador")
-        with cached(placed.select("placa", state, *_STATUSES)) as moved:
+        with cached(placed.select("placa", state, *ORDER_STATUSES)) as moved:
             move_vehicles(board, positions, moved, number)
 
-    stream = FleetLog.stream(spark, bronze_dir, files_per_batch).current("nome_instalador", "uf", *_STATUSES)
+    stream = FleetLog.stream(spark, bronze_dir, files_per_batch).current("nome_instalador", "uf", *ORDER_STATUSES)
     with cached(contracts), cached(installers):
         run_stream(stream, refresh, f"{state_dir}/_checkpoints/{board.name}", interval, "update")
     return board.read()
