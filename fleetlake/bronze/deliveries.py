@@ -34,7 +34,6 @@ from fleetlake.sources.tables import Table
 
 REASONS = ("header", "format", "type")
 
-_LINE_KEY = ("id_arquivo", "num_linha")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -97,17 +96,15 @@ def load_deliveries(delivered: DeliveredLines, raw: type[Extract], bronze_dir: s
     Both remember the file and line that a row came from, so loading the same files again adds
     nothing. Returns the bronze table.
     """
-    spark = delivered.rows.sparkSession
+    spark, key = delivered.rows.sparkSession, delivered.line_key
     lines = distinct_lines(delivered.where(F.col("origem") == raw.name)).where("num_linha > 1")
-    judged = judge_lines(lines, (raw,)).select(*_LINE_KEY, "reason", "texto", "fields")
-    records = judged.where(F.isnull("reason")).select(*_LINE_KEY, *(v.alias(name) for name, v in _typed(raw).items()))
+    judged = judge_lines(lines, (raw,)).select(*key, "reason", "texto", "fields")
+    records = judged.where(F.isnull("reason")).select(*key, *(value.alias(name) for name, value in _typed(raw).items()))
     rejects = judged.where(F.isnotnull("reason")).drop("fields")
     table = Ledger(spark, bronze_dir, raw.name, records.schema)
     quarantine = Ledger(spark, bronze_dir, f"{raw.name}_quarantine", rejects.schema)
     with cached(judged):
-        run_together(
-            spark, lambda: table.append_new(records, _LINE_KEY), lambda: quarantine.append_new(rejects, _LINE_KEY)
-        )
+        run_together(spark, lambda: table.append_new(records, key), lambda: quarantine.append_new(rejects, key))
     return table.read()
 
 

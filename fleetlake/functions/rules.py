@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from fleetlake import vocabulary as V
 from fleetlake.functions.text import clean, empty_as_null, translated
 
+# The steps from a signed contract to a working tracker.
+STAGES = ("contracted", "shipped", "delivered", "installed")
+
 
 def vehicle_line(category: Column | str) -> Column:
     """The clean category, with synonyms merged into the line that they stand for."""
@@ -108,6 +111,16 @@ def came_equipped() -> Column:
     return F.col("status_instalacao").contains(V.ALREADY_EQUIPPED)
 
 
+def is_protected() -> Column:
+    """The vehicle has a working tracker, fitted or its own. An unknown status does not protect."""
+    return (is_installed() | came_equipped()).eqNullSafe(True)
+
+
+def step_reached() -> Column:
+    """The furthest of the :data:`STAGES` that the statuses show, counted from 0."""
+    return F.when(is_installed(), 3).when(has_arrived(), 2).when(is_sent(), 1).otherwise(0)
+
+
 def lacks_consent() -> Column:
     """The tracker is installed although the member has not signed the consent form."""
     return is_installed() & (F.col("termo_assinado") == V.NO)

@@ -16,8 +16,6 @@ from fleetlake.silver.star import Star
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import stored_or_built
 
-FUNNEL_STAGES = ("contracted", "shipped", "delivered", "installed")
-
 _PARTNER = ("nome_instalador", "cidade_base", "uf")
 
 
@@ -88,8 +86,7 @@ def state_bottleneck_heatmap(
 
 def operational_funnel(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Count, per state, the vehicles that got as far as each step from contract to installation."""
-    furthest = F.when(rules.is_installed(), 3).when(rules.has_arrived(), 2).when(rules.is_sent(), 1).otherwise(0)
-    reached = F.array(*(F.count_if(furthest >= step) for step in range(len(FUNNEL_STAGES))))
+    reached = F.array(*(F.count_if(rules.step_reached() >= step) for step in range(len(rules.STAGES))))
     return (
         operational_facts(Star(spark, bronze_dir, silver_dir).facts)
         .groupBy("uf_entrega")
@@ -98,7 +95,7 @@ def operational_funnel(spark: SparkSession, bronze_dir: str, silver_dir: str | N
         .select(
             "uf_entrega",
             "step",
-            F.get(F.lit(list(FUNNEL_STAGES)), "step").alias("stage"),
+            F.get(F.lit(list(rules.STAGES)), "step").alias("stage"),
             "vehicles",
             ratio("vehicles", F.get("reached", F.col("step") - 1)).alias("conversion"),
         )

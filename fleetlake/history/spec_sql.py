@@ -2,16 +2,22 @@
 
 from fleetlake.sources.spec_sql import ACTIVE, RAW, month
 
-CONTRACT_VERSIONS = f"""{RAW}, moments AS (
-    SELECT DISTINCT ON (placa, ingested_at) * FROM contract_rows WHERE placa <> '' ORDER BY recency DESC
+
+def _versions(rows: str, key: str, state: str) -> str:
+    return f"""{RAW}, moments AS (
+    SELECT DISTINCT ON ({key}, ingested_at) * FROM {rows} WHERE {key} <> '' ORDER BY recency DESC
 ), starts AS (
     SELECT * FROM moments
-    QUALIFY [cpf, status_contrato]
-            IS DISTINCT FROM lag([cpf, status_contrato]) OVER (PARTITION BY placa ORDER BY ingested_at)
+    QUALIFY [{state}] IS DISTINCT FROM lag([{state}]) OVER (PARTITION BY {key} ORDER BY ingested_at)
 )
-SELECT placa, (row_number() OVER w)::INT AS version, cpf, status_contrato, ingested_at AS valid_from,
+SELECT {key}, (row_number() OVER w)::INT AS version, {state}, ingested_at AS valid_from,
        lead(ingested_at) OVER w AS valid_to, lead(ingested_at) OVER w IS NULL AS is_current
-FROM starts WINDOW w AS (PARTITION BY placa ORDER BY ingested_at)"""
+FROM starts WINDOW w AS (PARTITION BY {key} ORDER BY ingested_at)"""
+
+
+CONTRACT_VERSIONS = _versions("contract_rows", "placa", "cpf, status_contrato")
+
+PRICE_VERSIONS = _versions("installer_rows", "nome_instalador", "preco_padrao, preco_pesados")
 
 TRACKER_ASSIGNMENTS = f"""{RAW}, moments AS (
     SELECT DISTINCT ON (imei, ingested_at) * FROM log_rows WHERE placa <> '' AND imei <> '' ORDER BY recency DESC

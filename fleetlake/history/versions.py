@@ -1,4 +1,4 @@
-"""Histories rebuilt from the raw loads: of contracts, of tracker orders and of the trackers themselves."""
+"""Histories rebuilt from the raw loads: of contracts, of prices, of tracker orders and of the trackers themselves."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.dates import MICROS_PER_HOUR
 from fleetlake.functions.measures import ratio
 from fleetlake.operators.timelines import state_runs
-from fleetlake.sources.extracts import LOAD_TIME, Contracts, Extract, FleetLog
+from fleetlake.sources.extracts import LOAD_TIME, Contracts, Extract, FleetLog, Installers
 from fleetlake.sources.tables import Table
 
 
@@ -19,20 +19,30 @@ def runs_of(extract: Extract, key: str, state: Sequence[str], *details: str) ->
     return state_runs(moments, key, LOAD_TIME, state, sized_by=keyed.select(key, LOAD_TIME))
 
 
-def contract_status_history(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Store the versions of each vehicle's owner and contract status, each valid until the next begins."""
-    versions = runs_of(Contracts.read(spark, bronze_dir), "placa", ["cpf", "status_contrato"]).select(
-        "placa",
+def versions_of(extract: Extract, state: Sequence[str]) -> DataFrame:
+    """The numbered versions of the ``state`` fields of each plate or installer, each valid until the next begins."""
+    return runs_of(extract, extract.key, state).select(
+        extract.key,
         F.col("run").alias("version"),
-        "first.cpf",
-        "first.status_contrato",
+        *(f"first.{name}" for name in state),
         F.col(f"first.{LOAD_TIME}").alias("valid_from"),
         F.col(f"next.{LOAD_TIME}").alias("valid_to"),
         F.isnull("next").alias("is_current"),
     )
+
+
+def contract_status_history(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """Store the versions of each vehicle's owner and contract status, each valid until the next begins."""
+    versions = versions_of(Contracts.read(spark, bronze_dir), ["cpf", "status_contrato"])
     return Table(spark, silver_dir, "contract_status_history").replace(versions)
 
 
+def installer_price_history(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """Store the versions of each installer's price list, against which an old invoice can be checked."""
+    versions = versions_of(Installers.read(spark, bronze_dir), ["preco_padrao", "preco_pesados"])
+    return Table(spark, silver_dir, "installer_price_history").replace(versions)
+
+
 def tracker_assignment_history(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store the vehicles that each tracker was logged under, in order, with the period of each."""
     log = FleetLog.read(spark, bronze_dir).having("placa")

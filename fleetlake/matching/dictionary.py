@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.measures import total
+from fleetlake.functions.measures import ratio, total
 from fleetlake.functions.text import is_filled, token, words
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.keywords import with_keyword_hits
@@ -61,6 +61,31 @@ def keyword_conflicts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return lookup_join(conflicts, reach, "outer_keyword").fillna(0, counts).select(*conflicts.columns, *counts)
 
 
+def keyword_precision(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Test each keyword on the vehicles that state a brand, to find those that match inside unrelated words.
+
+    Of the vehicles for which a keyword is the dictionary's choice, it is ``checked`` against those with a known
+    brand, hyphens aside, and has ``decided`` the brand of those that state none.
+    """
+    models = (
+        Contracts.read(spark, bronze_dir)
+        .current("model_token", "stated_brand")
+        .groupBy("model_token", F.translate("stated_brand", "-", " ").alias("stated"))
+        .count()
+    )
+    return (
+        with_keyword_hits(models, "model_token", BrandKeywords.read(spark, bronze_dir).dictionary())
+        .select("stated", "count", F.inline(F.slice("hits", 1, 1)).alias("keyword", "brand"))
+        .groupBy("keyword", "brand")
+        .agg(
+            total("count", where=F.isnull("stated")).alias("decided"),
+            total("count", where=is_filled("stated")).alias("checked"),
+            total("count", where=is_filled("stated") & (F.col("stated") == F.col("brand"))).alias("agreeing"),
+        )
+        .withColumn("agreement", ratio("agreeing", "checked"))
+    )
+
+
 def keyword_suggestions(
     spark: SparkSession, bronze_dir: str, min_support: int = 5, min_agreement_percent: int = 90
 ) -> DataFrame:

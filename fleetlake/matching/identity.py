@@ -14,8 +14,8 @@ CHASSIS_PATTERN = r"\A(?!(.)\1{16}).{17}\z"
 
 def _linked_nodes(links: DataFrame, node: str, group: str) -> DataFrame:
     """Every node that has a link, with the smallest node of its group."""
-    roots = component_roots(links)
-    return roots.union(roots.select("parent").distinct().select("parent", "parent")).toDF(node, group)
+    members = component_roots(links).withColumnsRenamed({"child": node, "parent": group})
+    return members.unionByName(members.select(group).distinct().withColumn(node, F.col(group)))
 
 
 def member_contact_groups(spark: SparkSession, bronze_dir: str, max_holders: int = 20) -> DataFrame:

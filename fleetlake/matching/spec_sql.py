@@ -39,6 +39,15 @@ JOIN dictionary o ON contains(o.keyword, i.keyword) AND if(i.keyword = o.keyword
 LEFT JOIN contract_rows ON contains(model_token, o.keyword)
 GROUP BY ALL"""
 
+KEYWORD_AGREEMENT = f"""{RAW}, chosen AS (
+    SELECT DISTINCT ON (placa) keyword, brand,
+           CASE WHEN marca NOT IN ('OUTROS', 'IMP/OUTROS') THEN replace(marca, '-', ' ') END AS stated
+    FROM contracts JOIN dictionary ON contains(model_token, keyword) ORDER BY length(keyword) DESC, brand, keyword
+)
+SELECT keyword, brand, count(*) - count(stated) AS decided, count(*) FILTER (stated <> '') AS checked,
+       count(*) FILTER (nullif(stated, '') = brand) AS agreeing, agreeing / nullif(checked, 0) AS agreement
+FROM chosen GROUP BY keyword, brand"""
+
 KEYWORD_SUGGESTIONS = f"""{RAW}, words AS (
     SELECT unnest(list_distinct(regexp_extract_all(upper(raw_modelo), '[A-Z0-9]+'))) AS word,
            CASE WHEN marca NOT IN ('', 'OUTROS', 'IMP/OUTROS') THEN marca END AS known

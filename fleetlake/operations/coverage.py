@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions import rules
+from fleetlake.functions.measures import money_or_zero
 from fleetlake.functions.text import is_filled
 from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog, Installers
 
@@ -12,7 +13,6 @@ def unprotected_portfolio(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Count and value the active contracts without a working tracker, by state, line and reason."""
     contracts = Contracts.read(spark, bronze_dir).current("uf", "linha_veiculo", "valor_fipe", "status_contrato")
     shipments = FleetLog.read(spark, bronze_dir).current("status_envio", "status_instalacao", LOAD_TIME)
-    is_protected = (rules.is_installed() | rules.came_equipped()).eqNullSafe(True)
     reason = (
         F.when(F.isnull(LOAD_TIME), "no_log")
         .when(rules.is_removed(), "removed")
@@ -24,7 +24,7 @@ def unprotected_portfolio(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return (
         contracts.where(rules.is_active())
         .join(shipments, "placa", "left")
-        .where(~is_protected)
+        .where(~rules.is_protected())
         .groupBy("uf", "linha_veiculo", reason.alias("reason"))
         .agg(
             F.count("*").alias("vehicles"),
@@ -34,6 +34,29 @@ def unprotected_portfolio(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
+def fleet_owner_exposure(spark: SparkSession, bronze_dir: str, min_vehicles: int = 2) -> DataFrame:
+    """Show, for each member with several active vehicles, their value and how much of it has no working tracker.
+
+    The portfolio mart values one vehicle per owner, so the largest single risks do not show there.
+    """
+    shipments = FleetLog.read(spark, bronze_dir).current("status_instalacao")
+    return (
+        Contracts.read(spark, bronze_dir)
+        .current("cpf", "linha_veiculo", "valor_fipe", "status_contrato")
+        .where(rules.is_active() & is_filled("cpf"))
+        .join(shipments, "placa", "left")
+        .groupBy("cpf")
+        .agg(
+            F.count("*").alias("vehicles"),
+            F.count_if(rules.is_heavy()).alias("heavy_vehicles"),
+            F.count_if(~rules.is_protected()).alias("unprotected_vehicles"),
+            money_or_zero(F.sum("valor_fipe")).alias("fipe_total"),
+            money_or_zero(F.sum(F.when(~rules.is_protected(), F.col("valor_fipe")))).alias("fipe_at_risk"),
+        )
+        .where(F.col("vehicles") >= min_vehicles)
+    )
+
+
 def installer_coverage_gaps(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Find the cities with active vehicles but no installer, or with heavy ones and nobody who serves them."""
     demand = (

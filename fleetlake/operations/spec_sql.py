@@ -123,3 +123,26 @@ PRICES_THEN_AND_NOW = f"""{RAW}, offers AS (
 SELECT placa, nome_instalador, data_instalacao, max(offered_at) FILTER (in_time) AS listed_at,
        last(price ORDER BY recency) FILTER (in_time) AS price_then, last(price ORDER BY recency) AS price_now
 FROM offers GROUP BY ALL"""
+
+OWNER_EXPOSURE = f"""{RAW}
+SELECT cpf, count(*) AS vehicles, count(*) FILTER (linha_veiculo = 'PESADOS') AS heavy_vehicles,
+       count(*) FILTER (exposed) AS unprotected_vehicles, coalesce(sum(valor_fipe), 0) AS fipe_total,
+       coalesce(sum(valor_fipe) FILTER (exposed), 0) AS fipe_at_risk
+FROM (SELECT *, ({INSTALLED} OR contains(status_instalacao, 'JÁ POSSUI')) IS NOT TRUE AS exposed
+      FROM contracts LEFT JOIN shipments USING (placa) WHERE {ACTIVE} AND cpf <> '')
+GROUP BY cpf HAVING vehicles >= 2"""
+
+REASSIGNMENTS = f"""{RAW}, orders AS (
+    SELECT placa, s.uf, s.cidade, linha_veiculo IS NOT DISTINCT FROM 'PESADOS' AS heavy,
+           nome_instalador AS logged_installer
+    FROM shipments s JOIN contracts USING (placa) WHERE status_instalacao = 'PENDENTE' AND {ACTIVE}
+), able AS (
+    SELECT placa, nome_instalador AS suggestion, if(heavy, preco_pesados, preco_padrao) AS price,
+           suggestion = logged_installer AS is_logged,
+           CASE WHEN i.uf = nullif(o.uf, '') THEN if(cidade_base = nullif(cidade, ''), 'city', 'state') END AS reach
+    FROM orders o JOIN installers i ON atende_pesados OR NOT heavy WHERE price > 0
+), best AS (
+    SELECT DISTINCT ON (placa) * FROM able WHERE reach IS NOT NULL ORDER BY reach, price, suggestion
+)
+SELECT orders.*, suggestion, price, coalesce(reach, 'none') AS reach FROM orders LEFT JOIN best USING (placa)
+WHERE placa NOT IN (SELECT placa FROM able WHERE is_logged)"""

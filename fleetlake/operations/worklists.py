@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions import rules
+from fleetlake.functions.text import is_filled
 from fleetlake.operators.joins import lookup_join
 from fleetlake.quality.raw_values import IMEI_DIGITS
 from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog, Installers
@@ -70,6 +71,54 @@ def heavy_vehicle_misassignments(spark: SparkSession, bronze_dir: str) -> DataFr
     )
 
 
+def _offers(installers: Installers) -> DataFrame:
+    """One row per current installer and kind of vehicle (``heavy`` or not) that it serves at a real ``price``."""
+    prices = F.array("preco_padrao", F.when(F.col("atende_pesados"), F.col("preco_pesados")))
+    return (
+        installers.current("uf", "cidade_base", "atende_pesados", "preco_padrao", "preco_pesados")
+        .select("*", F.posexplode(prices).alias("heavy", "price"))
+        .where("price > 0")
+        .select("nome_instalador", "uf", F.col("cidade_base").alias("cidade"), F.col("heavy").cast("boolean"), "price")
+    )
+
+
+def installer_reassignments(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Suggest an installer for each open order of an active contract that names none who can do the job.
+
+    That is an order whose installer is missing, unlisted, or without a price for its kind of vehicle. The
+    suggestion is the cheapest one in the order's city, failing that in its state; ``reach`` says which.
+    """
+    offers = _offers(Installers.read(spark, bronze_dir))
+
+    def keyed(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.withColumn("job", F.struct("heavy", *columns))
+
+    active = Contracts.read(spark, bronze_dir).current("linha_veiculo", "status_contrato").where(rules.is_active())
+    orders = (
+        FleetLog.read(spark, bronze_dir)
+        .current("nome_instalador", "status_instalacao", "uf", "cidade")
+        .where(rules.awaits_fitting())
+        .join(active, "placa")
+        .withColumn("heavy", rules.is_heavy())
+    )
+    stuck = lookup_join(keyed(orders, "nome_instalador"), keyed(offers, "nome_instalador"), "job", "left_anti")
+    for reach, place in {"city": ("uf", "cidade"), "state": ("uf",)}.items():
+        placed = keyed(offers, *place).where(is_filled(place[0]) & is_filled(place[-1]))
+        cheapest = placed.groupBy("job").agg(F.min(F.struct("price", "nome_instalador")).alias(reach))
+        stuck = lookup_join(keyed(stuck, *place), cheapest, "job")
+    best = F.coalesce("city", "state")
+    return stuck.select(
+        "placa",
+        "uf",
+        "cidade",
+        "heavy",
+        F.col("nome_instalador").alias("logged_installer"),
+        best["nome_instalador"].alias("suggestion"),
+        best["price"].alias("price"),
+        F.when(F.isnotnull("city"), "city").when(F.isnotnull("state"), "state").otherwise("none").alias("reach"),
+    )
+
+
 def shared_tracker_conflicts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """List the trackers that are recorded as installed in several vehicles at once.
 

@@ -43,7 +43,7 @@ def component_roots(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) ->
         edges = materialize(_contract_locally(edges, edges_in_memory))
         unsettled = materialize(_unsettled_parents(edges))
         if unsettled.isEmpty():
-            return union_all([*finished, edges])
+            return union_all([edges, *finished])
         finished.append(lookup_join(edges, unsettled, "parent", "left_anti"))
         edges = _small_star(_large_star(lookup_join(edges, unsettled, "parent", "left_semi")))
 

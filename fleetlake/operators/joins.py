@@ -17,7 +17,7 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "le
     other column.
     """
     spread = next((name for name in facts.columns if name != key), key)
-    lane = F.xxhash64(key)
+    lane = F.xxhash64(_in_common_type(facts, dimension, key))
     return (
         facts.withColumn("_lane", F.when(F.isnull(key), F.xxhash64(spread)).otherwise(lane))
         .join(dimension.withColumn("_lane", lane), ["_lane", key], how)
@@ -25,6 +25,13 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "le
     )
 
 
+def _in_common_type(left: DataFrame, right: DataFrame, name: str) -> Column:
+    """The column as a join compares it. Equal values of different types would hash differently."""
+    if left.schema[name].dataType == right.schema[name].dataType:
+        return F.col(name)
+    return F.col(name).cast(left.select(name).union(right.select(name)).schema[name].dataType)
+
+
 def repeat_rows(rows: DataFrame, copies: Column, spread_by: str) -> DataFrame:
     """Each row ``copies`` times, where that is at least 1.
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.dates import utc_day
-from fleetlake.functions.measures import total
+from fleetlake.functions.measures import money_difference, total
 from fleetlake.functions.text import is_filled
-from fleetlake.gold.marts import OPERATIONS, PARTNERS, operations_disposition, partner_disposition
+from fleetlake.gold.marts import INCLUDED, OPERATIONS, PARTNERS, operations_disposition, partner_disposition
+from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.reshape import labelled
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import LOAD_TIME, STEP_DATES, Contracts, FleetLog
@@ -60,6 +61,36 @@ def mart_coverage_reconciliation(spark: SparkSession, bronze_dir: str, silver_di
     )
 
 
+def partner_payout_overcount(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """List the installers whose pay the partner mart overstates, and by how much at least.
+
+    An order stands in the fact once for each plate spelling, owner and namesake, and the mart shows the sum
+    under every namesake. ``owed_at_most`` pays each order once, at the highest of its prices. Rows without an
+    order id cannot be told apart, and each is paid.
+    """
+    star = Star(spark, bronze_dir, silver_dir)
+    price, has_id = "valor_instalacao", F.isnotnull("id_instalacao")
+    work = (
+        star.facts.where(partner_disposition() == INCLUDED)
+        .groupBy("id_instalador", "id_instalacao")
+        .agg(F.count("*").alias("rows"), F.sum(price).alias("summed"), F.max(price).alias("once"))
+        .groupBy("id_instalador")
+        .agg(
+            F.count("id_instalacao").alias("orders"),
+            F.sum("rows").alias("fact_rows"),
+            F.sum("summed").alias("summed"),
+            F.sum(F.when(has_id, F.col("once")).otherwise(F.col("summed"))).alias("owed_at_most"),
+        )
+    )
+    return (
+        lookup_join(star.installers, work, "id_instalador", "inner")
+        .groupBy("nome_instalador", "orders", "fact_rows", "owed_at_most")
+        .agg(F.count("*").alias("listings"), F.sum("summed").alias("reported"))
+        .withColumn("overcount", money_difference("reported", "owed_at_most"))
+        .where("overcount > 0")
+    )
+
+
 def lifecycle_date_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """List the vehicles whose dates are out of order or later than their own load, and by how many days."""
     days_out_of_order = {

@@ -1,5 +1,6 @@
 """The data quality checks in plain DuckDB SQL, for the tests to compare with."""
 
+from fleetlake.gold.spec_sql import MARTS
 from fleetlake.silver.spec_sql import STAR
 from fleetlake.sources.extracts import RAW_TABLES
 from fleetlake.sources.spec_sql import RAW, clean, day, digits, money, plate_key, trimmed
@@ -128,6 +129,53 @@ SELECT mart, disposition, count(*) AS fact_rows, count(DISTINCT id_instalacao) A
        sum(valor_instalacao) AS amount
 FROM judged GROUP BY ALL"""
 
+OVERSTATED_PAY = f"""{MARTS}, jobs AS (
+    SELECT *, row_number() OVER (PARTITION BY id_instalador, id_instalacao ORDER BY valor_instalacao DESC) AS copy
+    FROM facts WHERE status_envio <> 'PENDENTE' AND status_instalacao <> 'JÁ POSSUI'
+), owed AS (
+    SELECT id_instalador, count(DISTINCT id_instalacao) AS orders, count(*) AS fact_rows,
+           sum(valor_instalacao) FILTER (copy = 1 OR id_instalacao IS NULL) AS owed_at_most
+    FROM jobs GROUP BY ALL
+), shown AS (
+    SELECT nome_instalador, count(*) AS listings, sum(valor_total_repassado) AS reported FROM partners GROUP BY ALL
+)
+SELECT nome_instalador, orders, fact_rows, owed_at_most, listings, reported, reported - owed_at_most AS overcount
+FROM shown JOIN owed ON id_instalador = md5(nome_instalador) WHERE overcount > 0"""
+
+DAILY_LOAD_VERDICTS = f"""{RAW}, loads AS (
+    SELECT 'associados' AS source_table, ingested_at::DATE AS day FROM contract_rows
+    UNION ALL SELECT 'base_frota', ingested_at::DATE FROM log_rows
+    UNION ALL SELECT 'instaladores', ingested_at::DATE FROM installer_rows
+), calendar AS (
+    SELECT source_table, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM loads GROUP BY source_table
+), days AS (
+    SELECT source_table, calendar.day, count(loads.day) AS row_count
+    FROM calendar LEFT JOIN loads USING (source_table, day) GROUP BY ALL
+), compared AS (
+    SELECT *, (SELECT median(row_count) FROM days earlier
+               WHERE earlier.source_table = d.source_table AND d.day - earlier.day IN (7, 14, 21, 28, 35, 42, 49, 56)
+               HAVING count(*) >= 4) AS usual_rows
+    FROM days d
+)
+SELECT *, CASE WHEN usual_rows IS NULL THEN NULL
+               WHEN abs(row_count - usual_rows) <= 4 * sqrt(usual_rows + 1) THEN 'normal'
+               WHEN row_count = 0 THEN 'missing' WHEN row_count <= usual_rows / 2 THEN 'low'
+               WHEN row_count >= usual_rows * 2 THEN 'high' ELSE 'normal' END AS verdict
+FROM compared"""
+
+OVERRIDDEN_STEPS = f"""{RAW}, steps AS (
+    SELECT *, CASE WHEN status_instalacao = 'REMOVIDO' THEN 5 WHEN status_instalacao = 'INSTALADO' THEN 4
+                   WHEN status_envio IN ('ENTREGUE', 'N/A') THEN 3 WHEN status_envio = 'ENVIADO' THEN 2
+                   ELSE 1 END AS step,
+           ['contracted', 'shipped', 'delivered', 'installed', 'removed'][step] AS stage
+    FROM log_rows WHERE placa <> ''
+)
+SELECT DISTINCT ON (placa) placa, imei, ahead.stage AS furthest_stage, ahead.ingested_at AS last_logged_at,
+       kept.stage AS current_stage, kept.ingested_at AS overridden_at
+FROM (SELECT DISTINCT ON (placa) * FROM steps ORDER BY recency DESC) kept JOIN steps ahead USING (placa, imei)
+WHERE imei <> '' AND ahead.step > kept.step ORDER BY ahead.step DESC, ahead.ingested_at DESC"""
+
 DATES_OUT_OF_ORDER = f"""{RAW}
 SELECT * FROM (
     SELECT placa,

@@ -1,13 +1,15 @@
 """The CSV dialect in which tables are exchanged with other systems.
 
 UTF-8 with a header in every file. Fields are quoted where needed, with inner quotes doubled. Null is
-an unquoted empty field and empty text a quoted one. White space is data. Timestamps are in UTC.
+an unquoted empty field and empty text a quoted one. White space is data. Amounts have a decimal point
+and neither grouping nor exponent. Timestamps are in UTC.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
 _DIALECT = {
     "header": "true",
@@ -20,11 +22,15 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS] 'UTC'",
     "timeZone": "UTC",
 }
+# All the decimals that an amount has. Left to itself, Spark writes zero as 0E-9.
+_PLAIN_NUMBER = "0." + 38 * "#"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, one per partition, named in the order of the partitions."""
-    rows.write.options(**_DIALECT, nullValue="", emptyValue='""', lineSep="\n").csv(path)
+    decimals = (column.name for column in rows.schema if isinstance(column.dataType, DecimalType))
+    amounts = {name: F.call_function("format_number", name, F.lit(_PLAIN_NUMBER)) for name in decimals}
+    rows.withColumns(amounts).write.options(**_DIALECT, nullValue="", emptyValue='""', lineSep="\n").csv(path)
 
 
 def read_options() -> dict[str, str]:

@@ -257,6 +257,7 @@ class DeliveredLines(Extract):
 
     name = "linhas_csv"
     schema = _schema("id_arquivo num_linha origem texto", id_arquivo=LongType(), num_linha=LongType())
+    line_key = ("id_arquivo", "num_linha")
 
 
 RAW_TABLES = (Contracts, FleetLog, Installers, BrandKeywords)

@@ -109,15 +109,7 @@ class Table(Versions):
 
     def _scan(self, folder: str, *extra: StructField) -> DataFrame:
         schema = StructType([*StructType.fromJson(self.notes["schema"]), *extra])
-        rows = self.spark.read.schema(schema).parquet(folder)
-        return rows.select(schema.names) if self._partition_by else rows
-
-
-def stored_or_built(spark: SparkSession, location: str | None, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table as it is stored at the location, or what ``build`` gives if there is no such location or table."""
-    if location and (table := Table(spark, location, name)).exists:
-        return table.read()
-    return build()
+        return self.spark.read.schema(schema).parquet(folder).select(schema.names)
 
 
 class KeyedTable(Table):
@@ -159,6 +151,10 @@ class KeyedTable(Table):
             .drop("_write")
         )
 
+    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Make ``rows`` the table's whole content, and record the keys for readers that do not know them."""
+        return super().replace(rows, **{**notes, "keys": self.keys})
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
         key = F.struct(*self.keys)
@@ -174,3 +170,14 @@ class KeyedTable(Table):
         self.publish(self._writer(rows), extend=True, **notes)
         if len(self.live_folders()) > self._max_upserts:
             self.replace(self.read(), **self.notes)
+
+
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The current rows of a stored table of either kind."""
+    table = Table(spark, location, name)
+    return (KeyedTable(spark, location, name, table.notes["keys"]) if "keys" in table.notes else table).read()
+
+
+def stored_or_built(spark: SparkSession, location: str | None, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table as it is stored at the location, or what ``build`` gives if there is no such location or table."""
+    return read_table(spark, location, name) if location and Versions(spark, location, name).exists else build()
