@@ -32,6 +32,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
+    """One column's value, or a tuple of several, by a key that must not repeat."""
+    rows = rows_of(frame.select(key, *columns))
+    values = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(values) == len(rows), f"{key} repeats"
+    return values
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets. Only floating-point values may differ, in their last digits."""
 
