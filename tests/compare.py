@@ -23,6 +23,12 @@ def connect(bronze_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, bronze_dir: str) -> list[tuple]:
+    """The rows of a statement over the raw tables in a folder."""
+    with connect(bronze_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps as plain UTC whatever the time zones in play."""
     columns = (
