@@ -18,9 +18,10 @@ def total(count: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(count if where is None else F.when(where, count)), F.lit(0))
 
 
-def rounded_mean(whole_numbers: Column | str, decimals: int) -> Column:
-    """The mean of integers, rounded half away from zero before floating point can blur the half."""
-    exact = F.try_divide(F.sum(whole_numbers).cast("decimal(20,0)"), F.count(whole_numbers))
+def rounded_mean(whole_numbers: Column | str, weight: Column | str, decimals: int) -> Column:
+    """The weighted mean of integers, rounded half away from zero before floating point can blur the half."""
+    numbers, weight = as_column(whole_numbers), as_column(weight)
+    exact = F.try_divide(F.sum(numbers * weight).cast("decimal(20,0)"), total(weight, where=numbers.isNotNull()))
     return F.round(exact, decimals).cast("double")
 
 
@@ -38,3 +39,13 @@ def money_difference(amount: Column | str, less: Column | str) -> Column:
     amount, less = as_column(amount), as_column(less)
     exact = amount.try_cast("decimal(37,9)") - less.try_cast("decimal(37,9)")
     return F.coalesce(exact, (amount - less).cast(MONEY))
+
+
+def money_times(amount: Column | str, count: Column | str) -> Column:
+    """An amount taken ``count`` times, to all nine decimals.
+
+    A plain product keeps only six, so the whole part and the fraction are multiplied apart.
+    """
+    amount, count = as_column(amount), as_column(count)
+    fraction = amount % 1
+    return F.when(count == 1, amount).otherwise(money_difference((amount - fraction) * count, -fraction * count))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions import rules
-from fleetlake.functions.measures import ratio
+from fleetlake.functions.measures import ratio, total
 from fleetlake.gold.marts import OPERATIONS, PARTNERS, build_operations, build_partners, operational_facts
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.ranking import with_ranks
+from fleetlake.silver.facts import COPIES
 from fleetlake.silver.star import Star
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import stored_or_built
@@ -86,7 +87,7 @@ def state_bottleneck_heatmap(
 
 def operational_funnel(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Count, per state, the vehicles that got as far as each step from contract to installation."""
-    reached = F.array(*(F.count_if(rules.step_reached() >= step) for step in range(len(rules.STAGES))))
+    reached = F.array(*(total(COPIES, where=rules.step_reached() >= step) for step in range(len(rules.STAGES))))
     return (
         operational_facts(Star(spark, bronze_dir, silver_dir).facts)
         .groupBy("uf_entrega")

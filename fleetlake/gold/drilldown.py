@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.measures import ratio
 from fleetlake.gold.marts import PORTFOLIO_KEYS, portfolio_rows, portfolio_sums
-from fleetlake.operators.joins import lookup_join
+from fleetlake.operators.joins import lookup_join, repeat_rows
 from fleetlake.silver.dimensions import build_vehicles_by_plate
+from fleetlake.silver.facts import COPIES, counted
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import BrandKeywords, Contracts
 from fleetlake.sources.tables import Table, stored_or_built
@@ -18,7 +19,8 @@ def installation_360(
     """Publish each installation with its member, its tracker and the days spent in each step."""
     star = Star(spark, bronze_dir, silver_dir)
     members = star.members.select("id_associado", "nome_associado", F.col("uf").alias("member_uf"))
-    wide = lookup_join(lookup_join(star.facts, members, "id_associado"), star.devices, "id_dispositivo").select(
+    with_members = lookup_join(counted(star.facts), members, "id_associado")
+    wide = lookup_join(with_members, star.devices, "id_dispositivo").select(
         "id_instalacao",
         "status_contrato",
         "status_instalacao",
@@ -32,8 +34,9 @@ def installation_360(
         F.datediff("data_entrega", "data_envio").alias("days_in_transit"),
         F.datediff("data_instalacao", "data_entrega").alias("days_to_install"),
         F.datediff("data_instalacao", "data_contrato").alias("days_total"),
+        COPIES,
     )
-    return Table(spark, gold_dir, "installation_360").replace(wide)
+    return Table(spark, gold_dir, "installation_360").replace(repeat_rows(wide, COPIES))
 
 
 def portfolio_rollup(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fleetlake import vocabulary as V
 from fleetlake.functions import rules
 from fleetlake.functions.dates import month_label
-from fleetlake.functions.measures import rounded_mean, total
+from fleetlake.functions.measures import money_times, rounded_mean, total
 from fleetlake.operators.joins import lookup_join
+from fleetlake.silver.facts import COPIES, counted
 from fleetlake.silver.star import Star
 from fleetlake.sources.tables import Table
 
@@ -34,15 +35,22 @@ def in_display_order(name: str, mart: DataFrame) -> DataFrame:
 def portfolio_rows(facts: DataFrame, vehicles: DataFrame, members: DataFrame) -> DataFrame:
     """Each fact with its month, its member's state and its vehicle's line and value.
 
-    A plate that the vehicle dimension lists several times counts that many times. The listings are
-    summed first and carried as ``weight``, so the join does not square a much-sold plate.
+    Each of a plate's facts counts once for each of its rows in the vehicle dimension. Both sides are counted
+    first and the product is carried as ``weight``, so the join does not square a much-sold plate.
     """
+    if COPIES not in facts.columns:
+        contract = ("id_instalacao", "id_veiculo", "id_associado", "data_contrato", "status_contrato")
+        facts = facts.groupBy(*contract).agg(F.count("*").alias(COPIES))
     listings = vehicles.groupBy("id_veiculo", "linha_veiculo").agg(
-        F.count("*").alias("weight"), F.sum("valor_fipe").alias("valor_fipe")
+        F.count("*").alias("listings"), F.sum("valor_fipe").alias("valor_fipe")
     )
     valued = lookup_join(facts, listings, "id_veiculo")
     return lookup_join(valued, members.select("id_associado", "uf"), "id_associado").withColumns(
-        {"mes_referencia": month_label("data_contrato"), "weight": F.coalesce("weight", F.lit(1))}
+        {
+            "mes_referencia": month_label("data_contrato"),
+            "weight": F.col(COPIES) * F.coalesce("listings", F.lit(1)),
+            "valor_fipe": money_times("valor_fipe", COPIES),
+        }
     )
 
 
@@ -75,8 +83,8 @@ def operations_disposition() -> Column:
 
 
 def operational_facts(facts: DataFrame) -> DataFrame:
-    """The facts that operations follow: regular contracts with a known delivery state."""
-    return facts.where(rules.in_good_standing() & F.isnotnull("uf_entrega"))
+    """The facts that operations follow, with their ``copies``: regular contracts with a known delivery state."""
+    return counted(facts).where(rules.in_good_standing() & F.isnotnull("uf_entrega"))
 
 
 def board_conditions() -> dict[str, Column]:
@@ -92,7 +100,7 @@ def board_conditions() -> dict[str, Column]:
 
 def build_operations(facts: DataFrame) -> DataFrame:
     """Where the trackers of regular contracts stand, per delivery state."""
-    counts = (F.count_if(condition).alias(name) for name, condition in board_conditions().items())
+    counts = (total(COPIES, where=condition).alias(name) for name, condition in board_conditions().items())
     return operational_facts(facts).groupBy("uf_entrega").agg(*counts)
 
 
@@ -107,6 +115,16 @@ def partner_disposition() -> Column:
     )
 
 
+def partner_facts(facts: DataFrame) -> DataFrame:
+    """The facts that were work for a listed installer, with their ``copies``."""
+    return counted(facts).where(partner_disposition() == INCLUDED)
+
+
+def amount_paid() -> Column:
+    """The sum of the installation prices over counted facts."""
+    return F.sum(money_times("valor_instalacao", COPIES))
+
+
 def build_partners(facts: DataFrame, installers: DataFrame) -> DataFrame:
     """Volume, backlog, pay and lead times of each installer.
 
@@ -114,18 +132,18 @@ def build_partners(facts: DataFrame, installers: DataFrame) -> DataFrame:
     even the largest chain. Namesakes share an id, and each shows the figures of all of them.
     """
     work = (
-        facts.where(partner_disposition() == INCLUDED)
+        partner_facts(facts)
         .groupBy("id_instalador")
         .agg(
             F.count_distinct("id_instalacao").alias("total_ordens_servico"),
-            F.count_if(rules.is_installed()).alias("qtd_instalados"),
-            F.count_if(rules.is_idle() & rules.is_active()).alias("qtd_pendentes"),
-            F.count_if(rules.is_removed()).alias("qtd_removidos"),
-            F.sum("valor_instalacao").alias("valor_total_repassado"),
-            F.count_if(rules.in_transit()).alias("qtd_em_transito"),
-            F.count_if(rules.has_arrived()).alias("qtd_entregues"),
-            rounded_mean(F.datediff("data_entrega", "data_envio"), 1).alias("media_dias_transporte"),
-            rounded_mean(F.datediff("data_instalacao", "data_entrega"), 1).alias("media_dias_instalacao"),
+            total(COPIES, where=rules.is_installed()).alias("qtd_instalados"),
+            total(COPIES, where=rules.is_idle() & rules.is_active()).alias("qtd_pendentes"),
+            total(COPIES, where=rules.is_removed()).alias("qtd_removidos"),
+            amount_paid().alias("valor_total_repassado"),
+            total(COPIES, where=rules.in_transit()).alias("qtd_em_transito"),
+            total(COPIES, where=rules.has_arrived()).alias("qtd_entregues"),
+            rounded_mean(F.datediff("data_entrega", "data_envio"), COPIES, 1).alias("media_dias_transporte"),
+            rounded_mean(F.datediff("data_instalacao", "data_entrega"), COPIES, 1).alias("media_dias_instalacao"),
         )
     )
     partners = installers.select("id_instalador", "nome_instalador", "cidade_base", "uf", "empresa_credenciada")

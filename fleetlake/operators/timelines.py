@@ -73,6 +73,7 @@ def as_of_join(
     left_time: str,
     right_time: str,
     forward: bool = False,
+    sized_by: DataFrame | None = None,
     hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add to each left row the last right row of its key at or before its time; nulls if there is none.
@@ -80,6 +81,9 @@ def as_of_join(
     With ``forward``, take the first right row at or after that time instead. The times are both
     dates or both timestamps. No pairs of rows are formed: the distinct left times are merged into
     the right side's history, and the right rows are carried along it.
+
+    Where the sides are costly to compute, pass the keys and times that they are made from as ``sized_by``,
+    under the right side's column names.
     """
     by_day = isinstance(left.schema[left_time].dataType, DateType)
 
@@ -96,8 +100,9 @@ def as_of_join(
     sides = probing.select(key, position(left_time), "_probe"), right.select(key, position(right_time), match)
     merged = union_all(sides).dropna(subset=[key, "_at"])
     moments = merged.groupBy(key, "_at").agg(F.max("_probe").alias("_probe"), F.max("_match").alias("_match"))
+    gauge = merged if sized_by is None else sized_by.select(key, position(right_time))
     # The calendar bounds a history of days, so no key can be hot.
-    matches = carry(moments, _Timeline(key)) if by_day else _by_size(moments, merged, key, hot_rows, carry)
+    matches = carry(moments, _Timeline(key)) if by_day else _by_size(moments, gauge, key, hot_rows, carry)
     return lookup_join(probing, matches, "_probe").drop("_probe")
 
 

@@ -9,7 +9,7 @@ from fleetlake.functions.measures import total
 from fleetlake.functions.text import is_filled, translated
 from fleetlake.operators.reshape import labelled, union_all, with_empty_groups
 from fleetlake.silver.dimensions import DIMENSION_IDS
-from fleetlake.silver.facts import FACT
+from fleetlake.silver.facts import COPIES, FACT, counted
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import LOAD_TIME, Contracts, Extract, FleetLog
 from fleetlake.sources.scratch import materialize
@@ -70,14 +70,15 @@ def _id_counts(star: Star) -> DataFrame:
     """For each ``value`` of each id column, the rows that hold it as ``primary`` and as ``foreign`` key."""
     dimensions = zip(DIMENSION_IDS.values(), (star.installers, star.members, star.vehicles, star.devices))
     in_dimensions = union_all(rows.unpivot([], [key], "column_name", "value") for key, rows in dimensions)
-    in_fact = star.facts.unpivot([], list(_OWNERS), "column_name", "value")
-    ids = in_dimensions.withColumn("is_primary", F.lit(True)).unionByName(
+    in_fact = counted(star.facts).unpivot(COPIES, list(_OWNERS), "column_name", "value")
+    ids = in_dimensions.withColumns({COPIES: F.lit(1), "is_primary": F.lit(True)}).unionByName(
         in_fact.withColumn("is_primary", F.col("column_name") == _FACT_ID)
     )
+    is_primary = F.col("is_primary")
     return (
         with_empty_groups(ids, "column_name", _OWNERS)
         .groupBy("column_name", "value")
-        .agg(F.count_if("is_primary").alias("primary"), F.count_if(~F.col("is_primary")).alias("foreign"))
+        .agg(total(COPIES, where=is_primary).alias("primary"), total(COPIES, where=~is_primary).alias("foreign"))
     )
 
 

@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from fleetlake.functions.dates import utc_day
 from fleetlake.functions.measures import money_difference, total
 from fleetlake.functions.text import is_filled
-from fleetlake.gold.marts import INCLUDED, OPERATIONS, PARTNERS, operations_disposition, partner_disposition
+from fleetlake.gold.marts import (
+    OPERATIONS,
+    PARTNERS,
+    amount_paid,
+    operations_disposition,
+    partner_disposition,
+    partner_facts,
+)
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.reshape import labelled
+from fleetlake.silver.facts import COPIES, counted
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import LOAD_TIME, STEP_DATES, Contracts, FleetLog
 
@@ -50,13 +58,13 @@ def mart_coverage_reconciliation(spark: SparkSession, bronze_dir: str, silver_di
     """Explain which fact rows, and how much money, each filtered mart leaves out and why."""
     dispositions = {PARTNERS: partner_disposition(), OPERATIONS: operations_disposition()}
     return (
-        Star(spark, bronze_dir, silver_dir)
-        .facts.select("id_instalacao", "valor_instalacao", labelled("mart", "disposition", dispositions))
+        counted(Star(spark, bronze_dir, silver_dir).facts)
+        .select("id_instalacao", "valor_instalacao", COPIES, labelled("mart", "disposition", dispositions))
         .groupBy("mart", "disposition")
         .agg(
-            F.count("*").alias("fact_rows"),
+            total(COPIES).alias("fact_rows"),
             F.count_distinct("id_instalacao").alias("contracts"),
-            F.sum("valor_instalacao").alias("amount"),
+            amount_paid().alias("amount"),
         )
     )
 
@@ -69,17 +77,16 @@ def partner_payout_overcount(spark: SparkSession, bronze_dir: str, silver_dir: s
     order id cannot be told apart, and each is paid.
     """
     star = Star(spark, bronze_dir, silver_dir)
-    price, has_id = "valor_instalacao", F.isnotnull("id_instalacao")
     work = (
-        star.facts.where(partner_disposition() == INCLUDED)
+        partner_facts(star.facts)
         .groupBy("id_instalador", "id_instalacao")
-        .agg(F.count("*").alias("rows"), F.sum(price).alias("summed"), F.max(price).alias("once"))
+        .agg(total(COPIES).alias("rows"), amount_paid().alias("summed"), F.max("valor_instalacao").alias("once"))
         .groupBy("id_instalador")
         .agg(
             F.count("id_instalacao").alias("orders"),
             F.sum("rows").alias("fact_rows"),
             F.sum("summed").alias("summed"),
-            F.sum(F.when(has_id, F.col("once")).otherwise(F.col("summed"))).alias("owed_at_most"),
+            F.sum(F.nvl2("id_instalacao", "once", "summed")).alias("owed_at_most"),
         )
     )
     return (

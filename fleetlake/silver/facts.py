@@ -18,6 +18,8 @@ from fleetlake.sources.extracts import LOAD_TIME, ORDER_STATUSES, STEP_DATES, Co
 from fleetlake.sources.tables import Table, stored_or_built
 
 FACT = "fct_installations"
+# The number of equal fact rows that one counted row stands for.
+COPIES = "copies"
 
 _PROGRESS = (*STEP_DATES, *ORDER_STATUSES)
 _ORDER_FIELDS = ("imei", "nome_instalador", *_PROGRESS, "cidade", "uf")
@@ -29,11 +31,11 @@ PLATE_FACT_COLUMNS = ("placa", "id_associado", "id_dispositivo", "id_instalador"
 PLATE_CONTRACT_COLUMNS = ("placa", "id_associado", "linha_veiculo", "data_contrato", "status_contrato")
 
 
-def build_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame, installers: DataFrame) -> DataFrame:
-    """The fact at the marts' grain, from the raw tables and the vehicle and installer dimensions.
+def count_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame, installers: DataFrame) -> DataFrame:
+    """The fact's rows with their ``copies``, from the raw tables and the vehicle and installer dimensions.
 
-    A plate gets a fact row for each of its rows in the vehicle dimension. Those differ only in
-    whether they are heavy, so they are counted before the join and written out after it.
+    A plate has a fact row for each of its rows in the vehicle dimension. Those matter only in whether
+    they are heavy, so they are counted before the join, and a much-sold plate does not multiply it.
     """
     signed = contracts.latest_by("raw_placa", "placa", *_CONTRACT_FIELDS, LOAD_TIME).drop("raw_placa")
     vehicle_id = surrogate_key("placa").alias("id_veiculo")
@@ -45,7 +47,17 @@ def build_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame
         .join(listings, "id_veiculo", "left")
     )
     facts = _complete(joined, installers).withColumn("id_instalacao", surrogate_key("placa", "id_associado"))
-    return repeat_rows(facts, F.coalesce("count", F.lit(1)), spread_by="id_veiculo").select(*FACT_COLUMNS)
+    return facts.select(*FACT_COLUMNS, F.coalesce("count", F.lit(1)).alias(COPIES))
+
+
+def build_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame, installers: DataFrame) -> DataFrame:
+    """The fact as it is stored, with every copy written out."""
+    return repeat_rows(count_installations(contracts, log, vehicles, installers), COPIES)
+
+
+def counted(facts: DataFrame) -> DataFrame:
+    """Facts of either form with their ``copies``, which is 1 for a stored row."""
+    return facts if COPIES in facts.columns else facts.withColumn(COPIES, F.lit(1).cast("long"))
 
 
 def plate_contracts(contracts: Contracts) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.silver.dimensions import PROCESSED_AT, build_devices, build_installers, build_members, owners_vehicles
-from fleetlake.silver.facts import FACT, build_installations
+from fleetlake.silver.facts import FACT, count_installations
 from fleetlake.sources.extracts import Contracts, FleetLog, Installers
 from fleetlake.sources.tables import stored_or_built
 
@@ -49,9 +49,9 @@ class Star:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The installation fact."""
+        """The installation fact. Unless it is stored, equal rows are not written out but counted in ``copies``."""
         return self._table(
-            FACT, lambda: build_installations(self._raw(Contracts), self._raw(FleetLog), self.vehicles, self.installers)
+            FACT, lambda: count_installations(self._raw(Contracts), self._raw(FleetLog), self.vehicles, self.installers)
         )
 
     def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

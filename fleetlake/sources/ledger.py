@@ -1,6 +1,7 @@
 """Tables that only grow, kept as plain Parquet folders so that batch jobs and streams can both read them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,29 +29,40 @@ class Ledger:
         """All rows so far; none if nothing has been appended."""
         return self._scan([self._folder.path] if self._folder.exists() else [])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A busy day is spread over several tasks, and a quiet one makes one file."""
-        writer = rows.write
-        if self._day_column:
-            writer = rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column)
-        writer.mode("append").parquet(self._folder.path)
+    def append_batch(self, rows: DataFrame, number: int) -> DataFrame:
+        """Add a stream's micro-batch in a folder of its own, and return it as stored.
+
+        A batch that is handed over again is stored twice, so this suits readers to whom repeats mean nothing.
+        """
+        path = f"{self._folder.path}/batch={number}"
+        rows.write.mode("append").parquet(path)
+        return self._scan([path])
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, nulls counting as equal. A key fixes its row's day.
 
-        Repeating the call adds nothing, and completes a call that was cut short.
+        Repeating the call adds nothing, and completes a call that was cut short. A busy day is spread over
+        several tasks, and a quiet one makes one file.
         """
         if self._folder.exists():
             key = F.struct(*keys)
-            stored = self._days_of(rows) if self._day_column else self.read()
+            stored = self._read_days(self._days_in(rows)) if self._day_column else self.read()
             rows = rows.join(stored.select(key.alias("_stored")), key == F.col("_stored"), "left_anti")
-        self.append(rows)
+        writer = rows.write
+        if self._day_column:
+            writer = rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column)
+        writer.mode("append").parquet(self._folder.path)
+
+    def _days_in(self, rows: DataFrame) -> list[date]:
+        """The calendar bounds this list."""
+        return [day for (day,) in rows.select(self._day_column).distinct().collect()]
 
-    def _days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that occur in ``rows``. Other days are not even listed."""
-        names = (f"{self._day_column}={day}" for (day,) in rows.select(self._day_column).distinct().collect())
+    def _read_days(self, days: Iterable[date]) -> DataFrame:
+        """The stored rows of some days. The other days are not even listed."""
+        names = (f"{self._day_column}={day}" for day in days)
         return self._scan([f"{self._folder.path}/{name}" for name in names if self._folder.has(name)])
 
     def _scan(self, paths: list[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema)
-        return (reader.option("basePath", self._folder.path) if paths else reader).parquet(*paths)
+        rows = (reader.option("basePath", self._folder.path) if paths else reader).parquet(*paths)
+        return rows.select(self._schema.names)

@@ -5,6 +5,8 @@ batch. A late row can overturn any earlier verdict, so the history that a verdic
 table rather than in per-key state, where one busy plate would have to fit in memory.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,25 +37,30 @@ def _as_time(clock: int | None) -> Column:
     return F.timestamp_micros(F.lit(clock).cast("long"))
 
 
-def update_outcomes(outcomes: KeyedTable, dispatches: Ledger, events: DataFrame) -> None:
-    """Judge again the contracts of the plates in a batch of events, and the open ones whose time ran out."""
-    openings = events.where("kind = 'contract'").select("placa", "cpf", F.col(LOAD_TIME).alias("opened_at"))
-    sent = events.where("kind = 'dispatch'").select("placa", LOAD_TIME)
-    clock, _ = run_together(
+def update_outcomes(outcomes: KeyedTable, history: Ledger, batch: DataFrame, number: int) -> None:
+    """Judge again the contracts of the plates in a batch of events, and the open ones whose time ran out.
+
+    An event's ``kind`` is ``contract``, ``dispatch``, or ``tick`` for a log row that only moves the clock.
+    """
+    clock, events = run_together(
         outcomes.spark,
-        lambda: _advance_clock(outcomes, events.where("kind != 'contract'")),
-        lambda: dispatches.append(sent.distinct()),
+        lambda: _advance_clock(outcomes, batch.where("kind != 'contract'")),
+        lambda: history.append_batch(batch.where("kind != 'tick'"), number),
     )
+    openings = events.where("kind = 'contract'").select("placa", "cpf", F.col(LOAD_TIME).alias("opened_at"))
+    dispatches = history.read().where("kind = 'dispatch'").select("placa", LOAD_TIME)
     deadline = hours_after("opened_at", DISPATCH_HOURS)
-    plates = openings.select("placa").union(sent.select("placa")).distinct()
     if outcomes.exists:
-        stored = outcomes.read()
+        stored, plates = outcomes.read(), events.select("placa").distinct()
         overdue = stored.where((F.col("outcome") == "open") & (deadline < _as_time(clock)))
         openings = union_all([openings, lookup_join(stored, plates, "placa", "left_semi"), overdue])
+        dispatches = lookup_join(dispatches, plates, "placa", "left_semi")
     contracts = openings.groupBy("placa", "cpf").agg(F.min("opened_at").alias("opened_at"))
-    candidates = lookup_join(dispatches.read(), plates, "placa", "left_semi")
+    first_sent = as_of_join(
+        contracts, dispatches, "placa", "opened_at", LOAD_TIME, forward=True, sized_by=history.read()
+    )
     in_time = F.col(LOAD_TIME) <= deadline
-    verdicts = as_of_join(contracts, candidates, "placa", "opened_at", LOAD_TIME, forward=True).select(
+    verdicts = first_sent.select(
         "placa",
         "cpf",
         "opened_at",
@@ -85,15 +92,15 @@ def stream_contract_first_dispatch(
         ]
     )
     outcomes = KeyedTable(spark, state_dir, "first_dispatch_outcomes", ["placa", "cpf"])
-    dispatches = Ledger(spark, state_dir, "first_dispatch_history", events.select("placa", LOAD_TIME).schema)
+    history = Ledger(spark, state_dir, "first_dispatch_history", events.schema)
     checkpoint = f"{state_dir}/_checkpoints/{outcomes.name}"
-    run_stream(events, lambda batch, _: update_outcomes(outcomes, dispatches, batch), checkpoint, interval)
+    run_stream(events, partial(update_outcomes, outcomes, history), checkpoint, interval)
     return outcomes.read()
 
 
 def _waits(log: FleetLog, sized_by: DataFrame) -> DataFrame:
     """Each unbroken period in which a plate's tracker lay delivered but not installed."""
-    plate_and_load = {name: FleetLog.field(name) for name in ("placa", LOAD_TIME)}
+    plate_and_load = {"placa": F.col("plate"), LOAD_TIME: F.col(LOAD_TIME)}
     moments = log.latest_by(plate_and_load, "nome_instalador", "status_envio", "status_instalacao").select(
         "placa", LOAD_TIME, "nome_instalador", rules.is_idle().eqNullSafe(True).alias("waiting")
     )
@@ -110,28 +117,32 @@ def _waits(log: FleetLog, sized_by: DataFrame) -> DataFrame:
     )
 
 
-def update_waits(waits: KeyedTable, history: Ledger, batch: FleetLog) -> None:
-    """Rebuild the waits that a batch of log rows can change, and flag the open ones that have come due.
+def _replay_starts(times: DataFrame) -> DataFrame:
+    """The earliest time of each plate, from rows of a plate and a time."""
+    return times.toDF("placa", "time").groupBy("placa").agg(F.min("time").alias("replay_from"))
+
+
+def update_waits(waits: KeyedTable, history: Ledger, batch: DataFrame, number: int) -> None:
+    """Rebuild the waits that a batch can change, and flag the open ones that have come due.
 
-    A plate is replayed only from its earliest new row, or from the start of the wait that this row
-    falls into. Its stored waits from there on are retired, so a late row can also withdraw an alert.
+    The batch holds raw log rows with their ``plate`` key. A plate is replayed only from its earliest new row,
+    or from the start of the wait that this row falls into. Its stored waits from there on are retired, so a
+    late row can also withdraw an alert.
     """
-    plated = batch.having("placa")
-    clock, _ = run_together(waits.spark, lambda: _advance_clock(waits, batch.rows), lambda: history.append(plated.rows))
+    batch = history.append_batch(batch, number)
+    clock = _advance_clock(waits, batch)
     is_stalled = F.col("due_at") < F.coalesce("resolved_at", _as_time(clock))
-    replays = plated.select("placa", LOAD_TIME).groupBy("placa").agg(F.min(LOAD_TIME).alias("replay_from"))
+    replayed = known = history.read().where(is_filled("plate"))
     newly_due, retired = [], None
     if waits.exists:
-        stored = waits.read()
-        touched = lookup_join(stored, replays, "placa", "inner")
-        retired = touched.where("resolved_at IS NULL OR resolved_at >= replay_from").select("placa", "waiting_since")
-        newly_due = [lookup_join(stored.where(is_stalled & ~F.col("stalled")), replays, "placa", "left_anti")]
-        replays = replays.union(retired).groupBy("placa").agg(F.min("replay_from").alias("replay_from"))
-    keyed = history.read().withColumn("plate", FleetLog.field("placa"))
-    replayed = lookup_join(keyed, replays.withColumnRenamed("placa", "plate"), "plate", "inner")
-    replayed = FleetLog(replayed.where(F.col(LOAD_TIME) >= F.col("replay_from")))
-    changed = union_all([_waits(replayed, FleetLog(keyed).select("placa", LOAD_TIME)), *newly_due])
-    waits.upsert(changed.withColumn("stalled", is_stalled), retired, clock=clock)
+        stored, arrivals = waits.read(), _replay_starts(batch.select("plate", LOAD_TIME))
+        touched = lookup_join(stored, arrivals, "placa", "inner")
+        retired = touched.where("resolved_at IS NULL OR resolved_at >= replay_from").select(*waits.keys)
+        newly_due = [lookup_join(stored.where(is_stalled & ~F.col("stalled")), arrivals, "placa", "left_anti")]
+        starts = _replay_starts(arrivals.union(retired)).withColumnRenamed("placa", "plate")
+        replayed = lookup_join(known, starts, "plate", "inner").where(F.col(LOAD_TIME) >= F.col("replay_from"))
+    rebuilt = _waits(FleetLog(replayed), known.select(F.col("plate").alias("placa"), LOAD_TIME))
+    waits.upsert(union_all([rebuilt, *newly_due]).withColumn("stalled", is_stalled), retired, clock=clock)
 
 
 def stream_stalled_deliveries(
@@ -147,8 +158,7 @@ def stream_stalled_deliveries(
     """
     state_dir = state_dir or run_folder(spark)
     waits = KeyedTable(spark, state_dir, "delivery_waits", ["placa", "waiting_since"])
-    history = Ledger(spark, state_dir, "delivery_waits_history", FleetLog.schema)
-    log = FleetLog.stream(spark, bronze_dir, files_per_batch)
-    checkpoint = f"{state_dir}/_checkpoints/{waits.name}"
-    run_stream(log.rows, lambda batch, _: update_waits(waits, history, FleetLog(batch)), checkpoint, interval)
+    log = FleetLog.stream(spark, bronze_dir, files_per_batch).rows.withColumn("plate", FleetLog.field("placa"))
+    history = Ledger(spark, state_dir, "delivery_waits_history", log.schema)
+    run_stream(log, partial(update_waits, waits, history), f"{state_dir}/_checkpoints/{waits.name}", interval)
     return waits.read().where("stalled").drop("stalled")

@@ -15,8 +15,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetlake.sources.scratch import cached
-
 
 def run_stream(
     stream: DataFrame,
@@ -25,17 +23,16 @@ def run_stream(
     interval: str | None = None,
     mode: str = "append",
 ) -> None:
-    """Pass each micro-batch and its number to ``apply_batch``, which may read the batch several times."""
+    """Pass each micro-batch and its number to ``apply_batch``."""
     # A stateful stream's own session has adaptive execution off. Starting each batch from an empty frame
     # of the caller's session gives the joins that follow their skew handling back.
     nothing = stream.sparkSession.range(0).select()
 
-    def apply_cached(batch: DataFrame, number: int) -> None:
-        with cached(nothing.unionByName(batch, allowMissingColumns=True)) as rows:
-            apply_batch(rows, number)
+    def apply(batch: DataFrame, number: int) -> None:
+        apply_batch(nothing.unionByName(batch, allowMissingColumns=True), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_cached).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -107,13 +107,27 @@ def test_days_and_months_are_those_of_utc(unusual_spark):
 
 @pytest.mark.parametrize(
     ("days", "mean"),
-    [([1] * 17 + [2] * 3, 1.2), ([-1, 0, 0, 0], -0.3), ([1, None, 2], 1.5), ([None], None)],
+    [({1: 17, 2: 3}, 1.2), ({-1: 1, 0: 3}, -0.3), ({1: 1, None: 1, 2: 1}, 1.5), ({None: 1}, None)],
 )
 def test_means_round_halves_away_from_zero(spark, days, mean):
-    rows = spark.createDataFrame([(value,) for value in days], "days int")
-    assert rows.agg(measures.rounded_mean("days", 1)).first()[0] == mean
+    rows = spark.createDataFrame(list(days.items()), "days int, copies long")
+    assert rows.agg(measures.rounded_mean("days", "copies", 1)).first()[0] == mean
 
 
 def test_differences_keep_the_last_decimal(spark):
     amounts = (parsing.parse_money(F.lit(amount)) for amount in ("1,000000003", "1,000000001"))
     assert spark.range(1).select(measures.money_difference(*amounts)).first()[0] == Decimal("2e-9")
+
+
+@pytest.mark.parametrize(
+    ("amount", "count", "product"),
+    [
+        ("1,999999999", 3, "5.999999997"),
+        ("-1,000000001", 10**15 + 1, "-1000000001000001.000000001"),
+        ("1" * 27 + ",000000001", 2, "2" * 27 + ".000000002"),
+        ("9" * 29 + ",000000001", 1, "9" * 29 + ".000000001"),
+    ],
+)
+def test_products_keep_the_last_decimal(spark, amount, count, product):
+    result = spark.range(1).select(measures.money_times(parsing.parse_money(F.lit(amount)), F.col("id") + count))
+    assert result.dtypes[0][1] == parsing.MONEY and result.first()[0] == Decimal(product)

@@ -59,7 +59,7 @@ def test_lookup_join_gives_the_rows_of_a_plain_join(unusual_spark, how):
 def test_repeat_rows_deals_the_copies_of_one_row_to_several_tasks(unusual_spark):
     wanted = {"one": 1, "block": COPIES_PER_BLOCK, "many": 30 * COPIES_PER_BLOCK + 1}
     rows = unusual_spark.createDataFrame(list(wanted.items()), "key string, copies long")
-    copies = repeat_rows(rows, F.col("copies"), "key").withColumn("task", F.spark_partition_id())
+    copies = repeat_rows(rows, "copies").withColumn("task", F.spark_partition_id())
     assert by_key(copies.groupBy("key").count(), "key", "count") == wanted
     assert max(by_key(copies.groupBy("task").count(), "task", "count").values()) < 0.6 * wanted["many"]
 
@@ -198,5 +198,5 @@ def test_as_of_join_takes_the_nearest_row_on_one_side(spark, kind, hot_rows, for
 
     left = spark.createDataFrame([(n, key, time(tick)) for n, key, tick in probes], f"id int, key string, asked {kind}")
     right = spark.createDataFrame([(key, time(n), n) for key, n in history], f"key string, since {kind}, tick int")
-    joined = as_of_join(materialize(left), materialize(right), "key", "asked", "since", forward, hot_rows)
+    joined = as_of_join(materialize(left), materialize(right), "key", "asked", "since", forward, hot_rows=hot_rows)
     assert by_key(joined, "id", "tick") == {n: nearest(key, tick) for n, key, tick in probes}
