@@ -23,6 +23,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         refresh.warehouse_full_refresh,
         refresh.run_silver_dimensions,
         refresh.run_gold_marts,
+        refresh.store_current_rows,
         exports.export_silver_csv,
         exports.export_gold_csv,
         catalog.register_layer,

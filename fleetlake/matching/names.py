@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.measures import total
 from fleetlake.functions.text import is_filled
-from fleetlake.operators.edit_distance import close_pairs
+from fleetlake.operators.edit_distance import close_pairs, close_pairs_within
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.reshape import union_all
 from fleetlake.silver.dimensions import build_members
@@ -59,7 +59,7 @@ def duplicate_member_candidates(spark: SparkSession, bronze_dir: str, max_distan
     )
     shared_blocks = members.groupBy("block").count().where("count > 1")
     names = lookup_join(members, shared_blocks, "block", "left_semi").select("block", "text").distinct()
-    pairs = close_pairs(names, names, max_distance).where(F.col("left") <= F.col("right"))
+    pairs = close_pairs_within(names, max_distance)
     for side in ("left", "right"):
         bearers = members.select(F.struct("block", "text").alias("name"), F.col("cpf").alias(f"{side}_cpf"))
         pairs = pairs.withColumn("name", F.struct("block", F.col(side).alias("text")))

@@ -24,8 +24,19 @@ def close_pairs(left: DataFrame, right: DataFrame, max_distance: int, bucket_row
     Both sides have the columns ``block`` and ``text`` and no repeated rows. The result has ``block``,
     ``left``, ``right`` and ``distance``. A bucket is small when one of its sides has at most ``bucket_rows``.
     """
+    return _measure(_candidates(left, right, max_distance, bucket_rows, longer_by=max_distance), max_distance)
+
+
+def close_pairs_within(texts: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """The :func:`close_pairs` of one table with itself, each in one direction only. A text is its own partner too."""
+    one_way = (F.length("left") > F.length("right")) | (F.col("left") >= F.col("right"))
+    return _measure(_candidates(texts, texts, max_distance, bucket_rows, longer_by=0).where(one_way), max_distance)
+
+
+def _candidates(left: DataFrame, right: DataFrame, max_distance: int, bucket_rows: int, longer_by: int) -> DataFrame:
+    """The pairs that share a small bucket, where the right text is at most ``longer_by`` longer than the left."""
     length = F.length("text")
-    sizes = F.sequence(F.greatest(length - max_distance, F.lit(0)), length + max_distance)
+    sizes = F.sequence(F.greatest(length - max_distance, F.lit(0)), length + longer_by)
     rows = union_all(
         [
             left.select("block", "text", F.lit(True).alias("is_left"), F.explode(sizes).alias("size")),
@@ -47,7 +58,7 @@ def close_pairs(left: DataFrame, right: DataFrame, max_distance: int, bucket_row
         small.append(pieces.where("NOT crowded"))
         rows = pieces.where("crowded").drop("crowded", "smaller_side")
         if rows.isEmpty():
-            return _compare(union_all(small), max_distance)
+            return _pair_up(union_all(small))
 
 
 def _cut(rows: DataFrame, edits: int) -> DataFrame:
@@ -76,13 +87,12 @@ def _cut(rows: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _compare(rows: DataFrame, max_distance: int) -> DataFrame:
+def _pair_up(rows: DataFrame) -> DataFrame:
     left = rows.where("is_left").select("block", F.col("text").alias("left"), "bucket")
     right = rows.where("NOT is_left").select(F.col("block").alias("_block"), F.col("text").alias("right"), "bucket")
-    return (
-        lookup_join(left, right, "bucket", "inner")
-        .where(F.col("block").eqNullSafe(F.col("_block")))
-        .select("block", "left", "right", F.levenshtein("left", "right", max_distance).alias("distance"))
-        .where("distance >= 0")
-        .distinct()
-    )
+    return lookup_join(left, right, "bucket", "inner").where(F.col("block").eqNullSafe(F.col("_block")))
+
+
+def _measure(pairs: DataFrame, max_distance: int) -> DataFrame:
+    distance = F.levenshtein("left", "right", max_distance).alias("distance")
+    return pairs.select("block", "left", "right", distance).where("distance >= 0").distinct()

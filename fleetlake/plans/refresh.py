@@ -18,7 +18,8 @@ from fleetlake.quality.dates import strict_date_gate
 from fleetlake.session import run_together
 from fleetlake.silver import dimensions
 from fleetlake.silver.facts import FACT, build_installations, report_fact_dates
-from fleetlake.sources.extracts import RAW_TABLES
+from fleetlake.sources.extracts import RAW_TABLES, Contracts, Extract, FleetLog, Installers
+from fleetlake.sources.files import fingerprint
 from fleetlake.sources.scratch import run_folder
 from fleetlake.sources.tables import Table
 
@@ -97,11 +98,18 @@ def store_gold(
     return dict(zip(builders, run_together(spark, *(partial(store, name) for name in builders))))
 
 
-def bronze_fingerprint(spark: SparkSession, bronze_dir: str) -> str:
-    """A value that changes whenever a raw file is added, removed or rewritten. No file is opened."""
-    paths = [raw.locate(spark, bronze_dir) for raw in RAW_TABLES]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return str(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()[0])
+def store_current_rows(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Store the latest raw row of each plate and installer beside the raw tables, and count them.
+
+    Finding those rows is the costliest step of most worklists and reports. After this job they all read
+    the stored ones instead, until the raw files change.
+    """
+
+    def store(raw: type[Extract]) -> DataFrame:
+        stored = raw.store_current(spark, bronze_dir)
+        return stored.agg(F.lit(raw.name).alias("table_name"), F.count("*").alias("row_count"))
+
+    return union_all(run_together(spark, *(partial(store, raw) for raw in (Contracts, FleetLog, Installers))))
 
 
 def run_silver_dimensions(
@@ -155,7 +163,7 @@ def warehouse_full_refresh(
     """
     if silver_dir and gold_dir and silver_dir.rstrip("/") == gold_dir.rstrip("/"):
         raise ValueError("The silver and gold layers need separate locations")
-    source = bronze_fingerprint(spark, bronze_dir)
+    source = fingerprint(spark, *(raw.locate(spark, bronze_dir) for raw in RAW_TABLES))
 
     def is_finished(table: Table) -> bool:
         return not force and table.notes.get("source") == source

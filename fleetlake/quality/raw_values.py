@@ -57,17 +57,15 @@ VALIDITY: dict[type[Extract], dict[str, Callable[[str], Column]]] = {
 def validate(extract: Extract, audit_dir: str | None = None) -> DataFrame:
     """Store one table's invalid rows with their ``failed_columns``, and count the verdicts per column.
 
-    The checks run once. Invalid values are then counted from the stored rows, and only the far
-    cheaper count of blanks reads the raw table again.
+    Invalid values are counted from the stored rows, so only the far cheaper count of blanks reads the
+    raw table again.
     """
     checks = VALIDITY[type(extract)]
     filled = {column: is_filled(trimmed(column)) for column in checks}
-    failed = F.array_compact(F.array(*(F.when(filled[name] & ~check(name), name) for name, check in checks.items())))
-    # As a generator, the list is not copied into a filter and evaluated a second time.
-    if_any = F.explode(F.filter(F.array(failed), lambda names: F.size(names) > 0))
+    failed = F.concat_ws(",", *(F.when(filled[name] & ~check(name), name) for name, check in checks.items()))
     table = Table(extract.rows.sparkSession, audit_dir, f"{extract.name}_invalid_rows")
     invalid = (
-        table.replace(extract.rows.withColumn("failed_columns", if_any))
+        table.replace(extract.rows.where(is_filled(failed)).withColumn("failed_columns", F.split(failed, ",")))
         .select(F.explode("failed_columns").alias("column_name"))
         .groupBy("column_name")
         .agg(F.count("*").alias("invalid_rows"))

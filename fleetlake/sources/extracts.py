@@ -18,10 +18,10 @@ from fleetlake.functions import rules
 from fleetlake.functions.dates import utc_day
 from fleetlake.functions.parsing import parse_date, parse_money
 from fleetlake.functions.text import clean, digits, is_filled, lowered, model_name, person_name, plate_key, title, token
-from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.latest import latest_by
 from fleetlake.sources import csv_files
-from fleetlake.sources.files import Folder
+from fleetlake.sources.files import Folder, fingerprint
+from fleetlake.sources.tables import Table
 
 LOAD_TIME = "ingested_at"
 
@@ -40,19 +40,23 @@ def _schema(names: str, **types: DataType) -> StructType:
 
 
 class Extract:
-    """The rows of one raw table, checked against its declared schema."""
+    """The rows of one raw table, checked against its declared schema.
+
+    ``bronze_dir`` is given only where the rows are the whole table at that location.
+    """
 
     name: ClassVar[str]
     schema: ClassVar[StructType]
     fields: ClassVar[Mapping[str, tuple[str, Callable[[Column | str], Column]]]] = {}
     key: ClassVar[str]
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, bronze_dir: str | None = None):
         found = {column.name: column.dataType for column in rows.schema}
         if missing := [name for name in self.schema.names if name not in found]:
             raise SchemaError(f"The raw table {self.name} lacks the columns: {', '.join(missing)}")
         casts = {c.name: F.col(c.name).cast(c.dataType) for c in self.schema if found[c.name] != c.dataType}
         self.rows = rows.withColumns(casts) if casts else rows
+        self._bronze_dir = bronze_dir
 
     @classmethod
     def locate(cls, spark: SparkSession, bronze_dir: str) -> str:
@@ -67,7 +71,8 @@ class Extract:
     def read(cls, spark: SparkSession, bronze_dir: str) -> Self:
         """The whole table."""
         path = cls.locate(spark, bronze_dir)
-        return cls(csv_files.read_csv(spark, path, cls.schema) if path.endswith(".csv") else spark.read.parquet(path))
+        rows = csv_files.read_csv(spark, path, cls.schema) if path.endswith(".csv") else spark.read.parquet(path)
+        return cls(rows, bronze_dir)
 
     @classmethod
     def stream(cls, spark: SparkSession, bronze_dir: str, files_per_batch: int | None = None) -> Self:
@@ -80,6 +85,13 @@ class Extract:
         # A plain path must be a folder. Written as a pattern, it may be a single file too.
         return cls(reader.load(f"{stem}.{{{kind}}}"))
 
+    @classmethod
+    def store_current(cls, spark: SparkSession, bronze_dir: str) -> DataFrame:
+        """Store the raw rows behind :meth:`current`, with a fingerprint of the files that they come from."""
+        source = fingerprint(spark, cls.locate(spark, bronze_dir))
+        rows = cls.read(spark, bronze_dir).current(*(f"raw_{column}" for column in cls.schema.names)).drop(cls.key)
+        return Table(spark, bronze_dir, f"{cls.name}_current").replace(rows.toDF(*cls.schema.names), source=source)
+
     @classmethod
     def source_of(cls, name: str) -> str:
         """The raw column behind a field. The load time and ``raw_<column>`` stand for themselves."""
@@ -114,11 +126,6 @@ class Extract:
             rows = rows.where(is_filled(self.field(name)))
         return type(self)(rows)
 
-    def among(self, keys: DataFrame) -> Self:
-        """The raw rows whose key occurs in the one column of ``keys``."""
-        keyed = self.rows.withColumn("_key", self.field(self.key))
-        return type(self)(lookup_join(keyed, keys.toDF("_key"), "_key", "left_semi").drop("_key"))
-
     def loaded(self, since: datetime | None = None, before: datetime | None = None) -> Self:
         """The raw rows with a load time from ``since`` up to, but not at, ``before``."""
         rows = self.rows.where(F.col(LOAD_TIME) >= since) if since else self.rows
@@ -141,6 +148,8 @@ class Extract:
 
     def current(self, *names: str, **aggregates: Column) -> DataFrame:
         """The latest row of each plate, or of each installer name. Rows without one are left out."""
+        if not aggregates and (stored := self._stored_current()):
+            return stored.select(self.key, *names)
         return self.having(self.key).latest_by(self.key, *names, **aggregates)
 
     def first_day(self) -> Column:
@@ -151,6 +160,15 @@ class Extract:
         """The day of the table's last load, as a scalar subquery. Reports take it for today."""
         return utc_day(self.rows.agg(F.max(LOAD_TIME)).scalar())
 
+    def _stored_current(self) -> Self | None:
+        """What :meth:`store_current` stored, if the raw files have not changed since."""
+        if not self._bronze_dir:
+            return None
+        spark = self.rows.sparkSession
+        table = Table(spark, self._bronze_dir, f"{self.name}_current")
+        is_fresh = table.exists and table.notes["source"] == fingerprint(spark, self.locate(spark, self._bronze_dir))
+        return type(self)(table.read()) if is_fresh else None
+
     def _named(self, *names: str) -> list[Column]:
         return [self.field(name).alias(name) for name in names]
 

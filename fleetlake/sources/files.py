@@ -3,6 +3,13 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A value that changes whenever a file under the paths is added, removed or rewritten. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return str(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()[0])
 
 
 class Folder:

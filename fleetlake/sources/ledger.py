@@ -1,5 +1,6 @@
 """Tables that only grow, kept as plain Parquet folders so that batch jobs and streams can both read them."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -51,7 +52,9 @@ class Ledger:
         writer = rows.write
         if self._day_column:
             writer = rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column)
-        writer.mode("append").parquet(self._folder.path)
+        # Under the default attempt number, this commit would also publish the finished tasks of a killed run.
+        attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+        writer.options(**attempt).mode("append").parquet(self._folder.path)
 
     def _days_in(self, rows: DataFrame) -> list[date]:
         """The calendar bounds this list."""

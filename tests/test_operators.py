@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.balances import running_balances
 from fleetlake.operators.changes import with_change
 from fleetlake.operators.components import component_roots, links_through
-from fleetlake.operators.edit_distance import close_pairs
+from fleetlake.operators.edit_distance import close_pairs, close_pairs_within
 from fleetlake.operators.joins import COPIES_PER_BLOCK, lookup_join, repeat_rows
 from fleetlake.operators.keywords import with_keyword_hits
 from fleetlake.operators.latest import first_by, latest_by
@@ -35,6 +35,11 @@ def edits(one: str, other: str) -> int:
     return row[-1]
 
 
+def similar_texts(chance: random.Random) -> list[tuple]:
+    tails = ("".join(chance.choices("ABÇ 🚚", k=chance.randrange(6))) for _ in range(120))
+    return sorted({(chance.randrange(2), chance.choice(["", "OFICINA "]) + tail) for tail in tails})
+
+
 def test_latest_by_settles_ties_and_keeps_null_keys(spark):
     rows = spark.createDataFrame(
         [("a", 1, "z"), ("a", 2, None), ("a", 2, ""), ("b", 1, "x"), ("b", 2, None), (None, 1, "p"), (None, 1, "q")],
@@ -142,18 +147,21 @@ def test_components_resolve_long_chains_hubs_and_cycles(unusual_spark, edges_in_
 @pytest.mark.parametrize(("max_distance", "bucket_rows"), [(2, 64), (2, 2), (1, 1), (0, 1)])
 def test_close_pairs_miss_nothing(spark, max_distance, bucket_rows):
     chance = random.Random(max_distance)
-
-    def texts() -> list[tuple]:
-        tails = ("".join(chance.choices("ABÇ 🚚", k=chance.randrange(6))) for _ in range(120))
-        return sorted({(chance.randrange(2), chance.choice(["", "OFICINA "]) + tail) for tail in tails})
-
-    left, right = texts(), texts()
+    left, right = similar_texts(chance), similar_texts(chance)
     sides = (materialize(spark.createDataFrame(side, "block int, text string")) for side in (left, right))
     pairs = ((block, a, b, edits(a, b)) for block, a in left for other, b in right if block == other)
     expected = [pair for pair in pairs if pair[-1] <= max_distance]
     assert_same_rows(rows_of(close_pairs(*sides, max_distance, bucket_rows)), expected)
 
 
+def test_close_pairs_within_a_table_come_once(spark):
+    texts = similar_texts(random.Random(0))
+    found = close_pairs_within(materialize(spark.createDataFrame(texts, "block int, text string")), 2, bucket_rows=4)
+    couples = itertools.combinations_with_replacement(texts, 2)
+    expected = [(block, a, b, edits(a, b)) for (block, a), (other, b) in couples if block == other and edits(a, b) <= 2]
+    assert_same_rows([(block, *sorted(pair), distance) for block, *pair, distance in rows_of(found)], expected)
+
+
 @pytest.mark.parametrize("hot_rows", [HOT_ROWS, 50, 1], ids=["no hot key", "some hot keys", "all keys hot"])
 def test_state_runs_are_the_same_whole_and_in_slices(spark, hot_rows):
     chance = random.Random(0)

@@ -18,6 +18,7 @@ from fleetlake.sources.tables import Table, Versions, read_table
 from tests.compare import assert_matches_sql, by_key, rows_of
 from tests.failures import stops_before_committing
 from tests.made_up import contract, listing, log_row, write_tables
+from tests.odd_tables import odd_tables
 from tests.statements import STATEMENTS
 
 NO_BRONZE = "/no/such/folder"
@@ -128,6 +129,16 @@ def test_the_layers_must_lie_apart(spark, folders):
         warehouse_full_refresh(spark, folders[0], folders[1], folders[1] + "/")
 
 
+def test_stored_current_rows_are_used_until_the_raw_files_change(spark, tmp_path):
+    job, bronze = "heavy_vehicle_misassignments", write_tables(tmp_path, **odd_tables(seed=2))
+    JOBS["store_current_rows"](spark, bronze)
+    result = JOBS[job](spark, bronze)
+    assert all("_current/" in file for file in result.inputFiles())
+    before = assert_matches_sql(result, STATEMENTS[job], bronze)
+    write_tables(bronze, log=odd_tables(seed=3)["log"])
+    assert set(assert_matches_sql(JOBS[job](spark, bronze), STATEMENTS[job], bronze)) != set(before)
+
+
 def test_registered_layers_can_be_queried_by_name(spark, layers, odd_dir):
     views = register_layer(spark, layers["gold_dir"], "gold")
     assert {view for _, view in rows_of(views)} == {PORTFOLIO, OPERATIONS, PARTNERS}

@@ -115,6 +115,14 @@ def test_a_ledger_takes_each_key_once(spark, tmp_path):
     assert by_key(ledger.read(), "key", "value") == {"a": 1, None: 1, "b": 2}
 
 
+def test_a_ledger_ignores_the_finished_tasks_of_a_killed_append(spark, tmp_path):
+    rows = pairs(spark, ("a", 1))
+    rows.write.parquet(f"{tmp_path}/t.parquet/_temporary/0/task_202501010000_0001_m_000000")
+    ledger = Ledger(spark, str(tmp_path), "t", rows.schema)
+    ledger.append_new(rows, ["key"])
+    assert rows_of(ledger.read()) == [("a", 1)]
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
