@@ -1,12 +1,15 @@
-"""The session and the folders of raw tables that the tests share."""
+"""The sessions and the folders of raw tables that the tests share."""
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fleetlake.session import build_session
+from tests.failures import FailingCommits
 from tests.made_up import write_tables
 from tests.odd_tables import odd_tables
 
@@ -63,3 +66,36 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def failing_commit() -> Iterator[FailingCommits]:
+    with pytest.MonkeyPatch.context() as patch:
+        yield FailingCommits(patch)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory) -> Iterator[dict[pytest.Function, Future]]:
+    """Start a module's selected tests together, since one small Spark job keeps few cores busy.
+
+    Such tests may take their parameters, ``tmp_path``, and fixtures of module or session scope.
+    """
+
+    def argument(test: pytest.Function, name: str):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return tmp_path_factory.mktemp("case") if name == "tmp_path" else request.getfixturevalue(name)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    calls = {test: {name: argument(test, name) for name in inspect.signature(test.obj).parameters} for test in tests}
+    pool = ThreadPoolExecutor(max_workers=8)
+    yield {test: pool.submit(test.obj, **arguments) for test, arguments in calls.items()}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A test that was started side by side with others only waits for its own outcome."""
+    if started := pyfuncitem.funcargs.get("side_by_side"):
+        started[pyfuncitem].result()
+        return True
+    return None

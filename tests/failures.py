@@ -2,22 +2,32 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from unittest.mock import patch
 
 import pytest
 
 from fleetlake.sources.files import Folder
 
 
-@contextmanager
-def stops_before_committing(table: str, after: int = 0) -> Iterator[None]:
-    """Let ``after`` commits of the table through, fail the next, and expect the block to end in that failure."""
-    write_text, commits = Folder.write_text, iter(range(after))
+class FailingCommits:
+    """Stands between the tables and their commit files, and fails those that a test names."""
 
-    def commit(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(f"/{table}") and next(commits, None) is None:
-            raise OSError("stopped for the test")
-        write_text(folder, name, text)
+    def __init__(self, patch: pytest.MonkeyPatch):
+        self._commits_left: dict[str, int] = {}
+        write_text = Folder.write_text
 
-    with patch.object(Folder, "write_text", commit), pytest.raises(Exception, match="stopped for the test"):
-        yield
+        def commit(folder: Folder, name: str, text: str) -> None:
+            if folder.path in self._commits_left:
+                if not self._commits_left[folder.path]:
+                    raise OSError("stopped for the test")
+                self._commits_left[folder.path] -= 1
+            write_text(folder, name, text)
+
+        patch.setattr(Folder, "write_text", commit)
+
+    @contextmanager
+    def of(self, table_path: str, after: int = 0) -> Iterator[None]:
+        """Let ``after`` commits of the table through, fail the next, and expect the block to end in that failure."""
+        self._commits_left[table_path] = after
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+        del self._commits_left[table_path]

@@ -7,7 +7,7 @@ import random
 from datetime import timedelta
 
 from fleetlake.sources.extracts import RAW_TABLES
-from tests.made_up import at, delivered_file, keyword
+from tests.made_up import at, contract, delivered_file, keyword
 
 
 def _numbered(count: int, *spellings: str) -> list[str]:
@@ -123,6 +123,22 @@ def _rows(chance: random.Random, values: dict[str, list], count: int) -> list[di
     return rows
 
 
+def _model_families() -> list[dict]:
+    """Vehicles whose model words have just enough, or just too little, support and agreement to be keywords."""
+    brands = {
+        "cinco cinco xy": 5 * ["alfa"] + [None, ""],
+        "quatro": 4 * ["alfa"] + ["OUTROS"],
+        "noventa": 9 * ["alfa"] + ["delta"],
+        "oitenta": 8 * ["alfa"] + ["delta"],
+        "supercargo": 5 * ["alfa"],
+    }
+    return [
+        contract(f"{model}{number}", modelo=model, marca=brand)
+        for model, family in brands.items()
+        for number, brand in enumerate(family)
+    ]
+
+
 def _delivered_lines(chance: random.Random) -> list[dict]:
     files = [("desconhecida", "a,b", "1,2")]
     for raw in RAW_TABLES:
@@ -140,7 +156,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every raw table, as arguments for ``write_tables``."""
     chance = random.Random(seed)
     return {
-        "contracts": _rows(chance, CONTRACT_VALUES, 400),
+        "contracts": _rows(chance, CONTRACT_VALUES, 400) + _model_families(),
         "log": _rows(chance, LOG_VALUES, 600),
         "installers": _rows(chance, INSTALLER_VALUES, 40),
         "keywords": KEYWORDS + [keyword("--", "QUALQUER")] * (seed % 2 == 0),

@@ -1,5 +1,7 @@
 """From delivered CSV files to the raw tables. The lines are made up, and some broken on purpose."""
 
+import pytest
+
 from fleetlake.bronze.deliveries import bronze_load_brand_keywords, bronze_load_installers, bronze_load_manifest
 from fleetlake.bronze.landing import land_files, number_lines
 from fleetlake.silver.dimensions import dim_installers
@@ -8,6 +10,8 @@ from fleetlake.sources.tables import read_table
 from tests.compare import assert_same_rows, by_key, rows_of
 from tests.made_up import delivered_file, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 HEADER = "palavra_chave,marca_normalizada"
 GOOD_FILE = delivered_file(1, "ref_marcas", "\ufeff" + HEADER, '007," a,""b"""', ',""', "", 'a"b,c', "a,b,c", "c:\\,d")
 BAD_FILE = delivered_file(2, "ref_marcas", "chave,marca", "a,b")

@@ -15,15 +15,17 @@ from fleetlake.sketches.estimates import (
 from fleetlake.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
+pytestmark = [pytest.mark.usefixtures("side_by_side"), pytest.mark.parametrize("tables", ["large", "odd", "empty"])]
 
-@pytest.fixture(params=["large_dir", "odd_dir", "empty_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
 
+@pytest.fixture(scope="module")
+def folders(large_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"large": large_dir, "odd": odd_dir, "empty": empty_dir}
 
-def test_distinct_counts_are_within_five_percent(spark, folder, tmp_path):
-    exact = {row[:3]: row[3:] for row in sql_rows(spec_sql.EXACT_REACH, folder)}
-    returned = approx_fleet_reach(spark, folder, str(tmp_path))
+
+def test_distinct_counts_are_within_five_percent(spark, folders, tables, tmp_path):
+    exact = {row[:3]: row[3:] for row in sql_rows(spec_sql.EXACT_REACH, folders[tables])}
+    returned = approx_fleet_reach(spark, folders[tables], str(tmp_path))
     for result in (returned, reach_totals(read_table(spark, str(tmp_path), "fleet_reach_sketches"))):
         estimates = {row[:3]: row[3:] for row in rows_of(result)}
         assert estimates.keys() == exact.keys()
@@ -33,9 +35,9 @@ def test_distinct_counts_are_within_five_percent(spark, folder, tmp_path):
                 assert estimate == pytest.approx(count, rel=0.05, abs=2 if count else 0)
 
 
-def test_quantiles_are_real_amounts_close_to_their_rank(spark, folder):
-    amounts = {(uf, line): values for uf, line, values in sql_rows(spec_sql.SORTED_BOOK_VALUES, folder)}
-    estimates = {row[:2]: row[2:] for row in rows_of(approx_fipe_quantiles(spark, folder))}
+def test_quantiles_are_real_amounts_close_to_their_rank(spark, folders, tables):
+    amounts = {(uf, line): values for uf, line, values in sql_rows(spec_sql.SORTED_BOOK_VALUES, folders[tables])}
+    estimates = {row[:2]: row[2:] for row in rows_of(approx_fipe_quantiles(spark, folders[tables]))}
     assert estimates.keys() == amounts.keys()
     for group, (size, *marks) in estimates.items():
         values, slack = amounts[group], 0.005 * size + 1
@@ -45,7 +47,7 @@ def test_quantiles_are_real_amounts_close_to_their_rank(spark, folder):
             assert first <= last and first - slack <= share * size <= last + slack
 
 
-def test_every_key_with_one_row_in_a_hundred_is_found(spark, folder):
-    counts = sql_rows(spec_sql.KEY_COUNTS, folder)
+def test_every_key_with_one_row_in_a_hundred_is_found(spark, folders, tables):
+    counts = sql_rows(spec_sql.KEY_COUNTS, folders[tables])
     frequent = [(*key, rows, table_rows) for *key, rows, table_rows in counts if rows * 100 >= table_rows]
-    assert_same_rows(rows_of(approx_hot_keys(spark, folder)), frequent)
+    assert_same_rows(rows_of(approx_hot_keys(spark, folders[tables])), frequent)

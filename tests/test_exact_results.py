@@ -1,30 +1,21 @@
 """Every job with an exact result returns the columns, types and rows of its SQL statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from fleetlake.jobs import JOBS
 from tests.compare import assert_matches_sql
 from tests.statements import STATEMENTS
 
+pytestmark = [pytest.mark.usefixtures("side_by_side"), pytest.mark.parametrize("job", STATEMENTS)]
+
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, unusual_spark, small_dir, odd_dir, empty_dir):
-    """The selected comparisons, started side by side because one small job keeps few cores busy."""
-    inputs = {"given": (unusual_spark, small_dir), "odd": (spark, odd_dir), "empty": (spark, empty_dir)}
+def test_on_the_sample_tables(unusual_spark, small_dir, job):
+    assert_matches_sql(JOBS[job](unusual_spark, small_dir), STATEMENTS[job], small_dir)
 
-    def compare(job: str, tables: str) -> None:
-        session, folder = inputs[tables]
-        assert_matches_sql(JOBS[job](session, folder), STATEMENTS[job], folder)
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def test_on_odd_tables(spark, odd_dir, job):
+    assert assert_matches_sql(JOBS[job](spark, odd_dir), STATEMENTS[job], odd_dir)
 
 
-@pytest.mark.parametrize("tables", ["given", "odd", "empty"])
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(comparisons, job, tables):
-    comparisons[job, tables].result()
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_matches_sql(JOBS[job](spark, empty_dir), STATEMENTS[job], empty_dir)

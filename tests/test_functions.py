@@ -11,6 +11,8 @@ from fleetlake.functions.keys import surrogate_key
 from tests.compare import by_key, rows_of
 from tests.made_up import at
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 EXAMPLES = {
     text.trimmed: {"\t\xa0 a b \n": "a b", "　": "", "​a\x1f": "​a\x1f"},
     text.clean: {" não\xa0": "NÃO", "não": "NÃO", "straße": "STRASSE", "i": "I", "": ""},

@@ -11,10 +11,11 @@ from fleetlake.jobs import JOBS
 from fleetlake.sources.extracts import Contracts, FleetLog
 from fleetlake.sources.tables import KeyedTable, Versions, read_table
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of
-from tests.failures import stops_before_committing
 from tests.made_up import contract, listing, log_row, write_tables
 from tests.statements import STATEMENTS
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.mark.parametrize(
     ("merge", "raw", "key", "dimension"),
@@ -31,8 +32,8 @@ def test_batches_merge_in_any_order_and_twice(spark, odd_dir, merge, raw, key, d
 @pytest.mark.parametrize(
     ("job", "table"), [("dim_members_upsert", "dim_members_merged"), ("dim_devices_backfill", "dim_devices_merged")]
 )
-def test_a_stopped_dimension_merge_resumes(spark, odd_dir, tmp_path, job, table):
-    with stops_before_committing(table, after=2):
+def test_a_stopped_dimension_merge_resumes(spark, failing_commit, odd_dir, tmp_path, job, table):
+    with failing_commit.of(f"{tmp_path}/{table}", after=2):
         JOBS[job](spark, odd_dir, str(tmp_path))
     assert len(Versions(spark, str(tmp_path), table).notes["batches"]) == 2
     assert_matches_sql(JOBS[job](spark, odd_dir, str(tmp_path)), STATEMENTS[job], odd_dir)
@@ -40,7 +41,7 @@ def test_a_stopped_dimension_merge_resumes(spark, odd_dir, tmp_path, job, table)
     assert len(batches) == len(set(batches))
 
 
-def test_the_fact_merge_needs_only_the_new_loads_and_writes_only_their_plates(spark, tmp_path):
+def test_the_fact_merge_needs_only_the_new_loads_and_writes_only_their_plates(spark, failing_commit, tmp_path):
     silver, name = f"{tmp_path}/silver", "fct_installations_merged"
     old_installers = [listing(), listing("CARA")]
     old_log = [
@@ -49,7 +50,7 @@ def test_the_fact_merge_needs_only_the_new_loads_and_writes_only_their_plates(sp
         log_row("WAITED", auto_eletrica_compativel="nova"),
     ]
     old_contracts = [contract(plate) for plate in ("QUIET", "REMOVED", "REPRICED", "WAITED", "RESENT")]
-    with stops_before_committing(name, after=1):
+    with failing_commit.of(f"{silver}/{name}", after=1):
         fct_incremental_merge(spark, write_tables(tmp_path / "old", old_contracts, old_log, old_installers), silver)
     assert read_table(spark, silver, name).count() == 5
 

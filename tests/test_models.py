@@ -15,6 +15,8 @@ from fleetlake.sources.tables import Versions, read_table
 from tests.compare import assert_matches_sql, by_key, rows_of
 from tests.made_up import contract, listing, log_row, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 # The column that each model adds, and the statement of all its other columns.
 MODELS = {
     "brand_classifier": ("predicted_brand", spec_sql.BRAND_EXAMPLES),

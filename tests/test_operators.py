@@ -21,6 +21,8 @@ from fleetlake.operators.timelines import HOT_ROWS, as_of_join, state_runs
 from fleetlake.sources.scratch import materialize
 from tests.compare import assert_same_rows, by_key, rows_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def moment(second: int) -> datetime:
     return datetime.fromtimestamp(second, UTC)

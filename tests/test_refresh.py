@@ -16,11 +16,12 @@ from fleetlake.silver.facts import FACT, fct_installations
 from fleetlake.sources.extracts import FleetLog, SchemaError
 from fleetlake.sources.tables import Table, Versions, read_table
 from tests.compare import assert_matches_sql, by_key, rows_of
-from tests.failures import stops_before_committing
 from tests.made_up import contract, listing, log_row, write_tables
 from tests.odd_tables import odd_tables
 from tests.statements import STATEMENTS
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 NO_BRONZE = "/no/such/folder"
 
 
@@ -35,10 +36,10 @@ def layers(spark, odd_dir, tmp_path_factory) -> dict[str, str]:
     return {"silver_dir": silver, "gold_dir": gold}
 
 
-@pytest.fixture
-def folders(tmp_path) -> tuple[str, str, str]:
-    bronze = write_tables(tmp_path / "bronze", [contract("AAA0001")], [log_row("AAA0001")], [listing()])
-    return bronze, f"{tmp_path}/silver", f"{tmp_path}/gold"
+def one_vehicle(root: Path) -> tuple[str, str, str]:
+    """The bronze, silver and gold locations of a business with a single installation."""
+    bronze = write_tables(root / "bronze", [contract("AAA0001")], [log_row("AAA0001")], [listing()])
+    return bronze, f"{root}/silver", f"{root}/gold"
 
 
 def live_versions(spark, silver: str, gold: str) -> dict[str, list[str]]:
@@ -80,39 +81,40 @@ def test_the_portfolio_lists_the_newest_month_first_and_null_lowest(unusual_spar
     assert rows == sorted(within_month, key=lambda row: row.mes_referencia or "", reverse=True)
 
 
-@pytest.mark.parametrize("table", ["dim_vehicles", FACT, PARTNERS])
-def test_a_stopped_refresh_resumes_without_rebuilding(spark, folders, table):
-    with stops_before_committing(table):
-        warehouse_full_refresh(spark, *folders)
-    finished = live_versions(spark, *folders[1:])
+@pytest.mark.parametrize(("layer", "table"), [("silver", "dim_vehicles"), ("silver", FACT), ("gold", PARTNERS)])
+def test_a_stopped_refresh_resumes_without_rebuilding(spark, failing_commit, tmp_path, layer, table):
+    bronze, silver, gold = one_vehicle(tmp_path)
+    with failing_commit.of(f"{tmp_path}/{layer}/{table}"):
+        warehouse_full_refresh(spark, bronze, silver, gold)
+    finished = live_versions(spark, silver, gold)
     assert "dim_members" in finished and table not in finished
-    assert set(by_key(warehouse_full_refresh(spark, *folders), "table_name", "row_count").values()) == {1}
-    assert finished.items() <= live_versions(spark, *folders[1:]).items()
+    assert set(by_key(warehouse_full_refresh(spark, bronze, silver, gold), "table_name", "row_count").values()) == {1}
+    assert finished.items() <= live_versions(spark, silver, gold).items()
 
 
-def test_changed_raw_tables_rebuild_everything(spark, folders):
-    bronze, silver, gold = folders
-    warehouse_full_refresh(spark, *folders)
+def test_changed_raw_tables_rebuild_everything(spark, tmp_path):
+    bronze, silver, gold = one_vehicle(tmp_path)
+    warehouse_full_refresh(spark, bronze, silver, gold)
     before = live_versions(spark, silver, gold)
     write_tables(bronze, [contract("AAA0001", "2025-06-01", situacao="INATIVO")])
-    assert by_key(warehouse_full_refresh(spark, *folders), "table_name", "row_count")[OPERATIONS] == 0
+    assert by_key(warehouse_full_refresh(spark, bronze, silver, gold), "table_name", "row_count")[OPERATIONS] == 0
     assert all(version != before[name] for name, version in live_versions(spark, silver, gold).items())
     superseded = by_key(superseded_versions(spark, gold), "table_name", "folder")
     assert superseded == {name: before[name][0] for name in (PORTFOLIO, OPERATIONS, PARTNERS)}
 
 
-def test_a_missing_column_stops_the_refresh_before_any_write(spark, folders):
-    bronze, silver, gold = folders
+def test_a_missing_column_stops_the_refresh_before_any_write(spark, tmp_path):
+    bronze, silver, gold = one_vehicle(tmp_path)
     without_state = spark.createDataFrame([], FleetLog.schema).drop("uf")
     without_state.write.parquet(f"{bronze}/base_frota.parquet", mode="overwrite")
     with pytest.raises(SchemaError, match="base_frota lacks the columns: uf"):
-        warehouse_full_refresh(spark, *folders)
+        warehouse_full_refresh(spark, bronze, silver, gold)
     assert not Path(silver).exists() and not Path(gold).exists()
 
 
 @pytest.mark.parametrize("job", [warehouse_full_refresh, run_silver_dimensions, fct_installations])
-def test_a_strict_run_refuses_unreadable_dates(spark, folders, job):
-    bronze, silver, gold = folders
+def test_a_strict_run_refuses_unreadable_dates(spark, tmp_path, job):
+    bronze, silver, gold = one_vehicle(tmp_path)
     write_tables(bronze, log=[log_row("AAA0001", "2024-01-01", dt_envio="amanhã")])
     with pytest.raises(UnreadableDatesError, match="1 date"):
         job(spark, bronze, silver, strict=True)
@@ -120,13 +122,15 @@ def test_a_strict_run_refuses_unreadable_dates(spark, folders, job):
     assert by_key(read_table(spark, silver, "unreadable_dates"), "raw_value", "column_name") == {"amanhã": "dt_envio"}
 
 
-def test_a_strict_run_accepts_faultless_dates(spark, folders):
-    assert fct_installations(spark, *folders[:2], strict=True).count() == 1
+def test_a_strict_run_accepts_faultless_dates(spark, tmp_path):
+    bronze, silver, _ = one_vehicle(tmp_path)
+    assert fct_installations(spark, bronze, silver, strict=True).count() == 1
 
 
-def test_the_layers_must_lie_apart(spark, folders):
+def test_the_layers_must_lie_apart(spark, tmp_path):
+    bronze, silver, _ = one_vehicle(tmp_path)
     with pytest.raises(ValueError, match="separate"):
-        warehouse_full_refresh(spark, folders[0], folders[1], folders[1] + "/")
+        warehouse_full_refresh(spark, bronze, silver, silver + "/")
 
 
 def test_stored_current_rows_are_used_until_the_raw_files_change(spark, tmp_path):

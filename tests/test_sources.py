@@ -18,6 +18,8 @@ from fleetlake.sources.tables import KeyedTable, Table, read_table
 from tests.compare import assert_same_rows, by_key, rows_of
 from tests.made_up import at, contract, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value int")

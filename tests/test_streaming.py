@@ -7,11 +7,12 @@ from fleetlake.streaming.deadlines import stream_contract_first_dispatch, stream
 from fleetlake.streaming.ingest import stream_log_ingest
 from fleetlake.streaming.live_tables import stream_operation_status
 from tests.compare import assert_matches_sql, by_key, rows_of
-from tests.failures import stops_before_committing
 from tests.made_up import at, contract, listing, log_row, write_tables
 from tests.odd_tables import odd_tables
 from tests.statements import STATEMENTS
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 IDLE = {"status_instalacao": "PENDENTE"}
 SENT = {"status_envio": "ENVIADO", "status_instalacao": "PENDENTE"}
 
@@ -27,8 +28,8 @@ SENT = {"status_envio": "ENVIADO", "status_instalacao": "PENDENTE"}
         ("stream_stalled_deliveries", "delivery_waits"),
     ],
 )
-def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, odd_dir, tmp_path, job, table):
-    with stops_before_committing(table, after=1):
+def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, failing_commit, odd_dir, tmp_path, job, table):
+    with failing_commit.of(f"{tmp_path}/{table}", after=1):
         JOBS[job](spark, odd_dir, str(tmp_path), files_per_batch=1)
     assert_matches_sql(JOBS[job](spark, odd_dir, str(tmp_path), files_per_batch=1), STATEMENTS[job], odd_dir)
 
