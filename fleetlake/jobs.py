@@ -105,9 +105,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         estimates.approx_fipe_quantiles,
         estimates.approx_hot_keys,
         brands.brand_classifier,
+        brands.brand_suggestions,
         book_value.fipe_value_imputation,
+        book_value.portfolio_value_gaps,
         cancellations.cancellation_risk,
+        cancellations.retention_worklist,
         lead_time.installation_time_model,
+        lead_time.open_order_due_dates,
         demand.contract_demand_forecast,
         segments.partner_segments,
         anomalies.installation_anomaly_scores,

@@ -5,11 +5,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.measures import ratio
-from fleetlake.models.training import is_holdout, publish, term, term_encoder
+from fleetlake.functions import rules
+from fleetlake.functions.measures import money_or_zero, ratio
+from fleetlake.models.training import is_holdout, load_pipeline, publish, term, term_encoder, trained
 from fleetlake.sources.extracts import Contracts
 from fleetlake.sources.scratch import materialize
 
+_FIELDS = ("known_brand", "raw_modelo", "ano_fabricacao", "linha_veiculo", "valor_fipe")
+
+
+def _known_value() -> Column:
+    return F.when(F.col("valor_fipe") > 0, F.col("valor_fipe")).alias("known_value")
+
 
 def describe_vehicle() -> Column:
     """The vehicle as ``terms``. Letters and digits are parted, so ``QW150`` and ``QW-150`` read alike."""
@@ -29,26 +36,54 @@ def fit_book_value(examples: DataFrame, vocabulary_size: int) -> PipelineModel:
     return PipelineModel([encoder, regression.fit(labelled)])
 
 
+def predict_book_values(vehicles: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Replace the ``terms`` by the ``predicted_value``, which is null without a model."""
+    kept = vehicles.drop("terms")
+    if model is None:
+        return kept.withColumn("predicted_value", F.lit(None).cast("double"))
+    # The bounds span every amount that the money type can hold.
+    value = F.exp(F.greatest(F.least("log_value", F.lit(67.0)), F.lit(-21.0)))
+    return model.transform(vehicles).select(*kept.columns, value.alias("predicted_value"))
+
+
 def fipe_value_imputation(
     spark: SparkSession, bronze_dir: str, model_dir: str | None = None, vocabulary_size: int = 600
 ) -> DataFrame:
     """Estimate every vehicle's book value, to stand in where the portfolio mart has none to add."""
-    known_value = F.when(F.col("valor_fipe") > 0, F.col("valor_fipe")).alias("known_value")
     vehicles = materialize(
         Contracts.read(spark, bronze_dir)
-        .current("known_brand", "raw_modelo", "ano_fabricacao", "linha_veiculo", "valor_fipe")
-        .select("placa", known_value, is_holdout(), describe_vehicle())
+        .current(*_FIELDS)
+        .select("placa", _known_value(), is_holdout(), describe_vehicle())
     )
     examples = vehicles.where("known_value IS NOT NULL AND NOT holdout")
     if examples.isEmpty():
-        return vehicles.drop("terms").withColumn("predicted_value", F.lit(None).cast("double"))
+        return predict_book_values(vehicles, None)
     model = fit_book_value(examples, vocabulary_size)
-    # The bounds span every amount that the money type can hold.
-    value = F.exp(F.greatest(F.least("log_value", F.lit(67.0)), F.lit(-21.0))).alias("predicted_value")
-    predictions = model.transform(vehicles).select("placa", "known_value", "holdout", value)
+    predictions = predict_book_values(vehicles, model)
     error = ratio(F.abs(F.col("predicted_value") - F.col("known_value")), "known_value")
     metrics = predictions.where("holdout").agg(
         F.count(error).alias("holdout_rows"), F.percentile_approx(error, 0.5).alias("median_relative_error")
     )
     publish(model, metrics, model_dir, "fipe_value_imputation")
     return predictions
+
+
+def portfolio_value_gaps(spark: SparkSession, bronze_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Estimate, per state and line, the value that the active portfolio's sums miss for want of a book value."""
+    model = load_pipeline(trained(fipe_value_imputation, spark, bronze_dir, model_dir))
+    active = (
+        Contracts.read(spark, bronze_dir)
+        .current("uf", "status_contrato", *_FIELDS)
+        .where(rules.is_active())
+        .select("uf", "linha_veiculo", _known_value(), describe_vehicle())
+    )
+    return (
+        predict_book_values(active, model)
+        .groupBy("uf", "linha_veiculo")
+        .agg(
+            F.count("*").alias("vehicles"),
+            F.count_if(F.isnull("known_value")).alias("unvalued"),
+            money_or_zero(F.sum("known_value")).alias("known_total"),
+            F.round(F.sum(F.nvl2("known_value", F.lit(0.0), "predicted_value")), 2).alias("estimated_gap"),
+        )
+    )

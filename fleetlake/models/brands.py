@@ -10,9 +10,12 @@ The classifier is a table with one row per fragment, so it is not limited by any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.models.training import is_holdout, report
+from fleetlake import vocabulary as V
+from fleetlake.functions.text import token
+from fleetlake.models.training import is_holdout, report, trained
 from fleetlake.operators.joins import lookup_join
-from fleetlake.sources.extracts import Contracts
+from fleetlake.silver.dimensions import build_vehicles_by_plate
+from fleetlake.sources.extracts import BrandKeywords, Contracts
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import Table
 
@@ -47,14 +50,14 @@ def learn_votes(examples: DataFrame) -> DataFrame:
 
 
 def predict_brands(vehicles: DataFrame, votes: DataFrame) -> DataFrame:
-    """The ``predicted_brand`` of each distinct ``model_token``."""
+    """The ``predicted_brand`` of each distinct ``model_token``, and the ``votes`` for it."""
     texts = vehicles.select("model_token").distinct().withColumn("text_id", F.md5("model_token"))
     brands = (
         lookup_join(texts.select("text_id", _fragments()), votes, "fragment", "inner")
         .groupBy("text_id", "brand")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("text_id")
-        .agg(_winner("votes").alias("predicted_brand"))
+        .agg(_winner("votes").alias("predicted_brand"), F.max("votes").cast("double").alias("votes"))
     )
     return texts.join(brands, "text_id").drop("text_id")
 
@@ -66,10 +69,27 @@ def brand_classifier(spark: SparkSession, bronze_dir: str, model_dir: str | None
     ).where(F.isnotnull("model_token"))
     votes = learn_votes(vehicles.where("known_brand IS NOT NULL AND NOT holdout"))
     brands = materialize(predict_brands(vehicles, Table(spark, model_dir, "brand_classifier").replace(votes)))
-    predictions = lookup_join(vehicles, brands, "model_token").drop("model_token")
+    predictions = lookup_join(vehicles, brands, "model_token").drop("model_token", "votes")
     is_right = F.col("known_brand").eqNullSafe(F.col("predicted_brand")).cast("int")
     metrics = predictions.where("known_brand IS NOT NULL AND holdout").agg(
         F.count("*").alias("holdout_rows"), F.avg(is_right).alias("accuracy")
     )
     report(metrics, model_dir, "brand_classifier")
     return predictions
+
+
+def brand_suggestions(
+    spark: SparkSession, bronze_dir: str, model_dir: str | None = None, min_votes: float = 1.0
+) -> DataFrame:
+    """Suggest a brand for each vehicle that states none and that the dictionary misses, where the evidence suffices.
+
+    No single fragment casts a whole vote, so by default at least two must agree.
+    """
+    votes = trained(brand_classifier, spark, bronze_dir, model_dir).read()
+    unbranded = materialize(
+        build_vehicles_by_plate(Contracts.read(spark, bronze_dir), BrandKeywords.read(spark, bronze_dir))
+        .where(F.col("marca") == V.OTHER_BRAND)
+        .select("placa", "modelo", token("modelo").alias("model_token"))
+    )
+    likely = predict_brands(unbranded, votes).where(F.col("votes") >= min_votes)
+    return lookup_join(unbranded, likely, "model_token", "inner").drop("model_token")

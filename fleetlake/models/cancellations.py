@@ -1,6 +1,6 @@
 """Scoring contracts by their risk of being cancelled within a year."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake import vocabulary as V
 from fleetlake.functions import rules
 from fleetlake.functions.measures import ratio, total
-from fleetlake.models.training import is_holdout, publish, term, term_encoder
+from fleetlake.models.training import is_holdout, load_pipeline, publish, term, term_encoder, trained
 from fleetlake.sources.extracts import Contracts
 from fleetlake.sources.scratch import materialize
 
@@ -22,8 +22,8 @@ CATEGORY_TERMS = 200
 AGE_LIMITS = {"member_age": 100, "vehicle_age": 60, "contract_age": 50}
 
 
-def standing_at(contracts: Contracts, cutoff: datetime) -> DataFrame:
-    """The contracts that were active at ``cutoff``, described only by rows loaded before it."""
+def standing_at(contracts: Contracts, cutoff: datetime, *details: str) -> DataFrame:
+    """The contracts that were active at ``cutoff``: any ``details`` and the model's inputs, all from before it."""
     today = F.lit(cutoff.date())
     ages = {
         "member_age": F.datediff(today, "dt_nascimento") / 365.25,
@@ -37,10 +37,11 @@ def standing_at(contracts: Contracts, cutoff: datetime) -> DataFrame:
     fields = ("uf", "linha_veiculo", "status_contrato", "dt_nascimento", "ano_fabricacao", "data_contrato")
     return (
         contracts.loaded(before=cutoff)
-        .current(*fields, was_cancelled=was_cancelled)
+        .current(*details, *fields, was_cancelled=was_cancelled)
         .where(rules.is_active())
         .select(
             "placa",
+            *details,
             F.array(*(term(name, value.cast("string")) for name, value in categories.items())).alias("terms"),
             *(F.coalesce(age, F.lit(0.0)).alias(name) for name, age in ages.items()),
         )
@@ -57,6 +58,14 @@ def fit_cancellations(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("cancelled").cast("double")))
 
 
+def predict_risks(cases: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Replace the inputs of :func:`standing_at` by the ``risk``, which is null without a model."""
+    kept = cases.drop("terms", *AGE_LIMITS)
+    if model is None:
+        return kept.withColumn("risk", F.lit(None).cast("double"))
+    return model.transform(cases).select(*kept.columns, vector_to_array("probability")[1].alias("risk"))
+
+
 def area_under_curve(scored: DataFrame, label: Column, score: str) -> DataFrame:
     """The chance that a positive row outscores a negative one, from a histogram of the scores."""
     histogram = scored.groupBy(F.round(score, 4).alias("score")).agg(
@@ -87,10 +96,21 @@ def cancellation_risk(
     )
     examples = cases.where("NOT holdout")
     if examples.isEmpty():
-        return cases.select("placa", "cancelled", "holdout", F.lit(None).cast("double").alias("risk"))
+        return predict_risks(cases, None)
     model = fit_cancellations(examples)
-    risk = vector_to_array("probability")[1].alias("risk")
-    scores = model.transform(cases).select("placa", "cancelled", "holdout", risk)
+    scores = predict_risks(cases, model)
     metrics = area_under_curve(scores.where("holdout"), F.col("cancelled"), "risk")
     publish(model, metrics, model_dir, "cancellation_risk")
     return scores
+
+
+def retention_worklist(spark: SparkSession, bronze_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score the contracts that are active now, with the member to call and the vehicle value at stake.
+
+    Without a stored model, one is learned from the last full year of loads.
+    """
+    contracts = Contracts.read(spark, bronze_dir)
+    last_day = spark.range(1).select(contracts.last_day()).first()[0] or date.today()
+    now = datetime.combine(last_day + timedelta(days=1), time(), UTC)
+    model = load_pipeline(trained(cancellation_risk, spark, bronze_dir, model_dir, cutoff=now - HORIZON))
+    return predict_risks(standing_at(contracts, now, "cpf", "telefone", "valor_fipe"), model)

@@ -9,7 +9,8 @@ a few forgotten orders from dominating. The model is a table, since installers g
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.models.training import is_holdout, report
+from fleetlake.functions import rules
+from fleetlake.models.training import is_holdout, report, trained
 from fleetlake.operators.joins import lookup_join
 from fleetlake.sources.extracts import FleetLog
 from fleetlake.sources.scratch import materialize
@@ -71,3 +72,19 @@ def installation_time_model(spark: SparkSession, bronze_dir: str, model_dir: str
     )
     report(metrics, model_dir, "installation_time_model")
     return predictions
+
+
+def open_order_due_dates(spark: SparkSession, bronze_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give each sent but unfitted tracker its expected installation day, and the days by which it has missed it."""
+    model = trained(installation_time_model, spark, bronze_dir, model_dir).read()
+    log = FleetLog.read(spark, bronze_dir)
+    is_open = rules.awaits_fitting() & F.isnotnull("data_envio")
+    orders = log.current(*LEVELS, "data_envio", "status_instalacao").where(is_open)
+    expected = F.date_add("data_envio", F.round("predicted_days").cast("int"))
+    return predict_lead_times(orders, model).select(
+        "placa",
+        *LEVELS,
+        "data_envio",
+        expected.alias("expected_on"),
+        F.datediff(F.greatest(log.last_day(), expected), expected).alias("days_overdue"),
+    )

@@ -1,15 +1,20 @@
-"""What the models share: the holdout, the encoding of categories, and the record of each training run."""
+"""What the models share: the holdout, the encoding of categories, and the record of each training run.
+
+A training job stores its model under its own name. A job that applies the model loads it from there.
+"""
 
 import logging
+from collections.abc import Callable
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import surrogate_key
 from fleetlake.session import run_together
+from fleetlake.sources.scratch import run_folder
 from fleetlake.sources.tables import Table, Versions
 
 logger = logging.getLogger(__name__)
@@ -42,9 +47,22 @@ def report(metrics: DataFrame, model_dir: str | None, name: str) -> dict[str, An
     return figures
 
 
-def publish(model: MLWritable, metrics: DataFrame, model_dir: str | None, name: str) -> None:
+def publish(model: PipelineModel, metrics: DataFrame, model_dir: str | None, name: str) -> None:
     """Store a fitted MLlib model as the next version of its name, and report its metrics."""
     spark = metrics.sparkSession
     run_together(
         spark, lambda: Versions(spark, model_dir, name).publish(model.save), lambda: report(metrics, model_dir, name)
     )
+
+
+def trained(job: Callable, spark: SparkSession, bronze_dir: str, model_dir: str | None, **options: Any) -> Table:
+    """Where a training job has stored its model. The job is run first if it has not."""
+    model_dir = model_dir or run_folder(spark)
+    if not Versions(spark, model_dir, job.__name__).exists:
+        job(spark, bronze_dir, model_dir, **options)
+    return Table(spark, model_dir, job.__name__)
+
+
+def load_pipeline(stored: Versions) -> PipelineModel | None:
+    """The current version of an MLlib model; none if there has been nothing to learn from."""
+    return PipelineModel.load(*stored.live_folders()) if stored.exists else None

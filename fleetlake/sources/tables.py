@@ -12,6 +12,7 @@ at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -23,6 +24,8 @@ from fleetlake.operators.reshape import union_all
 from fleetlake.sources.files import Folder
 from fleetlake.sources.scratch import run_folder
 
+logger = logging.getLogger(__name__)
+
 _COMMIT = "_commit.json"
 
 
@@ -76,6 +79,7 @@ class Versions:
         head = {"live": [*kept["live"], version], "notes": {**kept["notes"], **notes}}
         self._folder.write_text(f"{version}/{_COMMIT}", json.dumps(head))
         self._head = head
+        logger.info("Committed %s/%s", self.path, version)
 
     def _is_committed(self, version: str) -> bool:
         return self._folder.has(f"{version}/{_COMMIT}")

@@ -26,6 +26,7 @@ MODELS = {
     "contract_demand_forecast": ("forecast", spec_sql.WEEKLY_CONTRACTS),
     "partner_segments": ("segment", spec_sql.PARTNER_FEATURES),
 }
+APPLICATIONS = ("brand_suggestions", "portfolio_value_gaps", "retention_worklist", "open_order_due_dates")
 # Plates whose hashes put them in the holdout, and plates that are learned from.
 HELD_OUT, LEARNED = ("C", "X", "Z"), ("A", "B", "D", "E")
 
@@ -132,6 +133,31 @@ def test_without_training_rows_nothing_is_predicted(spark, tmp_path, job):
     assert run(spark, job, folder, tmp_path)[MODELS[job][0]].isna().all()
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ("brand_suggestions", ("NEW", "NOVO BETA 1 0", "ALFA", pytest.approx(4 * 0.8**6))),
+        ("portfolio_value_gaps", ("PR", "LEVES", 1, 1, 0, 10_000)),
+        ("retention_worklist", ("NEW", "11111111111", None, None, pytest.approx(0, abs=0.01))),
+        ("open_order_due_dates", ("NEW", "SC", "OFICINA UM", date(2025, 1, 10), date(2025, 1, 15), 17)),
+    ],
+)
+def test_a_stored_model_is_applied_to_rows_that_it_could_not_be_learned_from(spark, tmp_path, job, expected):
+    history = [contract(plate, loaded) for plate in LEARNED for loaded in ("2023-06-01", "2025-01-10")]
+    past = write_tables(tmp_path / "past", history, [log_row(plate) for plate in LEARNED])
+    JOBS[job](spark, past, f"{tmp_path}/models")
+    newcomer = contract("NEW", marca=None, modelo="Novo Beta 1.0", valor_fipe=None)
+    order = log_row("NEW", status_instalacao="PENDENTE", dt_instalacao=None)
+    present = write_tables(tmp_path / "present", [newcomer], [order])
+    assert rows_of(JOBS[job](spark, present, f"{tmp_path}/models")) == [expected]
+
+
+@pytest.mark.parametrize("job", APPLICATIONS)
+def test_applications_cope_with_odd_and_empty_input(spark, odd_dir, empty_dir, job):
+    on_odd, on_empty = JOBS[job](spark, odd_dir).toArrow(), JOBS[job](spark, empty_dir).toArrow()
+    assert on_odd.schema.types == on_empty.schema.types and on_empty.num_rows == 0
+
+
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
     usual = {"valor_instalacao": "100", "uf": "PR"}
     log = [log_row(f"P{n}", **usual) for n in range(50)]
