@@ -6,6 +6,8 @@ towards the wider one as far as its own orders are few. Durations are averaged a
 a few forgotten orders from dominating. The model is a table, since installers grow with the data.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,8 @@ def open_order_due_dates(spark: SparkSession, bronze_dir: str, model_dir: str |
     log = FleetLog.read(spark, bronze_dir)
     is_open = rules.awaits_fitting() & F.isnotnull("data_envio")
     orders = log.current(*LEVELS, "data_envio", "status_instalacao").where(is_open)
-    expected = F.date_add("data_envio", F.round("predicted_days").cast("int"))
+    # A placeholder such as 31/12/9999 must not lead beyond the calendar.
+    expected = F.least(F.date_add("data_envio", F.round("predicted_days").cast("int")), F.lit(date.max))
     return predict_lead_times(orders, model).select(
         "placa",
         *LEVELS,

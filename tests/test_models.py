@@ -154,8 +154,15 @@ def test_a_stored_model_is_applied_to_rows_that_it_could_not_be_learned_from(spa
 
 @pytest.mark.parametrize("job", APPLICATIONS)
 def test_applications_cope_with_odd_and_empty_input(spark, odd_dir, empty_dir, job):
-    on_odd, on_empty = JOBS[job](spark, odd_dir).toArrow(), JOBS[job](spark, empty_dir).toArrow()
-    assert on_odd.schema.types == on_empty.schema.types and on_empty.num_rows == 0
+    on_odd, on_empty = JOBS[job](spark, odd_dir), JOBS[job](spark, empty_dir)
+    assert all(math.isfinite(value) for row in rows_of(on_odd) for value in row if isinstance(value, float))
+    assert on_empty.dtypes == on_odd.dtypes and on_empty.isEmpty()
+
+
+def test_an_expected_day_stays_within_the_calendar(spark, tmp_path):
+    log = [*map(log_row, LEARNED), log_row("LATE", dt_envio="31/12/9999", status_instalacao="PENDENTE")]
+    due = JOBS["open_order_due_dates"](spark, write_tables(tmp_path, log=log))
+    assert by_key(due, "placa", "expected_on") == {"LATE": date.max}
 
 
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
