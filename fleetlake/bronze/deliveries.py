@@ -20,6 +20,7 @@ from fleetlake.functions.text import is_filled, translated
 from fleetlake.operators.joins import lookup_join
 from fleetlake.session import run_together
 from fleetlake.sources.extracts import (
+    LOAD_TIME,
     RAW_TABLES,
     BrandKeywords,
     Contracts,
@@ -50,11 +51,11 @@ def distinct_lines(delivered: DeliveredLines) -> DataFrame:
 
 
 def _split(line: str) -> Column:
-    """The fields of a well-formed line, quotes and all."""
+    """The fields of a line, quotes and all, up to the first that is malformed."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
-def _unquoted(position: int) -> Column:
+def _unquoted(position: Column | int) -> Column:
     """One of the ``fields``: null if it is empty and bare, otherwise its text."""
     field = F.get("fields", position)
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
@@ -70,23 +71,23 @@ def _typed(raw: type[Extract]) -> dict[str, Column]:
     }
 
 
-def _fault(raw: type[Extract]) -> Column:
-    """Why a line under a good header is no record of this table, or null if it is one."""
-    well_formed = F.col("texto").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(raw.schema) - 1}}}\z")
-    fault = F.when(~well_formed, "format")
-    for position, column in enumerate(raw.schema):
-        if column.dataType == TimestampType():
-            fault = fault.when(parse_stamp(_unquoted(position)).isNull(), "type")
-        elif column.dataType == IntegerType():
-            fault = fault.when(is_filled(text := _unquoted(position)) & parse_year(text).isNull(), "type")
-    return fault
+def _position_of(column: str) -> Column:
+    """Where a column stands in the table that a line is meant for; null if the table has none."""
+    positions = {raw.name: raw.schema.names.index(column) for raw in RAW_TABLES if column in raw.schema.names}
+    return translated("origem", positions)
 
 
-def judge_lines(lines: DataFrame, tables: tuple[type[Extract], ...] = RAW_TABLES) -> DataFrame:
+def judge_lines(lines: DataFrame) -> DataFrame:
     """Add to :func:`distinct_lines` their ``fields`` and the ``reason`` to set them aside, null if accepted."""
-    reason = F.when(~F.col("header_ok"), "header")
-    for raw in tables:
-        reason = reason.when(F.col("origem") == raw.name, _fault(raw))
+    well_formed = F.concat_ws(",", "fields") == F.col("texto")
+    width = translated("origem", {raw.name: len(raw.schema) for raw in RAW_TABLES})
+    stamp_position, year = _position_of(LOAD_TIME), _unquoted(_position_of("ano_de_fabricacao"))
+    reason = (
+        F.when(~F.col("header_ok"), "header")
+        .when(~well_formed | (F.size("fields") != width), "format")
+        .when(stamp_position.isNotNull() & parse_stamp(_unquoted(stamp_position)).isNull(), "type")
+        .when(is_filled(year) & parse_year(year).isNull(), "type")
+    )
     return lines.withColumn("fields", _split("texto")).withColumn("reason", reason)
 
 
@@ -98,7 +99,8 @@ def load_deliveries(delivered: DeliveredLines, raw: type[Extract], bronze_dir: s
     """
     spark, key = delivered.rows.sparkSession, delivered.line_key
     lines = distinct_lines(delivered.where(F.col("origem") == raw.name)).where("num_linha > 1")
-    judged = judge_lines(lines, (raw,)).select(*key, "reason", "texto", "fields")
+    rejected_text = F.when(F.isnotnull("reason"), F.col("texto")).alias("texto")
+    judged = judge_lines(lines).select(*key, "reason", rejected_text, "fields")
     records = judged.where(F.isnull("reason")).select(*key, *(value.alias(name) for name, value in _typed(raw).items()))
     rejects = judged.where(F.isnotnull("reason")).drop("fields")
     table = Ledger(spark, bronze_dir, raw.name, records.schema)

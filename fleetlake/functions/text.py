@@ -78,9 +78,9 @@ def model_name(text: Column | str) -> Column:
     return clean(F.translate(text, "-.", "  "))
 
 
-def translated(text: Column | str, table: Mapping[str, str]) -> Column:
+def translated(text: Column | str, table: Mapping[str, str | int]) -> Column:
     """The table's entry for the text; null if it has none."""
-    return F.try_element_at(F.create_map(*(F.lit(word) for entry in table.items() for word in entry)), as_column(text))
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), as_column(text))
 
 
 def is_filled(text: Column | str) -> Column:

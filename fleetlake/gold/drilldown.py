@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from fleetlake.functions.measures import ratio
 from fleetlake.gold.marts import PORTFOLIO_KEYS, portfolio_rows, portfolio_sums
 from fleetlake.operators.joins import lookup_join, repeat_rows
-from fleetlake.silver.dimensions import build_vehicles_by_plate
 from fleetlake.silver.facts import COPIES, counted
 from fleetlake.silver.star import Star
-from fleetlake.sources.extracts import BrandKeywords, Contracts
-from fleetlake.sources.tables import Table, stored_or_built
+from fleetlake.sources.tables import Table
 
 
 def installation_360(
@@ -71,15 +69,11 @@ def portfolio_rollup(spark: SparkSession, bronze_dir: str, silver_dir: str | Non
 
 def fleet_brand_mix(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Break the vehicle base down by line and brand, with book value and each brand's share."""
-
-    def vehicles() -> DataFrame:
-        return build_vehicles_by_plate(Contracts.read(spark, bronze_dir), BrandKeywords.read(spark, bronze_dir))
-
     largest_first = Window.partitionBy("linha_veiculo").orderBy(F.desc("vehicles"))
     whole_line = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        stored_or_built(spark, silver_dir, "dim_vehicles_by_plate", vehicles)
-        .groupBy("linha_veiculo", "marca")
+        Star(spark, bronze_dir, silver_dir)
+        .vehicles_by_plate.groupBy("linha_veiculo", "marca")
         .agg(
             F.count("*").alias("vehicles"),
             F.count_distinct("modelo").alias("models"),

@@ -9,21 +9,23 @@ from fleetlake.functions.measures import money_difference, money_or_zero
 from fleetlake.functions.text import is_filled
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.timelines import as_of_join
-from fleetlake.silver.facts import build_installations_by_plate
+from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog, Installers
 from fleetlake.sources.tables import Table
 
 _PRICES = ("preco_padrao", "preco_pesados")
 
 
-def partner_monthly_payouts(spark: SparkSession, bronze_dir: str, gold_dir: str | None = None) -> DataFrame:
+def partner_monthly_payouts(
+    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Publish what each installer earned per month, at today's list prices, with a running total.
 
     A tracker that was later removed was still fitted, and is paid.
     """
-    facts = build_installations_by_plate(*(raw.read(spark, bronze_dir) for raw in (Contracts, FleetLog, Installers)))
     statement = (
-        facts.where(rules.is_installed() | rules.is_removed())
+        Star(spark, bronze_dir, silver_dir)
+        .facts_by_plate.where(rules.is_installed() | rules.is_removed())
         .dropna(subset=["id_instalador", "data_instalacao"])
         .groupBy("id_instalador", month_label("data_instalacao").alias("month"))
         .agg(

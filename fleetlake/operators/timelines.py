@@ -162,7 +162,7 @@ def _by_size(
 
     A sample of ``gauge`` tells them apart. It decides only where a row is processed.
     """
-    sample = gauge.sample(min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows), seed=0)
+    sample = gauge.sample(min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows), seed=0).dropna()
     hot = sample.groupBy(key).count().where(F.col("count") >= min(hot_rows, _SAMPLES_OF_A_HOT_KEY))
     hot_keys = dict(hot.take(_MAX_HOT_KEYS + 1))
     if not hot_keys:

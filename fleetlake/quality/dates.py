@@ -23,12 +23,19 @@ class UnreadableDatesError(ValueError):
 
 
 def date_findings(extract: Extract, columns: Sequence[str]) -> DataFrame:
-    """Each distinct unreadable text in the given raw columns, with how often and when it came."""
+    """Each distinct unreadable text in the given raw columns, with how often and when it came.
+
+    Few texts occur, so they are counted first and each is parsed once.
+    """
+    if_unreadable = F.when(parse_date("raw_value").isNull(), F.count("*"))
     return (
         extract.rows.unpivot(LOAD_TIME, list(columns), "column_name", "raw_value")
-        .where(F.isnotnull("raw_value") & parse_date("raw_value").isNull())
+        .where(F.isnotnull("raw_value"))
         .groupBy(F.lit(extract.name).alias("source_table"), "column_name", "raw_value")
-        .agg(F.count("*").alias("row_count"), F.min(LOAD_TIME).alias("first_seen"), F.max(LOAD_TIME).alias("last_seen"))
+        .agg(
+            if_unreadable.alias("row_count"), F.min(LOAD_TIME).alias("first_seen"), F.max(LOAD_TIME).alias("last_seen")
+        )
+        .where("row_count > 0")
     )
 
 

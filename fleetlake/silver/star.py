@@ -6,9 +6,16 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.silver.dimensions import PROCESSED_AT, build_devices, build_installers, build_members, owners_vehicles
-from fleetlake.silver.facts import FACT, count_installations
-from fleetlake.sources.extracts import Contracts, FleetLog, Installers
+from fleetlake.silver.dimensions import (
+    PROCESSED_AT,
+    build_devices,
+    build_installers,
+    build_members,
+    build_vehicles_by_plate,
+    owners_vehicles,
+)
+from fleetlake.silver.facts import FACT, build_installations_by_plate, count_installations
+from fleetlake.sources.extracts import BrandKeywords, Contracts, FleetLog, Installers
 from fleetlake.sources.tables import stored_or_built
 
 
@@ -54,5 +61,17 @@ class Star:
             FACT, lambda: count_installations(self._raw(Contracts), self._raw(FleetLog), self.vehicles, self.installers)
         )
 
+    @cached_property
+    def vehicles_by_plate(self) -> DataFrame:
+        """The vehicle dimension with one row per plate."""
+        raw = (Contracts, BrandKeywords)
+        return self._table("dim_vehicles_by_plate", lambda: build_vehicles_by_plate(*map(self._raw, raw)))
+
+    @cached_property
+    def facts_by_plate(self) -> DataFrame:
+        """The installation fact with one row per plate."""
+        raw = (Contracts, FleetLog, Installers)
+        return self._table("fct_installations_by_plate", lambda: build_installations_by_plate(*map(self._raw, raw)))
+
     def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return stored_or_built(self._spark, self._silver_dir, name, build).drop(PROCESSED_AT)
