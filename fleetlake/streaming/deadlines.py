@@ -2,7 +2,8 @@
 
 Deadlines are judged by the log's own clock, its greatest load time so far, which is committed with each
 batch. A late row can overturn any earlier verdict, so the history that a verdict rests on is kept in a
-table rather than in per-key state, where one busy plate would have to fit in memory.
+table rather than in per-key state, where one busy plate would have to fit in memory. A batch reads that
+history only as far back as its own oldest row; the stored verdicts stand in for everything before.
 """
 
 from functools import partial
@@ -14,12 +15,12 @@ from fleetlake.functions import rules
 from fleetlake.functions.dates import hours_after
 from fleetlake.functions.text import is_filled
 from fleetlake.operators.joins import lookup_join
-from fleetlake.operators.reshape import union_all
+from fleetlake.operators.reshape import labelled, union_all
 from fleetlake.operators.timelines import as_of_join, state_runs
 from fleetlake.session import run_together
 from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog
 from fleetlake.sources.ledger import Ledger
-from fleetlake.sources.scratch import run_folder
+from fleetlake.sources.scratch import cached, run_folder
 from fleetlake.sources.tables import KeyedTable
 from fleetlake.streaming.runner import run_stream
 
@@ -27,14 +28,52 @@ DISPATCH_HOURS = 720
 FITTING_HOURS = 360
 
 
-def _advance_clock(table: KeyedTable, log_rows: DataFrame) -> int | None:
-    """The log's greatest load time in microseconds, these rows included; none while the log is empty."""
-    times = (table.notes.get("clock"), log_rows.agg(F.max(F.unix_micros(LOAD_TIME))).first()[0])
-    return max((time for time in times if time is not None), default=None)
+def _time_span(rows: DataFrame) -> tuple[int | None, int | None]:
+    """The first and last load time in microseconds; none if there are no rows."""
+    return tuple(rows.agg(F.unix_micros(F.min(LOAD_TIME)), F.unix_micros(F.max(LOAD_TIME))).first())
 
 
-def _as_time(clock: int | None) -> Column:
-    return F.timestamp_micros(F.lit(clock).cast("long"))
+def _advanced_clock(table: KeyedTable, newest: int | None) -> int | None:
+    """The table's clock, moved on by a batch's newest log row; none while the log is empty."""
+    return max((time for time in (table.notes.get("clock"), newest) if time is not None), default=None)
+
+
+def _as_time(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def _dispatch_deadline() -> Column:
+    return hours_after("opened_at", DISPATCH_HOURS)
+
+
+def _outcomes(events: DataFrame, now: Column) -> DataFrame:
+    """The verdict on each contract among the events."""
+    contracts = events.where("kind = 'contract'").groupBy("placa", "cpf").agg(F.min(LOAD_TIME).alias("opened_at"))
+    dispatches = events.where("kind = 'dispatch'").select("placa", LOAD_TIME)
+    deadline = _dispatch_deadline()
+    in_time = F.col(LOAD_TIME) <= deadline
+    return as_of_join(contracts, dispatches, "placa", "opened_at", LOAD_TIME, forward=True, sized_by=events).select(
+        "placa",
+        "cpf",
+        "opened_at",
+        F.when(in_time, F.col(LOAD_TIME)).alias("dispatched_at"),
+        F.when(in_time, "dispatched").when(deadline < now, "missed").otherwise("open").alias("outcome"),
+    )
+
+
+def _earlier_events(events: DataFrame, outcomes: DataFrame, history: DataFrame, now: Column) -> DataFrame:
+    """What new events have to be weighed against.
+
+    That is the events behind the verdicts of their plates and of the contracts whose time has run out, and the
+    earlier dispatches that are close enough in time to serve a new contract.
+    """
+    plates = events.select("placa").distinct()
+    overdue = outcomes.where((F.col("outcome") == "open") & (_dispatch_deadline() < now))
+    reopened = lookup_join(outcomes, plates, "placa", "left_semi").unionByName(overdue)
+    grounds = labelled("kind", LOAD_TIME, {"contract": "opened_at", "dispatch": "dispatched_at"})
+    first, last = map(_as_time, _time_span(events.where("kind = 'contract'")))
+    near = history.where("kind = 'dispatch'").where(F.col(LOAD_TIME).between(first, hours_after(last, DISPATCH_HOURS)))
+    return reopened.select("placa", "cpf", grounds).unionByName(lookup_join(near, plates, "placa", "left_semi"))
 
 
 def update_outcomes(outcomes: KeyedTable, history: Ledger, batch: DataFrame, number: int) -> None:
@@ -42,32 +81,18 @@ def update_outcomes(outcomes: KeyedTable, history: Ledger, batch: DataFrame, num
 
     An event's ``kind`` is ``contract``, ``dispatch``, or ``tick`` for a log row that only moves the clock.
     """
-    clock, events = run_together(
+    (_, newest), events = run_together(
         outcomes.spark,
-        lambda: _advance_clock(outcomes, batch.where("kind != 'contract'")),
+        lambda: _time_span(batch.where("kind != 'contract'")),
         lambda: history.append_batch(batch.where("kind != 'tick'"), number),
     )
-    openings = events.where("kind = 'contract'").select("placa", "cpf", F.col(LOAD_TIME).alias("opened_at"))
-    dispatches = history.read().where("kind = 'dispatch'").select("placa", LOAD_TIME)
-    deadline = hours_after("opened_at", DISPATCH_HOURS)
-    if outcomes.exists:
-        stored, plates = outcomes.read(), events.select("placa").distinct()
-        overdue = stored.where((F.col("outcome") == "open") & (deadline < _as_time(clock)))
-        openings = union_all([openings, lookup_join(stored, plates, "placa", "left_semi"), overdue])
-        dispatches = lookup_join(dispatches, plates, "placa", "left_semi")
-    contracts = openings.groupBy("placa", "cpf").agg(F.min("opened_at").alias("opened_at"))
-    first_sent = as_of_join(
-        contracts, dispatches, "placa", "opened_at", LOAD_TIME, forward=True, sized_by=history.read()
-    )
-    in_time = F.col(LOAD_TIME) <= deadline
-    verdicts = first_sent.select(
-        "placa",
-        "cpf",
-        "opened_at",
-        F.when(in_time, F.col(LOAD_TIME)).alias("dispatched_at"),
-        F.when(in_time, "dispatched").when(deadline < _as_time(clock), "missed").otherwise("open").alias("outcome"),
-    )
-    outcomes.upsert(verdicts, clock=clock)
+    clock = _advanced_clock(outcomes, newest)
+    now = _as_time(clock)
+    if not outcomes.exists:
+        outcomes.replace(_outcomes(events, now), clock=clock)
+        return
+    with cached(_earlier_events(events, outcomes.read(), history.read(), now)) as earlier:
+        outcomes.upsert(_outcomes(events.unionByName(earlier), now), clock=clock)
 
 
 def stream_contract_first_dispatch(
@@ -98,12 +123,18 @@ def stream_contract_first_dispatch(
     return outcomes.read()
 
 
-def _waits(log: FleetLog, sized_by: DataFrame) -> DataFrame:
-    """Each unbroken period in which a plate's tracker lay delivered but not installed."""
+def _moments(rows: DataFrame) -> DataFrame:
+    """Whether each plate's tracker was ``waiting`` after each load, from raw log rows with their ``plate`` key."""
     plate_and_load = {"placa": F.col("plate"), LOAD_TIME: F.col(LOAD_TIME)}
-    moments = log.latest_by(plate_and_load, "nome_instalador", "status_envio", "status_instalacao").select(
-        "placa", LOAD_TIME, "nome_instalador", rules.is_idle().eqNullSafe(True).alias("waiting")
+    return (
+        FleetLog(rows)
+        .latest_by(plate_and_load, "nome_instalador", "status_envio", "status_instalacao")
+        .select("placa", LOAD_TIME, "nome_instalador", rules.is_idle().eqNullSafe(True).alias("waiting"))
     )
+
+
+def _waits(moments: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """Each unbroken period in which a plate's tracker lay delivered but not installed."""
     return (
         state_runs(moments, "placa", LOAD_TIME, ["waiting"], sized_by)
         .where(F.col("first.waiting"))
@@ -117,32 +148,32 @@ def _waits(log: FleetLog, sized_by: DataFrame) -> DataFrame:
     )
 
 
-def _replay_starts(times: DataFrame) -> DataFrame:
-    """The earliest time of each plate, from rows of a plate and a time."""
-    return times.toDF("placa", "time").groupBy("placa").agg(F.min("time").alias("replay_from"))
-
-
 def update_waits(waits: KeyedTable, history: Ledger, batch: DataFrame, number: int) -> None:
     """Rebuild the waits that a batch can change, and flag the open ones that have come due.
 
-    The batch holds raw log rows with their ``plate`` key. A plate is replayed only from its earliest new row,
-    or from the start of the wait that this row falls into. Its stored waits from there on are retired, so a
-    late row can also withdraw an alert.
+    A plate is replayed from its earliest new row, after the start of any wait that was under way by then.
+    Its stored waits from there on are retired, so a late row can also withdraw an alert.
     """
     batch = history.append_batch(batch, number)
-    clock = _advance_clock(waits, batch)
+    oldest, newest = _time_span(batch)
+    clock = _advanced_clock(waits, newest)
     is_stalled = F.col("due_at") < F.coalesce("resolved_at", _as_time(clock))
-    replayed = known = history.read().where(is_filled("plate"))
-    newly_due, retired = [], None
-    if waits.exists:
-        stored, arrivals = waits.read(), _replay_starts(batch.select("plate", LOAD_TIME))
-        touched = lookup_join(stored, arrivals, "placa", "inner")
-        retired = touched.where("resolved_at IS NULL OR resolved_at >= replay_from").select(*waits.keys)
-        newly_due = [lookup_join(stored.where(is_stalled & ~F.col("stalled")), arrivals, "placa", "left_anti")]
-        starts = _replay_starts(arrivals.union(retired)).withColumnRenamed("placa", "plate")
-        replayed = lookup_join(known, starts, "plate", "inner").where(F.col(LOAD_TIME) >= F.col("replay_from"))
-    rebuilt = _waits(FleetLog(replayed), known.select(F.col("plate").alias("placa"), LOAD_TIME))
-    waits.upsert(union_all([rebuilt, *newly_due]).withColumn("stalled", is_stalled), retired, clock=clock)
+    recent = history.read().where(is_filled("plate") & (F.col(LOAD_TIME) >= _as_time(oldest)))
+    sizes = recent.select(F.col("plate").alias("placa"), LOAD_TIME)
+    if not waits.exists:
+        waits.replace(_waits(_moments(recent), sizes).withColumn("stalled", is_stalled), clock=clock)
+        return
+    stored = waits.read()
+    starts = batch.groupBy(F.col("plate").alias("placa")).agg(F.min(LOAD_TIME).alias("replay_from"))
+    reopened = lookup_join(stored, starts, "placa", "inner").where("resolved_at IS NULL OR resolved_at >= replay_from")
+    under_way = reopened.where("waiting_since < replay_from").select(
+        "placa", F.col("waiting_since").alias(LOAD_TIME), "nome_instalador", F.lit(True).alias("waiting")
+    )
+    replayed = lookup_join(recent, starts.withColumnRenamed("placa", "plate"), "plate", "inner")
+    moments = _moments(replayed.where(F.col(LOAD_TIME) >= F.col("replay_from"))).unionByName(under_way)
+    newly_due = lookup_join(stored.where(is_stalled & ~F.col("stalled")), starts, "placa", "left_anti")
+    changed = union_all([_waits(moments, sizes), newly_due]).withColumn("stalled", is_stalled)
+    waits.upsert(changed, retire=reopened, clock=clock)
 
 
 def stream_stalled_deliveries(

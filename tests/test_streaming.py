@@ -1,5 +1,8 @@
 """Streams end with the same tables however their rows are cut and ordered, and wherever they are stopped."""
 
+import bisect
+import random
+
 import pytest
 
 from fleetlake.jobs import JOBS
@@ -43,6 +46,22 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir
     assert_matches_sql(JOBS[job](spark, odd_dir, str(tmp_path), files_per_batch=2), STATEMENTS[job], odd_dir)
 
 
+@pytest.mark.parametrize("job", ["stream_contract_first_dispatch", "stream_stalled_deliveries"])
+def test_deadlines_are_right_after_every_delivery_when_some_rows_come_late(spark, tmp_path, job):
+    tables, chance = odd_tables(seed=3), random.Random(0)
+    cuts = [at("2025-01-10"), at("2025-10-10"), at("2025-12-10")]
+
+    def arrival(row: dict) -> int:
+        on_time = bisect.bisect(cuts, row["ingested_at"])
+        return min(on_time + (chance.random() < 0.2), len(cuts))
+
+    turns = {name: [(arrival(row), row) for row in tables[name]] for name in ("contracts", "log")}
+    for delivery in range(len(cuts) + 1):
+        due = {name: [row for turn, row in rows if turn == delivery] for name, rows in turns.items()}
+        bronze = write_tables(tmp_path / "bronze", **due)
+        assert_matches_sql(JOBS[job](spark, bronze, f"{tmp_path}/state"), STATEMENTS[job], bronze)
+
+
 def test_feeding_the_log_again_adds_nothing(spark, tmp_path):
     for _ in range(2):
         landing = write_tables(tmp_path / "landing", log=odd_tables(seed=2)["log"], files=2)
