@@ -131,7 +131,11 @@ def bronze_load_brand_keywords(spark: SparkSession, landing_dir: str, bronze_dir
 
 
 def bronze_load_manifest(spark: SparkSession, landing_dir: str, bronze_dir: str | None = None) -> DataFrame:
-    """Account for every delivered file: its header, and its lines resent, rejected and accepted."""
+    """Account for every delivered file: its header, and its lines resent, rejected and accepted.
+
+    One row per file and target table. Each data line counts once, as accepted or under its reason, so a
+    sender can be told exactly what was lost.
+    """
     is_data = F.col("num_linha") > 1
     manifest = (
         judge_lines(distinct_lines(DeliveredLines.read(spark, landing_dir)))

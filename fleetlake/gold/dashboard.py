@@ -35,7 +35,11 @@ def partner_figures(
 def partner_efficiency_ranking(
     spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
-    """Rank installers nationally and within their state: most installations first, then least backlog."""
+    """Rank installers nationally and within their state: most installations first, then least backlog.
+
+    Ties share a rank. ``completion_rate`` is the installed share of the orders that the installer could have
+    fitted.
+    """
     installed, pending = F.col("qtd_instalados"), F.col("qtd_pendentes")
     partners = partner_figures(spark, bronze_dir, silver_dir, gold_dir, "qtd_instalados", "qtd_pendentes")
     rated = partners.withColumn("completion_rate", ratio(installed, installed + pending))
@@ -45,7 +49,10 @@ def partner_efficiency_ranking(
 def partner_cost_audit(
     spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
-    """Set each installer's average ticket against its state's, and give its share of all pay."""
+    """Set each installer's average ticket against its state's, and give its share of all pay.
+
+    The ticket is the pay per order. A ticket far above the state's is a reason to look at the price list.
+    """
     orders, paid = "total_ordens_servico", "valor_total_repassado"
     partners = partner_figures(spark, bronze_dir, silver_dir, gold_dir, orders, paid).withColumns(
         # Wrapped in a struct, the null state is a key like any other.
@@ -65,7 +72,11 @@ def partner_cost_audit(
 def state_bottleneck_heatmap(
     spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
-    """Show how heavily each state is burdened with trackers in transit or lying idle."""
+    """Show how heavily each state is burdened with trackers in transit or lying idle.
+
+    The rates are shares of the state's own vehicles. ``idle_share`` and ``idle_rank`` compare its idle stock
+    with that of the other states.
+    """
     mart = stored_or_built(
         spark, gold_dir, OPERATIONS, lambda: build_operations(Star(spark, bronze_dir, silver_dir).facts)
     )
@@ -86,7 +97,11 @@ def state_bottleneck_heatmap(
 
 
 def operational_funnel(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Count, per state, the vehicles that got as far as each step from contract to installation."""
+    """Count, per state, the vehicles that got as far as each step from contract to installation.
+
+    A vehicle counts at every step up to its furthest. ``conversion`` is the share of the step before that
+    went on, so its lowest value marks where a state loses most.
+    """
     reached = F.array(*(total(COPIES, where=rules.step_reached() >= step) for step in range(len(rules.STAGES))))
     return (
         operational_facts(Star(spark, bronze_dir, silver_dir).facts)

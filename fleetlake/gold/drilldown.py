@@ -14,7 +14,11 @@ from fleetlake.sources.tables import Table
 def installation_360(
     spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
-    """Publish each installation with its member, its tracker and the days spent in each step."""
+    """Publish each installation with its member, its tracker and the days spent in each step.
+
+    It has one row per fact row, for looking up the cases behind a figure. Negative days are kept, since they
+    point at wrong dates.
+    """
     star = Star(spark, bronze_dir, silver_dir)
     members = star.members.select("id_associado", "nome_associado", F.col("uf").alias("member_uf"))
     with_members = lookup_join(counted(star.facts), members, "id_associado")
@@ -68,7 +72,10 @@ def portfolio_rollup(spark: SparkSession, bronze_dir: str, silver_dir: str | Non
 
 
 def fleet_brand_mix(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Break the vehicle base down by line and brand, with book value and each brand's share."""
+    """Break the vehicle base down by line and brand, with book value and each brand's share.
+
+    Every plate counts once, whatever its contract's status. Share and rank are within the line.
+    """
     largest_first = Window.partitionBy("linha_veiculo").orderBy(F.desc("vehicles"))
     whole_line = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

@@ -153,7 +153,11 @@ def build_partners(facts: DataFrame, installers: DataFrame) -> DataFrame:
 def agg_portfolio_profile(
     spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
-    """Publish the portfolio mart: contracts and protected value by month, state and line."""
+    """Publish the portfolio mart: contracts and protected value by month, state and line.
+
+    ``total_contratos`` counts distinct contracts. The active and cancelled counts and the value, which covers
+    every status, count fact rows.
+    """
     star = Star(spark, bronze_dir, silver_dir)
     mart = build_portfolio(star.facts, star.vehicles, star.members)
     return in_display_order(PORTFOLIO, Table(spark, gold_dir, PORTFOLIO).replace(mart))
@@ -162,7 +166,11 @@ def agg_portfolio_profile(
 def agg_operation_status(
     spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
-    """Publish the operations mart: trackers in transit, idle, installed and without consent, per state."""
+    """Publish the operations mart: trackers in transit, idle, installed and without consent, per state.
+
+    Only regular contracts count. ``qtd_estoque_parado`` is the figure to act on: trackers that have reached
+    the installer and are not fitted.
+    """
     mart = build_operations(Star(spark, bronze_dir, silver_dir).facts)
     return in_display_order(OPERATIONS, Table(spark, gold_dir, OPERATIONS).replace(mart))
 
@@ -170,7 +178,11 @@ def agg_operation_status(
 def agg_partner_ranking(
     spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
-    """Publish the partner mart: orders, installations, backlog, pay and lead times of each installer."""
+    """Publish the partner mart: orders, installations, backlog, pay and lead times of each installer.
+
+    Orders that have not left the depot, and vehicles that came with a tracker, are no work for the installer
+    and are left out. The lead times are mean days on the road and from delivery to fitting.
+    """
     star = Star(spark, bronze_dir, silver_dir)
     mart = build_partners(star.facts, star.installers)
     return in_display_order(PARTNERS, Table(spark, gold_dir, PARTNERS).replace(mart))

@@ -32,7 +32,11 @@ def versions_of(extract: Extract, state: Sequence[str]) -> DataFrame:
 
 
 def contract_status_history(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Store the versions of each vehicle's owner and contract status, each valid until the next begins."""
+    """Store the versions of each vehicle's owner and contract status, each valid until the next begins.
+
+    The dimensions keep only the latest state. Here a return to an earlier state is a new version, and
+    ``valid_to`` is exclusive.
+    """
     versions = versions_of(Contracts.read(spark, bronze_dir), ["cpf", "status_contrato"])
     return Table(spark, silver_dir, "contract_status_history").replace(versions)
 
@@ -44,7 +48,11 @@ def installer_price_history(spark: SparkSession, bronze_dir: str, silver_dir: st
 
 
 def tracker_assignment_history(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Store the vehicles that each tracker was logged under, in order, with the period of each."""
+    """Store the vehicles that each tracker was logged under, in order, with the period of each.
+
+    Trackers are reused, so this tells whose vehicle one was in at a given time. A return to an earlier plate
+    is a new assignment.
+    """
     log = FleetLog.read(spark, bronze_dir).having("placa")
     assignments = runs_of(log, "imei", ["placa"], "status_instalacao").select(
         "imei",
@@ -59,7 +67,11 @@ def tracker_assignment_history(spark: SparkSession, bronze_dir: str, silver_dir:
 
 
 def shipment_status_transitions(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Count how orders move between logistics states and how long they stay, skipped and backward steps included."""
+    """Count how orders move between logistics states and how long they stay, skipped and backward steps included.
+
+    A state is a pair of shipping and installation status. ``mean_hours`` runs from the first row of the old
+    state to the first row of the new one.
+    """
     stay = F.unix_micros(f"next.{LOAD_TIME}") - F.unix_micros(f"first.{LOAD_TIME}")
     return (
         runs_of(FleetLog.read(spark, bronze_dir), "placa", ["status_envio", "status_instalacao"])

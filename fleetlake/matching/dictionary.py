@@ -25,7 +25,11 @@ def _model_tokens(contracts: Contracts) -> DataFrame:
 
 
 def model_keyword_matches(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Show, for each distinct model text, the dictionary's choice and how many keywords and brands competed."""
+    """Show, for each distinct model text, the dictionary's choice and how many keywords and brands competed.
+
+    A text with several ``brands`` is ambiguous, and one with none is a gap. ``row_count`` says how much
+    either matters.
+    """
     models = _model_tokens(Contracts.read(spark, bronze_dir))
     best = F.get("hits", 0)
     return with_keyword_hits(models, "model_token", BrandKeywords.read(spark, bronze_dir).dictionary()).select(

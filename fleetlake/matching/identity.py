@@ -40,7 +40,11 @@ def member_contact_groups(spark: SparkSession, bronze_dir: str, max_holders: int
 
 
 def vehicle_identity_groups(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Group the plates that share a chassis number, directly or through others, and name the plate in use."""
+    """Group the plates that share a chassis number, directly or through others, and name the plate in use.
+
+    A vehicle outlives a change of plate or a typing error, but the warehouse counts each plate. A group is
+    named after its smallest plate, and the plate in use is that of its latest row.
+    """
     rows = (
         Contracts.read(spark, bronze_dir)
         .having("placa")
@@ -52,9 +56,11 @@ def vehicle_identity_groups(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
     linked = _linked_nodes(links_through(rows, "placa", "chassis"), "placa", "vehicle_id")
     vehicles = (
-        lookup_join(rows, linked, "placa", "inner")
+        rows.groupBy("placa")
+        .agg(F.max("row").alias("row"))
+        .join(linked, "placa")
         .groupBy("vehicle_id")
-        .agg(F.count_distinct("placa").alias("plates"), F.max_by("placa", "row").alias("current_placa"))
+        .agg(F.count("*").alias("plates"), F.max_by("placa", "row").alias("current_placa"))
     )
     return (
         rows.select("placa")

@@ -18,7 +18,11 @@ PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
 
 
 def installer_name_suggestions(spark: SparkSession, bronze_dir: str, max_distance: int = 2) -> DataFrame:
-    """List the installer names in the log that are not on the list, each with the nearest listed name."""
+    """List the installer names in the log that are not on the list, each with the nearest listed name.
+
+    An order under such a name has no price and is missing from the partner mart. ``candidates`` counts all
+    listed names within ``max_distance`` edits.
+    """
     logged = FleetLog.read(spark, bronze_dir).rows.groupBy(FleetLog.source_of("nome_instalador")).count()
     sightings = [
         logged.select(FleetLog.field("nome_instalador").alias("text"), "count"),
@@ -45,7 +49,11 @@ def installer_name_suggestions(spark: SparkSession, bronze_dir: str, max_distanc
 
 
 def duplicate_member_candidates(spark: SparkSession, bronze_dir: str, max_distance: int = 2) -> DataFrame:
-    """Find people registered under two tax numbers: same birth date and city, and nearly the same name."""
+    """Find people registered under two tax numbers: same birth date and city, and nearly the same name.
+
+    One row per pair, with the ``distance`` between the names in edits. Members who lack one of these details,
+    or have the placeholder birth date, are not compared.
+    """
     members = materialize(
         build_members(Contracts.read(spark, bronze_dir)).select(
             "cpf", F.struct("dt_nascimento", "uf", "cidade").alias("block"), F.upper("nome_associado").alias("text")

@@ -65,7 +65,10 @@ def score_anomalies(installations: DataFrame, profile: Table) -> DataFrame:
 
 
 def installation_anomaly_scores(spark: SparkSession, bronze_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every completed installation for unusual price, timing, place and vehicle; rank 1 is the most unusual."""
+    """Score every completed installation for unusual price, timing, place and vehicle; rank 1 is the most unusual.
+
+    ``main_signal`` names what adds most to the score, which is where an auditor should look first.
+    """
     contracts = Contracts.read(spark, bronze_dir).current("linha_veiculo", "valor_fipe")
     installers = Installers.read(spark, bronze_dir).current("uf", "atende_pesados", "preco_padrao", "preco_pesados")
     fitted = (

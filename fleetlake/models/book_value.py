@@ -49,7 +49,10 @@ def predict_book_values(vehicles: DataFrame, model: PipelineModel | None) -> Dat
 def fipe_value_imputation(
     spark: SparkSession, bronze_dir: str, model_dir: str | None = None, vocabulary_size: int = 600
 ) -> DataFrame:
-    """Estimate every vehicle's book value, to stand in where the portfolio mart has none to add."""
+    """Estimate every vehicle's book value, to stand in where the portfolio mart has none to add.
+
+    Vehicles marked ``holdout`` are not learned from, and the median error on them is stored with the model.
+    """
     vehicles = materialize(
         Contracts.read(spark, bronze_dir)
         .current(*_FIELDS)

@@ -63,7 +63,10 @@ def predict_brands(vehicles: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def brand_classifier(spark: SparkSession, bronze_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Learn brands from the model texts that come with one, and predict a brand for every vehicle."""
+    """Learn brands from the model texts that come with one, and predict a brand for every vehicle.
+
+    Vehicles marked ``holdout`` are not learned from, and the accuracy on them is stored with the model.
+    """
     vehicles = materialize(
         Contracts.read(spark, bronze_dir).current("known_brand", "model_token").select("*", is_holdout())
     ).where(F.isnotnull("model_token"))

@@ -84,7 +84,11 @@ def cancellation_risk(
     model_dir: str | None = None,
     cutoff: datetime = datetime(2025, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Score the contracts that were active at ``cutoff`` by their risk of being cancelled in the year after it."""
+    """Score the contracts that were active at ``cutoff`` by their risk of being cancelled in the year after it.
+
+    This is a backtest: ``cancelled`` says what really happened. Contracts marked ``holdout`` are not learned
+    from, and the area under the ROC curve on them is stored with the model.
+    """
     contracts = Contracts.read(spark, bronze_dir)
     year_after = contracts.loaded(since=cutoff, before=cutoff + HORIZON).select("placa", "status_contrato")
     cancellations = year_after.where(rules.is_cancelled()).select("placa", F.lit(True).alias("cancelled")).distinct()

@@ -61,7 +61,11 @@ def forecast_weeks(counts: DataFrame, weeks: int) -> DataFrame:
 def contract_demand_forecast(
     spark: SparkSession, bronze_dir: str, model_dir: str | None = None, start: date = date(2025, 9, 1), weeks: int = 8
 ) -> DataFrame:
-    """Forecast each state's new contracts for the weeks from ``start``, using only the weeks before it."""
+    """Forecast each state's new contracts for the weeks from ``start``, using only the weeks before it.
+
+    It serves to plan tracker stock and installer capacity. ``actual`` is what the data already shows for
+    those weeks, and the errors of the forecast and of a plain recent mean are stored.
+    """
     week = F.floor(F.datediff("data_contrato", F.lit(start)) / 7).alias("week")
     contracts = Contracts.read(spark, bronze_dir).current("uf", "data_contrato")
     counts = materialize(contracts.groupBy("uf", week).agg(F.count("*").alias("contracts")))

@@ -51,7 +51,11 @@ def _refined() -> Column:
 
 
 def installation_time_model(spark: SparkSession, bronze_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Predict the days from sending to installation for every tracker that has been sent."""
+    """Predict the days from sending to installation for every tracker that has been sent.
+
+    Orders marked ``holdout`` are not learned from. The error on them is stored with the model, beside that of
+    always guessing the median.
+    """
     days = F.datediff("data_instalacao", "data_envio")
     orders = materialize(
         FleetLog.read(spark, bronze_dir)

@@ -10,7 +10,11 @@ from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog, Installer
 
 
 def unprotected_portfolio(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Count and value the active contracts without a working tracker, by state, line and reason."""
+    """Count and value the active contracts without a working tracker, by state, line and reason.
+
+    The ``reason`` says where the order stands, and so who has to act: ``no_log``, ``removed``,
+    ``awaiting_install``, ``in_transit``, ``not_sent`` or ``other``.
+    """
     contracts = Contracts.read(spark, bronze_dir).current("uf", "linha_veiculo", "valor_fipe", "status_contrato")
     shipments = FleetLog.read(spark, bronze_dir).current("status_envio", "status_instalacao", LOAD_TIME)
     reason = (
@@ -58,7 +62,10 @@ def fleet_owner_exposure(spark: SparkSession, bronze_dir: str, min_vehicles: int
 
 
 def installer_coverage_gaps(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Find the cities with active vehicles but no installer, or with heavy ones and nobody who serves them."""
+    """Find the cities with active vehicles but no installer, or with heavy ones and nobody who serves them.
+
+    These are the places in which to recruit. An installer counts only in the city of its latest listing.
+    """
     demand = (
         Contracts.read(spark, bronze_dir)
         .current("uf", "cidade", "linha_veiculo", "status_contrato")

@@ -15,7 +15,11 @@ from fleetlake.sources.extracts import LOAD_TIME, STEP_DATES, Contracts, FleetLo
 
 
 def idle_stock_aging(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Age the trackers that lie at each installer's for an active contract, as of the log's last day."""
+    """Age the trackers that lie at each installer's for an active contract, as of the log's last day.
+
+    Age is counted in days from delivery, and the oldest are the ones to chase first. Installers appear under
+    the logged name, listed or not.
+    """
     log = FleetLog.read(spark, bronze_dir)
     active = Contracts.read(spark, bronze_dir).current("status_contrato").where(rules.is_active())
     age = F.col("age")
@@ -38,7 +42,11 @@ def idle_stock_aging(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def state_lead_time_percentiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Give each state's exact median and tail lead times for transport and installation."""
+    """Give each state's exact median and tail lead times for transport and installation.
+
+    The marts give means, which hide the slow orders. Orders that needed no shipping are left out; negative
+    durations stay in and are counted.
+    """
     durations = {
         "transport": F.datediff("data_entrega", "data_envio"),
         "installation": F.datediff("data_instalacao", "data_entrega"),
@@ -89,7 +97,11 @@ def daily_logistics_backlog(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def device_vendor_inventory(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Count each vendor's trackers by the month they first appeared and by where they stand now."""
+    """Count each vendor's trackers by the month they first appeared and by where they stand now.
+
+    A tracker's vendor and status are those of its latest row under any plate. ``devices_to_date`` is the
+    vendor's running total.
+    """
     devices = (
         FleetLog.read(spark, bronze_dir)
         .having("imei")

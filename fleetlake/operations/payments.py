@@ -49,7 +49,11 @@ def _installations(spark: SparkSession, bronze_dir: str, *fields: str) -> DataFr
 
 
 def logged_price_variance(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Compare, per installer, the prices written in the log with its price list."""
+    """Compare, per installer, the prices written in the log with its price list.
+
+    The fact pays list prices, so a positive ``difference`` is money that was logged but shows in no mart. The
+    totals cover the installations that have both prices.
+    """
     installers = Installers.read(spark, bronze_dir).current(*_PRICES)
     logged, listed = F.col("logged_price"), F.col("list_price")
     comparable = logged.isNotNull() & listed.isNotNull()
@@ -70,7 +74,11 @@ def logged_price_variance(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def installation_price_as_of(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Price each installed tracker by the list in force on its installation day, beside today's price."""
+    """Price each installed tracker by the list in force on its installation day, beside today's price.
+
+    The fact reprices old work whenever a list changes, and this shows by how much. ``listed_at`` is the load
+    time of the listing in force; it is null if the installer was listed only later.
+    """
     installers = Installers.read(spark, bronze_dir).having("nome_instalador")
     name_and_day = {"nome_instalador": Installers.field("nome_instalador"), "listed_on": utc_day(LOAD_TIME)}
     listings = installers.latest_by(name_and_day, LOAD_TIME, *_PRICES)

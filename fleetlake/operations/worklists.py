@@ -47,7 +47,11 @@ def cancelled_contracts(contracts: Contracts) -> DataFrame:
 
 
 def trackers_to_recover(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """List the trackers that are still installed although the vehicle's contract is cancelled."""
+    """List the trackers that are still installed although the vehicle's contract is cancelled.
+
+    They can be fetched back and used again. Each comes with its vendor, its installer and the time since
+    which the contract has been cancelled.
+    """
     return (
         FleetLog.read(spark, bronze_dir)
         .current("imei", "empresa", "nome_instalador", "uf", "status_instalacao")
@@ -58,7 +62,10 @@ def trackers_to_recover(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def heavy_vehicle_misassignments(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """List the heavy vehicles sent to an installer that does not serve them or has no price for them."""
+    """List the heavy vehicles sent to an installer that does not serve them or has no price for them.
+
+    The ``problem`` is ``not_served`` or ``no_price``. Either way the fact shows a price that cannot be right.
+    """
     problem = F.when(~F.col("atende_pesados"), "not_served").when(
         F.isnull("preco_pesados") | (F.col("preco_pesados") <= 0), "no_price"
     )

@@ -32,7 +32,11 @@ def _keyed_versions(extract: Extract, rules: Mapping[str, tuple[str, Column]]) -
 
 
 def dedup_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Show what each keep-the-latest rule discards, and in how many groups tied load times leave it a choice."""
+    """Show what each keep-the-latest rule discards, and in how many groups tied load times leave it a choice.
+
+    One row per rule. ``repeated_rows`` are exact copies and harmless. In ``ambiguous_groups`` differing rows
+    share the last load time, so only the tie-break decides. All ``null_key_rows`` collapse into one.
+    """
     every_row = F.lit(True)
     on_contracts = {
         "members": ("cpf", every_row),

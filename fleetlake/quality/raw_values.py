@@ -86,7 +86,11 @@ def validate(extract: Extract, audit_dir: str | None = None) -> DataFrame:
 
 
 def bronze_value_validation(spark: SparkSession, bronze_dir: str, audit_dir: str | None = None) -> DataFrame:
-    """Count the blank, valid and invalid identifiers, amounts and statuses, and store the invalid rows."""
+    """Count the blank, valid and invalid identifiers, amounts and statuses, and store the invalid rows.
+
+    Cleaning turns a bad value into a null or a group of its own without saying so. This shows how often, for
+    each checked column and over all raw rows.
+    """
 
     def check(raw: type[Extract]) -> DataFrame:
         return validate(raw.read(spark, bronze_dir), audit_dir)

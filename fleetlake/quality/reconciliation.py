@@ -22,7 +22,11 @@ from fleetlake.sources.extracts import LOAD_TIME, STEP_DATES, Contracts, FleetLo
 
 
 def contract_log_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """List the plates that only one of contracts and log knows, or whose spellings or owners multiply fact rows."""
+    """List the plates that only one of contracts and log knows, or whose spellings or owners multiply fact rows.
+
+    A plate gets the first ``finding`` that applies: ``no_contract``, ``no_log``, ``several_spellings`` or
+    ``several_owners``.
+    """
     contracts = Contracts.read(spark, bronze_dir).having("placa").select("placa", "raw_placa", "cpf")
     log = FleetLog.read(spark, bronze_dir).having("placa").select("placa", "raw_placa")
 
@@ -55,7 +59,10 @@ def contract_log_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFra
 
 
 def mart_coverage_reconciliation(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Explain which fact rows, and how much money, each filtered mart leaves out and why."""
+    """Explain which fact rows, and how much money, each filtered mart leaves out and why.
+
+    Every fact row has one ``disposition`` per mart, so each mart's rows here add up to the whole fact.
+    """
     dispositions = {PARTNERS: partner_disposition(), OPERATIONS: operations_disposition()}
     return (
         counted(Star(spark, bronze_dir, silver_dir).facts)
@@ -99,7 +106,10 @@ def partner_payout_overcount(spark: SparkSession, bronze_dir: str, silver_dir: s
 
 
 def lifecycle_date_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """List the vehicles whose dates are out of order or later than their own load, and by how many days."""
+    """List the vehicles whose dates are out of order or later than their own load, and by how many days.
+
+    One row per plate and broken ``rule``. Such dates distort the mean lead times, which keep them.
+    """
     days_out_of_order = {
         "sent_before_contract": F.datediff("data_contrato", "data_envio"),
         "delivered_before_sent": F.datediff("data_envio", "data_entrega"),

@@ -107,5 +107,9 @@ def frequent_keys(extract: Extract, fields: tuple[str, ...], one_in: int) -> Dat
 
 
 def approx_hot_keys(spark: SparkSession, bronze_dir: str, one_in: int = 100) -> DataFrame:
-    """Spot the placeholder and oversized keys that hold at least one row in ``one_in`` of their table."""
+    """Spot the placeholder and oversized keys that hold at least one row in ``one_in`` of their table.
+
+    Such a key collapses many rows into one when the latest is kept. Null and empty text are keys like any
+    other.
+    """
     return union_all(frequent_keys(raw.read(spark, bronze_dir), fields, one_in) for raw, fields in JOIN_KEYS.items())

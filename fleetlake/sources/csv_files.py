@@ -46,5 +46,8 @@ def read_options() -> dict[str, str]:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder. Types are declared, since inference would take ``2025-01`` for a time."""
+    """Read a CSV file or folder. Types are declared, since inference would take ``2025-01`` for a time.
+
+    Fields may hold line breaks, so files are read side by side but not split.
+    """
     return spark.read.schema(schema).options(**read_options()).csv(path)

@@ -45,7 +45,10 @@ def stream_state_activity_windows(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Count each state's log rows in sliding seven-day windows, one starting at every UTC midnight."""
+    """Count each state's log rows in sliding seven-day windows, one starting at every UTC midnight.
+
+    Every row counts in seven windows, repeats included. A late row updates its windows however old they are.
+    """
     state_dir = state_dir or run_folder(spark)
     table = KeyedTable(spark, state_dir, "state_activity_windows", ["window_start", "uf"])
     kinds = {"sent_rows": rules.is_sent(), "installed_rows": rules.is_installed(), "removed_rows": rules.is_removed()}

@@ -14,8 +14,8 @@ from tests.made_up import at
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
 EXAMPLES = {
-    text.trimmed: {"\t\xa0 a b \n": "a b", "　": "", "​a\x1f": "​a\x1f"},
-    text.clean: {" não\xa0": "NÃO", "não": "NÃO", "straße": "STRASSE", "i": "I", "": ""},
+    text.trimmed: {"\t\xa0 a b\u2003\n": "a b", "\u3000": "", "\u200ba\x1f": "\u200ba\x1f"},
+    text.clean: {" não\xa0": "NÃO", "na\u0303o": "NA\u0303O", "straße": "STRASSE", "i": "I", "": ""},
     text.lowered: {" Ana@Correio.TEST\t": "ana@correio.test"},
     text.title: {
         " FOZ DO IGUAÇU ": "Foz Do Iguaçu",
