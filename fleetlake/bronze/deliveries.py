@@ -10,6 +10,8 @@ Spark's CSV parser repairs broken quoting without saying so, which is why the li
 against a pattern instead.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, TimestampType
@@ -18,6 +20,7 @@ from fleetlake.functions.measures import total
 from fleetlake.functions.parsing import parse_stamp, parse_year
 from fleetlake.functions.text import is_filled, translated
 from fleetlake.operators.joins import lookup_join
+from fleetlake.operators.reshape import union_all
 from fleetlake.session import run_together
 from fleetlake.sources.extracts import (
     LOAD_TIME,
@@ -148,3 +151,15 @@ def bronze_load_manifest(spark: SparkSession, landing_dir: str, bronze_dir: str
         )
     )
     return Table(spark, bronze_dir, "load_manifest").replace(manifest)
+
+
+def run_bronze_loads(spark: SparkSession, landing_dir: str, bronze_dir: str | None = None) -> DataFrame:
+    """Load the delivered files of all four raw tables, store the manifest, and count the rows of each table."""
+
+    def load(raw: type[Extract]) -> DataFrame:
+        stored = load_deliveries(DeliveredLines.read(spark, landing_dir), raw, bronze_dir)
+        return stored.agg(F.lit(raw.name).alias("table_name"), F.count("*").alias("row_count"))
+
+    loads = (partial(load, raw) for raw in RAW_TABLES)
+    *counts, _ = run_together(spark, *loads, partial(bronze_load_manifest, spark, landing_dir, bronze_dir))
+    return union_all(counts)

@@ -50,3 +50,7 @@ SELECT id_arquivo, origem, header_ok, sum(copies - 1)::BIGINT AS resent_lines, c
        count(*) FILTER (verdict = 'type') AS rejected_type,
        count(*) FILTER (verdict = 'accepted') AS accepted
 FROM judged GROUP BY ALL"""
+
+LOADED_ROW_COUNTS = f"""{_JUDGED}
+SELECT origem AS table_name, count(*) FILTER (verdict = 'accepted') AS row_count
+FROM (VALUES {_LAYOUTS}) layout(origem, columns) LEFT JOIN judged USING (origem) GROUP BY ALL"""

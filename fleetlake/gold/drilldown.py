@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.measures import ratio
 from fleetlake.gold.marts import PORTFOLIO_KEYS, portfolio_rows, portfolio_sums
-from fleetlake.operators.joins import lookup_join, repeat_rows
-from fleetlake.silver.facts import COPIES, counted
+from fleetlake.operators.joins import lookup_join
+from fleetlake.silver.facts import written_out
 from fleetlake.silver.star import Star
 from fleetlake.sources.tables import Table
 
@@ -21,8 +21,8 @@ def installation_360(
     """
     star = Star(spark, bronze_dir, silver_dir)
     members = star.members.select("id_associado", "nome_associado", F.col("uf").alias("member_uf"))
-    with_members = lookup_join(counted(star.facts), members, "id_associado")
-    wide = lookup_join(with_members, star.devices, "id_dispositivo").select(
+    joined = lookup_join(lookup_join(star.facts, members, "id_associado"), star.devices, "id_dispositivo")
+    wide = written_out(joined).select(
         "id_instalacao",
         "status_contrato",
         "status_instalacao",
@@ -36,9 +36,8 @@ def installation_360(
         F.datediff("data_entrega", "data_envio").alias("days_in_transit"),
         F.datediff("data_instalacao", "data_entrega").alias("days_to_install"),
         F.datediff("data_instalacao", "data_contrato").alias("days_total"),
-        COPIES,
     )
-    return Table(spark, gold_dir, "installation_360").replace(repeat_rows(wide, COPIES))
+    return Table(spark, gold_dir, "installation_360").replace(wide)
 
 
 def portfolio_rollup(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         catalog.register_layer,
         catalog.superseded_versions,
         landing.land_files,
+        deliveries.run_bronze_loads,
         deliveries.bronze_load_members,
         deliveries.bronze_load_fleet_log,
         deliveries.bronze_load_installers,

@@ -32,17 +32,18 @@ def _in_common_type(left: DataFrame, right: DataFrame, name: str) -> Column:
     return F.col(name).cast(left.select(name).union(right.select(name)).schema[name].dataType)
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, spread_by: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, which is at least once, and without that column.
 
     This replaces a join whose right side repeats a key, which would write all the copies in one
     task. The copies travel as blocks, which are dealt out to all tasks before they are expanded.
+    ``spread_by`` names a column with few rows per value.
     """
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_BLOCK))
     block_size = F.least(F.col(copies) - F.col("_start"), F.lit(COPIES_PER_BLOCK))
     return (
         rows.withColumn("_start", F.explode(starts))
-        .repartition(*rows.columns, "_start")
+        .repartition(spread_by, "_start")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), block_size)))
         .drop(copies, "_start", "_copy")
     )

@@ -22,7 +22,7 @@ def register_layer(spark: SparkSession, layer_dir: str, database: str) -> DataFr
     key by key span several folders and get no view. Use ``read_table`` for those.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for table in _stored(spark, layer_dir):
+    for table in _stored(spark, Folder(spark, layer_dir).uri):
         if "schema" in table.notes and "keys" not in table.notes:
             (folder,) = table.live_folders()
             view = f"{_quoted(database)}.{_quoted(table.name)}"

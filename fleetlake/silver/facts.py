@@ -52,7 +52,7 @@ def count_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame
 
 def build_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame, installers: DataFrame) -> DataFrame:
     """The fact as it is stored, with every copy written out."""
-    return repeat_rows(count_installations(contracts, log, vehicles, installers), COPIES)
+    return written_out(count_installations(contracts, log, vehicles, installers))
 
 
 def counted(facts: DataFrame) -> DataFrame:
@@ -60,6 +60,11 @@ def counted(facts: DataFrame) -> DataFrame:
     return facts if COPIES in facts.columns else facts.withColumn(COPIES, F.lit(1).cast("long"))
 
 
+def written_out(facts: DataFrame) -> DataFrame:
+    """Facts of either form with one row per copy."""
+    return repeat_rows(facts, COPIES, spread_by="id_veiculo") if COPIES in facts.columns else facts
+
+
 def plate_contracts(contracts: Contracts) -> DataFrame:
     """What the per-plate fact takes from each plate's current contract."""
     current = contracts.current(*_CONTRACT_FIELDS, "linha_veiculo")

@@ -20,6 +20,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same to every session whatever its working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self) -> bool:
         """Whether the folder itself is there."""
         return self._files.exists(self._hadoop_path(self.path))

@@ -77,7 +77,7 @@ def _earlier_events(events: DataFrame, outcomes: DataFrame, history: DataFrame,
 
 
 def update_outcomes(outcomes: KeyedTable, history: Ledger, batch: DataFrame, number: int) -> None:
-    """Judge again the contracts of the plates in a batch of events, and the open ones whose time ran out.
+    """Decide again the contracts of the plates in a batch of events, and the open ones whose time ran out.
 
     An event's ``kind`` is ``contract``, ``dispatch``, or ``tick`` for a log row that only moves the clock.
     """

@@ -39,6 +39,7 @@ STATEMENTS = {
     "bronze_load_installers": bronze_sql.ACCEPTED_INSTALLERS,
     "bronze_load_brand_keywords": bronze_sql.ACCEPTED_KEYWORDS,
     "bronze_load_manifest": bronze_sql.LOAD_MANIFEST,
+    "run_bronze_loads": bronze_sql.LOADED_ROW_COUNTS,
     "strict_date_gate": quality_sql.UNREADABLE_DATES,
     "bronze_value_validation": quality_sql.VALUE_VERDICTS,
     "bronze_column_profile": quality_sql.COLUMN_PROFILE,

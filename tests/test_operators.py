@@ -66,7 +66,7 @@ def test_lookup_join_gives_the_rows_of_a_plain_join(unusual_spark, how):
 def test_repeat_rows_deals_the_copies_of_one_row_to_several_tasks(unusual_spark):
     wanted = {"one": 1, "block": COPIES_PER_BLOCK, "many": 30 * COPIES_PER_BLOCK + 1}
     rows = unusual_spark.createDataFrame(list(wanted.items()), "key string, copies long")
-    copies = repeat_rows(rows, "copies").withColumn("task", F.spark_partition_id())
+    copies = repeat_rows(rows, "copies", spread_by="key").withColumn("task", F.spark_partition_id())
     assert by_key(copies.groupBy("key").count(), "key", "count") == wanted
     assert max(by_key(copies.groupBy("task").count(), "task", "count").values()) < 0.6 * wanted["many"]
 
