@@ -40,6 +40,12 @@ def utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A Spark setting written ``name=value``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, text = "--" + parameter.name.replace("_", "-"), _OPTION_HELP.get(parameter.name, "")
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
@@ -68,17 +74,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the whole result to this new folder instead of showing some rows")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format of --output")
         command.add_argument("--master", help="the Spark master, when not run under spark-submit")
+        command.add_argument("--conf", type=setting, action="append", help="a Spark setting, over the library's own")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job. Returns 1, with a message in place of a traceback, if the data made it stop."""
     options = vars(build_parser().parse_args(arguments))
-    job, master, output, kind = (options.pop(name) for name in ("job", "master", "output", "format"))
+    job, output, kind = (options.pop(name) for name in ("job", "output", "format"))
+    spark = build_session(options.pop("master"), dict(options.pop("conf") or ()))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetlake").setLevel(logging.INFO)
     try:
-        result = JOBS[job](build_session(master), **options)
+        result = JOBS[job](spark, **options)
     except (FileNotFoundError, SchemaError, UnreadableDatesError, ExportMismatchError) as error:
         print(f"fleetlake {job}: {error}", file=sys.stderr)
         return 1

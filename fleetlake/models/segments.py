@@ -17,7 +17,8 @@ FEATURES = ("install_rate", "pending_rate", *_LEAD_TIMES)
 
 def assign_segments(partners: DataFrame, segments: int) -> DataFrame:
     """Add ``segment`` by k-means on the standardised features, run until no partner changes sides."""
-    if partners.isEmpty():
+    # MLlib cannot predict from fewer than two centres.
+    if len(partners.select(*FEATURES).distinct().take(2)) < 2:
         return partners.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="measured"),

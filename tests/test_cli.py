@@ -25,6 +25,7 @@ def test_options_take_the_types_of_the_parameters():
     assert (options.bronze_dir, options.silver_dir, options.cutoff) == ("raw", None, datetime(2025, 2, 3, tzinfo=UTC))
     options = build_parser().parse_args(["stream_log_ingest", "--landing-dir", "raw", "--files-per-batch", "5"])
     assert options.files_per_batch == 5
+    assert build_parser().parse_args(["dedup_audit", "--bronze-dir", "raw", "--conf", "a=b=c"]).conf == [("a", "b=c")]
 
 
 def test_a_result_is_shown_or_written(spark, tmp_path, capsys):

@@ -7,10 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from fleetlake.jobs import JOBS
 from fleetlake.models import spec_sql
-from fleetlake.models.segments import FEATURES
+from fleetlake.models.segments import FEATURES, assign_segments
 from fleetlake.sources.tables import Versions, read_table
 from tests.compare import assert_matches_sql, by_key, rows_of
 from tests.made_up import contract, listing, log_row, write_tables
@@ -89,8 +90,9 @@ def test_the_forecast_sees_nothing_of_its_own_weeks(spark, tmp_path):
     assert weeks.forecast.tolist() == pytest.approx(8 * [2])
 
 
-def test_segments_are_tight_and_settled(spark, medium_dir, tmp_path):
-    partners = run(spark, "partner_segments", medium_dir, tmp_path)
+@pytest.mark.parametrize("size", ["medium", "large"])
+def test_segments_are_tight_and_settled(spark, medium_dir, large_dir, tmp_path, size):
+    partners = run(spark, "partner_segments", {"medium": medium_dir, "large": large_dir}[size], tmp_path)
     features = partners[list(FEATURES)]
     scaled = (features - features.mean()) / features.std(ddof=0)
     centres = scaled.groupby(partners.segment).mean()
@@ -101,6 +103,12 @@ def test_segments_are_tight_and_settled(spark, medium_dir, tmp_path):
     assert read_table(spark, str(tmp_path), "partner_segment_centres").count() == 4
 
 
+@pytest.mark.parametrize("partners", [1, 3])
+def test_equal_partners_make_a_single_segment(spark, partners):
+    alike = spark.range(partners).withColumns(dict.fromkeys(FEATURES, F.lit(1.0)))
+    assert rows_of(assign_segments(alike, 4).select("segment")) == partners * [(0,)]
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [

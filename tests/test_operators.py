@@ -184,6 +184,15 @@ def test_state_runs_are_the_same_whole_and_in_slices(spark, hot_rows):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_state_runs_cope_with_more_hot_keys_than_can_be_listed(spark):
+    keys, second = 1200, F.col("id") % 4
+    rows = spark.range(4 * keys).select(
+        F.floor(F.col("id") / 4).alias("key"), F.timestamp_seconds(second).alias("time"), (second < 2).alias("state")
+    )
+    runs = state_runs(rows, "key", "time", ["state"], hot_rows=2)
+    assert by_key(runs.groupBy("run").count(), "run", "count") == {1: keys, 2: keys}
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize(("kind", "hot_rows"), [("timestamp", HOT_ROWS), ("timestamp", 50), ("date", HOT_ROWS)])
 def test_as_of_join_takes_the_nearest_row_on_one_side(spark, kind, hot_rows, forward):

@@ -9,6 +9,7 @@ import pytest
 
 from fleetlake.bronze.deliveries import bronze_load_brand_keywords
 from fleetlake.functions import parsing, text
+from fleetlake.sources.csv_files import read_csv, write_csv
 from tests.compare import by_key
 from tests.made_up import delivered_file, write_tables
 
@@ -96,3 +97,11 @@ def test_random_lines_are_split_as_plain_python_does(spark, tmp_path):
     records = {number: tuple(plain_fields(line) or ()) for number, line in enumerate(lines, start=2)}
     expected = {number: fields for number, fields in records.items() if len(fields) == 2}
     assert expected and by_key(loaded, "num_linha", "palavra_chave", "marca_normalizada") == expected
+
+
+def test_random_text_survives_a_csv_round_trip(spark, tmp_path):
+    values = scraps([*'"",a #\\\r\n\t\0\x1a\x85\u2028\ufeff'], 5)
+    rows = spark.createDataFrame([(value, n, value) for n, value in enumerate(values)], "a string, n int, z string")
+    write_csv(rows, f"{tmp_path}/out")
+    found = by_key(read_csv(spark, f"{tmp_path}/out", rows.schema), "n", "a", "z")
+    assert [(value, found.get(n)) for n, value in enumerate(values) if found.get(n) != (value, value)] == []

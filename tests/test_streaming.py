@@ -2,13 +2,16 @@
 
 import bisect
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fleetlake.jobs import JOBS
+from fleetlake.sources.extracts import FleetLog
 from fleetlake.streaming.deadlines import stream_contract_first_dispatch, stream_stalled_deliveries
 from fleetlake.streaming.ingest import stream_log_ingest
-from fleetlake.streaming.live_tables import stream_operation_status
+from fleetlake.streaming.live_tables import stream_current_shipments, stream_operation_status
 from tests.compare import assert_matches_sql, by_key, rows_of
 from tests.made_up import at, contract, listing, log_row, write_tables
 from tests.odd_tables import odd_tables
@@ -70,6 +73,30 @@ def test_feeding_the_log_again_adds_nothing(spark, tmp_path):
     assert (tmp_path / "bronze" / "base_frota.parquet" / "load_day=2025-01-01").exists()
 
 
+def test_a_running_stream_picks_up_new_csv_files(spark, tmp_path):
+    session, state, folder = spark.newSession(), f"{tmp_path}/state", tmp_path / "base_frota.csv"
+    folder.mkdir()
+
+    def deliver(plate: str) -> None:
+        draft = tmp_path / "draft"
+        draft.write_text(f"{','.join(FleetLog.schema.names)}\n{plate}{',' * 13}2025-01-01 00:00:00 UTC\n")
+        draft.rename(folder / f"{plate}.csv")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_current_shipments, session, str(tmp_path), state, interval="1 second")
+        try:
+            for batches, plate in enumerate("AB", start=1):
+                deliver(plate)
+                patience = time.monotonic() + 300
+                while len(list(tmp_path.glob("state/current_shipments/*/_commit.json"))) < batches:
+                    assert time.monotonic() < patience and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert sorted(rows_of(running.result().select("placa"))) == [("A",), ("B",)]
+
+
 def test_a_vehicle_leaves_its_old_counts_on_the_board(spark, tmp_path):
     bronze = write_tables(tmp_path / "bronze", [contract("A")], installers=[listing()])
 
