@@ -26,8 +26,7 @@ def partner_figures(
     """The named measures of the partner mart, computed at most once for a view that reads them several times."""
 
     def compute() -> DataFrame:
-        star = Star(spark, bronze_dir, silver_dir)
-        return materialize(build_partners(star.facts, star.installers).select(*_PARTNER, *measures))
+        return materialize(build_partners(Star(spark, bronze_dir, silver_dir)).select(*_PARTNER, *measures))
 
     return stored_or_built(spark, gold_dir, PARTNERS, compute).select(*_PARTNER, *measures)
 
@@ -77,9 +76,7 @@ def state_bottleneck_heatmap(
     The rates are shares of the state's own vehicles. ``idle_share`` and ``idle_rank`` compare its idle stock
     with that of the other states.
     """
-    mart = stored_or_built(
-        spark, gold_dir, OPERATIONS, lambda: build_operations(Star(spark, bronze_dir, silver_dir).facts)
-    )
+    mart = stored_or_built(spark, gold_dir, OPERATIONS, lambda: build_operations(Star(spark, bronze_dir, silver_dir)))
     idle = "qtd_estoque_parado"
     # The mart has one row per state, so a single window holds it.
     most_idle_first = Window.orderBy(F.desc(idle))
@@ -104,7 +101,7 @@ def operational_funnel(spark: SparkSession, bronze_dir: str, silver_dir: str | N
     """
     reached = F.array(*(total(COPIES, where=rules.step_reached() >= step) for step in range(len(rules.STAGES))))
     return (
-        operational_facts(Star(spark, bronze_dir, silver_dir).facts)
+        operational_facts(Star(spark, bronze_dir, silver_dir))
         .groupBy("uf_entrega")
         .agg(reached.alias("reached"))
         .select("*", F.posexplode("reached").alias("step", "vehicles"))

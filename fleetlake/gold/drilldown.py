@@ -8,6 +8,7 @@ from fleetlake.gold.marts import PORTFOLIO_KEYS, portfolio_rows, portfolio_sums
 from fleetlake.operators.joins import lookup_join
 from fleetlake.silver.facts import written_out
 from fleetlake.silver.star import Star
+from fleetlake.sources.extracts import STEP_DATES
 from fleetlake.sources.tables import Table
 
 
@@ -21,13 +22,11 @@ def installation_360(
     """
     star = Star(spark, bronze_dir, silver_dir)
     members = star.members.select("id_associado", "nome_associado", F.col("uf").alias("member_uf"))
-    joined = lookup_join(lookup_join(star.facts, members, "id_associado"), star.devices, "id_dispositivo")
+    shown = ("id_instalacao", "status_contrato", "status_instalacao", "uf_entrega", "valor_instalacao")
+    facts = star.facts(*shown, "id_associado", "id_veiculo", "id_dispositivo", "data_contrato", *STEP_DATES)
+    joined = lookup_join(lookup_join(facts, members, "id_associado"), star.devices, "id_dispositivo")
     wide = written_out(joined).select(
-        "id_instalacao",
-        "status_contrato",
-        "status_instalacao",
-        "uf_entrega",
-        "valor_instalacao",
+        *shown,
         "nome_associado",
         "member_uf",
         "imei",
@@ -52,9 +51,8 @@ def portfolio_rollup(spark: SparkSession, bronze_dir: str, silver_dir: str | Non
     sums = portfolio_sums()
     resummed = [F.sum(name).alias(name) for name in sums]
     in_several_cells = F.count("*").over(Window.partitionBy("id_instalacao")) > 1
-    star = Star(spark, bronze_dir, silver_dir)
     return (
-        portfolio_rows(star.facts, star.vehicles, star.members)
+        portfolio_rows(Star(spark, bronze_dir, silver_dir))
         .groupBy(*PORTFOLIO_KEYS, "id_instalacao")
         .agg(*(measure.alias(name) for name, measure in sums.items()))
         .withColumn("shared_id", F.when(in_several_cells, F.col("id_instalacao")))

@@ -12,8 +12,9 @@ from fleetlake.functions import rules
 from fleetlake.functions.dates import month_label
 from fleetlake.functions.measures import money_times, rounded_mean, total
 from fleetlake.operators.joins import lookup_join
-from fleetlake.silver.facts import COPIES, counted
+from fleetlake.silver.facts import AMOUNT, COPIES, counted
 from fleetlake.silver.star import Star
+from fleetlake.sources.extracts import ORDER_STATUSES, STEP_DATES
 from fleetlake.sources.tables import Table
 
 PORTFOLIO = "agg_portfolio_profile"
@@ -32,20 +33,20 @@ def in_display_order(name: str, mart: DataFrame) -> DataFrame:
     return mart.orderBy(F.desc("qtd_instalados"), mart.columns[0])
 
 
-def portfolio_rows(facts: DataFrame, vehicles: DataFrame, members: DataFrame) -> DataFrame:
+def portfolio_rows(star: Star) -> DataFrame:
     """Each fact with its month, its member's state and its vehicle's line and value.
 
     Each of a plate's facts counts once for each of its rows in the vehicle dimension. Both sides are counted
     first and the product is carried as ``weight``, so the join does not square a much-sold plate.
     """
+    facts = star.facts("id_instalacao", "id_veiculo", "id_associado", "data_contrato", "status_contrato")
     if COPIES not in facts.columns:
-        contract = ("id_instalacao", "id_veiculo", "id_associado", "data_contrato", "status_contrato")
-        facts = facts.groupBy(*contract).agg(F.count("*").alias(COPIES))
-    listings = vehicles.groupBy("id_veiculo", "linha_veiculo").agg(
+        facts = facts.groupBy(facts.columns).agg(F.count("*").alias(COPIES))
+    listings = star.vehicles.groupBy("id_veiculo", "linha_veiculo").agg(
         F.count("*").alias("listings"), F.sum("valor_fipe").alias("valor_fipe")
     )
     valued = lookup_join(facts, listings, "id_veiculo")
-    return lookup_join(valued, members.select("id_associado", "uf"), "id_associado").withColumns(
+    return lookup_join(valued, star.members.select("id_associado", "uf"), "id_associado").withColumns(
         {
             "mes_referencia": month_label("data_contrato"),
             "weight": F.col(COPIES) * F.coalesce("listings", F.lit(1)),
@@ -63,14 +64,11 @@ def portfolio_sums() -> dict[str, Column]:
     }
 
 
-def build_portfolio(facts: DataFrame, vehicles: DataFrame, members: DataFrame) -> DataFrame:
+def build_portfolio(star: Star) -> DataFrame:
     """Contracts and protected value by contract month, member state and vehicle line."""
     sums = (measure.alias(name) for name, measure in portfolio_sums().items())
-    return (
-        portfolio_rows(facts, vehicles, members)
-        .groupBy(*PORTFOLIO_KEYS)
-        .agg(F.count_distinct("id_instalacao").alias("total_contratos"), *sums)
-    )
+    contracts = F.count_distinct("id_instalacao").alias("total_contratos")
+    return portfolio_rows(star).groupBy(*PORTFOLIO_KEYS).agg(contracts, *sums)
 
 
 def operations_disposition() -> Column:
@@ -82,8 +80,9 @@ def operations_disposition() -> Column:
     )
 
 
-def operational_facts(facts: DataFrame) -> DataFrame:
+def operational_facts(star: Star) -> DataFrame:
     """The facts that operations follow, with their ``copies``: regular contracts with a known delivery state."""
+    facts = star.facts("uf_entrega", "status_contrato", *ORDER_STATUSES)
     return counted(facts).where(rules.in_good_standing() & F.isnotnull("uf_entrega"))
 
 
@@ -98,10 +97,10 @@ def board_conditions() -> dict[str, Column]:
     }
 
 
-def build_operations(facts: DataFrame) -> DataFrame:
+def build_operations(star: Star) -> DataFrame:
     """Where the trackers of regular contracts stand, per delivery state."""
     counts = (total(COPIES, where=condition).alias(name) for name, condition in board_conditions().items())
-    return operational_facts(facts).groupBy("uf_entrega").agg(*counts)
+    return operational_facts(star).groupBy("uf_entrega").agg(*counts)
 
 
 def partner_disposition() -> Column:
@@ -115,38 +114,34 @@ def partner_disposition() -> Column:
     )
 
 
-def partner_facts(facts: DataFrame) -> DataFrame:
-    """The facts that were work for a listed installer, with their ``copies``."""
+def partner_facts(star: Star, *columns: str) -> DataFrame:
+    """The facts that were work for a listed installer, with their ``copies``, ``amount`` and any further columns."""
+    facts = star.facts("id_instalador", "id_instalacao", "status_envio", "status_instalacao", AMOUNT, *columns)
     return counted(facts).where(partner_disposition() == INCLUDED)
 
 
-def amount_paid() -> Column:
-    """The sum of the installation prices over counted facts."""
-    return F.sum(money_times("valor_instalacao", COPIES))
-
-
-def build_partners(facts: DataFrame, installers: DataFrame) -> DataFrame:
+def build_partners(star: Star) -> DataFrame:
     """Volume, backlog, pay and lead times of each installer.
 
     Facts are summed per installer id before they meet the dimension, so the join sees one row for
     even the largest chain. Namesakes share an id, and each shows the figures of all of them.
     """
     work = (
-        partner_facts(facts)
+        partner_facts(star, "status_contrato", *STEP_DATES)
         .groupBy("id_instalador")
         .agg(
             F.count_distinct("id_instalacao").alias("total_ordens_servico"),
             total(COPIES, where=rules.is_installed()).alias("qtd_instalados"),
             total(COPIES, where=rules.is_idle() & rules.is_active()).alias("qtd_pendentes"),
             total(COPIES, where=rules.is_removed()).alias("qtd_removidos"),
-            amount_paid().alias("valor_total_repassado"),
+            F.sum(AMOUNT).alias("valor_total_repassado"),
             total(COPIES, where=rules.in_transit()).alias("qtd_em_transito"),
             total(COPIES, where=rules.has_arrived()).alias("qtd_entregues"),
             rounded_mean(F.datediff("data_entrega", "data_envio"), COPIES, 1).alias("media_dias_transporte"),
             rounded_mean(F.datediff("data_instalacao", "data_entrega"), COPIES, 1).alias("media_dias_instalacao"),
         )
     )
-    partners = installers.select("id_instalador", "nome_instalador", "cidade_base", "uf", "empresa_credenciada")
+    partners = star.installers.select("id_instalador", "nome_instalador", "cidade_base", "uf", "empresa_credenciada")
     return lookup_join(partners, work, "id_instalador", "inner").drop("id_instalador")
 
 
@@ -158,8 +153,7 @@ def agg_portfolio_profile(
     ``total_contratos`` counts distinct contracts. The active and cancelled counts and the value, which covers
     every status, count fact rows.
     """
-    star = Star(spark, bronze_dir, silver_dir)
-    mart = build_portfolio(star.facts, star.vehicles, star.members)
+    mart = build_portfolio(Star(spark, bronze_dir, silver_dir))
     return in_display_order(PORTFOLIO, Table(spark, gold_dir, PORTFOLIO).replace(mart))
 
 
@@ -171,7 +165,7 @@ def agg_operation_status(
     Only regular contracts count. ``qtd_estoque_parado`` is the figure to act on: trackers that have reached
     the installer and are not fitted.
     """
-    mart = build_operations(Star(spark, bronze_dir, silver_dir).facts)
+    mart = build_operations(Star(spark, bronze_dir, silver_dir))
     return in_display_order(OPERATIONS, Table(spark, gold_dir, OPERATIONS).replace(mart))
 
 
@@ -183,6 +177,5 @@ def agg_partner_ranking(
     Orders that have not left the depot, and vehicles that came with a tracker, are no work for the installer
     and are left out. The lead times are mean days on the road and from delivery to fitting.
     """
-    star = Star(spark, bronze_dir, silver_dir)
-    mart = build_partners(star.facts, star.installers)
+    mart = build_partners(Star(spark, bronze_dir, silver_dir))
     return in_display_order(PARTNERS, Table(spark, gold_dir, PARTNERS).replace(mart))

@@ -65,13 +65,9 @@ def portfolio_late_restatement(
     """
     table = KeyedTable(spark, gold_dir, f"{PORTFOLIO}_by_month", [_MONTH], partition_by=[_MONTH])
 
-    def portfolio(before: datetime | None) -> DataFrame:
-        star = Star(spark, bronze_dir, before=before)
-        return build_portfolio(star.facts, star.vehicles, star.members)
-
     def publish_once() -> None:
         if not table.exists:
-            table.replace(portfolio(cutoff))
+            table.replace(build_portfolio(Star(spark, bronze_dir, before=cutoff)))
 
-    mart, _ = run_together(spark, lambda: materialize(portfolio(None)), publish_once)
+    mart, _ = run_together(spark, lambda: materialize(build_portfolio(Star(spark, bronze_dir))), publish_once)
     return restate(table, mart)

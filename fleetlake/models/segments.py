@@ -1,5 +1,6 @@
 """Sorting the installer network into types."""
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -16,16 +17,22 @@ FEATURES = ("install_rate", "pending_rate", *_LEAD_TIMES)
 
 
 def assign_segments(partners: DataFrame, segments: int) -> DataFrame:
-    """Add ``segment`` by k-means on the standardised features, run until no partner changes sides."""
+    """Add ``segment`` by k-means on the standardised features, run until no partner changes sides.
+
+    Segments are numbered by falling installation rate, so that a number means much the same from run to run.
+    """
     # MLlib cannot predict from fewer than two centres.
     if len(partners.select(*FEATURES).distinct().take(2)) < 2:
         return partners.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="measured"),
         StandardScaler(inputCol="measured", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=0, maxIter=200, predictionCol="segment"),
+        KMeans(k=segments, seed=0, maxIter=200, predictionCol="cluster"),
     ]
-    return Pipeline(stages=stages).fit(partners).transform(partners).drop("measured", "features")
+    model = Pipeline(stages=stages).fit(partners)
+    install_rates = np.array(model.stages[-1].clusterCenters())[:, FEATURES.index("install_rate")]
+    numbers = F.lit((-install_rates).argsort().argsort().tolist())
+    return model.transform(partners).select(*partners.columns, F.get(numbers, "cluster").alias("segment"))
 
 
 def partner_segments(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.keys import surrogate_key
 from fleetlake.session import run_together
 from fleetlake.sources.scratch import run_folder
-from fleetlake.sources.tables import Table, Versions
+from fleetlake.sources.tables import Table, Versions, is_stored
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def publish(model: PipelineModel, metrics: DataFrame, model_dir: str | None, nam
 def trained(job: Callable, spark: SparkSession, bronze_dir: str, model_dir: str | None, **options: Any) -> Table:
     """Where a training job has stored its model. The job is run first if it has not."""
     model_dir = model_dir or run_folder(spark)
-    if not Versions(spark, model_dir, job.__name__).exists:
+    if not is_stored(spark, model_dir, job.__name__):
         job(spark, bronze_dir, model_dir, **options)
     return Table(spark, model_dir, job.__name__)
 

@@ -10,11 +10,9 @@ from fleetlake.functions.text import is_filled
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.timelines import as_of_join
 from fleetlake.silver.star import Star
-from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog, Installers
+from fleetlake.sources.extracts import LOAD_TIME, PRICES, Contracts, FleetLog, Installers
 from fleetlake.sources.tables import Table
 
-_PRICES = ("preco_padrao", "preco_pesados")
-
 
 def partner_monthly_payouts(
     spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
@@ -54,7 +52,7 @@ def logged_price_variance(spark: SparkSession, bronze_dir: str) -> DataFrame:
     The fact pays list prices, so a positive ``difference`` is money that was logged but shows in no mart. The
     totals cover the installations that have both prices.
     """
-    installers = Installers.read(spark, bronze_dir).current(*_PRICES)
+    installers = Installers.read(spark, bronze_dir).current(*PRICES)
     logged, listed = F.col("logged_price"), F.col("list_price")
     comparable = logged.isNotNull() & listed.isNotNull()
     return (
@@ -81,12 +79,12 @@ def installation_price_as_of(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """
     installers = Installers.read(spark, bronze_dir).having("nome_instalador")
     name_and_day = {"nome_instalador": Installers.field("nome_instalador"), "listed_on": utc_day(LOAD_TIME)}
-    listings = installers.latest_by(name_and_day, LOAD_TIME, *_PRICES)
+    listings = installers.latest_by(name_and_day, LOAD_TIME, *PRICES)
     dated = _installations(spark, bronze_dir, "data_instalacao").where(F.isnotnull("data_instalacao"))
     job = ("placa", "nome_instalador", "data_instalacao")
     then = as_of_join(dated, listings, "nome_instalador", "data_instalacao", "listed_on").select(
         *job, "linha_veiculo", F.col(LOAD_TIME).alias("listed_at"), rules.list_price().alias("price_then")
     )
-    return lookup_join(then, installers.current(*_PRICES), "nome_instalador").select(
+    return lookup_join(then, installers.current(*PRICES), "nome_instalador").select(
         *job, "listed_at", "price_then", rules.list_price().alias("price_now")
     )

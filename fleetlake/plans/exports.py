@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.measures import total
 from fleetlake.gold.marts import PORTFOLIO, in_display_order
 from fleetlake.operators.reshape import union_all
-from fleetlake.plans.refresh import MART_INPUTS, if_stored, store_gold, store_silver
+from fleetlake.plans.refresh import if_stored, store_gold, store_silver
 from fleetlake.session import run_together
 from fleetlake.sources.csv_files import read_csv, write_csv
 from fleetlake.sources.tables import Versions
@@ -83,6 +83,6 @@ def export_gold_csv(
 
     A table that has never been stored is built first.
     """
-    marts = store_gold(spark, store_silver(spark, bronze_dir, silver_dir, MART_INPUTS, if_stored), gold_dir, if_stored)
+    marts = store_gold(spark, bronze_dir, silver_dir, gold_dir, if_stored)
     copies = _export_all(spark, {name: in_display_order(name, rows) for name, rows in marts.items()}, export_dir)
     return in_display_order(PORTFOLIO, copies[PORTFOLIO])

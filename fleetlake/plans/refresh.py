@@ -4,7 +4,7 @@ Tables that do not depend on each other are written side by side. Each stage rea
 before it stored, so the stages can also be scheduled as separate runs.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from fleetlake.quality.dates import strict_date_gate
 from fleetlake.session import run_together
 from fleetlake.silver import dimensions
 from fleetlake.silver.facts import FACT, build_installations, report_fact_dates
+from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import RAW_TABLES, Contracts, Extract, FleetLog, Installers
 from fleetlake.sources.files import fingerprint
 from fleetlake.sources.scratch import run_folder
@@ -82,18 +83,25 @@ def store_silver(
 
 
 def store_gold(
-    spark: SparkSession, silver: Mapping[str, DataFrame], gold_dir: str | None, reuse: Reuse = never, **notes: str
+    spark: SparkSession,
+    bronze_dir: str,
+    silver_dir: str | None,
+    gold_dir: str | None,
+    reuse: Reuse = never,
+    **notes: str,
 ) -> dict[str, DataFrame]:
-    """Rebuild the marts from the silver tables, except those that ``reuse`` accepts, and return them as stored."""
-    builders = {
-        PORTFOLIO: partial(build_portfolio, silver[FACT], silver["dim_vehicles"], silver["dim_members"]),
-        OPERATIONS: partial(build_operations, silver[FACT]),
-        PARTNERS: partial(build_partners, silver[FACT], silver["dim_installers"]),
-    }
+    """Rebuild the marts, except those that ``reuse`` accepts, and return them all as stored.
+
+    They read only stored silver tables. One that is missing is stored first.
+    """
+    silver_dir = silver_dir or run_folder(spark)
+    store_silver(spark, bronze_dir, silver_dir, MART_INPUTS, if_stored)
+    star = Star(spark, bronze_dir, silver_dir)
+    builders = {PORTFOLIO: build_portfolio, OPERATIONS: build_operations, PARTNERS: build_partners}
 
     def store(name: str) -> DataFrame:
         table = Table(spark, gold_dir, name)
-        return table.read() if reuse(table) else table.replace(builders[name](), **notes)
+        return table.read() if reuse(table) else table.replace(builders[name](star), **notes)
 
     return dict(zip(builders, run_together(spark, *(partial(store, name) for name in builders))))
 
@@ -135,7 +143,7 @@ def run_gold_marts(
 
     The raw tables are read only to make a silver table that has never been stored.
     """
-    marts = store_gold(spark, store_silver(spark, bronze_dir, silver_dir, MART_INPUTS, if_stored), gold_dir)
+    marts = store_gold(spark, bronze_dir, silver_dir, gold_dir)
     control_totals = {
         PORTFOLIO: (total("total_contratos"), F.sum("valor_total_fipe_protegido")),
         OPERATIONS: (total("total_veiculos"), F.lit(None).cast(MONEY)),
@@ -163,13 +171,14 @@ def warehouse_full_refresh(
     """
     if silver_dir and gold_dir and silver_dir.rstrip("/") == gold_dir.rstrip("/"):
         raise ValueError("The silver and gold layers need separate locations")
+    silver_dir = silver_dir or run_folder(spark)
     source = fingerprint(spark, *(raw.locate(spark, bronze_dir) for raw in RAW_TABLES))
 
     def is_finished(table: Table) -> bool:
         return not force and table.notes.get("source") == source
 
     silver = store_silver(spark, bronze_dir, silver_dir, reuse=is_finished, strict=strict, source=source)
-    gold = store_gold(spark, silver, gold_dir, is_finished, source=source)
+    gold = store_gold(spark, bronze_dir, silver_dir, gold_dir, is_finished, source=source)
     return union_all(
         rows.agg(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), F.count("*").alias("row_count"))
         for layer, tables in (("silver", silver), ("gold", gold))

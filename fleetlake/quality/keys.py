@@ -74,7 +74,7 @@ def _id_counts(star: Star) -> DataFrame:
     """For each ``value`` of each id column, the rows that hold it as ``primary`` and as ``foreign`` key."""
     dimensions = zip(DIMENSION_IDS.values(), (star.installers, star.members, star.vehicles, star.devices))
     in_dimensions = union_all(rows.unpivot([], [key], "column_name", "value") for key, rows in dimensions)
-    in_fact = counted(star.facts).unpivot(COPIES, list(_OWNERS), "column_name", "value")
+    in_fact = counted(star.facts(*_OWNERS)).unpivot(COPIES, list(_OWNERS), "column_name", "value")
     ids = in_dimensions.withColumns({COPIES: F.lit(1), "is_primary": F.lit(True)}).unionByName(
         in_fact.withColumn("is_primary", F.col("column_name") == _FACT_ID)
     )

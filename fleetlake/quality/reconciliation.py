@@ -6,17 +6,10 @@ from pyspark.sql import functions as F
 from fleetlake.functions.dates import utc_day
 from fleetlake.functions.measures import money_difference, total
 from fleetlake.functions.text import is_filled
-from fleetlake.gold.marts import (
-    OPERATIONS,
-    PARTNERS,
-    amount_paid,
-    operations_disposition,
-    partner_disposition,
-    partner_facts,
-)
+from fleetlake.gold.marts import OPERATIONS, PARTNERS, operations_disposition, partner_disposition, partner_facts
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.reshape import labelled
-from fleetlake.silver.facts import COPIES, counted
+from fleetlake.silver.facts import AMOUNT, COPIES, counted
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import LOAD_TIME, STEP_DATES, Contracts, FleetLog
 
@@ -64,14 +57,15 @@ def mart_coverage_reconciliation(spark: SparkSession, bronze_dir: str, silver_di
     Every fact row has one ``disposition`` per mart, so each mart's rows here add up to the whole fact.
     """
     dispositions = {PARTNERS: partner_disposition(), OPERATIONS: operations_disposition()}
+    grounds = ("id_instalador", "status_contrato", "status_envio", "status_instalacao", "uf_entrega")
     return (
-        counted(Star(spark, bronze_dir, silver_dir).facts)
-        .select("id_instalacao", "valor_instalacao", COPIES, labelled("mart", "disposition", dispositions))
+        counted(Star(spark, bronze_dir, silver_dir).facts("id_instalacao", AMOUNT, *grounds))
+        .select("id_instalacao", AMOUNT, COPIES, labelled("mart", "disposition", dispositions))
         .groupBy("mart", "disposition")
         .agg(
             total(COPIES).alias("fact_rows"),
             F.count_distinct("id_instalacao").alias("contracts"),
-            amount_paid().alias("amount"),
+            F.sum(AMOUNT).alias("amount"),
         )
     )
 
@@ -85,9 +79,9 @@ def partner_payout_overcount(spark: SparkSession, bronze_dir: str, silver_dir: s
     """
     star = Star(spark, bronze_dir, silver_dir)
     work = (
-        partner_facts(star.facts)
+        partner_facts(star, "valor_instalacao")
         .groupBy("id_instalador", "id_instalacao")
-        .agg(total(COPIES).alias("rows"), amount_paid().alias("summed"), F.max("valor_instalacao").alias("once"))
+        .agg(total(COPIES).alias("rows"), F.sum(AMOUNT).alias("summed"), F.max("valor_instalacao").alias("once"))
         .groupBy("id_instalador")
         .agg(
             F.count("id_instalacao").alias("orders"),

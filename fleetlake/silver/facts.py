@@ -4,50 +4,84 @@ It comes in two grains. ``fct_installations`` feeds the marts and has one row pe
 spelling, owner and namesake installer. ``fct_installations_by_plate`` has exactly one row per plate.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import vocabulary as V
 from fleetlake.functions import rules
 from fleetlake.functions.keys import surrogate_key
+from fleetlake.functions.measures import money_times
 from fleetlake.operators.joins import lookup_join, repeat_rows
 from fleetlake.quality.dates import CONTRACT_DATE, LOG_DATES, date_findings, report_dates, strict_date_gate
 from fleetlake.session import run_together
 from fleetlake.silver.dimensions import build_installers, owners_vehicles
-from fleetlake.sources.extracts import LOAD_TIME, ORDER_STATUSES, STEP_DATES, Contracts, FleetLog, Installers
+from fleetlake.sources.extracts import LOAD_TIME, ORDER_STATUSES, PRICES, STEP_DATES, Contracts, FleetLog, Installers
 from fleetlake.sources.tables import Table, stored_or_built
 
 FACT = "fct_installations"
-# The number of equal fact rows that one counted row stands for.
+# The number of fact rows that one counted row stands for, and the sum of their prices.
 COPIES = "copies"
+AMOUNT = "amount"
 
 _PROGRESS = (*STEP_DATES, *ORDER_STATUSES)
+_PLACE = ("cidade_entrega", "uf_entrega")
 _ORDER_FIELDS = ("imei", "nome_instalador", *_PROGRESS, "cidade", "uf")
 _CONTRACT_FIELDS = ("cpf", "data_contrato", "status_contrato")
-_MEASURES = ("data_contrato", "status_contrato", "valor_instalacao", *_PROGRESS, "cidade_entrega", "uf_entrega")
+_MEASURES = ("data_contrato", "status_contrato", "valor_instalacao", *_PROGRESS, *_PLACE)
 
 FACT_COLUMNS = ("id_instalacao", "id_associado", "id_veiculo", "id_dispositivo", "id_instalador", *_MEASURES, LOAD_TIME)
 PLATE_FACT_COLUMNS = ("placa", "id_associado", "id_dispositivo", "id_instalador", "linha_veiculo", *_MEASURES)
 PLATE_CONTRACT_COLUMNS = ("placa", "id_associado", "linha_veiculo", "data_contrato", "status_contrato")
 
 
-def count_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame, installers: DataFrame) -> DataFrame:
-    """The fact's rows with their ``copies``, from the raw tables and the vehicle and installer dimensions.
+def count_installations(
+    contracts: Contracts,
+    log: FleetLog,
+    vehicles: DataFrame,
+    installers: DataFrame,
+    columns: Sequence[str] = FACT_COLUMNS,
+) -> DataFrame:
+    """The named columns of the fact, which may include ``amount``, and the ``copies`` that each row stands for.
 
-    A plate has a fact row for each of its rows in the vehicle dimension. Those matter only in whether
-    they are heavy, so they are counted before the join, and a much-sold plate does not multiply it.
+    A contract has a fact row for each row of its plate in the vehicle dimension and each namesake of its
+    installer. Both are counted before the join, and told apart only where a named column depends on it. So
+    neither a much-sold plate nor a chain with a branch in every town multiplies the rows behind a mart.
     """
-    signed = contracts.latest_by("raw_placa", "placa", *_CONTRACT_FIELDS, LOAD_TIME).drop("raw_placa")
-    vehicle_id = surrogate_key("placa").alias("id_veiculo")
-    orders = log.latest_by("raw_placa", "placa", *_ORDER_FIELDS).select(vehicle_id, *_ORDER_FIELDS)
-    listings = vehicles.groupBy("id_veiculo", F.when(rules.is_heavy(), V.HEAVY).alias("linha_veiculo")).count()
-    joined = (
-        signed.select(vehicle_id, surrogate_key("cpf").alias("id_associado"), "*")
-        .join(orders, "id_veiculo", "left")
-        .join(listings, "id_veiculo", "left")
+
+    def only_for(value: Column, *dependents: str) -> Column:
+        return F.when(F.lit(any(name in columns for name in dependents)), value)
+
+    line = only_for(F.when(rules.is_heavy(), V.HEAVY), "valor_instalacao", AMOUNT)
+    owners = vehicles.groupBy("id_veiculo", line.alias("linha_veiculo")).agg(F.count("*").alias("owners"))
+    # A name has one listing per city, so where cities are told apart each sum is a single price.
+    namesakes = installers.groupBy(
+        "nome_instalador",
+        "id_instalador",
+        only_for(F.col("cidade_base"), "cidade_entrega", "valor_instalacao").alias("cidade_base"),
+        only_for(F.col("uf"), "uf_entrega").alias("uf"),
+    ).agg(F.count("*").alias("namesakes"), *(F.sum(price).alias(price) for price in PRICES))
+
+    signed = contracts.latest_by("raw_placa", "placa", *_CONTRACT_FIELDS, LOAD_TIME).withColumns(
+        {"id_veiculo": surrogate_key("placa"), "id_associado": surrogate_key("cpf")}
     )
-    facts = _complete(joined, installers).withColumn("id_instalacao", surrogate_key("placa", "id_associado"))
-    return facts.select(*FACT_COLUMNS, F.coalesce("count", F.lit(1)).alias(COPIES))
+    joined = signed.join(_spelled_orders(log, columns), "id_veiculo", "left").join(owners, "id_veiculo", "left")
+    derived = {
+        "id_instalacao": surrogate_key("placa", "id_associado"),
+        AMOUNT: money_times("valor_instalacao", "owners"),
+        COPIES: F.col("owners") * F.col("namesakes"),
+    }
+    return _complete(joined, namesakes).fillna(1, ["owners", "namesakes"]).withColumns(derived).select(*columns, COPIES)
+
+
+def _spelled_orders(log: FleetLog, columns: Sequence[str]) -> DataFrame:
+    """The latest order of each plate spelling. Its progress and place are read only if some column needs them."""
+    in_detail = any(name in columns for name in (*_PROGRESS, *_PLACE))
+    fields = _ORDER_FIELDS if in_detail else ("imei", "nome_instalador")
+    unread = (F.lit(None).alias(name) for name in _ORDER_FIELDS if name not in fields)
+    latest = log.latest_by("raw_placa", "placa", *fields)
+    return latest.select(surrogate_key("placa").alias("id_veiculo"), *fields, *unread)
 
 
 def build_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame, installers: DataFrame) -> DataFrame:
@@ -78,7 +112,7 @@ def plate_orders(log: FleetLog) -> DataFrame:
 
 def join_by_plate(contracts: DataFrame, orders: DataFrame, installers: Installers) -> DataFrame:
     """The per-plate fact of some :func:`plate_contracts` and :func:`plate_orders`, at today's prices."""
-    listed = installers.current("cidade_base", "uf", "preco_padrao", "preco_pesados")
+    listed = installers.current("cidade_base", "uf", *PRICES)
     workshops = listed.withColumn("id_instalador", surrogate_key("nome_instalador"))
     return _complete(contracts.join(orders, "placa", "left"), workshops).select(*PLATE_FACT_COLUMNS)
 
@@ -95,9 +129,7 @@ def _complete(orders: DataFrame, installers: DataFrame) -> DataFrame:
     was sent and delivered on the day it was fitted. A vehicle that came with a tracker has been
     protected since its contract began.
     """
-    workshops = installers.select(
-        "nome_instalador", "id_instalador", "cidade_base", F.col("uf").alias("uf_base"), "preco_padrao", "preco_pesados"
-    )
+    workshops = installers.withColumnRenamed("uf", "uf_base")
     handed_over = F.when(F.col("status_envio") == V.NO_SHIPPING, F.col("data_instalacao"))
     return lookup_join(orders, workshops, "nome_instalador").withColumns(
         {

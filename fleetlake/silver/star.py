@@ -14,9 +14,9 @@ from fleetlake.silver.dimensions import (
     build_vehicles_by_plate,
     owners_vehicles,
 )
-from fleetlake.silver.facts import FACT, build_installations_by_plate, count_installations
+from fleetlake.silver.facts import AMOUNT, FACT, build_installations_by_plate, count_installations
 from fleetlake.sources.extracts import BrandKeywords, Contracts, FleetLog, Installers
-from fleetlake.sources.tables import stored_or_built
+from fleetlake.sources.tables import is_stored, read_table, stored_or_built
 
 
 class Star:
@@ -54,12 +54,15 @@ class Star:
         """The tracker inventory."""
         return self._table("dim_devices", lambda: build_devices(self._raw(FleetLog)))
 
-    @cached_property
-    def facts(self) -> DataFrame:
-        """The installation fact. Unless it is stored, equal rows are not written out but counted in ``copies``."""
-        return self._table(
-            FACT, lambda: count_installations(self._raw(Contracts), self._raw(FleetLog), self.vehicles, self.installers)
-        )
+    def facts(self, *columns: str) -> DataFrame:
+        """The named columns of the installation fact, which may include ``amount``.
+
+        Unless the fact is stored, rows that agree in them are not written out but counted in ``copies``.
+        """
+        if is_stored(self._spark, self._silver_dir, FACT):
+            stored = read_table(self._spark, self._silver_dir, FACT)
+            return stored.withColumn(AMOUNT, stored["valor_instalacao"]).select(*columns)
+        return count_installations(self._raw(Contracts), self._raw(FleetLog), self.vehicles, self.installers, columns)
 
     @cached_property
     def vehicles_by_plate(self) -> DataFrame:

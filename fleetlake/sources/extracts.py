@@ -28,6 +28,8 @@ LOAD_TIME = "ingested_at"
 # The fields that tell how far a tracker order has come.
 STEP_DATES = ("data_envio", "data_entrega", "data_instalacao")
 ORDER_STATUSES = ("status_envio", "status_instalacao", "termo_assinado")
+# An installer's prices for a light and for a heavy vehicle.
+PRICES = ("preco_padrao", "preco_pesados")
 
 
 class SchemaError(ValueError):

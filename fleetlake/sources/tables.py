@@ -182,6 +182,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return (KeyedTable(spark, location, name, table.notes["keys"]) if "keys" in table.notes else table).read()
 
 
+def is_stored(spark: SparkSession, location: str | None, name: str) -> bool:
+    """Whether there is a location, and a committed table of that name in it."""
+    return bool(location) and Versions(spark, location, name).exists
+
+
 def stored_or_built(spark: SparkSession, location: str | None, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table as it is stored at the location, or what ``build`` gives if there is no such location or table."""
-    return read_table(spark, location, name) if location and Versions(spark, location, name).exists else build()
+    return read_table(spark, location, name) if is_stored(spark, location, name) else build()

@@ -97,7 +97,7 @@ def test_segments_are_tight_and_settled(spark, medium_dir, large_dir, tmp_path,
     scaled = (features - features.mean()) / features.std(ddof=0)
     centres = scaled.groupby(partners.segment).mean()
     distances = ((scaled.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
-    assert centres.index.tolist() == [0, 1, 2, 3]
+    assert centres.index.tolist() == [0, 1, 2, 3] and centres.install_rate.is_monotonic_decreasing
     assert (distances.argmin(axis=1) == partners.segment).mean() >= 0.98
     assert distances[partners.index, partners.segment].sum() <= 0.7 * scaled.size
     assert read_table(spark, str(tmp_path), "partner_segment_centres").count() == 4

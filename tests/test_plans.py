@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.gold.marts import build_partners, build_portfolio
+from fleetlake.gold.marts import build_operations, build_partners, build_portfolio
 from fleetlake.operators.joins import lookup_join
 from fleetlake.silver.dimensions import build_installers, build_vehicles
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import BrandKeywords, Contracts, FleetLog, Installers
-from tests.compare import by_key, rows_of
-from tests.made_up import contract, write_tables
+from tests.compare import rows_of
+from tests.made_up import contract, listing, log_row, write_tables
 
 
 @pytest.fixture
@@ -29,8 +29,9 @@ def test_the_core_needs_no_python_no_nested_loop_and_no_broadcast(unusual_spark,
     star = Star(unusual_spark, small_dir)
     frames = (
         build_vehicles(Contracts.read(unusual_spark, small_dir), BrandKeywords.read(unusual_spark, small_dir)),
-        build_portfolio(star.facts, star.vehicles, star.members),
-        build_partners(star.facts, star.installers),
+        build_portfolio(star),
+        build_operations(star),
+        build_partners(star),
     )
     for frame in frames:
         assert not re.search("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan_of(frame))
@@ -67,6 +68,16 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, hot_key):
 def test_a_plate_with_many_owners_is_counted_and_not_multiplied(spark, tmp_path):
     owners = 20_000
     star = Star(spark, write_tables(tmp_path, [contract("AAA0001", cpf=str(number)) for number in range(owners)]))
-    assert list(by_key(star.facts, "id_veiculo", "copies").values()) == [owners]
-    mart = build_portfolio(star.facts, star.vehicles, star.members)
-    assert rows_of(mart) == [("2025-01", "PR", "LEVES", 1, owners**2, 0, 10_000 * owners**2)]
+    assert rows_of(star.facts()) == [(owners,)]
+    assert rows_of(build_portfolio(star)) == [("2025-01", "PR", "LEVES", 1, owners**2, 0, 10_000 * owners**2)]
+
+
+def test_a_chain_with_many_branches_is_counted_and_not_multiplied(spark, tmp_path):
+    plates, branches = [f"P{number}" for number in range(10_000)], 10_000
+    chain = [listing(cidade=f"Cidade {number}") for number in range(branches)]
+    star = Star(spark, write_tables(tmp_path, list(map(contract, plates)), list(map(log_row, plates)), chain))
+    facts = len(plates) * branches
+    assert star.facts("uf_entrega", "amount").count() == len(plates)
+    assert rows_of(build_operations(star)) == [("PR", 0, 0, facts, 0, facts)]
+    figures = build_partners(star).groupBy("total_ordens_servico", "qtd_instalados", "valor_total_repassado").count()
+    assert rows_of(figures) == [(len(plates), facts, 100 * facts, branches)]
