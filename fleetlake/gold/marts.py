@@ -4,6 +4,9 @@ The ``build_`` functions only describe a mart. The ``agg_`` jobs replace the sto
 display order. They read the silver tables stored in ``silver_dir``, and derive the others from the raw rows.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,6 @@ OPERATIONS = "agg_operation_status"
 PARTNERS = "agg_partner_ranking"
 
 PORTFOLIO_KEYS = ("mes_referencia", "uf", "linha_veiculo")
-INCLUDED = "included"
 
 
 def in_display_order(name: str, mart: DataFrame) -> DataFrame:
@@ -71,19 +73,15 @@ def build_portfolio(star: Star) -> DataFrame:
     return portfolio_rows(star).groupBy(*PORTFOLIO_KEYS).agg(contracts, *sums)
 
 
-def operations_disposition() -> Column:
-    """Why the operations mart leaves a fact out, or ``included``."""
-    return (
-        F.when(~rules.in_good_standing().eqNullSafe(True), "not_active")
-        .when(F.isnull("uf_entrega"), "no_state")
-        .otherwise(INCLUDED)
-    )
+def operations_requirements() -> dict[str, Column]:
+    """What a fact must meet to be in the operations mart, each under the reason for leaving it out."""
+    return {"not_active": rules.in_good_standing(), "no_state": F.isnotnull("uf_entrega")}
 
 
 def operational_facts(star: Star) -> DataFrame:
     """The facts that operations follow, with their ``copies``: regular contracts with a known delivery state."""
     facts = star.facts("uf_entrega", "status_contrato", *ORDER_STATUSES)
-    return counted(facts).where(rules.in_good_standing() & F.isnotnull("uf_entrega"))
+    return counted(facts).where(reduce(and_, operations_requirements().values()))
 
 
 def board_conditions() -> dict[str, Column]:
@@ -103,21 +101,20 @@ def build_operations(star: Star) -> DataFrame:
     return operational_facts(star).groupBy("uf_entrega").agg(*counts)
 
 
-def partner_disposition() -> Column:
-    """Why the partner mart leaves a fact out, or ``included`` where it was work for a listed installer."""
-    return (
-        F.when(F.isnull("id_instalador"), V.UNLINKED_PARTNER)
-        .when(F.isnull("status_envio") | F.isnull("status_instalacao"), "null_status")
-        .when(rules.is_unsent(), "not_sent")
-        .when(F.col("status_instalacao") == V.ALREADY_EQUIPPED, "already_equipped")
-        .otherwise(INCLUDED)
-    )
+def partner_requirements() -> dict[str, Column]:
+    """What a fact must meet to be in the partner mart, each under the reason for leaving it out."""
+    return {
+        V.UNLINKED_PARTNER: F.isnotnull("id_instalador"),
+        "null_status": F.isnotnull("status_envio") & F.isnotnull("status_instalacao"),
+        "not_sent": ~rules.is_unsent(),
+        "already_equipped": F.col("status_instalacao") != V.ALREADY_EQUIPPED,
+    }
 
 
 def partner_facts(star: Star, *columns: str) -> DataFrame:
     """The facts that were work for a listed installer, with their ``copies``, ``amount`` and any further columns."""
     facts = star.facts("id_instalador", "id_instalacao", "status_envio", "status_instalacao", AMOUNT, *columns)
-    return counted(facts).where(partner_disposition() == INCLUDED)
+    return counted(facts).where(reduce(and_, partner_requirements().values()))
 
 
 def build_partners(star: Star) -> DataFrame:

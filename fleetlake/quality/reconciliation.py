@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.dates import utc_day
 from fleetlake.functions.measures import money_difference, total
 from fleetlake.functions.text import is_filled
-from fleetlake.gold.marts import OPERATIONS, PARTNERS, operations_disposition, partner_disposition, partner_facts
+from fleetlake.gold.marts import OPERATIONS, PARTNERS, operations_requirements, partner_facts, partner_requirements
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.reshape import labelled
 from fleetlake.silver.facts import AMOUNT, COPIES, counted
@@ -51,12 +51,18 @@ def contract_log_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFra
     )
 
 
+def _disposition(requirements: dict[str, Column]) -> Column:
+    """The reason of the first requirement that a fact does not meet, or ``included``."""
+    failures = (F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items())
+    return F.coalesce(*failures, F.lit("included"))
+
+
 def mart_coverage_reconciliation(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Explain which fact rows, and how much money, each filtered mart leaves out and why.
 
     Every fact row has one ``disposition`` per mart, so each mart's rows here add up to the whole fact.
     """
-    dispositions = {PARTNERS: partner_disposition(), OPERATIONS: operations_disposition()}
+    dispositions = {PARTNERS: _disposition(partner_requirements()), OPERATIONS: _disposition(operations_requirements())}
     grounds = ("id_instalador", "status_contrato", "status_envio", "status_instalacao", "uf_entrega")
     return (
         counted(Star(spark, bronze_dir, silver_dir).facts("id_instalacao", AMOUNT, *grounds))

@@ -14,6 +14,7 @@ from fleetlake.functions import rules
 from fleetlake.functions.keys import surrogate_key
 from fleetlake.functions.measures import money_times
 from fleetlake.operators.joins import lookup_join, repeat_rows
+from fleetlake.operators.reshape import labelled
 from fleetlake.quality.dates import CONTRACT_DATE, LOG_DATES, date_findings, report_dates, strict_date_gate
 from fleetlake.session import run_together
 from fleetlake.silver.dimensions import build_installers, owners_vehicles
@@ -53,8 +54,6 @@ def count_installations(
     def only_for(value: Column, *dependents: str) -> Column:
         return F.when(F.lit(any(name in columns for name in dependents)), value)
 
-    line = only_for(F.when(rules.is_heavy(), V.HEAVY), "valor_instalacao", AMOUNT)
-    owners = vehicles.groupBy("id_veiculo", line.alias("linha_veiculo")).agg(F.count("*").alias("owners"))
     # A name has one listing per city, so where cities are told apart each sum is a single price.
     namesakes = installers.groupBy(
         "nome_instalador",
@@ -66,13 +65,25 @@ def count_installations(
     signed = contracts.latest_by("raw_placa", "placa", *_CONTRACT_FIELDS, LOAD_TIME).withColumns(
         {"id_veiculo": surrogate_key("placa"), "id_associado": surrogate_key("cpf")}
     )
-    joined = signed.join(_spelled_orders(log, columns), "id_veiculo", "left").join(owners, "id_veiculo", "left")
+    ordered = signed.join(_spelled_orders(log, columns), "id_veiculo", "left")
+    joined = _with_owners(ordered, vehicles, is_heavy=only_for(rules.is_heavy(), "valor_instalacao", AMOUNT))
     derived = {
         "id_instalacao": surrogate_key("placa", "id_associado"),
         AMOUNT: money_times("valor_instalacao", "owners"),
         COPIES: F.col("owners") * F.col("namesakes"),
     }
-    return _complete(joined, namesakes).fillna(1, ["owners", "namesakes"]).withColumns(derived).select(*columns, COPIES)
+    return _complete(joined, namesakes).fillna({"namesakes": 1}).withColumns(derived).select(*columns, COPIES)
+
+
+def _with_owners(contracts: DataFrame, vehicles: DataFrame, is_heavy: Column) -> DataFrame:
+    """Each contract as a heavy vehicle, as another, or as both, with the ``owners`` who list its plate that way.
+
+    A plate that nobody lists counts once, as not heavy.
+    """
+    listings = vehicles.groupBy("id_veiculo").agg(F.count("*").alias("listed"), F.count_if(is_heavy).alias("heavy"))
+    by_line = {V.HEAVY: "heavy", "other": F.coalesce(F.col("listed") - F.col("heavy"), F.lit(1))}
+    joined = contracts.join(listings, "id_veiculo", "left")
+    return joined.select(*contracts.columns, labelled("linha_veiculo", "owners", by_line)).where("owners > 0")
 
 
 def _spelled_orders(log: FleetLog, columns: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.gold.marts import build_operations, build_partners, build_portfolio
 from fleetlake.operators.joins import lookup_join
 from fleetlake.silver.dimensions import build_installers, build_vehicles
+from fleetlake.silver.facts import fct_installations
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import BrandKeywords, Contracts, FleetLog, Installers
 from tests.compare import rows_of
@@ -50,6 +51,13 @@ def test_scans_take_only_the_needed_columns_and_loads(spark, small_dir, plan_of)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingested_at", plan)
 
 
+def test_the_marts_filter_the_stored_fact_in_its_scan(spark, empty_dir, tmp_path, plan_of):
+    fct_installations(spark, empty_dir, str(tmp_path))
+    star = Star(spark, empty_dir, str(tmp_path))
+    assert re.search(r"PushedFilters: .*EqualTo\(status_contrato,ATIVO\)", plan_of(build_operations(star)))
+    assert re.search(r"PushedFilters: .*Not\(EqualTo\(status_envio,PENDENTE\)", plan_of(build_partners(star)))
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, hot_key):
     session = spark.newSession()
