@@ -5,7 +5,7 @@ its place (Li et al., "Pass-Join", 2011). So only texts that share such a piece,
 
 Names often share a piece, such as a trade or a first name, which would crowd its bucket. Taking the shared
 piece out of two close texts leaves them close, so a crowded bucket is cut again by what remains of its
-texts, until every bucket is small.
+texts, until every bucket is small. A block that is small to begin with is not cut at all.
 """
 
 from pyspark.sql import DataFrame
@@ -35,30 +35,33 @@ def close_pairs_within(texts: DataFrame, max_distance: int, bucket_rows: int = B
 
 def _candidates(left: DataFrame, right: DataFrame, max_distance: int, bucket_rows: int, longer_by: int) -> DataFrame:
     """The pairs that share a small bucket, where the right text is at most ``longer_by`` longer than the left."""
+    sides = (left.select("block", "text", F.lit(True)), right.select("block", "text", F.lit(False)))
+    texts = union_all(side.toDF("block", "text", "is_left") for side in sides)
+    blocks = _with_smaller_side(texts.withColumn("bucket", F.xxhash64("block")))
+    crowded = F.col("smaller_side") > bucket_rows
+    small = [blocks.where(~crowded)]
+
     length = F.length("text")
-    sizes = F.sequence(F.greatest(length - max_distance, F.lit(0)), length + longer_by)
-    rows = union_all(
-        [
-            left.select("block", "text", F.lit(True).alias("is_left"), F.explode(sizes).alias("size")),
-            right.select("block", "text", F.lit(False).alias("is_left"), length.alias("size")),
-        ]
-    ).withColumns({"bucket": F.xxhash64("block", "size"), "rest": F.col("text")})
-
-    small = []
-    while True:
-        pieces = _cut(rows, max_distance)
-        counts = (
-            pieces.groupBy("bucket")
-            .agg(F.least(F.count_if("is_left"), F.count_if(~F.col("is_left"))).alias("smaller_side"))
-            .where("smaller_side > 0")
-        )
-        # Texts with no more than max_distance characters left to differ in cannot be told apart further.
-        crowded = (F.col("smaller_side") > bucket_rows) & (F.col("size") > max_distance)
-        pieces = materialize(lookup_join(pieces, counts, "bucket", "inner").withColumn("crowded", crowded))
-        small.append(pieces.where("NOT crowded"))
-        rows = pieces.where("crowded").drop("crowded", "smaller_side")
-        if rows.isEmpty():
-            return _pair_up(union_all(small))
+    partner_sizes = F.sequence(F.greatest(length - max_distance, F.lit(0)), length + longer_by)
+    rows = (
+        blocks.where(crowded)
+        .withColumn("size", F.explode(F.when(F.col("is_left"), partner_sizes).otherwise(F.array(length))))
+        .withColumns({"bucket": F.xxhash64("block", "size"), "rest": F.col("text")})
+    )
+    # Texts with no more than max_distance characters left to differ in cannot be told apart further.
+    cut_again = crowded & (F.col("size") > max_distance)
+    while not rows.isEmpty():
+        pieces = _with_smaller_side(_cut(rows, max_distance))
+        small.append(pieces.where(~cut_again))
+        rows = pieces.where(cut_again)
+    return _pair_up(union_all(small))
+
+
+def _with_smaller_side(rows: DataFrame) -> DataFrame:
+    """Store the rows whose bucket has both sides, each with the number of rows on its ``smaller_side``."""
+    smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left"))).alias("smaller_side")
+    buckets = rows.groupBy("bucket").agg(smaller_side).where("smaller_side > 0")
+    return materialize(lookup_join(rows, buckets, "bucket", "inner"))
 
 
 def _cut(rows: DataFrame, edits: int) -> DataFrame:

@@ -146,7 +146,7 @@ def test_components_resolve_long_chains_hubs_and_cycles(unusual_spark, edges_in_
     assert_same_rows(rows_of(roots), [(node, min(part)) for part in components for node in part if node != min(part)])
 
 
-@pytest.mark.parametrize(("max_distance", "bucket_rows"), [(2, 64), (2, 2), (1, 1), (0, 1)])
+@pytest.mark.parametrize(("max_distance", "bucket_rows"), [(2, 1000), (2, 20), (2, 2), (1, 1), (0, 1)])
 def test_close_pairs_miss_nothing(spark, max_distance, bucket_rows):
     chance = random.Random(max_distance)
     left, right = similar_texts(chance), similar_texts(chance)
