@@ -55,8 +55,9 @@ def fct_incremental_merge(
 ) -> DataFrame:
     """Merge the loads since ``cutoff`` into the stored per-plate fact, touching only the plates they affect.
 
-    A table that does not exist yet starts from the earlier loads. Returns the fact, each row marked
-    with its ``change`` since that start.
+    A table that does not exist yet starts from the earlier loads. In later runs, ``cutoff`` may be any time
+    up to that of the oldest row not merged yet. Returns the fact, each row marked with its ``change`` since the
+    start.
     """
     contracts, log, installers = (raw.read(spark, bronze_dir) for raw in (Contracts, FleetLog, Installers))
     facts = KeyedTable(spark, silver_dir, "fct_installations_merged", ["placa"])

@@ -43,7 +43,7 @@ def if_stored(table: Table) -> bool:
 
 def store_silver(
     spark: SparkSession,
-    bronze_dir: str,
+    bronze_dir: str | None,
     silver_dir: str | None,
     names: tuple[str, ...] = SILVER_TABLES,
     reuse: Reuse = never,
@@ -57,6 +57,8 @@ def store_silver(
     silver_dir = silver_dir or run_folder(spark)
     tables = {name: Table(spark, silver_dir, name) for name in SILVER_TABLES}
     if stale := {name for name in names if not reuse(tables[name])}:
+        if bronze_dir is None:
+            raise FileNotFoundError(f"A bronze location is needed to build {', '.join(sorted(stale))}")
         contracts, log, installers, keywords = (raw.read(spark, bronze_dir) for raw in RAW_TABLES)
         if strict:
             strict_date_gate(spark, bronze_dir, silver_dir, strict=True)
@@ -84,7 +86,7 @@ def store_silver(
 
 def store_gold(
     spark: SparkSession,
-    bronze_dir: str,
+    bronze_dir: str | None,
     silver_dir: str | None,
     gold_dir: str | None,
     reuse: Reuse = never,
@@ -137,11 +139,11 @@ def run_silver_dimensions(
 
 
 def run_gold_marts(
-    spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, gold_dir: str | None = None
+    spark: SparkSession, bronze_dir: str | None = None, silver_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the three marts from the stored silver tables, and give the control totals of each.
 
-    The raw tables are read only to make a silver table that has never been stored.
+    ``bronze_dir`` is needed only to make a silver table that has never been stored.
     """
     marts = store_gold(spark, bronze_dir, silver_dir, gold_dir)
     control_totals = {

@@ -42,7 +42,7 @@ class Versions:
         self._taken = sorted(self._folder.names("v[0-9]*"), key=lambda version: int(version[1:]))
         self._head = {"live": [], "notes": {}}
         if newest := next(filter(self._is_committed, reversed(self._taken)), None):
-            self._head = json.loads(self._folder.read_text(f"{newest}/{_COMMIT}"))
+            self._head = self._commit_of(newest)
 
     @property
     def path(self) -> str:
@@ -84,6 +84,9 @@ class Versions:
     def _is_committed(self, version: str) -> bool:
         return self._folder.has(f"{version}/{_COMMIT}")
 
+    def _commit_of(self, version: str) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(f"{version}/{_COMMIT}"))
+
 
 class Table(Versions):
     """A Parquet table that is replaced as a whole."""
@@ -98,8 +101,10 @@ class Table(Versions):
         return self._scan(folder)
 
     def read_initial(self) -> DataFrame:
-        """The rows that the table started with, or those of its oldest version that has been kept."""
-        return self._scan(f"{self.path}/{next(filter(self._is_committed, self._taken))}")
+        """The rows that the table started with, or those of its oldest whole version that has been kept."""
+        kept = filter(self._is_committed, self._taken)
+        oldest = next(version for version in kept if self._commit_of(version)["live"] == [version])
+        return self._scan(f"{self.path}/{oldest}")
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""

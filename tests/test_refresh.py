@@ -32,7 +32,7 @@ def layers(spark, odd_dir, tmp_path_factory) -> dict[str, str]:
     silver, gold = f"{root}/silver", f"{root}/gold"
     run_silver_dimensions(spark, odd_dir, silver)
     fct_installations(spark, odd_dir, silver)
-    run_gold_marts(spark, NO_BRONZE, silver, gold)
+    run_gold_marts(spark, silver_dir=silver, gold_dir=gold)
     return {"silver_dir": silver, "gold_dir": gold}
 
 
@@ -127,6 +127,19 @@ def test_a_strict_run_accepts_faultless_dates(spark, tmp_path):
     assert fct_installations(spark, bronze, silver, strict=True).count() == 1
 
 
+def test_the_last_stage_names_the_silver_tables_that_it_lacks(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="needed to build dim_installers, dim_members"):
+        run_gold_marts(spark, silver_dir=str(tmp_path))
+
+
+def test_a_new_export_takes_the_place_of_the_old_one(spark, tmp_path):
+    bronze, exports = one_vehicle(tmp_path)[0], f"{tmp_path}/exports"
+    export_gold_csv(spark, bronze, export_dir=exports)
+    export_gold_csv(spark, write_tables(bronze, [contract("B", cpf="2")], [log_row("B")]), export_dir=exports)
+    (file,) = Path(*Versions(spark, exports, OPERATIONS).live_folders()).glob("*.csv")
+    assert file.read_text().splitlines()[1:] == ["PR,0,0,2,0,2"]
+
+
 def test_the_layers_must_lie_apart(spark, tmp_path):
     bronze, silver, _ = one_vehicle(tmp_path)
     with pytest.raises(ValueError, match="separate"):

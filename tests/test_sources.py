@@ -106,6 +106,9 @@ def test_upserts_replace_and_retire_keys_through_a_compaction(spark, tmp_path, p
         expected = {key: value for key, value in expected.items() if key not in retired} | rows
         assert by_key(read_table(spark, str(tmp_path), "t"), "key", "value") == expected
     assert len(table().live_folders()) == 2
+    assert by_key(table().read_initial(), "key", "value") == steps[0][0]
+    (tmp_path / "t" / "v000001" / "_commit.json").unlink()
+    assert by_key(table().read_initial(), "key", "value") == {None: 2, "a": 4}
 
 
 def test_a_ledger_takes_each_key_once(spark, tmp_path):
