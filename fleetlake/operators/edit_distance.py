@@ -29,12 +29,16 @@ def close_pairs(left: DataFrame, right: DataFrame, max_distance: int, bucket_row
 
 def close_pairs_within(texts: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The :func:`close_pairs` of one table with itself, each in one direction only. A text is its own partner too."""
-    one_way = (F.length("left") > F.length("right")) | (F.col("left") >= F.col("right"))
+    surplus = F.length("left") - F.length("right")
+    one_way = (surplus > 0) | ((surplus == 0) & (F.col("left") >= F.col("right")))
     return _measure(_candidates(texts, texts, max_distance, bucket_rows, longer_by=0).where(one_way), max_distance)
 
 
 def _candidates(left: DataFrame, right: DataFrame, max_distance: int, bucket_rows: int, longer_by: int) -> DataFrame:
-    """The pairs that share a small bucket, where the right text is at most ``longer_by`` longer than the left."""
+    """The pairs that share a small bucket.
+
+    They include every close pair whose right text is at most ``longer_by`` longer than its left.
+    """
     sides = (left.select("block", "text", F.lit(True)), right.select("block", "text", F.lit(False)))
     texts = union_all(side.toDF("block", "text", "is_left") for side in sides)
     blocks = _with_smaller_side(texts.withColumn("bucket", F.xxhash64("block")))

@@ -156,9 +156,10 @@ def test_close_pairs_miss_nothing(spark, max_distance, bucket_rows):
     assert_same_rows(rows_of(close_pairs(*sides, max_distance, bucket_rows)), expected)
 
 
-def test_close_pairs_within_a_table_come_once(spark):
+@pytest.mark.parametrize("bucket_rows", [4, 1000], ids=["cut", "whole"])
+def test_close_pairs_within_a_table_come_once(spark, bucket_rows):
     texts = similar_texts(random.Random(0))
-    found = close_pairs_within(materialize(spark.createDataFrame(texts, "block int, text string")), 2, bucket_rows=4)
+    found = close_pairs_within(materialize(spark.createDataFrame(texts, "block int, text string")), 2, bucket_rows)
     couples = itertools.combinations_with_replacement(texts, 2)
     expected = [(block, a, b, edits(a, b)) for (block, a), (other, b) in couples if block == other and edits(a, b) <= 2]
     assert_same_rows([(block, *sorted(pair), distance) for block, *pair, distance in rows_of(found)], expected)

@@ -105,6 +105,14 @@ def test_the_price_in_force_includes_the_whole_installation_day(spark, tmp_path)
     }
 
 
+def test_members_with_nearly_one_name_pair_once_and_not_through_others(spark, tmp_path):
+    names = {"1": "Ana Souza", "2": "Ana Suza", "3": "ANA SOUZA", "4": "Anna Sousa"}
+    contracts = [contract("A", cpf=cpf, associado=name) for cpf, name in names.items()]
+    contracts += [contract("A", cpf=cpf, dt_nascimento="01/01/1900") for cpf in "56"]
+    pairs = JOBS["duplicate_member_candidates"](spark, write_tables(tmp_path, contracts))
+    assert_same_rows(rows_of(pairs), [("1", "2", 1), ("1", "3", 0), ("2", "3", 1), ("1", "4", 2), ("3", "4", 2)])
+
+
 def test_a_contact_links_twenty_members_but_not_twenty_one(unusual_spark, tmp_path):
     household = [contract("A", cpf=str(100 + number), telefone="(11) 3000-0001") for number in range(20)]
     strangers = [contract("A", cpf=str(200 + number), email="loja@x.test") for number in range(21)]
