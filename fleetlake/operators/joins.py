@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.reshape import union_all
+from fleetlake.session import shuffle_partitions
+from fleetlake.sources.scratch import materialize
+
 COPIES_PER_BLOCK = 1024
+ROWS_PER_BAND = 256
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -32,6 +37,32 @@ def _in_common_type(left: DataFrame, right: DataFrame, name: str) -> Column:
     return F.col(name).cast(left.select(name).union(right.select(name)).schema[name].dataType)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
+    """An inner join on a key that repeats on both sides. The sides share no other column name.
+
+    Adaptive execution splits a join by the size of its input, and so leaves a few thousand rows
+    that make millions to one task. Here each side of a crowded key is cut into bands of about
+    ``rows_per_band`` distinct rows, and the pairs of bands are dealt out to all tasks. Both sides
+    are computed twice, so they should be stored or cheap.
+    """
+    sides = {"_row": left, "_column": right}
+    marked = union_all(rows.select(key, F.lit(True).alias(axis)) for axis, rows in sides.items())
+    bands = (F.ceil(F.count(axis) / rows_per_band).alias(f"{axis}s") for axis in sides)
+    crowded = materialize(marked.groupBy(key).agg(*bands).where("_rows * _columns > 1"))
+
+    def tiles(own: str, other: str) -> DataFrame:
+        rows = sides[own].where(F.isnotnull(key))
+        band = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}s", F.lit(1)))
+        crossing = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1))
+        return (
+            lookup_join(rows, crowded, key)
+            .select(*rows.columns, band.alias(own), crossing.alias(other))
+            .repartition(shuffle_partitions(rows.sparkSession), key, *sides)
+        )
+
+    return tiles("_row", "_column").join(tiles("_column", "_row"), [key, *sides]).drop(*sides)
+
+
 def repeat_rows(rows: DataFrame, copies: str, spread_by: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, which is at least once, and without that column.
 
