@@ -50,22 +50,17 @@ def lowest_draws(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(F.col("draw") <= (share - 0.5) * 2.0**64).orderBy("draw").limit(size)
 
 
-def sample_texts(docs: DataFrame, candidates: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def sample_texts(docs: DataFrame, candidates: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
     """A repeatable sample of distinct whole texts, of at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    ``candidates`` has the ``key`` and ``bytes`` of the documents to choose from; its other columns
-    are returned beside ``text``. Only the chosen texts leave the tasks that read them.
+    ``candidates`` has the ``key`` and ``bytes`` of the documents to choose from. Only the chosen
+    texts leave the tasks that read them.
     """
-    extras = [name for name in candidates.columns if name not in ("key", "bytes")]
-    distinct = (
-        candidates.where(F.col("bytes").between(1, max_bytes))
-        .groupBy(F.col("key.text_hash").alias("draw"))
-        .agg(*(F.max(name).alias(name) for name in ("bytes", *extras)))
-    )
-    drawn = lowest_draws(settle(distinct), max_rows).withColumn("spent", F.sum("bytes").over(Window.orderBy("draw")))
-    chosen = F.broadcast(drawn.where(F.col("spent") <= max_bytes))
-    texts = docs.select(F.xxhash64("text").alias("draw"), "text").join(chosen, "draw").dropDuplicates(["draw"])
-    return texts.toArrow().sort_by("draw").select(["text", *extras])
+    sizes = candidates.where(F.col("bytes").between(1, max_bytes)).select(F.col("key.text_hash").alias("draw"), "bytes")
+    drawn = lowest_draws(settle(sizes.distinct()), max_rows)
+    chosen = drawn.withColumn("spent", F.sum("bytes").over(Window.orderBy("draw"))).where(F.col("spent") <= max_bytes)
+    texts = docs.select(F.xxhash64("text").alias("draw"), "text").join(F.broadcast(chosen), "draw", "left_semi")
+    return texts.dropDuplicates(["draw"]).toArrow().sort_by("draw")["text"].combine_chunks()
 
 
 def totals_before(ranged: DataFrame, values: Mapping[str, Column]) -> DataFrame:

@@ -105,7 +105,7 @@ class TokenStore:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         encoder = Encoder(definition, end_id)
         candidates = docs.select(document_key(), F.octet_length("text").alias("bytes"))
-        sample = sample_texts(docs, candidates, sample_rows, sample_bytes)["text"].to_pylist()
+        sample = sample_texts(docs, candidates, sample_rows, sample_bytes).to_pylist()
         dictionary = _train_dictionary([encoder.encode(text) for text in sample], dictionary_bytes)
 
         order = order or [F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text"), F.spark_partition_id()]
