@@ -68,8 +68,8 @@ class LineTemplates:
         drops = lookup_join(self._placed, self._recurring, "template_id", "left_semi")
         drops = settle(drops.groupBy("key").agg(F.collect_set("number").alias("dropped")))
         split = lookup_join(self._texts, drops, "key").withColumn("lines", F.split("text", "\n"))
-        kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-        rest = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
+        goes = _dense(F.col("dropped"), F.array_repeat(F.lit(True), F.size("dropped")), F.size("lines"))
+        rest = F.array_join(F.zip_with("lines", goes, lambda line, mark: F.when(mark.isNull(), line)), "\n")
         return split.select(
             "key.doc_id",
             F.when(F.isnull("dropped"), F.col("text")).otherwise(rest).alias("text"),
@@ -99,19 +99,23 @@ def _generalise(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
 
     length = F.size("tokens")
     needed = F.greatest(F.ceil(F.round(length * similarity, 9)), F.least(length, F.lit(depth + 1))).cast("int")
-    unshared = F.array_except(F.sequence(F.lit(0), length - 1), "shared.place")
-    alone = F.transform(unshared, lambda place: F.struct(place.alias("place"), F.lit(1).cast("long").alias("votes")))
+    # The lines of a template agree on its constants, so the weakest of the needed tokens tells how many they are.
+    alike = F.array_repeat(F.get(F.sort_array("shared.votes", asc=False), needed - 1), F.size("shared"))
+    stays = _dense(F.col("shared.place"), F.zip_with("shared.votes", alike, lambda own, most: 2 * own > most), length)
     return (
         tokenized.join(ballots, "line_id")
         .where(F.size("shared") >= needed)
-        # The lines of a template agree on its constants, so the weakest of the needed tokens tells how many they are.
-        .withColumn("alike", F.get(F.sort_array("shared.votes", asc=False), needed - 1))
-        .withColumn("votes", F.sort_array(F.concat("shared", alone))["votes"])
-        .withColumn("tokens", F.zip_with("tokens", "votes", _constant_or_variable))
+        .withColumn("tokens", F.zip_with("tokens", stays, lambda token, mark: F.when(mark, token).otherwise(VARIABLE)))
         .where(3 * F.size(F.array_remove("tokens", VARIABLE)) >= length)
         .select("line_id", F.array_join("tokens", " ").alias("template"))
     )
 
 
-def _constant_or_variable(token: Column, votes: Column) -> Column:
-    return F.when(2 * votes > F.col("alike"), token).otherwise(VARIABLE)
+def _dense(places: Column, values: Column, length: Column) -> Column:
+    """An array with the values at their places and null elsewhere.
+
+    Zipping with it replaces a lookup inside a lambda, where Spark may compute the array anew for each element.
+    """
+    others = F.array_except(F.sequence(F.lit(0), length - 1), places)
+    placed = F.zip_with(F.concat(places, others), values, lambda place, value: F.struct(place, value.alias("value")))
+    return F.sort_array(placed)["value"]
