@@ -39,7 +39,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_matches: int = MIN_
 
     One row per passage: ``doc_id``, ``item_id``, its ``first_word`` and ``last_word`` in the document
     (from 0), its ``matched_words`` and all ``item_words``. Words are runs of letters and digits in
-    any case. A hit counts if ``min_matches`` of the 16 words around it agree, or 85 % of a short
+    any case. A passage counts if ``min_matches`` of the 16 words around a hit agree, or 85 % of a short
     item. An item of under six words cannot be told from chance and matches nothing, nor does a null
     or empty text. Texts of any length are searched whole. Null ids are reported as they are,
     repeated rows are reported once, other columns are ignored, and an empty table gives no rows.
@@ -88,11 +88,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, min_matches: int) -> DataFr
 
     agreements = F.zip_with("context", "item.context", lambda ours, theirs: (ours == theirs) & (ours != 0))
     places = F.transform(agreements, lambda agrees, step: F.when(agrees, F.col("position") - _WORDS_BEFORE + step))
+    counts = F.size("matched") >= F.least(F.lit(min_matches), F.col("item.words") * 0.85)
     return (
         joined.withColumn("matched", F.array_compact(places))
-        .where(F.size("matched") >= F.least(F.lit(min_matches), F.col("item.words") * 0.85))
         .groupBy("key", "item.item_id", "item.words", F.col("position") - F.col("item.position"))
-        .agg(F.array_distinct(F.flatten(F.collect_set("matched"))).alias("matched"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("matched"))).alias("matched"), F.bool_or(counts).alias("counts"))
+        .where("counts")
         .select(
             "key",
             "item_id",
