@@ -77,7 +77,7 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def jaccard_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked by 75 % or more of their five-word shingles."""
-    return JaccardJoin(read_table(spark, corpus_dir, "documents")).groups()
+    return JaccardJoin(read_table(spark, corpus_dir, "documents")).groups().drop("copy_of")
 
 
 def curriculum_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -111,11 +111,12 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Whether each page is allowed: by ``SITES``, and elsewhere unless it fits ``BLOCKED_PATTERNS``."""
 
     def table(rows: Sequence[Sequence[str]], *names: str) -> DataFrame:
-        return spark.range(0, 1, 1, 1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows)))).toDF(*names)
+        literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+        return spark.range(0, 1, numPartitions=1).select(F.inline(literals)).toDF(*names)
 
     sites = site_rules(table(SITES, "host", "path", "verdict"))
     patterns = pattern_rules(table([(pattern, BLOCK) for pattern in BLOCKED_PATTERNS], "pattern", "verdict"))
-    return judge_urls(read_table(spark, corpus_dir, "pages"), sites.unionByName(patterns))
+    return judge_urls(read_table(spark, corpus_dir, "pages"), sites.unionByName(patterns)).drop("pattern")
 
 
 def token_export(
