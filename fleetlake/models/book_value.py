@@ -25,13 +25,13 @@ def describe_vehicle() -> Column:
     return F.array_union(model, F.array(*categories)).alias("terms")
 
 
-def fit_book_value(examples: DataFrame, vocabulary_size: int) -> PipelineModel:
+def fit_book_value(examples: DataFrame) -> PipelineModel:
     """A ridge regression of the logarithm of ``known_value``, since model, trim and age each scale a price.
 
-    It is solved exactly, in one pass over the examples.
+    Every term has a weight, however rare it is.
     """
-    encoder = term_encoder(examples, vocabulary_size)
-    regression = LinearRegression(solver="normal", regParam=1e-3, predictionCol="log_value")
+    encoder = term_encoder(examples)
+    regression = LinearRegression(solver="l-bfgs", regParam=1e-3, tol=1e-4, maxIter=300, predictionCol="log_value")
     labelled = encoder.transform(examples).withColumn("label", F.log("known_value"))
     return PipelineModel([encoder, regression.fit(labelled)])
 
@@ -46,9 +46,7 @@ def predict_book_values(vehicles: DataFrame, model: PipelineModel | None) -> Dat
     return model.transform(vehicles).select(*kept.columns, value.alias("predicted_value"))
 
 
-def fipe_value_imputation(
-    spark: SparkSession, bronze_dir: str, model_dir: str | None = None, vocabulary_size: int = 600
-) -> DataFrame:
+def fipe_value_imputation(spark: SparkSession, bronze_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate every vehicle's book value, to stand in where the portfolio mart has none to add.
 
     Vehicles marked ``holdout`` are not learned from, and the median error on them is stored with the model.
@@ -61,7 +59,7 @@ def fipe_value_imputation(
     examples = vehicles.where("known_value IS NOT NULL AND NOT holdout")
     if examples.isEmpty():
         return predict_book_values(vehicles, None)
-    model = fit_book_value(examples, vocabulary_size)
+    model = fit_book_value(examples)
     predictions = predict_book_values(vehicles, model)
     error = ratio(F.abs(F.col("predicted_value") - F.col("known_value")), "known_value")
     metrics = predictions.where("holdout").agg(

@@ -17,7 +17,6 @@ from fleetlake.sources.extracts import Contracts
 from fleetlake.sources.scratch import materialize
 
 HORIZON = timedelta(days=365)
-CATEGORY_TERMS = 200
 # The oldest believable value of each age, in years. Beyond it lie placeholders such as 1900 or year 0.
 AGE_LIMITS = {"member_age": 100, "vehicle_age": 60, "contract_age": 50}
 
@@ -51,9 +50,9 @@ def standing_at(contracts: Contracts, cutoff: datetime, *details: str) -> DataFr
 def fit_cancellations(examples: DataFrame) -> PipelineModel:
     """A logistic regression of ``cancelled`` on the categories and ages of :func:`standing_at`."""
     stages = [
-        term_encoder(examples, CATEGORY_TERMS, output="categories"),
+        term_encoder(examples, output="categories"),
         VectorAssembler(inputCols=["categories", *AGE_LIMITS], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.02, maxIter=20),
+        LogisticRegression(family="binomial", regParam=0.02, tol=1e-4, maxIter=100),
     ]
     return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("cancelled").cast("double")))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.measures import ratio
 from fleetlake.gold.dashboard import partner_figures
+from fleetlake.models.training import report, with_convergence
 from fleetlake.sources.tables import Table
 
 MIN_ORDERS = 5
@@ -16,7 +17,7 @@ _LEAD_TIMES = ("media_dias_transporte", "media_dias_instalacao")
 FEATURES = ("install_rate", "pending_rate", *_LEAD_TIMES)
 
 
-def assign_segments(partners: DataFrame, segments: int) -> DataFrame:
+def assign_segments(partners: DataFrame, segments: int, model_dir: str | None = None) -> DataFrame:
     """Add ``segment`` by k-means on the standardised features, run until no partner changes sides.
 
     Segments are numbered by falling installation rate, so that a number means much the same from run to run.
@@ -30,7 +31,10 @@ def assign_segments(partners: DataFrame, segments: int) -> DataFrame:
         KMeans(k=segments, seed=0, maxIter=200, predictionCol="cluster"),
     ]
     model = Pipeline(stages=stages).fit(partners)
-    install_rates = np.array(model.stages[-1].clusterCenters())[:, FEATURES.index("install_rate")]
+    fit = model.stages[-1]
+    cost = partners.sparkSession.range(0, 1, numPartitions=1).select(F.lit(fit.summary.trainingCost).alias("cost"))
+    report(with_convergence(cost, fit.summary.numIter, fit.getMaxIter()), model_dir, "partner_segments")
+    install_rates = np.array(fit.clusterCenters())[:, FEATURES.index("install_rate")]
     numbers = F.lit((-install_rates).argsort().argsort().tolist())
     return model.transform(partners).select(*partners.columns, F.get(numbers, "cluster").alias("segment"))
 
@@ -56,7 +60,7 @@ def partner_segments(
         .withColumns({"install_rate": ratio("qtd_instalados", orders), "pending_rate": ratio("qtd_pendentes", orders)})
         .select("nome_instalador", "cidade_base", *FEATURES)
     )
-    segmented = assign_segments(partners, segments)
+    segmented = assign_segments(partners, segments, model_dir)
     means = (F.avg(name).alias(name) for name in FEATURES)
     centres = segmented.groupBy("segment").agg(F.count("*").alias("partners"), *means)
     Table(spark, model_dir, "partner_segment_centres").replace(centres)

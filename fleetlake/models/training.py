@@ -8,7 +8,7 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,9 @@ from fleetlake.sources.tables import Table, Versions, is_stored
 
 logger = logging.getLogger(__name__)
 
+FEATURES_PER_TERM = 32
+MAX_FEATURES = 1 << 24
+
 
 def is_holdout() -> Column:
     """Three plates in sixteen are never learned from. The choice is by hash, so it is the same in every run."""
@@ -30,14 +33,19 @@ def term(name: str, value: Column | str) -> Column:
     return F.concat_ws("=", F.lit(name), value)
 
 
-def term_encoder(examples: DataFrame, size: int, output: str = "features") -> CountVectorizerModel:
-    """An encoder of the array column ``terms`` with one feature for each of its ``size`` commonest terms.
+def term_encoder(examples: DataFrame, output: str = "features") -> HashingTF:
+    """An encoder of every term in the array column ``terms``, by hash, so that no vocabulary is kept.
 
-    Ties are settled by name, so the same examples always give the same features.
+    The features far outnumber the examples' terms, so few terms share one.
     """
-    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol=output, binary=True)
+    terms = examples.select(F.explode("terms")).distinct().count()
+    width = min(1 << (FEATURES_PER_TERM * terms).bit_length(), MAX_FEATURES)
+    return HashingTF(numFeatures=width, binary=True, inputCol="terms", outputCol=output)
+
+
+def with_convergence(metrics: DataFrame, iterations: int, limit: int) -> DataFrame:
+    """Add how many ``iterations`` a fit took, and whether it ``converged`` before it reached their limit."""
+    return metrics.withColumns({"iterations": F.lit(iterations), "converged": F.lit(iterations < limit)})
 
 
 def report(metrics: DataFrame, model_dir: str | None, name: str) -> dict[str, Any]:
@@ -48,8 +56,9 @@ def report(metrics: DataFrame, model_dir: str | None, name: str) -> dict[str, An
 
 
 def publish(model: PipelineModel, metrics: DataFrame, model_dir: str | None, name: str) -> None:
-    """Store a fitted MLlib model as the next version of its name, and report its metrics."""
-    spark = metrics.sparkSession
+    """Store a fitted MLlib model as the next version of its name, and report its metrics and convergence."""
+    spark, fit = metrics.sparkSession, model.stages[-1]
+    metrics = with_convergence(metrics, fit.summary.totalIterations, fit.getMaxIter())
     run_together(
         spark, lambda: Versions(spark, model_dir, name).publish(model.save), lambda: report(metrics, model_dir, name)
     )
