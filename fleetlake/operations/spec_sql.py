@@ -140,7 +140,7 @@ REASSIGNMENTS = f"""{RAW}, orders AS (
     SELECT placa, nome_instalador AS suggestion, if(heavy, preco_pesados, preco_padrao) AS price,
            suggestion = logged_installer AS is_logged,
            CASE WHEN i.uf = nullif(o.uf, '') THEN if(cidade_base = nullif(cidade, ''), 'city', 'state') END AS reach
-    FROM orders o JOIN installers i ON atende_pesados OR NOT heavy WHERE price > 0
+    FROM orders o JOIN installers i ON if(heavy, atende_pesados, atende_leves) WHERE price > 0
 ), best AS (
     SELECT DISTINCT ON (placa) * FROM able WHERE reach IS NOT NULL ORDER BY reach, price, suggestion
 )

@@ -80,9 +80,10 @@ def heavy_vehicle_misassignments(spark: SparkSession, bronze_dir: str) -> DataFr
 
 def _offers(installers: Installers) -> DataFrame:
     """One row per current installer and kind of vehicle (``heavy`` or not) that it serves at a real ``price``."""
-    prices = F.array("preco_padrao", F.when(F.col("atende_pesados"), F.col("preco_pesados")))
+    light_price = F.when(rules.says_yes("raw_atende_leves"), F.col("preco_padrao"))
+    prices = F.array(light_price, F.when(F.col("atende_pesados"), F.col("preco_pesados")))
     return (
-        installers.current("uf", "cidade_base", "atende_pesados", "preco_padrao", "preco_pesados")
+        installers.current("uf", "cidade_base", "raw_atende_leves", "atende_pesados", "preco_padrao", "preco_pesados")
         .select("*", F.posexplode(prices).alias("heavy", "price"))
         .where("price > 0")
         .select("nome_instalador", "uf", F.col("cidade_base").alias("cidade"), F.col("heavy").cast("boolean"), "price")
@@ -92,8 +93,8 @@ def _offers(installers: Installers) -> DataFrame:
 def installer_reassignments(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Suggest an installer for each open order of an active contract that names none who can do the job.
 
-    That is an order whose installer is missing, unlisted, or without a price for its kind of vehicle. The
-    suggestion is the cheapest one in the order's city, failing that in its state; ``reach`` says which.
+    That is an order whose installer is missing, unlisted, or does not serve its kind of vehicle at a price.
+    The suggestion is the cheapest one in the order's city, failing that in its state; ``reach`` says which.
     """
     offers = _offers(Installers.read(spark, bronze_dir))
 

@@ -1,12 +1,14 @@
 """Whether the loads came as they should: in their usual size, and in the order of events."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions import rules
 from fleetlake.functions.dates import utc_day
+from fleetlake.functions.text import is_filled
 from fleetlake.operators.reshape import union_all
 from fleetlake.sources.extracts import LOAD_TIME, Contracts, Extract, FleetLog, Installers
 
@@ -17,28 +19,34 @@ VOLUME_FACTOR = 2
 VOLUME_DEVIATIONS = 4
 
 
-def daily_rows(extracts: Iterable[Extract]) -> DataFrame:
-    """The ``row_count`` of each ``source_table`` on every ``day`` from its first load to its last."""
+def daily_rows(extracts: Iterable[Extract], as_of: date | None = None) -> DataFrame:
+    """The ``row_count`` of each ``source_table`` on every ``day`` from its first load.
+
+    The days end with ``as_of``, or else with the last load of any table, so a feed that has stopped shows.
+    """
     loads = union_all(
         extract.rows.select(F.lit(extract.name).alias("source_table"), utc_day(LOAD_TIME).alias("loaded"))
         for extract in extracts
     )
     next_load = F.lead("loaded").over(Window.partitionBy("source_table").orderBy("loaded"))
     row_count = F.when(F.col("day") == F.col("loaded"), F.col("count")).otherwise(0)
+    last_day = F.lit(as_of) if as_of else F.max("loaded").over(Window.partitionBy())
     return (
         loads.groupBy("source_table", "loaded")
         .count()
-        .withColumn("until", F.coalesce(next_load - 1, "loaded"))
+        .withColumn("until", F.least(next_load - 1, last_day))
+        .where("loaded <= until")
         .withColumn("day", F.explode(F.sequence("loaded", "until")))
         .select("source_table", "day", row_count.alias("row_count"))
     )
 
 
-def load_volume_monitor(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def load_volume_monitor(spark: SparkSession, bronze_dir: str, as_of: date | None = None) -> DataFrame:
     """Compare each raw table's rows per day with the usual, to catch lost, partial and doubled loads.
 
     The usual is the median of that weekday over the eight weeks before. The verdict is ``missing``, ``low``,
-    ``high`` or ``normal``, and null until there are four weeks to compare with.
+    ``high`` or ``normal``, and null until there are four weeks to compare with. Give ``as_of``, the last day that
+    should have loads, to notice when all feeds have stopped.
     """
     extracts = (raw.read(spark, bronze_dir) for raw in (Contracts, FleetLog, Installers))
     rows, usual = F.col("row_count"), F.col("usual_rows")
@@ -51,32 +59,38 @@ def load_volume_monitor(spark: SparkSession, bronze_dir: str) -> DataFrame:
         .when(stands_out & (rows >= usual * VOLUME_FACTOR), "high")
         .when(usual.isNotNull(), "normal")
     )
-    return daily_rows(extracts).withColumn("usual_rows", median).withColumn("verdict", verdict)
+    return daily_rows(extracts, as_of).withColumn("usual_rows", median).withColumn("verdict", verdict)
 
 
 def stale_shipment_overrides(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """List the vehicles whose current log row is behind a step that was already logged for the same tracker.
+    """List the vehicles whose current log row is behind a step that was already logged for their last tracker.
 
     The warehouse keeps the row that was loaded last. When an old row comes late, an installed tracker is back
-    on the road in every report, and someone chases it for nothing.
+    on the road in every report, and someone chases it for nothing. The ``reason`` is ``same_tracker``, or
+    ``no_tracker`` for a row from before dispatch, which may also be a real new order. After a removal, such a
+    row is taken for a new order and left out.
     """
     log = FleetLog.read(spark, bronze_dir)
     fields = ("imei", "status_envio", "status_instalacao", LOAD_TIME)
     stages = F.lit([*rules.STAGES, "removed"])
     step = F.when(rules.is_removed(), len(rules.STAGES)).otherwise(rules.step_reached())
-    furthest = (
+    recency = F.struct(LOAD_TIME, "raw_placa", "raw_imei_aparelho")
+    last_trackers = (
         log.having("placa", "imei")
-        .select("placa", *fields)
+        .select("placa", "raw_placa", "raw_imei_aparelho", *fields)
         .groupBy("placa", "imei")
-        .agg(F.max(F.struct(step.alias("step"), LOAD_TIME)).alias("furthest"))
+        .agg(F.max(recency).alias("seen"), F.max(F.struct(step.alias("step"), LOAD_TIME)).alias("furthest"))
+        .groupBy("placa")
+        .agg(F.max(F.struct("seen", "imei", "furthest.*")).alias("furthest"))
     )
     return (
         log.current(*fields)
-        .join(furthest, ["placa", "imei"])
-        .where(F.col("furthest.step") > step)
+        .join(last_trackers, "placa")
+        .where((F.col("furthest.step") > step) & (is_filled("imei") | (F.col("furthest.step") < len(rules.STAGES))))
         .select(
             "placa",
-            "imei",
+            "furthest.imei",
+            F.when(is_filled("imei"), "same_tracker").otherwise("no_tracker").alias("reason"),
             F.get(stages, "furthest.step").alias("furthest_stage"),
             F.col(f"furthest.{LOAD_TIME}").alias("last_logged_at"),
             F.get(stages, step).alias("current_stage"),

@@ -147,7 +147,7 @@ DAILY_LOAD_VERDICTS = f"""{RAW}, loads AS (
     UNION ALL SELECT 'base_frota', ingested_at::DATE FROM log_rows
     UNION ALL SELECT 'instaladores', ingested_at::DATE FROM installer_rows
 ), calendar AS (
-    SELECT source_table, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    SELECT source_table, unnest(generate_series(min(day), (SELECT max(day) FROM loads), INTERVAL 1 DAY))::DATE AS day
     FROM loads GROUP BY source_table
 ), days AS (
     SELECT source_table, calendar.day, count(loads.day) AS row_count
@@ -170,11 +170,16 @@ OVERRIDDEN_STEPS = f"""{RAW}, steps AS (
                    ELSE 1 END AS step,
            ['contracted', 'shipped', 'delivered', 'installed', 'removed'][step] AS stage
     FROM log_rows WHERE placa <> ''
+), trackers AS (
+    SELECT placa, arg_max(imei, recency) AS imei FROM steps WHERE imei <> '' GROUP BY placa
 )
-SELECT DISTINCT ON (placa) placa, imei, ahead.stage AS furthest_stage, ahead.ingested_at AS last_logged_at,
+SELECT DISTINCT ON (placa) placa, ahead.imei, if(kept.imei <> '', 'same_tracker', 'no_tracker') AS reason,
+       ahead.stage AS furthest_stage, ahead.ingested_at AS last_logged_at,
        kept.stage AS current_stage, kept.ingested_at AS overridden_at
-FROM (SELECT DISTINCT ON (placa) * FROM steps ORDER BY recency DESC) kept JOIN steps ahead USING (placa, imei)
-WHERE imei <> '' AND ahead.step > kept.step ORDER BY ahead.step DESC, ahead.ingested_at DESC"""
+FROM trackers JOIN steps ahead USING (placa, imei)
+JOIN (SELECT DISTINCT ON (placa) * FROM steps ORDER BY recency DESC) kept USING (placa)
+WHERE ahead.step > kept.step QUALIFY kept.imei <> '' OR max(ahead.step) OVER (PARTITION BY placa) < 5
+ORDER BY ahead.step DESC, ahead.ingested_at DESC"""
 
 DATES_OUT_OF_ORDER = f"""{RAW}
 SELECT * FROM (

@@ -20,7 +20,7 @@ _MEASURES = f"""
 
 STAR_VIEWS = f""", dim_installers AS (
     SELECT DISTINCT ON (nome_instalador, cidade_base)
-           md5(nome_instalador) AS id_instalador, * EXCLUDE (recency, ingested_at, raw_name)
+           md5(nome_instalador) AS id_instalador, * EXCLUDE (recency, ingested_at, raw_name, atende_leves)
     FROM installer_rows WHERE raw_name IS NOT NULL ORDER BY raw_name, recency DESC
 ), dim_members AS (
     SELECT DISTINCT ON (cpf) md5(cpf) AS id_associado, nome_associado, cpf, dt_nascimento, telefone, email, uf, cidade

@@ -122,6 +122,7 @@ WITH RECURSIVE contract_rows AS (
            {title("r.cidade")} AS cidade_base,
            {clean("r.uf")} AS uf,
            {digits("r.telefone")} AS contato,
+           {clean("r.atende_leves")} IS NOT DISTINCT FROM 'SIM' AS atende_leves,
            {clean("r.atende_pesados")} IS NOT DISTINCT FROM 'SIM' AS atende_pesados,
            {money("r.valor_leves")} AS preco_padrao,
            {money("r.valor_pesados")} AS preco_pesados,
