@@ -24,7 +24,8 @@ def installation_360(
     members = star.members.select("id_associado", "nome_associado", F.col("uf").alias("member_uf"))
     shown = ("id_instalacao", "status_contrato", "status_instalacao", "uf_entrega", "valor_instalacao")
     facts = star.facts(*shown, "id_associado", "id_veiculo", "id_dispositivo", "data_contrato", *STEP_DATES)
-    joined = lookup_join(lookup_join(facts, members, "id_associado"), star.devices, "id_dispositivo")
+    joined = lookup_join(facts, members, "id_associado", spread_by="id_veiculo")
+    joined = lookup_join(joined, star.devices, "id_dispositivo", spread_by="id_veiculo")
     wide = written_out(joined).select(
         *shown,
         "nome_associado",

@@ -48,7 +48,8 @@ def portfolio_rows(star: Star) -> DataFrame:
         F.count("*").alias("listings"), F.sum("valor_fipe").alias("valor_fipe")
     )
     valued = lookup_join(facts, listings, "id_veiculo")
-    return lookup_join(valued, star.members.select("id_associado", "uf"), "id_associado").withColumns(
+    members = star.members.select("id_associado", "uf")
+    return lookup_join(valued, members, "id_associado", spread_by="id_veiculo").withColumns(
         {
             "mes_referencia": month_label("data_contrato"),
             "weight": F.col(COPIES) * F.coalesce("listings", F.lit(1)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.measures import total
 from fleetlake.functions.text import is_filled
 from fleetlake.operators.edit_distance import close_pairs, close_pairs_within
-from fleetlake.operators.joins import lookup_join
+from fleetlake.operators.joins import lookup_join, tiled_join
 from fleetlake.operators.reshape import union_all
 from fleetlake.silver.dimensions import build_members
 from fleetlake.sources.extracts import Contracts, FleetLog, Installers
@@ -70,8 +70,8 @@ def duplicate_member_candidates(spark: SparkSession, bronze_dir: str, max_distan
     pairs = close_pairs_within(names, max_distance)
     for side in ("left", "right"):
         bearers = members.select(F.struct("block", "text").alias("name"), F.col("cpf").alias(f"{side}_cpf"))
-        pairs = pairs.withColumn("name", F.struct("block", F.col(side).alias("text")))
-        pairs = lookup_join(pairs, bearers, "name", "inner")
+        named = materialize(pairs.withColumn("name", F.struct("block", F.col(side).alias("text"))))
+        pairs = tiled_join(named, bearers, "name")
     return pairs.where((F.col("left") != F.col("right")) | (F.col("left_cpf") < F.col("right_cpf"))).select(
         F.least("left_cpf", "right_cpf").alias("cpf_a"), F.greatest("left_cpf", "right_cpf").alias("cpf_b"), "distance"
     )

@@ -9,19 +9,22 @@ from fleetlake.sources.scratch import materialize
 
 COPIES_PER_BLOCK = 1024
 ROWS_PER_BAND = 256
+MANY_MATCHES = 16
 
 
-def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", spread_by: str | None = None
+) -> DataFrame:
     """Join many facts to the few dimension rows of their key. Null keys never match.
 
     Dimensions grow with the data, so nothing is broadcast by hint: Spark broadcasts a side when
     its size allows, and otherwise shuffles and splits the oversized partitions. It only splits a
     join whose sides were both shuffled for it and whose partitioning is not needed afterwards,
     which is not so next to an aggregation on the same key. Joining on a derived lane as well as
-    on the key guarantees both. Facts without a key are spread over the lanes by their first
-    other column.
+    on the key guarantees both. Facts without a key are spread over the lanes by the column
+    ``spread_by``. It must be named unless their first other column tells such facts apart.
     """
-    spread = next((name for name in facts.columns if name != key), key)
+    spread = spread_by or next((name for name in facts.columns if name != key), key)
     lane = F.xxhash64(_in_common_type(facts, dimension, key))
     return (
         facts.withColumn("_lane", F.when(F.isnull(key), F.xxhash64(spread)).otherwise(lane))
@@ -37,6 +40,27 @@ def _in_common_type(left: DataFrame, right: DataFrame, name: str) -> Column:
     return F.col(name).cast(left.select(name).union(right.select(name)).schema[name].dataType)
 
 
+def multiplying_join(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left :func:`lookup_join` in which some keys have ``MANY_MATCHES`` dimension rows or more.
+
+    The facts of those keys are dealt out to all tasks by ``spread_by``, a column with few rows per
+    value, before they multiply. Only the dimension is counted for this, which is done at once.
+    """
+    crowded = dimension.groupBy(key).count().where(F.col("count") >= MANY_MATCHES)
+    if crowded.isEmpty():
+        return lookup_join(facts, dimension, key, spread_by=spread_by)
+    crowded, tasks = materialize(crowded), shuffle_partitions(facts.sparkSession)
+    every_task = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
+    salts = ((facts, F.pmod(F.hash(spread_by), F.lit(tasks))), (dimension, every_task))
+    dealt, copied = (
+        lookup_join(rows, crowded, key, "left_semi").withColumn("_salt", salt).repartitionById(tasks, "_salt")
+        for rows, salt in salts
+    )
+    others = lookup_join(facts, crowded, key, "left_anti", spread_by)
+    multiplied = dealt.join(copied, ["_salt", key]).drop("_salt")
+    return lookup_join(others, dimension, key, spread_by=spread_by).unionByName(multiplied)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """An inner join on a key that repeats on both sides. The sides share no other column name.
 
@@ -68,13 +92,15 @@ def repeat_rows(rows: DataFrame, copies: str, spread_by: str) -> DataFrame:
 
     This replaces a join whose right side repeats a key, which would write all the copies in one
     task. The copies travel as blocks, which are dealt out to all tasks before they are expanded.
-    ``spread_by`` names a column with few rows per value.
+    Single rows stay where they are. ``spread_by`` names a column with few rows per value.
     """
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_BLOCK))
     block_size = F.least(F.col(copies) - F.col("_start"), F.lit(COPIES_PER_BLOCK))
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .repartition(spread_by, "_start")
+    repeated = (
+        rows.where(F.col(copies) > 1)
+        .withColumn("_start", F.explode(starts))
+        .repartition(shuffle_partitions(rows.sparkSession), spread_by, "_start")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), block_size)))
-        .drop(copies, "_start", "_copy")
+        .drop("_start", "_copy")
     )
+    return rows.where(F.col(copies) <= 1).unionByName(repeated).drop(copies)

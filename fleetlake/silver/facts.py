@@ -13,7 +13,7 @@ from fleetlake import vocabulary as V
 from fleetlake.functions import rules
 from fleetlake.functions.keys import surrogate_key
 from fleetlake.functions.measures import money_times
-from fleetlake.operators.joins import lookup_join, repeat_rows
+from fleetlake.operators.joins import lookup_join, multiplying_join, repeat_rows
 from fleetlake.operators.reshape import labelled
 from fleetlake.quality.dates import CONTRACT_DATE, LOG_DATES, date_findings, report_dates, strict_date_gate
 from fleetlake.session import run_together
@@ -55,11 +55,12 @@ def count_installations(
         return F.when(F.lit(any(name in columns for name in dependents)), value)
 
     # A name has one listing per city, so where cities are told apart each sum is a single price.
+    by_city = ("cidade_entrega", "valor_instalacao")
     namesakes = installers.groupBy(
         "nome_instalador",
         "id_instalador",
-        only_for(F.col("cidade_base"), "cidade_entrega", "valor_instalacao").alias("cidade_base"),
-        only_for(F.col("uf"), "uf_entrega").alias("uf"),
+        only_for(F.col("cidade_base"), *by_city).alias("cidade_base"),
+        only_for(F.col("uf"), "uf_entrega").alias("uf_base"),
     ).agg(F.count("*").alias("namesakes"), *(F.sum(price).alias(price) for price in PRICES))
 
     signed = contracts.latest_by("raw_placa", "placa", *_CONTRACT_FIELDS, LOAD_TIME).withColumns(
@@ -72,7 +73,9 @@ def count_installations(
         AMOUNT: money_times("valor_instalacao", "owners"),
         COPIES: F.col("owners") * F.col("namesakes"),
     }
-    return _complete(joined, namesakes).fillna({"namesakes": 1}).withColumns(derived).select(*columns, COPIES)
+    join = multiplying_join if any(name in columns for name in by_city) else lookup_join
+    placed = join(joined, namesakes, "nome_instalador", spread_by="id_veiculo")
+    return _complete(placed).fillna({"namesakes": 1}).withColumns(derived).select(*columns, COPIES)
 
 
 def _with_owners(contracts: DataFrame, vehicles: DataFrame, is_heavy: Column) -> DataFrame:
@@ -124,8 +127,9 @@ def plate_orders(log: FleetLog) -> DataFrame:
 def join_by_plate(contracts: DataFrame, orders: DataFrame, installers: Installers) -> DataFrame:
     """The per-plate fact of some :func:`plate_contracts` and :func:`plate_orders`, at today's prices."""
     listed = installers.current("cidade_base", "uf", *PRICES)
-    workshops = listed.withColumn("id_instalador", surrogate_key("nome_instalador"))
-    return _complete(contracts.join(orders, "placa", "left"), workshops).select(*PLATE_FACT_COLUMNS)
+    workshops = listed.withColumn("id_instalador", surrogate_key("nome_instalador")).withColumnRenamed("uf", "uf_base")
+    placed = lookup_join(contracts.join(orders, "placa", "left"), workshops, "nome_instalador", spread_by="placa")
+    return _complete(placed).select(*PLATE_FACT_COLUMNS)
 
 
 def build_installations_by_plate(contracts: Contracts, log: FleetLog, installers: Installers) -> DataFrame:
@@ -133,16 +137,15 @@ def build_installations_by_plate(contracts: Contracts, log: FleetLog, installers
     return join_by_plate(plate_contracts(contracts), plate_orders(log), installers)
 
 
-def _complete(orders: DataFrame, installers: DataFrame) -> DataFrame:
-    """Attach the installer, then derive the tracker's key, the price, the place and the dates that are implied.
+def _complete(orders: DataFrame) -> DataFrame:
+    """For orders with their installer, derive the tracker's key, the price, the place and the implied dates.
 
     The price comes from the installer's list, never from the log. A tracker that needed no shipping
     was sent and delivered on the day it was fitted. A vehicle that came with a tracker has been
     protected since its contract began.
     """
-    workshops = installers.withColumnRenamed("uf", "uf_base")
     handed_over = F.when(F.col("status_envio") == V.NO_SHIPPING, F.col("data_instalacao"))
-    return lookup_join(orders, workshops, "nome_instalador").withColumns(
+    return orders.withColumns(
         {
             "id_dispositivo": surrogate_key("imei"),
             "valor_instalacao": rules.list_price(),
