@@ -5,7 +5,7 @@ first ``n - ceil(t n) + 1`` ones overlap. The first order, rarest first, propose
 Only those whose prefixes also overlap under every other order are verified. See Rong et al.,
 "Efficient and Scalable Processing of String Similarity Join" (2013).
 
-Every order starts with the shingles that one set alone holds. So a set whose prefix is full of them,
+Every order starts with the shingles that one document alone holds. So a set whose prefix is full of them,
 as that of most documents is, leaves the join before any pair is formed.
 """
 
@@ -49,7 +49,8 @@ class JaccardJoin:
         # What is left of the prefix after the set's own shingles.
         length = (F.size("tokens") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
         prefixes = {name: F.slice(arranged(order), 1, length) for order, name in enumerate(self._prefixes)}
-        self._sets = settle(shared.where(length > 0).withColumns({**prefixes, "node": F.monotonically_increasing_id()}))
+        sets = shared.where(length > 0).dropDuplicates(["fingerprint"])
+        self._sets = settle(sets.withColumns({**prefixes, "node": F.monotonically_increasing_id()}))
 
     def groups(self, shingles_per_block: int = SHINGLES_PER_BLOCK) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach.

@@ -1,8 +1,8 @@
-"""The word shingles of a corpus, ranked by the number of distinct sets that hold them.
+"""The word shingles of a corpus, ranked by the number of documents that hold them.
 
-A set is known by a 128-bit fingerprint, so copies count once. A shingle is known by a 64-bit hash.
-Shingles travel to the task that counts them in packed arrays, and only those that two sets share
-come back, which in most corpora is a small part.
+A shingle is known by a 64-bit hash, and a set by a 128-bit fingerprint. The shingles of a chunk of
+documents travel to the buckets that count them as arrays, and only those that two documents share
+come back to the chunk, which in most corpora is a small part.
 """
 
 from collections.abc import Iterator
@@ -11,8 +11,9 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
@@ -26,14 +27,17 @@ SHINGLES_PER_BUCKET = 2_000_000
 CROWDED_FROM = 1_000
 MAX_CROWDED = 1_000_000
 
+# A chunk's shingles for one bucket, and which of its sets own them. One parcel of each chunk describes those sets.
+_PARCEL = "bucket int, chunk long, owners array<int>, shingles array<long>, fingerprints array<binary>, sizes array<int>"
+
 
 def ranked_shingles(docs: DataFrame, width: int, crowded_from: int = CROWDED_FROM) -> tuple[DataFrame, DataFrame]:
     """The documents' sets, and the shingles that these share.
 
     The first frame has each row's ``key``, ``n_shingles`` and ``fingerprint``, which is null for an
     empty set. The second has the ``fingerprint``, ``size`` and ``tokens`` of each set that shares
-    a shingle with another. A token is a number for a shared shingle; rarer shingles have lower
-    ones, and ``tokens`` ascends.
+    a shingle, once for each partition with a copy of it. A token is a number for a shared shingle;
+    rarer shingles have lower ones, and ``tokens`` ascends.
     """
     spark, texts = docs.sparkSession, docs.select(document_key(), "text")
     schema = StructType([texts.schema["key"]]).add("n_shingles", LongType()).add("fingerprint", BinaryType())
@@ -44,19 +48,16 @@ def ranked_shingles(docs: DataFrame, width: int, crowded_from: int = CROWDED_FRO
     buckets = max(shuffle_partitions(spark), ceil(total / SHINGLES_PER_BUCKET))
     shared = (
         docs.select("text")
-        .mapInArrow(
-            partial(_deal, width=width, buckets=buckets, crowded=crowded),
-            "bucket int, fingerprints array<binary>, counts array<int>, shingles array<long>",
-        )
+        # A task that is run again must cut the same chunks, in whatever order its rows arrive.
+        .sortWithinPartitions(F.xxhash64("text"))
+        .mapInArrow(partial(_deal, width=width, buckets=buckets, crowded=crowded), _PARCEL)
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(lambda rows: _rank(rows, buckets, *crowded.value), "fingerprint binary, tokens array<long>")
-        .repartition("fingerprint")
-        .groupBy("fingerprint")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .applyInArrow(lambda parcels: _rank(parcels, buckets, *crowded.value), _PARCEL)
+        .groupBy("chunk")
+        .applyInArrow(_assemble, "fingerprint binary, size long, tokens array<long>")
     )
-    sizes = members.groupBy("fingerprint").agg(F.max("n_shingles").alias("size"))
-    return members.select("key", "n_shingles", "fingerprint"), shared.join(sizes, "fingerprint")
+    return members.select("key", "n_shingles", "fingerprint"), shared
 
 
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -107,55 +108,65 @@ def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
 
 
+def _flat(parcels: pa.Table, name: str) -> pa.Array:
+    return parcels[name].combine_chunks().flatten()
+
+
 def _deal(batches: Iterator[pa.RecordBatch], width: int, buckets: int, crowded: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One row per chunk and bucket: the bucket's shingles, in one run for each set that is new to this task."""
+    """The parcels of each chunk. A set that this task has dealt before is left out."""
     dealt: set[bytes] = set()
-    for chunk in chunks(batches):
+    for number, chunk in enumerate(chunks(batches)):
         sets = {xxhash.xxh3_128_digest(each): each for each in _sets(chunk["text"], width) if len(each)}
         sets = {fingerprint: each for fingerprint, each in sets.items() if fingerprint not in dealt}
         if not sets:
             continue
         dealt.update(sets)
-        shingles = np.concatenate(list(sets.values()))
-        owners = np.repeat(np.arange(len(sets)), [len(each) for each in sets.values()])
+        shingles, sizes = np.concatenate(list(sets.values())), np.fromiter(map(len, sets.values()), np.int32)
+        owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
         salts = np.frombuffer(b"".join(sets), np.int64)[::2]
         bucket = np.where(_is_among(shingles, crowded.value[0]), shingles ^ salts[owners], shingles) % buckets
-        places = bucket * len(sets) + owners
-        runs, counts = np.unique(places, return_counts=True)
-        used, first_runs, runs_used = np.unique(runs // len(sets), return_index=True, return_counts=True)
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+        used, counts = np.unique(bucket, return_counts=True)
+        described = len(sets) * (np.arange(len(used)) == salts[0] % len(used))
         yield pa.record_batch(
             {
                 "bucket": used.astype(np.int32),
-                "fingerprints": lists_of(pa.array(list(sets), pa.binary()).take(runs % len(sets)), runs_used),
-                "counts": lists_of(counts.astype(np.int32), runs_used),
-                "shingles": lists_of(shingles[np.argsort(places)], np.add.reduceat(counts, first_runs)),
+                "chunk": np.full(len(used), TaskContext.get().partitionId() << 32 | number),
+                "owners": lists_of(owners[order], counts),
+                "shingles": lists_of(shingles[order], counts),
+                "fingerprints": lists_of(pa.array(list(sets), pa.binary()), described),
+                "sizes": lists_of(sizes, described),
             }
         )
 
 
-def _rank(rows: pa.Table, buckets: int, crowded: np.ndarray, crowds: np.ndarray) -> pa.Table:
-    """Count the holders of one bucket's shingles, and return each set's tokens for the shared ones."""
-    fingerprints, counts, shingles = (
-        rows[name].combine_chunks().flatten() for name in ("fingerprints", "counts", "shingles")
-    )
-    # Copies that different tasks have read arrive as equal runs.
-    is_new = np.zeros(len(counts), bool)
-    is_new[np.unique(fingerprints.dictionary_encode().indices, return_index=True)[1]] = True
-    shingles = shingles.to_numpy()[np.repeat(is_new, counts)]
-    fingerprints, counts = fingerprints.filter(is_new), counts.to_numpy()[is_new]
-
+def _rank(parcels: pa.Table, buckets: int, crowded: np.ndarray, crowds: np.ndarray) -> pa.Table:
+    """One bucket's parcels with only their shared shingles, each replaced by its token."""
+    shingles = _flat(parcels, "shingles").to_numpy()
     order = np.argsort(shingles)
     shingles = shingles[order]
     repeats = shingles[1:] == shingles[:-1]
     is_shared = np.append(repeats, False) | np.append(False, repeats) | _is_among(shingles, crowded)
     distinct, holders = np.unique(shingles[is_shared], return_counts=True)
 
-    numbers = len(crowded) + np.arange(len(distinct)) * buckets + rows["bucket"][0].as_py()
+    numbers = len(crowded) + np.arange(len(distinct)) * buckets + parcels["bucket"][0].as_py()
     frequency, is_crowded = holders.copy(), _is_among(distinct, crowded)
     numbers[is_crowded] = np.searchsorted(crowded, distinct[is_crowded])
     frequency[is_crowded] = crowds[numbers[is_crowded]]
     tokens = np.zeros(len(shingles), np.int64)
     tokens[order[is_shared]] = np.repeat((2 * np.log2(frequency)).astype(np.int64) << 56 | numbers, holders)
 
-    found = np.diff(np.searchsorted(np.flatnonzero(tokens), offsets_of(counts)))
-    return pa.table({"fingerprint": fingerprints, "tokens": lists_of(tokens[tokens != 0], found)}).filter(found > 0)
+    kept = np.flatnonzero(tokens)
+    counts = np.diff(np.searchsorted(kept, offsets_of(pc.list_value_length(parcels["shingles"]).to_numpy())))
+    shared = {"owners": lists_of(_flat(parcels, "owners").take(kept), counts), "shingles": lists_of(tokens[kept], counts)}
+    is_needed = (counts > 0) | (pc.list_value_length(parcels["sizes"]).to_numpy() > 0)
+    return pa.table({name: shared.get(name, parcels[name]) for name in parcels.column_names}).filter(is_needed)
+
+
+def _assemble(parcels: pa.Table) -> pa.Table:
+    """The sets of one chunk that share any shingle, from the parcels that have come back."""
+    owners, tokens, sizes = (_flat(parcels, name).to_numpy() for name in ("owners", "shingles", "sizes"))
+    counts = np.bincount(owners, minlength=len(sizes))
+    lists = lists_of(tokens[np.lexsort([tokens, owners])], counts)
+    sets = pa.table({"fingerprint": _flat(parcels, "fingerprints"), "size": sizes.astype(np.int64), "tokens": lists})
+    return sets.filter(counts > 0)
