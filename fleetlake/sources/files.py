@@ -2,14 +2,19 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A value that changes whenever a file under the paths is added, removed or rewritten. No file is opened."""
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files under the paths. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-    return str(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()[0])
+    return files.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A value that changes whenever a file under the paths is added, removed or rewritten."""
+    return str(list_files(spark, *paths).agg(F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()[0])
 
 
 class Folder:
@@ -37,6 +42,16 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or [])
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under a relative path."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another relative path, which must be free."""
+        self._files.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -47,14 +62,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, which appears under its name only once it is complete."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self.rename(draft, name)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.sources.files import Folder
+from fleetlake.sources.lookups import may_match, sorted_writer
 from fleetlake.sources.scratch import run_folder
 
 
@@ -26,30 +27,39 @@ class Ledger:
         self._schema = schema
         self._day_column = day_column
 
+    @property
+    def exists(self) -> bool:
+        """Whether an append has ever begun."""
+        return self._folder.exists()
+
     def read(self) -> DataFrame:
         """All rows so far; none if nothing has been appended."""
         return self._scan([self._folder.path] if self._folder.exists() else [])
 
-    def append_batch(self, rows: DataFrame, number: int) -> DataFrame:
-        """Add a stream's micro-batch in a folder of its own, and return it as stored.
+    def append_batch(self, rows: DataFrame, number: int, searched_by: str) -> DataFrame:
+        """Add a stream's micro-batch in a folder of its own, sorted for lookups, and return it as stored.
 
         A batch that is handed over again is stored twice, so this suits readers to whom repeats mean nothing.
         """
         path = f"{self._folder.path}/batch={number}"
-        rows.write.mode("append").parquet(path)
+        sorted_writer(rows, searched_by).mode("append").parquet(path)
         return self._scan([path])
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, nulls counting as equal. A key fixes its row's day.
 
         Repeating the call adds nothing, and completes a call that was cut short. A busy day is spread over
-        several tasks, and a quiet one makes one file.
+        several tasks, and a quiet one makes one file. Only the stored rows of the same days, or else of the same
+        values of the first key, are read.
         """
         if self._folder.exists():
             key = F.struct(*keys)
-            stored = self._read_days(self._days_in(rows)) if self._day_column else self.read()
+            if self._day_column:
+                stored = self._read_days(self._days_in(rows))
+            else:
+                stored = self.read().where(may_match(keys[0], rows.select(keys[0])))
             rows = rows.join(stored.select(key.alias("_stored")), key == F.col("_stored"), "left_anti")
-        writer = rows.write
+        writer = sorted_writer(rows, *keys)
         if self._day_column:
             writer = rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column)
         # Under the default attempt number, this commit would also publish the finished tasks of a killed run.

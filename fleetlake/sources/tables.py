@@ -8,7 +8,7 @@ new numbered folder instead, and counts only once a small commit file is added t
     silver/dim_members/v000003/part-*.parquet                   unfinished, ignored
 
 Nothing is ever deleted, so a reader keeps its version however long it runs. A table has one writer
-at a time.
+at a time. Columns whose names start with an underscore serve the table's upkeep and are hidden from readers.
 """
 
 import json
@@ -22,15 +22,18 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from fleetlake.operators.reshape import union_all
 from fleetlake.sources.files import Folder
+from fleetlake.sources.lookups import may_match, sorted_writer
 from fleetlake.sources.scratch import run_folder
 
 logger = logging.getLogger(__name__)
 
+RETIRED = "_retired"
+
 _COMMIT = "_commit.json"
 
 
 class Versions:
-    """The numbered folders of one table, export or model under a layer's location.
+    """The numbered folders of one table or model under a layer's location.
 
     Without a location, a new one is taken in the cluster's shared folder.
     """
@@ -59,6 +62,11 @@ class Versions:
         """What the writer recorded with the current version, such as the batches that it holds."""
         return self._head["notes"]
 
+    @property
+    def version(self) -> str | None:
+        """The name of the last committed write."""
+        return self._head["live"][-1] if self.exists else None
+
     def live_folders(self) -> list[str]:
         """The folders that make up the current version, oldest first."""
         if not self.exists:
@@ -66,21 +74,23 @@ class Versions:
         return [f"{self.path}/{version}" for version in self._head["live"]]
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the current version, which a retention job may clear."""
-        older = self._taken[: self._taken.index(self._head["live"][0])] if self.exists else []
-        return [f"{self.path}/{version}" for version in older]
+        """The folders from before the last write that are no part of the table, which a retention job may clear."""
+        older = self._taken[: self._taken.index(self._head["live"][-1])] if self.exists else []
+        return [f"{self.path}/{version}" for version in older if version not in self._head["live"]]
 
-    def publish(self, write: Callable[[str], None], *, extend: bool = False, **notes: Any) -> None:
-        """Let ``write`` fill a new folder, then commit it: alone, or with ``extend`` on top of the live ones."""
-        version = f"v{int(self._taken[-1][1:]) + 1 if self._taken else 1:06d}"
+    def publish(self, write: Callable[[str], None], *, keep: int = 0, **notes: Any) -> None:
+        """Let ``write`` fill a new folder, then commit it: alone, or on top of the first ``keep`` live ones."""
+        version = self._next_version()
         self._taken.append(version)
         write(f"{self.path}/{version}")
-        kept = self._head if extend else {"live": [], "notes": {}}
-        head = {"live": [*kept["live"], version], "notes": {**kept["notes"], **notes}}
+        head = {"live": [*self._head["live"][:keep], version], "notes": {**self.notes, **notes} if keep else notes}
         self._folder.write_text(f"{version}/{_COMMIT}", json.dumps(head))
         self._head = head
         logger.info("Committed %s/%s", self.path, version)
 
+    def _next_version(self) -> str:
+        return f"v{int(self._taken[-1][1:]) + 1 if self._taken else 1:06d}"
+
     def _is_committed(self, version: str) -> bool:
         return self._folder.has(f"{version}/{_COMMIT}")
 
@@ -95,20 +105,25 @@ class Table(Versions):
         super().__init__(spark, location, name)
         self._partition_by = list(partition_by)
 
+    @property
+    def origin(self) -> str | None:
+        """The version that last rebuilt the table, as opposed to changing or compacting it."""
+        return self.notes.get("origin", self._taken[0]) if self.exists else None
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
         (folder,) = self.live_folders()
         return self._scan(folder)
 
     def read_initial(self) -> DataFrame:
-        """The rows that the table started with, or those of its oldest whole version that has been kept."""
-        kept = filter(self._is_committed, self._taken)
+        """The rows as of the last rebuild, or those of the oldest whole version that has been kept since."""
+        kept = (version for version in self._taken if version >= self.origin and self._is_committed(version))
         oldest = next(version for version in kept if self._commit_of(version)["live"] == [version])
         return self._scan(f"{self.path}/{oldest}")
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        self.publish(self._writer(rows), **{**notes, "schema": rows.schema.jsonValue()})
+        self.publish(self._writer(rows), **{"origin": self._next_version(), **notes, "schema": rows.schema.jsonValue()})
         return self.read()
 
     def _writer(self, rows: DataFrame) -> Callable[[str], None]:
@@ -125,7 +140,8 @@ class KeyedTable(Table):
     """A table whose rows can also be replaced key by key.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Readers
-    leave out the older rows of those keys. After ``max_upserts`` the table is rewritten in one piece.
+    leave out the older rows of those keys. After ``max_upserts`` the newest and smallest are merged
+    with each other. The whole table is rewritten only once they amount to half of it.
     """
 
     def __init__(
@@ -143,48 +159,64 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The current rows: for each key, those of the last write that named it. Null keys match."""
-        base, *upserts = self.live_folders()
-        if not upserts:
-            return self._scan(base)
-        changes = union_all(
-            self._scan(folder, StructField("_retired", BooleanType())).withColumn("_write", F.lit(number))
-            for number, folder in enumerate(upserts, start=1)
-        )
-        key = F.struct(*self.keys)
-        last_writes = changes.groupBy(key.alias("_key")).agg(F.max("_write").alias("_last_write"))
-        return (
-            self._scan(base)
-            .withColumn("_write", F.lit(0))
-            .unionByName(changes.where(F.isnull("_retired")).drop("_retired"))
-            .join(last_writes, (key == F.col("_key")) & (F.col("_write") < F.col("_last_write")), "left_anti")
-            .drop("_write")
-        )
+        if len(folders := self.live_folders()) == 1:
+            return super().read()
+        return self._last_writes(folders).where(F.isnull(RETIRED)).drop(RETIRED)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the table's whole content, and record the keys for readers that do not know them."""
         return super().replace(rows, **{**notes, "keys": self.keys})
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        key = F.struct(*self.keys)
-        return self.read().join(rows.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
+        """The stored rows whose key occurs in ``rows``, which are computed twice. A few keys read a few pages."""
+        key, near = F.struct(*self.keys), may_match(self.keys[0], rows.select(self.keys[0]))
+        return self.read().where(near).join(rows.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
 
     def upsert(self, rows: DataFrame, retire: DataFrame | None = None, **notes: Any) -> None:
         """In one commit, drop the stored rows of the keys in ``rows`` or ``retire``, and add ``rows``."""
         if not self.exists:
             self.replace(rows, **notes)
             return
-        if retire is not None:
-            rows = union_all([rows, retire.select(*self.keys, F.lit(True).alias("_retired"))])
-        self.publish(self._writer(rows), extend=True, **notes)
+        retired = (rows.limit(0) if retire is None else retire).select(*self.keys, F.lit(True).alias(RETIRED))
+        # The table no longer equals what a refresh makes of any one source.
+        notes = {**notes, "keys": self.keys, "source": None}
+        self.publish(self._writer(union_all([rows, retired])), keep=len(self.live_folders()), **notes)
         if len(self.live_folders()) > self._max_upserts:
-            self.replace(self.read(), **self.notes)
+            self._compact()
+
+    def _compact(self) -> None:
+        """Merge the newest writes, back to the first that is more than twice as large as all after it."""
+        sizes = [self._folder.size(version) for version in self._head["live"]]
+        keep = next((kept for kept in range(len(sizes) - 2, 0, -1) if sizes[kept - 1] > 2 * sum(sizes[kept:])), 0)
+        if keep:
+            self.publish(self._writer(self._last_writes(self.live_folders()[keep:]).hint("rebalance")), keep=keep)
+        else:
+            self.replace(self.read().repartitionByRange(*self.keys), **self.notes)
+
+    def _last_writes(self, folders: Sequence[str]) -> DataFrame:
+        """For each key, the rows of the last of these folders that names it. Those of a retired key say so."""
+        first, *later = (
+            self._scan(folder, StructField(RETIRED, BooleanType())).withColumn("_write", F.lit(number))
+            for number, folder in enumerate(folders)
+        )
+        key = F.struct(*self.keys)
+        last_writes = union_all(later).groupBy(key.alias("_key")).agg(F.max("_write").alias("_last_write"))
+        is_overwritten = (key == F.col("_key")) & (F.col("_write") < F.col("_last_write"))
+        return union_all([first, *later]).join(last_writes, is_overwritten, "left_anti").drop("_write")
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        return super()._writer(rows) if self._partition_by else sorted_writer(rows, *self.keys).parquet
+
+
+def visible(rows: DataFrame) -> DataFrame:
+    """Stored rows without their hidden columns."""
+    return rows.select([name for name in rows.columns if not name.startswith("_")])
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The current rows of a stored table of either kind."""
     table = Table(spark, location, name)
-    return (KeyedTable(spark, location, name, table.notes["keys"]) if "keys" in table.notes else table).read()
+    return visible((KeyedTable(spark, location, name, table.notes["keys"]) if "keys" in table.notes else table).read())
 
 
 def is_stored(spark: SparkSession, location: str | None, name: str) -> bool:

@@ -3,7 +3,8 @@
 Deadlines are judged by the log's own clock, its greatest load time so far, which is committed with each
 batch. A late row can overturn any earlier verdict, so the history that a verdict rests on is kept in a
 table rather than in per-key state, where one busy plate would have to fit in memory. A batch reads that
-history only as far back as its own oldest row; the stored verdicts stand in for everything before.
+history only for its own plates and as far back as its own oldest row; the stored verdicts stand in for
+everything before. The other plates' verdicts are looked at only when the clock has moved.
 """
 
 from functools import partial
@@ -20,6 +21,7 @@ from fleetlake.operators.timelines import as_of_join, state_runs
 from fleetlake.session import run_together
 from fleetlake.sources.extracts import LOAD_TIME, Contracts, FleetLog
 from fleetlake.sources.ledger import Ledger
+from fleetlake.sources.lookups import may_match
 from fleetlake.sources.scratch import cached, run_folder
 from fleetlake.sources.tables import KeyedTable
 from fleetlake.streaming.runner import run_stream
@@ -61,18 +63,20 @@ def _outcomes(events: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def _earlier_events(events: DataFrame, outcomes: DataFrame, history: DataFrame, now: Column) -> DataFrame:
+def _earlier_events(events: DataFrame, outcomes: DataFrame, history: DataFrame, now: Column, moved: bool) -> DataFrame:
     """What new events have to be weighed against.
 
     That is the events behind the verdicts of their plates and of the contracts whose time has run out, and the
     earlier dispatches that are close enough in time to serve a new contract.
     """
     plates = events.select("placa").distinct()
-    overdue = outcomes.where((F.col("outcome") == "open") & (_dispatch_deadline() < now))
-    reopened = lookup_join(outcomes, plates, "placa", "left_semi").unionByName(overdue)
+    own = may_match("placa", plates)
+    overdue = outcomes.where(F.lit(moved) & (F.col("outcome") == "open") & (_dispatch_deadline() < now))
+    reopened = lookup_join(outcomes.where(own), plates, "placa", "left_semi").unionByName(overdue)
     grounds = labelled("kind", LOAD_TIME, {"contract": "opened_at", "dispatch": "dispatched_at"})
     first, last = map(_as_time, _time_span(events.where("kind = 'contract'")))
-    near = history.where("kind = 'dispatch'").where(F.col(LOAD_TIME).between(first, hours_after(last, DISPATCH_HOURS)))
+    in_reach = F.col(LOAD_TIME).between(first, hours_after(last, DISPATCH_HOURS))
+    near = history.where(own & in_reach & (F.col("kind") == "dispatch"))
     return reopened.select("placa", "cpf", grounds).unionByName(lookup_join(near, plates, "placa", "left_semi"))
 
 
@@ -84,14 +88,15 @@ def update_outcomes(outcomes: KeyedTable, history: Ledger, batch: DataFrame, num
     (_, newest), events = run_together(
         outcomes.spark,
         lambda: _time_span(batch.where("kind != 'contract'")),
-        lambda: history.append_batch(batch.where("kind != 'tick'"), number),
+        lambda: history.append_batch(batch.where("kind != 'tick'"), number, "placa"),
     )
     clock = _advanced_clock(outcomes, newest)
     now = _as_time(clock)
     if not outcomes.exists:
         outcomes.replace(_outcomes(events, now), clock=clock)
         return
-    with cached(_earlier_events(events, outcomes.read(), history.read(), now)) as earlier:
+    moved = clock != outcomes.notes["clock"]
+    with cached(_earlier_events(events, outcomes.read(), history.read(), now, moved)) as earlier:
         outcomes.upsert(_outcomes(events.unionByName(earlier), now), clock=clock)
 
 
@@ -154,24 +159,28 @@ def update_waits(waits: KeyedTable, history: Ledger, batch: DataFrame, number: i
     A plate is replayed from its earliest new row, after the start of any wait that was under way by then.
     Its stored waits from there on are retired, so a late row can also withdraw an alert.
     """
-    batch = history.append_batch(batch, number)
+    batch = history.append_batch(batch, number, "plate")
     oldest, newest = _time_span(batch)
     clock = _advanced_clock(waits, newest)
     is_stalled = F.col("due_at") < F.coalesce("resolved_at", _as_time(clock))
     recent = history.read().where(is_filled("plate") & (F.col(LOAD_TIME) >= _as_time(oldest)))
+    if waits.exists:
+        recent = recent.where(may_match("plate", batch.select("plate")))
     sizes = recent.select(F.col("plate").alias("placa"), LOAD_TIME)
     if not waits.exists:
         waits.replace(_waits(_moments(recent), sizes).withColumn("stalled", is_stalled), clock=clock)
         return
     stored = waits.read()
     starts = batch.groupBy(F.col("plate").alias("placa")).agg(F.min(LOAD_TIME).alias("replay_from"))
-    reopened = lookup_join(stored, starts, "placa", "inner").where("resolved_at IS NULL OR resolved_at >= replay_from")
+    own = stored.where(may_match("placa", batch.select("plate")))
+    reopened = lookup_join(own, starts, "placa", "inner").where("resolved_at IS NULL OR resolved_at >= replay_from")
     under_way = reopened.where("waiting_since < replay_from").select(
         "placa", F.col("waiting_since").alias(LOAD_TIME), "nome_instalador", F.lit(True).alias("waiting")
     )
     replayed = lookup_join(recent, starts.withColumnRenamed("placa", "plate"), "plate", "inner")
     moments = _moments(replayed.where(F.col(LOAD_TIME) >= F.col("replay_from"))).unionByName(under_way)
-    newly_due = lookup_join(stored.where(is_stalled & ~F.col("stalled")), starts, "placa", "left_anti")
+    has_come_due = F.lit(clock != waits.notes["clock"]) & is_stalled & ~F.col("stalled")
+    newly_due = lookup_join(stored.where(has_come_due), starts, "placa", "left_anti")
     changed = union_all([_waits(moments, sizes), newly_due]).withColumn("stalled", is_stalled)
     waits.upsert(changed, retire=reopened, clock=clock)
 

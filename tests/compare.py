@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlake.sources.extracts import RAW_TABLES, DeliveredLines
 
@@ -71,3 +72,25 @@ def assert_matches_sql(result: DataFrame, sql: str, bronze_dir: str) -> list[tup
         rows = rows_of(result)
         assert_same_rows(rows, expected.fetchall())
     return rows
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame, and count the rows that its scans took from files."""
+
+    def count(node) -> int:
+        if node.nodeName().startswith("Scan "):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        return sum(count(node.children().apply(number)) for number in range(node.children().size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that its busiest task makes."""
+    counts = frame.select(F.spark_partition_id(), F.hash("*")).toArrow()[0].value_counts().field("counts").to_pylist()
+    return max(counts) / sum(counts)

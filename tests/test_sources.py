@@ -15,7 +15,7 @@ from fleetlake.sources.extracts import Contracts, FleetLog, Installers, SchemaEr
 from fleetlake.sources.ledger import Ledger
 from fleetlake.sources.scratch import materialize, shared_folder
 from fleetlake.sources.tables import KeyedTable, Table, read_table
-from tests.compare import assert_same_rows, by_key, rows_of
+from tests.compare import assert_same_rows, by_key, rows_of, rows_scanned
 from tests.made_up import at, contract, write_tables
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -111,6 +111,22 @@ def test_upserts_replace_and_retire_keys_through_a_compaction(spark, tmp_path, p
     assert by_key(table().read_initial(), "key", "value") == {None: 2, "a": 4}
 
 
+def test_small_batches_neither_rewrite_nor_read_a_large_table(spark, tmp_path):
+    def numbered(start: int, end: int, value: int):
+        return spark.range(start, end, numPartitions=1).select(F.md5(F.col("id").cast("string")), F.lit(value)).toDF(*"kv")
+
+    table = KeyedTable(spark, str(tmp_path), "t", ["k"])
+    table.replace(numbered(0, 50_000, 0))
+    for number in range(20):
+        table.upsert(numbered(number, number + 1, 1), retire=numbered(100, 101, 0) if number == 2 else None)
+    assert table.live_folders()[0].endswith("v000001") and len(table.live_folders()) <= 8
+    assert by_key(table.read().groupBy("v").count(), "v", "count") == {0: 49_979, 1: 20}
+    assert spark.read.parquet(f"{tmp_path}/t/v*").count() < 50_100
+    found = table.matching(numbered(30_000, 30_001, 0))
+    assert rows_scanned(found) < 2_100 and found.count() == 1
+    assert not set(table.superseded_folders()) & set(table.live_folders())
+
+
 def test_a_ledger_takes_each_key_once(spark, tmp_path):
     first = pairs(spark, ("a", 1), (None, 1))
     ledger = Ledger(spark, str(tmp_path), "t", first.schema)
