@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, TimestampType
+from pyspark.sql.types import IntegerType, StructType, TimestampType
 
 from fleetlake.functions.measures import total
 from fleetlake.functions.parsing import parse_stamp, parse_year
@@ -32,9 +32,11 @@ from fleetlake.sources.extracts import (
     FleetLog,
     Installers,
 )
+from fleetlake.sources.intake import Intake
 from fleetlake.sources.ledger import Ledger
-from fleetlake.sources.scratch import cached
-from fleetlake.sources.tables import Table
+from fleetlake.sources.lookups import may_match
+from fleetlake.sources.scratch import cached, materialize
+from fleetlake.sources.tables import KeyedTable, Table
 
 REASONS = ("header", "format", "type")
 
@@ -94,54 +96,69 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", _split("texto")).withColumn("reason", reason)
 
 
-def load_deliveries(delivered: DeliveredLines, raw: type[Extract], bronze_dir: str | None = None) -> DataFrame:
+def touched_files(intake: Intake) -> DeliveredLines:
+    """All lines of the delivered files that have a newly landed one. A line is judged with its file's header."""
+    if intake.new is intake.all:
+        return intake.all
+    file = F.struct("id_arquivo", "origem").alias("file")
+    touched = materialize(intake.new.rows.select(file).distinct())
+    near = intake.all.rows.where(may_match("id_arquivo", touched.select("file.id_arquivo")))
+    return DeliveredLines(lookup_join(near.select("*", file), touched, "file", "left_semi").drop("file"))
+
+
+def load_deliveries(spark: SparkSession, landing_dir: str, raw: type[Extract], bronze_dir: str | None) -> DataFrame:
     """Append one table's accepted records to bronze, and its other data lines to quarantine.
 
-    Both remember the file and line that a row came from, so loading the same files again adds
-    nothing. Returns the bronze table.
+    Only files with newly landed lines are read. Both tables remember the file and line that a row
+    came from, so loading the same lines again adds nothing. Returns the bronze table.
     """
-    spark, key = delivered.rows.sparkSession, delivered.line_key
-    lines = distinct_lines(delivered.where(F.col("origem") == raw.name)).where("num_linha > 1")
+    key = DeliveredLines.line_key
+    table = Ledger(spark, bronze_dir, raw.name, StructType([*DeliveredLines.schema[: len(key)], *raw.schema]))
+    record = Table(spark, bronze_dir, f"{raw.name}_intake")
+    intake = Intake(spark, DeliveredLines, landing_dir, record, raw.name if table.exists else None)
+    lines = distinct_lines(touched_files(intake).where(F.col("origem") == raw.name)).where("num_linha > 1")
     rejected_text = F.when(F.isnotnull("reason"), F.col("texto")).alias("texto")
     judged = judge_lines(lines).select(*key, "reason", rejected_text, "fields")
     records = judged.where(F.isnull("reason")).select(*key, *(value.alias(name) for name, value in _typed(raw).items()))
     rejects = judged.where(F.isnotnull("reason")).drop("fields")
-    table = Ledger(spark, bronze_dir, raw.name, records.schema)
     quarantine = Ledger(spark, bronze_dir, f"{raw.name}_quarantine", rejects.schema)
     with cached(judged):
         run_together(spark, lambda: table.append_new(records, key), lambda: quarantine.append_new(rejects, key))
+    intake.commit(raw.name)
     return table.read()
 
 
 def bronze_load_members(spark: SparkSession, landing_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Load the delivered contract files into bronze, setting bad files and lines aside."""
-    return load_deliveries(DeliveredLines.read(spark, landing_dir), Contracts, bronze_dir)
+    return load_deliveries(spark, landing_dir, Contracts, bronze_dir)
 
 
 def bronze_load_fleet_log(spark: SparkSession, landing_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Load the delivered logistics files into bronze, setting bad files and lines aside."""
-    return load_deliveries(DeliveredLines.read(spark, landing_dir), FleetLog, bronze_dir)
+    return load_deliveries(spark, landing_dir, FleetLog, bronze_dir)
 
 
 def bronze_load_installers(spark: SparkSession, landing_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Load the delivered installer lists into bronze, setting bad files and lines aside."""
-    return load_deliveries(DeliveredLines.read(spark, landing_dir), Installers, bronze_dir)
+    return load_deliveries(spark, landing_dir, Installers, bronze_dir)
 
 
 def bronze_load_brand_keywords(spark: SparkSession, landing_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Load the delivered keyword dictionaries into bronze, setting bad files and lines aside."""
-    return load_deliveries(DeliveredLines.read(spark, landing_dir), BrandKeywords, bronze_dir)
+    return load_deliveries(spark, landing_dir, BrandKeywords, bronze_dir)
 
 
 def bronze_load_manifest(spark: SparkSession, landing_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Account for every delivered file: its header, and its lines resent, rejected and accepted.
 
     One row per file and target table. Each data line counts once, as accepted or under its reason, so a
-    sender can be told exactly what was lost.
+    sender can be told exactly what was lost. Only files with newly landed lines are counted again.
     """
+    table = KeyedTable(spark, bronze_dir, "load_manifest", ["id_arquivo", "origem"])
+    intake = Intake(spark, DeliveredLines, landing_dir, Table(spark, bronze_dir, f"{table.name}_intake"), table.origin)
     is_data = F.col("num_linha") > 1
     manifest = (
-        judge_lines(distinct_lines(DeliveredLines.read(spark, landing_dir)))
+        judge_lines(distinct_lines(touched_files(intake)))
         .groupBy("id_arquivo", "origem", "header_ok")
         .agg(
             total(F.col("copies") - 1).alias("resent_lines"),
@@ -150,14 +167,16 @@ def bronze_load_manifest(spark: SparkSession, landing_dir: str, bronze_dir: str
             F.count_if(is_data & F.isnull("reason")).alias("accepted"),
         )
     )
-    return Table(spark, bronze_dir, "load_manifest").replace(manifest)
+    table.upsert(manifest)
+    intake.commit(table.origin)
+    return table.read()
 
 
 def run_bronze_loads(spark: SparkSession, landing_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Load the delivered files of all four raw tables, store the manifest, and count the rows of each table."""
 
     def load(raw: type[Extract]) -> DataFrame:
-        stored = load_deliveries(DeliveredLines.read(spark, landing_dir), raw, bronze_dir)
+        stored = load_deliveries(spark, landing_dir, raw, bronze_dir)
         return stored.agg(F.lit(raw.name).alias("table_name"), F.count("*").alias("row_count"))
 
     loads = (partial(load, raw) for raw in RAW_TABLES)

@@ -14,13 +14,16 @@ def number_lines(spark: SparkSession, files_dir: str) -> DeliveredLines:
 
     A large file is read in blocks by many tasks. A line's number is its place in its block plus the lines of
     the blocks before it. A file's id comes from its name and content, so a file that is sent again keeps its
-    id and a corrected one gets another.
+    id and a corrected one gets another. Lines end in LF or CR LF, and a file's byte order mark is dropped.
     """
-    path = F.split("_metadata.file_path", "/")
-    block = F.struct(F.element_at(path, -2).alias("origem"), "_metadata.file_name", "_metadata.file_block_start")
+    path = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
+    names = (F.element_at(path, place).alias(name) for place, name in ((-2, "origem"), (-1, "file_name")))
+    text = spark.read.text(files_dir, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
     lines = materialize(
-        spark.read.text(f"{files_dir}/*/*.csv").select(
-            block.alias("block"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("texto")
+        text.select(
+            F.struct(*names, "_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r\z", "").alias("texto"),
         )
     )
     file = Window.partitionBy("block.origem", "block.file_name")
@@ -38,15 +41,16 @@ def number_lines(spark: SparkSession, files_dir: str) -> DeliveredLines:
         )
     )
     numbered = lookup_join(lines, blocks, "block", "inner").withColumn("num_linha", F.col("place") + F.col("shift"))
-    return DeliveredLines(numbered.select("id_arquivo", "num_linha", "block.origem", "texto"))
+    return DeliveredLines(numbered.select("id_arquivo", "num_linha", "block.origem", "texto", "block.file_name"))
 
 
 def land_files(spark: SparkSession, files_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Add the lines of newly delivered CSV files to the landing table, and count what it holds per raw table.
+    """Add the lines of newly delivered CSV files to the landing table, and return all that it holds.
 
-    The files lie in one folder per raw table, such as ``base_frota/2025-06-01.csv``.
+    The files lie in one folder per raw table, such as ``base_frota/2025-06-01.csv``. Landing them again adds
+    nothing.
     """
-    landing = Ledger(spark, landing_dir, DeliveredLines.name, DeliveredLines.schema)
-    landing.append_new(number_lines(spark, files_dir).rows, DeliveredLines.line_key)
-    files = F.count_if(F.col("num_linha") == 1)
-    return landing.read().groupBy("origem").agg(files.alias("files"), F.count("*").alias("lines"))
+    lines = number_lines(spark, files_dir).rows
+    landing = Ledger(spark, landing_dir, DeliveredLines.name, lines.schema)
+    landing.append_new(lines, DeliveredLines.line_key)
+    return landing.read().select("origem", "file_name", "num_linha", "texto", "id_arquivo")

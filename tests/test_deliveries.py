@@ -1,13 +1,20 @@
 """From delivered CSV files to the raw tables. The lines are made up, and some broken on purpose."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlake.bronze.deliveries import bronze_load_brand_keywords, bronze_load_installers, bronze_load_manifest
+from fleetlake.bronze.deliveries import (
+    bronze_load_brand_keywords,
+    bronze_load_installers,
+    bronze_load_manifest,
+    touched_files,
+)
 from fleetlake.bronze.landing import land_files, number_lines
 from fleetlake.silver.dimensions import dim_installers
-from fleetlake.sources.extracts import Installers
-from fleetlake.sources.tables import read_table
-from tests.compare import assert_same_rows, by_key, rows_of
+from fleetlake.sources.extracts import DeliveredLines, Installers
+from fleetlake.sources.intake import Intake
+from fleetlake.sources.tables import Table, read_table
+from tests.compare import assert_same_rows, by_key, rows_of, rows_scanned
 from tests.made_up import delivered_file, write_tables
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -42,7 +49,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (tmp_path / "ref_marcas").mkdir()
     for name, size in {"long": 900, "short": 5, "tiny": 1}.items():
         (tmp_path / "ref_marcas" / f"{name}.csv").write_text("".join(f"{name},{n}\r\n" for n in range(1, size + 1)))
-    lines = rows_of(number_lines(session, str(tmp_path)).rows)
+    lines = rows_of(number_lines(session, str(tmp_path)).rows.drop("file_name"))
     assert len(lines) == 906 and all(text.endswith(f",{number}") for _, number, _, text in lines)
     assert len({(file, table, text.split(",")[0]) for file, _, table, text in lines}) == 3
 
@@ -55,10 +62,35 @@ def test_files_flow_through_landing_and_bronze_into_a_dimension(spark, tmp_path)
         line = f'Oficina Um,Vila Sul,SC,,SIM,NÃO,"{price}",,SIM,{day} 00:00:00 UTC'
         content = f"{','.join(Installers.schema.names)}\n{line}\n"
         (tmp_path / "files" / "instaladores" / "list.csv").write_text(content, encoding="utf-8")
-        return rows_of(land_files(spark, files, landing))
+        landed = land_files(spark, files, landing)
+        return rows_of(landed.groupBy("origem").agg(F.count_distinct("id_arquivo"), F.count("*")))
 
     assert deliver("R$ 80,00", "2025-01-01") == [("instaladores", 1, 2)]
     assert deliver("R$ 80,00", "2025-01-01") == [("instaladores", 1, 2)]
     assert deliver("R$ 95,00", "2025-02-01") == [("instaladores", 2, 4)]
     bronze_load_installers(spark, landing, bronze)
     assert by_key(dim_installers(spark, bronze), "nome_instalador", "preco_padrao") == {"OFICINA UM": 95}
+
+
+def test_files_keep_their_names_and_every_line(spark, tmp_path):
+    (tmp_path / "ref_marcas").mkdir()
+    (tmp_path / "ref_marcas" / "março 100%+1.CSV").write_bytes('\ufeff\ufeffa\r\n\n"b\nc"\rd\nlast'.encode())
+    (tmp_path / "ref_marcas" / "notes.txt").write_text("no delivery")
+    lines = enumerate(["\ufeffa", "", '"b', 'c"\rd', "last"], start=1)
+    expected = [("ref_marcas", "março 100%+1.CSV", *line) for line in lines]
+    assert_same_rows(rows_of(land_files(spark, str(tmp_path)).drop("id_arquivo")), expected)
+
+
+def test_a_new_file_reads_no_earlier_line_and_late_lines_and_headers_load(spark, tmp_path):
+    large = delivered_file(1, "ref_marcas", HEADER, *(f"K{number},A" for number in range(50_000)))
+    late_line, late_header = (delivered_file(number, "ref_marcas", HEADER, "a,b", "c,d") for number in (2, 3))
+    landing, bronze = write_tables(tmp_path / "landing", lines=large), f"{tmp_path}/bronze"
+    write_tables(landing, lines=late_line[:2] + late_header[1:])
+    assert bronze_load_brand_keywords(spark, landing, bronze).count() == 50_001
+    bronze_load_manifest(spark, landing, bronze)
+
+    write_tables(landing, lines=[late_line[2], late_header[0], *delivered_file(4, "ref_marcas", HEADER, "e,f")])
+    intake = Intake(spark, DeliveredLines, landing, Table(spark, bronze, "ref_marcas_intake"), "ref_marcas")
+    assert rows_scanned(touched_files(intake).rows) == 8 + 3
+    assert bronze_load_brand_keywords(spark, landing, bronze).count() == 50_005
+    assert by_key(bronze_load_manifest(spark, landing, bronze), "id_arquivo", "accepted") == {1: 50_000, 2: 2, 3: 2, 4: 1}
