@@ -1,10 +1,9 @@
 """Merging batches of raw rows into the stored member and tracker dimensions.
 
-Each stored row keeps ``source_row``, the raw columns that made it the latest. A batch can therefore be
-weighed against the table without reading earlier raw rows, in any order and any number of times.
+Each stored row keeps, in a hidden column, the raw columns that made it the latest. A batch can
+therefore be weighed against the table without reading earlier raw rows, in any order and any number of times.
 """
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -14,59 +13,69 @@ from pyspark.sql import functions as F
 from fleetlake.functions.dates import utc_day
 from fleetlake.operators.changes import with_change
 from fleetlake.operators.latest import latest_by
-from fleetlake.silver.dimensions import MEMBER_DETAILS, build_devices, build_members
+from fleetlake.silver.dimensions import PROCESSED_AT, SOURCE_ROW, build_devices, build_members
 from fleetlake.sources.extracts import LOAD_TIME, Contracts, Extract, FleetLog
-from fleetlake.sources.tables import KeyedTable
+from fleetlake.sources.intake import Intake
+from fleetlake.sources.scratch import materialize
+from fleetlake.sources.tables import KeyedTable, Table
 
-_SOURCE_ROW = "source_row"
+# Labels spare a resumed run its finished batches. Forgetting one only repeats work.
+_REMEMBERED_BATCHES = 1_000
 _FIRST_SEEN = "data_primeira_aparicao"
 
 
 class Batch(NamedTuple):
-    """The raw rows of one period. The label changes if the period gains rows, so that it is merged again."""
+    """The raw rows of one period. The label holds a digest of them, so other rows never pass for merged ones."""
 
     label: str
     rows: Extract
 
 
+def _digest(extract: Extract) -> Column:
+    """A sum of row hashes. Spark's hash skips nulls, so their places are hashed too."""
+    return F.sum(F.xxhash64(*extract.schema.names, *map(F.isnull, extract.schema.names)).cast("decimal(20,0)"))
+
+
+def one_batch(extract: Extract) -> Batch:
+    """All the rows as a single batch, even if there are none."""
+    return Batch(f"all: {extract.rows.agg(_digest(extract)).first()[0]}", extract)
+
+
 def batches_of(extract: Extract, period: str) -> list[Batch]:
     """One batch per ``month`` or ``year`` of load time, oldest first."""
-    micros = F.unix_micros(LOAD_TIME)
-    periods = extract.rows.groupBy(F.trunc(utc_day(LOAD_TIME), period)).agg(F.count("*"), F.min(micros), F.max(micros))
+    micros, digest = F.unix_micros(LOAD_TIME), _digest(extract)
+    periods = extract.rows.groupBy(F.trunc(utc_day(LOAD_TIME), period)).agg(digest, F.min(micros), F.max(micros))
 
     def between(first: int, last: int) -> Column:
         return F.col(LOAD_TIME).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
 
     return [
-        Batch(f"{start}: {rows} rows", extract.where(between(first, last)))
-        for start, rows, first, last in sorted(periods.collect())
+        Batch(f"{start}: {content}", extract.where(between(first, last)))
+        for start, content, first, last in sorted(periods.collect())
     ]
 
 
-def _merge(table: KeyedTable, label: str, build: Callable[[], DataFrame], **aggregates: Column) -> None:
+def _merge(table: KeyedTable, label: str, rows: DataFrame, **aggregates: Column) -> None:
     """Upsert the later of each key's stored and new row. The label is committed with the rows."""
     merged = table.notes.get("batches", [])
     if label in merged:
         return
-    rows = build()
     if table.exists:
-        carried = [name for name in rows.columns if name not in (*table.keys, _SOURCE_ROW, *aggregates)]
-        rivals = table.matching(rows).unionByName(rows)
-        rows = latest_by(rivals, table.keys, [_SOURCE_ROW, *carried], **aggregates).select(rows.columns)
-    table.upsert(rows, batches=[*merged, label])
+        rows = materialize(rows)
+        carried = [name for name in rows.columns if name not in (*table.keys, SOURCE_ROW, *aggregates)]
+        rivals = table.matching(rows).drop(PROCESSED_AT).unionByName(rows)
+        rows = latest_by(rivals, table.keys, [SOURCE_ROW, *carried], **aggregates).select(rows.columns)
+    table.upsert(rows.withColumn(PROCESSED_AT, F.current_timestamp()), batches=[*merged[-_REMEMBERED_BATCHES:], label])
 
 
 def merge_members(table: KeyedTable, batch: Batch) -> None:
     """Merge contract rows into a member table keyed on ``cpf``."""
-    source_row = F.max(F.struct(*Contracts.order(*MEMBER_DETAILS)))
-    _merge(table, batch.label, lambda: build_members(batch.rows, source_row=source_row))
+    _merge(table, batch.label, build_members(batch.rows, mergeable=True))
 
 
 def merge_devices(table: KeyedTable, batch: Batch) -> None:
     """Merge log rows into a tracker table keyed on ``imei``. A first sighting only ever moves back."""
-    source_row = F.max(F.struct(*FleetLog.order("empresa")))
-    first_seen = {_FIRST_SEEN: F.min(_FIRST_SEEN)}
-    _merge(table, batch.label, lambda: build_devices(batch.rows, source_row=source_row), **first_seen)
+    _merge(table, batch.label, build_devices(batch.rows, mergeable=True), **{_FIRST_SEEN: F.min(_FIRST_SEEN)})
 
 
 def dim_members_upsert(
@@ -75,17 +84,18 @@ def dim_members_upsert(
     silver_dir: str | None = None,
     cutoff: datetime = datetime(2025, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Keep the member dimension current by merging each month's loads into it.
+    """Keep the stored member dimension current by merging new raw files into it, a month of loads at a time.
 
-    The table starts from the rows loaded before ``cutoff``. A stopped run resumes with the first month
-    that the table lacks. Returns the members, each marked with its ``change`` since the start.
+    A dimension that does not exist yet starts from the rows loaded before ``cutoff``. After that, rows of any
+    age are merged. A stopped run resumes with the first month that the table lacks. Returns the members, each
+    marked with its ``change`` since the table was last built whole.
     """
-    contracts = Contracts.read(spark, bronze_dir)
-    table = KeyedTable(spark, silver_dir, "dim_members_merged", ["cpf"])
-    merge_members(table, Batch(f"before {cutoff}", contracts.loaded(before=cutoff)))
-    for batch in batches_of(contracts.loaded(since=cutoff), "month"):
+    table = KeyedTable(spark, silver_dir, "dim_members", ["cpf"])
+    intake = Intake(spark, Contracts, bronze_dir, Table(spark, silver_dir, f"{table.name}_intake"), table.origin)
+    for batch in (one_batch(intake.new.loaded(before=cutoff)), *batches_of(intake.new.loaded(since=cutoff), "month")):
         merge_members(table, batch)
-    return with_change(table.read().drop(_SOURCE_ROW), table.read_initial().drop(_SOURCE_ROW), "cpf")
+    intake.commit(table.origin)
+    return with_change(*(rows.drop(SOURCE_ROW, PROCESSED_AT) for rows in (table.read(), table.read_initial())), "cpf")
 
 
 def dim_devices_backfill(
@@ -94,15 +104,17 @@ def dim_devices_backfill(
     silver_dir: str | None = None,
     cutoff: datetime = datetime(2025, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Merge an archive of older log rows into the tracker inventory, a year at a time, newest first.
+    """Merge an archive of older log rows into the stored tracker inventory, a year at a time, newest first.
 
-    The table starts from the rows loaded since ``cutoff``. A stopped run resumes with the first year
-    that the table lacks. Returns the trackers, each marked with its ``change`` since the start.
+    An inventory that does not exist yet starts from the rows loaded since ``cutoff``. After that, new raw files
+    are merged whatever their age. A stopped run resumes with the first year that the table lacks. Returns the
+    trackers, each marked with its ``change`` since the table was last built whole.
     """
-    log = FleetLog.read(spark, bronze_dir)
-    table = KeyedTable(spark, silver_dir, "dim_devices_merged", ["imei"])
-    merge_devices(table, Batch(f"since {cutoff}", log.loaded(since=cutoff)))
-    for batch in reversed(batches_of(log.loaded(before=cutoff), "year")):
+    table = KeyedTable(spark, silver_dir, "dim_devices", ["imei"])
+    intake = Intake(spark, FleetLog, bronze_dir, Table(spark, silver_dir, f"{table.name}_intake"), table.origin)
+    years = batches_of(intake.new.loaded(before=cutoff), "year")
+    for batch in (one_batch(intake.new.loaded(since=cutoff)), *reversed(years)):
         merge_devices(table, batch)
+    intake.commit(table.origin)
     start = table.read_initial().select("imei", _FIRST_SEEN)
-    return with_change(table.read().drop(_SOURCE_ROW), start, "imei", changed="backdated")
+    return with_change(table.read().drop(SOURCE_ROW, PROCESSED_AT), start, "imei", changed="backdated")

@@ -1,50 +1,43 @@
-"""Bringing the per-plate fact up to date with new loads, without reading earlier contract or log rows.
+"""Bringing the per-plate fact up to date with new loads, without reading earlier raw rows.
 
-The fact holds all that it takes from a contract, but not all that it takes from an order: an order can come
-before its contract, or name an installer who is listed only later. So each plate's current order is kept in
-a second table beside it.
+The fact does not hold all that it is made from: an order can come before its contract, or name an installer
+who is listed only later, and a load can be older than one already merged. So the latest raw row of each plate
+and installer is kept beside it.
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlake.operators.changes import with_change
 from fleetlake.operators.joins import lookup_join
-from fleetlake.operators.latest import first_by
-from fleetlake.operators.reshape import union_all
-from fleetlake.silver.facts import PLATE_CONTRACT_COLUMNS, join_by_plate, plate_contracts, plate_orders
-from fleetlake.sources.extracts import Contracts, FleetLog, Installers
-from fleetlake.sources.scratch import materialize
-from fleetlake.sources.tables import KeyedTable
+from fleetlake.session import run_together
+from fleetlake.silver.facts import PLATE_FACT, build_installations_by_plate, store_by_plate
+from fleetlake.sources.current_rows import CurrentRows
+from fleetlake.sources.extracts import Contracts, Extract, FleetLog, Installers
+from fleetlake.sources.intake import Intake
+from fleetlake.sources.scratch import materialize, run_folder
+from fleetlake.sources.tables import KeyedTable, Table
 
 
-def affected_plates(orders: DataFrame, contracts: Contracts, log: FleetLog, installers: Installers) -> DataFrame:
-    """The plates that new rows can change: their own, and those whose order names a newly listed installer."""
-    relisted = installers.select("nome_instalador").distinct()
-    repriced = lookup_join(orders.select("placa", "nome_instalador"), relisted, "nome_instalador", "left_semi")
-    return union_all(rows.select("placa") for rows in (contracts, log, repriced)).distinct()
+def merge_loads(facts: KeyedTable, silver_dir: str, *loads: Extract) -> None:
+    """Merge new contract, log and installer rows, and write the fact rows that they change.
 
-
-def merge_loads(
-    facts: KeyedTable, orders: KeyedTable, contracts: Contracts, log: FleetLog, installers: Installers, since: datetime
-) -> None:
-    """Recompute the plates affected by the rows loaded ``since``. The tables hold all earlier loads.
-
-    The fact changes in a single commit, after the orders. A merge that stops in between is simply run again.
+    Those are among their own plates and the plates whose order names a newly listed installer. The fact
+    changes in a single commit, after the raw rows beside it. A merge that stops in between is simply run again.
     """
-    contracts, log = contracts.loaded(since=since), log.loaded(since=since)
-    orders.upsert(plate_orders(log))
-    plates = materialize(affected_plates(orders.read(), contracts, log, installers.loaded(since=since)))
-    versions = union_all(
-        [
-            facts.matching(plates).select(*PLATE_CONTRACT_COLUMNS, F.lit(False).alias("is_new")),
-            plate_contracts(contracts).withColumn("is_new", F.lit(True)),
-        ]
-    )
-    current = first_by(versions, ["placa"], [F.desc("is_new")])
-    facts.upsert(join_by_plate(current, orders.matching(plates), installers))
+    contracts, orders, installers = tables = [CurrentRows(facts.spark, silver_dir, type(load)) for load in loads]
+    signed, logged, listed = run_together(facts.spark, *(partial(t.merge, load) for t, load in zip(tables, loads)))
+    plates = signed.union(logged)
+    if not listed.isEmpty():
+        named = orders.read().select("placa", "nome_instalador").toDF("placa", "key")
+        plates = plates.union(lookup_join(named, listed, "key", "left_semi").select("placa"))
+    plates = materialize(plates.toDF("placa").distinct())
+    rows = build_installations_by_plate(contracts.read(plates), orders.read(plates), installers.read())
+    changed = materialize(rows.subtract(facts.matching(plates)))
+    if not changed.isEmpty():
+        facts.upsert(changed)
 
 
 def fct_incremental_merge(
@@ -53,18 +46,21 @@ def fct_incremental_merge(
     silver_dir: str | None = None,
     cutoff: datetime = datetime(2025, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Merge the loads since ``cutoff`` into the stored per-plate fact, touching only the plates they affect.
+    """Merge new raw files into the stored per-plate fact, touching only the plates they affect.
 
-    A table that does not exist yet starts from the earlier loads. In later runs, ``cutoff`` may be any time
-    up to that of the oldest row not merged yet. Returns the fact, each row marked with its ``change`` since the
-    start.
+    A table that does not exist yet starts from the loads before ``cutoff``. After that, loads may come in any
+    order, again, or in a folder of their own. Returns the fact, each row marked with its ``change`` since the
+    table was last built whole.
     """
-    contracts, log, installers = (raw.read(spark, bronze_dir) for raw in (Contracts, FleetLog, Installers))
-    facts = KeyedTable(spark, silver_dir, "fct_installations_merged", ["placa"])
-    orders = KeyedTable(spark, silver_dir, "fct_installations_merged_orders", ["placa"])
-    if not facts.exists:
-        earlier_orders = orders.replace(plate_orders(log.loaded(before=cutoff)))
-        earlier_contracts = plate_contracts(contracts.loaded(before=cutoff))
-        facts.replace(join_by_plate(earlier_contracts, earlier_orders, installers.loaded(before=cutoff)))
-    merge_loads(facts, orders, contracts, log, installers, since=cutoff)
+    silver_dir = silver_dir or run_folder(spark)
+    origin = Table(spark, silver_dir, PLATE_FACT).origin
+    intakes = [
+        Intake(spark, raw, bronze_dir, Table(spark, silver_dir, f"{raw.name}_latest_intake"), origin)
+        for raw in (Contracts, FleetLog, Installers)
+    ]
+    if not origin:
+        store_by_plate(silver_dir, *(intake.all.loaded(before=cutoff) for intake in intakes))
+    facts = KeyedTable(spark, silver_dir, PLATE_FACT, ["placa"])
+    merge_loads(facts, silver_dir, *(intake.new.loaded(since=None if origin else cutoff) for intake in intakes))
+    run_together(spark, *(partial(intake.commit, facts.origin) for intake in intakes))
     return with_change(facts.read(), facts.read_initial(), "placa")

@@ -63,7 +63,7 @@ def portfolio_late_restatement(
 
     If nothing is published yet, the mart is first stored as it stood at ``cutoff``.
     """
-    table = KeyedTable(spark, gold_dir, f"{PORTFOLIO}_by_month", [_MONTH], partition_by=[_MONTH])
+    table = KeyedTable(spark, gold_dir, PORTFOLIO, [_MONTH], partition_by=[_MONTH])
 
     def publish_once() -> None:
         if not table.exists:

@@ -4,7 +4,9 @@ The ``build_`` functions only describe a table. The ``dim_`` jobs read the raw t
 stored dimension and return its rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import vocabulary as V
@@ -15,9 +17,11 @@ from fleetlake.operators.latest import first_by
 from fleetlake.quality.dates import BIRTH_DATE, date_findings, report_dates
 from fleetlake.session import run_together
 from fleetlake.sources.extracts import LOAD_TIME, BrandKeywords, Contracts, FleetLog, Installers
-from fleetlake.sources.tables import Table
+from fleetlake.sources.tables import Table, visible
 
 PROCESSED_AT = "processed_at"
+# The raw columns that made a row the latest of its key. A merge weighs new rows against them.
+SOURCE_ROW = "_source_row"
 
 # The surrogate key of each dimension, under which the fact refers to it.
 DIMENSION_IDS = {
@@ -45,10 +49,11 @@ def build_installers(installers: Installers) -> DataFrame:
     return cleaned.select(surrogate_key("nome_instalador").alias("id_instalador"), "*")
 
 
-def build_members(contracts: Contracts, **aggregates: Column) -> DataFrame:
-    """One row per tax number, taken whole from its latest row, with any aggregates over its raw rows."""
-    return contracts.latest_by("cpf", "nome_associado", *MEMBER_DETAILS, **aggregates).select(
-        surrogate_key("cpf").alias("id_associado"), "nome_associado", "cpf", *MEMBER_DETAILS, *aggregates
+def build_members(contracts: Contracts, mergeable: bool = False) -> DataFrame:
+    """One row per tax number, taken whole from its latest row. If ``mergeable``, it keeps its source row."""
+    source = {SOURCE_ROW: F.max(F.struct(*Contracts.order(*MEMBER_DETAILS)))} if mergeable else {}
+    return contracts.latest_by("cpf", "nome_associado", *MEMBER_DETAILS, **source).select(
+        surrogate_key("cpf").alias("id_associado"), "nome_associado", "cpf", *MEMBER_DETAILS, *source
     )
 
 
@@ -82,24 +87,25 @@ def _resolve_brands(vehicles: DataFrame, keywords: BrandKeywords) -> DataFrame:
     )
 
 
-def build_devices(log: FleetLog, **aggregates: Column) -> DataFrame:
-    """One row per tracker number: its latest vendor, its first load, and any aggregates over its raw rows."""
+def build_devices(log: FleetLog, mergeable: bool = False) -> DataFrame:
+    """One row per tracker number: its latest vendor and first load. If ``mergeable``, it keeps its source row."""
+    source = {SOURCE_ROW: F.max(F.struct(*FleetLog.order("empresa")))} if mergeable else {}
     return (
         log.where(is_filled("imei_aparelho"))
-        .latest_by("imei", "empresa", data_primeira_aparicao=F.min(LOAD_TIME), **aggregates)
+        .latest_by("imei", "empresa", data_primeira_aparicao=F.min(LOAD_TIME), **source)
         .select(surrogate_key("imei").alias("id_dispositivo"), "*")
     )
 
 
 def store_dimension(table: Table, rows: DataFrame, **notes: str) -> DataFrame:
     """Replace a dimension, giving all rows one ``processed_at``. Returns them without that column."""
-    return table.replace(rows.withColumn(PROCESSED_AT, F.current_timestamp()), **notes).drop(PROCESSED_AT)
+    return visible(table.replace(rows.withColumn(PROCESSED_AT, F.current_timestamp()), **notes)).drop(PROCESSED_AT)
 
 
-def report_birth_dates(contracts: Contracts, silver_dir: str | None) -> DataFrame:
-    """List, beside the member dimension, the birth dates that it has to read as null."""
+def report_birth_dates(contracts: Contracts, silver_dir: str | None, strict: bool = False) -> DataFrame:
+    """List, beside the member dimension, the birth dates that it has to read as null. With ``strict``, fail on any."""
     report = Table(contracts.rows.sparkSession, silver_dir, "dim_members_unreadable_dates")
-    return report_dates(date_findings(contracts, [BIRTH_DATE]), report)
+    return report_dates(date_findings(contracts, [BIRTH_DATE]), report, strict)
 
 
 def dim_installers(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
@@ -108,15 +114,18 @@ def dim_installers(spark: SparkSession, bronze_dir: str, silver_dir: str | None
     return store_dimension(Table(spark, silver_dir, "dim_installers"), rows)
 
 
-def dim_members(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Rebuild the member dimension: the latest personal data of each tax number."""
+def dim_members(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Rebuild the member dimension: the latest personal data of each tax number.
+
+    With ``strict``, an unreadable birth date stops the run before the dimension is replaced.
+    """
     contracts = Contracts.read(spark, bronze_dir)
-    members, _ = run_together(
-        spark,
-        lambda: store_dimension(Table(spark, silver_dir, "dim_members"), build_members(contracts)),
-        lambda: report_birth_dates(contracts, silver_dir),
-    )
-    return members
+    store = partial(store_dimension, Table(spark, silver_dir, "dim_members"), build_members(contracts, mergeable=True))
+    report = partial(report_birth_dates, contracts, silver_dir, strict)
+    if strict:
+        report()
+        return store()
+    return run_together(spark, store, report)[0]
 
 
 def dim_vehicles(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
@@ -133,4 +142,5 @@ def dim_vehicles_by_plate(spark: SparkSession, bronze_dir: str, silver_dir: str
 
 def dim_devices(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Rebuild the tracker inventory: each tracker's vendor and when it was first seen."""
-    return store_dimension(Table(spark, silver_dir, "dim_devices"), build_devices(FleetLog.read(spark, bronze_dir)))
+    rows = build_devices(FleetLog.read(spark, bronze_dir), mergeable=True)
+    return store_dimension(Table(spark, silver_dir, "dim_devices"), rows)

@@ -5,6 +5,7 @@ spelling, owner and namesake installer. ``fct_installations_by_plate`` has exact
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from fleetlake.operators.reshape import labelled
 from fleetlake.quality.dates import CONTRACT_DATE, LOG_DATES, date_findings, report_dates, strict_date_gate
 from fleetlake.session import run_together
 from fleetlake.silver.dimensions import build_installers, owners_vehicles
+from fleetlake.sources.current_rows import CurrentRows
 from fleetlake.sources.extracts import LOAD_TIME, ORDER_STATUSES, PRICES, STEP_DATES, Contracts, FleetLog, Installers
 from fleetlake.sources.tables import Table, stored_or_built
 
-FACT = "fct_installations"
+FACT, PLATE_FACT = "fct_installations", "fct_installations_by_plate"
 # The number of fact rows that one counted row stands for, and the sum of their prices.
 COPIES = "copies"
 AMOUNT = "amount"
@@ -34,7 +36,6 @@ _MEASURES = ("data_contrato", "status_contrato", "valor_instalacao", *_PROGRESS,
 
 FACT_COLUMNS = ("id_instalacao", "id_associado", "id_veiculo", "id_dispositivo", "id_instalador", *_MEASURES, LOAD_TIME)
 PLATE_FACT_COLUMNS = ("placa", "id_associado", "id_dispositivo", "id_instalador", "linha_veiculo", *_MEASURES)
-PLATE_CONTRACT_COLUMNS = ("placa", "id_associado", "linha_veiculo", "data_contrato", "status_contrato")
 
 
 def count_installations(
@@ -113,30 +114,16 @@ def written_out(facts: DataFrame) -> DataFrame:
     return repeat_rows(facts, COPIES, spread_by="id_veiculo") if COPIES in facts.columns else facts
 
 
-def plate_contracts(contracts: Contracts) -> DataFrame:
-    """What the per-plate fact takes from each plate's current contract."""
-    current = contracts.current(*_CONTRACT_FIELDS, "linha_veiculo")
-    return current.withColumn("id_associado", surrogate_key("cpf")).select(*PLATE_CONTRACT_COLUMNS)
-
-
-def plate_orders(log: FleetLog) -> DataFrame:
-    """What the per-plate fact takes from each plate's current order."""
-    return log.current(*_ORDER_FIELDS)
-
-
-def join_by_plate(contracts: DataFrame, orders: DataFrame, installers: Installers) -> DataFrame:
-    """The per-plate fact of some :func:`plate_contracts` and :func:`plate_orders`, at today's prices."""
+def build_installations_by_plate(contracts: Contracts, log: FleetLog, installers: Installers) -> DataFrame:
+    """One fact row per plate, from its current contract, its current order and that order's installer."""
+    signed = contracts.current(*_CONTRACT_FIELDS, "linha_veiculo").withColumn("id_associado", surrogate_key("cpf"))
+    ordered = signed.join(log.current(*_ORDER_FIELDS), "placa", "left")
     listed = installers.current("cidade_base", "uf", *PRICES)
     workshops = listed.withColumn("id_instalador", surrogate_key("nome_instalador")).withColumnRenamed("uf", "uf_base")
-    placed = lookup_join(contracts.join(orders, "placa", "left"), workshops, "nome_instalador", spread_by="placa")
+    placed = lookup_join(ordered, workshops, "nome_instalador", spread_by="placa")
     return _complete(placed).select(*PLATE_FACT_COLUMNS)
 
 
-def build_installations_by_plate(contracts: Contracts, log: FleetLog, installers: Installers) -> DataFrame:
-    """One fact row per plate, from its current contract, its current order and that order's installer."""
-    return join_by_plate(plate_contracts(contracts), plate_orders(log), installers)
-
-
 def _complete(orders: DataFrame) -> DataFrame:
     """For orders with their installer, derive the tracker's key, the price, the place and the implied dates.
 
@@ -164,6 +151,17 @@ def report_fact_dates(contracts: Contracts, log: FleetLog, silver_dir: str | Non
     return report_dates(findings, Table(findings.sparkSession, silver_dir, "fct_installations_unreadable_dates"))
 
 
+def dimension_versions(spark: SparkSession, silver_dir: str | None) -> dict[str, str | None]:
+    """The current versions of the dimensions that the fact is made from. It is stored with those that it used."""
+    return {name: Table(spark, silver_dir, name).version for name in ("dim_installers", "dim_vehicles")}
+
+
+def dimensions_newer_than_fact(spark: SparkSession, silver_dir: str) -> list[str]:
+    """The dimensions that have been replaced since the stored fact was made from them."""
+    used = Table(spark, silver_dir, FACT).notes.get("made_from", {})
+    return [name for name, version in dimension_versions(spark, silver_dir).items() if version != used.get(name)]
+
+
 def fct_installations(
     spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -181,13 +179,20 @@ def fct_installations(
         installers = stored_or_built(
             spark, silver_dir, "dim_installers", lambda: build_installers(Installers.read(spark, bronze_dir))
         )
-        return Table(spark, silver_dir, FACT).replace(build_installations(contracts, log, vehicles, installers))
+        rows = build_installations(contracts, log, vehicles, installers)
+        return Table(spark, silver_dir, FACT).replace(rows, made_from=dimension_versions(spark, silver_dir))
 
     facts, _ = run_together(spark, store, lambda: report_fact_dates(contracts, log, silver_dir))
     return facts
 
 
+def store_by_plate(silver_dir: str | None, *extracts: Contracts | FleetLog | Installers) -> DataFrame:
+    """Replace the per-plate fact, after the current raw rows behind it, which later merges weigh new rows against."""
+    spark = extracts[0].rows.sparkSession
+    stores = (partial(CurrentRows(spark, silver_dir, type(extract)).replace, extract) for extract in extracts)
+    return Table(spark, silver_dir, PLATE_FACT).replace(build_installations_by_plate(*run_together(spark, *stores)))
+
+
 def fct_installations_by_plate(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Rebuild the installation fact with exactly one row per plate."""
-    rows = build_installations_by_plate(*(raw.read(spark, bronze_dir) for raw in (Contracts, FleetLog, Installers)))
-    return Table(spark, silver_dir, "fct_installations_by_plate").replace(rows)
+    return store_by_plate(silver_dir, *(raw.read(spark, bronze_dir) for raw in (Contracts, FleetLog, Installers)))

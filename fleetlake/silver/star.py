@@ -27,7 +27,7 @@ class Star:
     """
 
     def __init__(
-        self, spark: SparkSession, bronze_dir: str, silver_dir: str | None = None, before: datetime | None = None
+        self, spark: SparkSession, bronze_dir: str | None, silver_dir: str | None = None, before: datetime | None = None
     ):
         self._spark = spark
         self._silver_dir = silver_dir

@@ -9,13 +9,20 @@ from fleetlake.incremental.fact_merge import fct_incremental_merge
 from fleetlake.incremental.restatement import portfolio_late_restatement
 from fleetlake.jobs import JOBS
 from fleetlake.sources.extracts import Contracts, FleetLog
-from fleetlake.sources.tables import KeyedTable, Versions, read_table
-from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of
+from fleetlake.sources.intake import Intake
+from fleetlake.sources.tables import KeyedTable, Table, Versions, read_table
+from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of, rows_scanned
 from tests.made_up import contract, listing, log_row, write_tables
 from tests.statements import STATEMENTS
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
+MERGES = {
+    "dim_members_upsert": "dim_members",
+    "dim_devices_backfill": "dim_devices",
+    "fct_incremental_merge": "fct_installations_by_plate",
+}
+
 
 @pytest.mark.parametrize(
     ("merge", "raw", "key", "dimension"),
@@ -26,12 +33,10 @@ def test_batches_merge_in_any_order_and_twice(spark, odd_dir, merge, raw, key, d
     years = batches_of(raw.read(spark, odd_dir), "year")
     for batch in (years[2], years[0], years[3], years[1], years[2]._replace(label="again")):
         merge(table, batch)
-    assert_matches_sql(table.read().drop("source_row"), STATEMENTS[dimension], odd_dir)
+    assert_matches_sql(table.read().drop("_source_row", "processed_at"), STATEMENTS[dimension], odd_dir)
 
 
-@pytest.mark.parametrize(
-    ("job", "table"), [("dim_members_upsert", "dim_members_merged"), ("dim_devices_backfill", "dim_devices_merged")]
-)
+@pytest.mark.parametrize(("job", "table"), list(MERGES.items())[:2])
 def test_a_stopped_dimension_merge_resumes(spark, failing_commit, odd_dir, tmp_path, job, table):
     with failing_commit.of(f"{tmp_path}/{table}", after=2):
         JOBS[job](spark, odd_dir, str(tmp_path))
@@ -42,7 +47,7 @@ def test_a_stopped_dimension_merge_resumes(spark, failing_commit, odd_dir, tmp_p
 
 
 def test_the_fact_merge_needs_only_the_new_loads_and_writes_only_their_plates(spark, failing_commit, tmp_path):
-    silver, name = f"{tmp_path}/silver", "fct_installations_merged"
+    silver, name = f"{tmp_path}/silver", "fct_installations_by_plate"
     old_installers = [listing(), listing("CARA")]
     old_log = [
         *map(log_row, ("QUIET", "ORPHAN", "REMOVED")),
@@ -50,9 +55,7 @@ def test_the_fact_merge_needs_only_the_new_loads_and_writes_only_their_plates(sp
         log_row("WAITED", auto_eletrica_compativel="nova"),
     ]
     old_contracts = [contract(plate) for plate in ("QUIET", "REMOVED", "REPRICED", "WAITED", "RESENT")]
-    with failing_commit.of(f"{silver}/{name}", after=1):
-        fct_incremental_merge(spark, write_tables(tmp_path / "old", old_contracts, old_log, old_installers), silver)
-    assert read_table(spark, silver, name).count() == 5
+    fct_incremental_merge(spark, write_tables(tmp_path / "old", old_contracts, old_log, old_installers), silver)
 
     new_loads = write_tables(
         tmp_path / "new",
@@ -60,6 +63,9 @@ def test_the_fact_merge_needs_only_the_new_loads_and_writes_only_their_plates(sp
         [log_row("REMOVED", "2025-11-01", status_instalacao="REMOVIDO")],
         [*old_installers, listing("CARA", "2025-10-05", valor_leves="300"), listing("NOVA", "2025-10-05")],
     )
+    with failing_commit.of(f"{silver}/{name}"):
+        fct_incremental_merge(spark, new_loads, silver)
+    assert read_table(spark, silver, name).count() == 5
     for _ in range(2):
         assert by_key(fct_incremental_merge(spark, new_loads, silver), "placa", "change", "valor_instalacao") == {
             "QUIET": ("unchanged", 100),
@@ -73,6 +79,58 @@ def test_the_fact_merge_needs_only_the_new_loads_and_writes_only_their_plates(sp
     assert ("QUIET",) not in rows_of(written.select("placa"))
 
 
+def made_up_load(loaded: str, number: int, state: str) -> dict[str, list[dict]]:
+    """Two rows of each raw table: one about the same vehicle in every load, and one about a new vehicle."""
+    shared = {"empresa_rastreamento": state, "status_instalacao": state, "auto_eletrica_compativel": f"W{number}"}
+    return {
+        "contracts": [contract(f"P{n}", loaded, cpf=str(n), estado=state, situacao=state) for n in (0, number)],
+        "log": [log_row(f"P{n}", loaded, imei_aparelho=str(n), **shared) for n in (0, number)],
+        "installers": [listing(f"W{n}", loaded, valor_leves=str(number)) for n in (2, number)],
+    }
+
+
+@pytest.mark.parametrize("own_folders", [False, True], ids=["one folder", "a folder per load"])
+@pytest.mark.parametrize("job", MERGES)
+def test_later_runs_equal_a_rebuild(spark, tmp_path, job, own_folders):
+    """Equally large loads of one month, older ones from both sides of either cutoff, and a load that comes again."""
+    days = ["2025-11-10", "2025-11-20", "2025-09-20", "2024-06-01"]
+    loads = [made_up_load(day, number, f"S{number}") for number, day in enumerate(days, start=1)]
+    for number, arrivals in enumerate([loads[:1], loads[1:2], [*loads[2:], loads[0]]]):
+        for load in arrivals:
+            everything, own = write_tables(tmp_path / "all", **load), write_tables(tmp_path / str(number), **load)
+        JOBS[job](spark, own if own_folders else everything, f"{tmp_path}/silver")
+        assert_matches_sql(stored(spark, f"{tmp_path}/silver", MERGES[job]), STATEMENTS[MERGES[job]], everything)
+
+
+def stored(spark, location: str, name: str):
+    return read_table(spark, location, name).drop("processed_at")
+
+
+def test_merged_files_are_not_opened_again(spark, tmp_path):
+    bronze, record = write_tables(tmp_path / "raw", [contract("OLD")]), Table(spark, str(tmp_path), "record")
+    Intake(spark, Contracts, bronze, record, None).commit("v1")
+    write_tables(bronze, [contract("NEW")])
+    new = Intake(spark, Contracts, bronze, record, "v1").new.select("placa")
+    assert rows_scanned(new) == 1 and rows_of(new) == [("NEW",)]
+    assert Intake(spark, Contracts, bronze, record, "rebuilt").new.rows.count() == 2
+
+
+def test_merges_reach_the_marts_their_views_and_the_exports(spark, tmp_path):
+    bronze = write_tables(tmp_path / "raw", [contract("A"), contract("B", cpf="2", dt_contrato="01/01/2024")])
+    silver, gold, mart = f"{tmp_path}/silver", f"{tmp_path}/gold", "agg_portfolio_profile"
+    JOBS["warehouse_full_refresh"](spark, bronze, silver, gold)
+    moved = [contract("A", "2025-11-01", estado="BA"), contract("B", "2024-01-01", cpf="2", estado="AC")]
+    changes = JOBS["dim_members_upsert"](spark, write_tables(tmp_path / "load", moved), silver)
+    assert by_key(changes, "uf", "change") == {"BA": "updated", "PR": "unchanged"}
+    JOBS["run_gold_marts"](spark, None, silver, gold)
+    assert by_key(read_table(spark, gold, mart), "mes_referencia", "uf") == {"2025-01": "BA", "2024-01": "PR"}
+
+    portfolio_late_restatement(spark, write_tables(bronze, [contract("A", "2025-12-05", dt_contrato=None)]), gold)
+    assert_matches_sql(JOBS["export_gold_csv"](spark, bronze, silver, gold), STATEMENTS[mart], bronze)
+    JOBS["register_layer"](spark, gold, "restated")
+    assert_matches_sql(spark.table(f"restated.{mart}"), STATEMENTS[mart], bronze)
+
+
 def test_a_restatement_rewrites_only_the_months_that_differ(spark, tmp_path):
     contracts = [
         contract("STAYS", cpf="1", dt_contrato="01/01/2025"),
@@ -81,7 +139,7 @@ def test_a_restatement_rewrites_only_the_months_that_differ(spark, tmp_path):
         contract("UNDATED", cpf="3", dt_contrato=None),
         contract("UNDATED", "2025-12-02", cpf="3", dt_contrato=None, situacao="INATIVO"),
     ]
-    bronze, gold, name = write_tables(tmp_path / "raw", contracts), f"{tmp_path}/gold", "agg_portfolio_profile_by_month"
+    bronze, gold, name = write_tables(tmp_path / "raw", contracts), f"{tmp_path}/gold", "agg_portfolio_profile"
     differences = [
         ("2025-02", "PR", "LEVES", "removed", -1, -1, 0, -10_000),
         ("2025-03", "PR", "LEVES", "added", 1, 1, 0, 10_000),
