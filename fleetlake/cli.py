@@ -28,6 +28,10 @@ _OPTION_HELP = {
     "state_dir": "the stream's tables and checkpoint; give the same one to resume",
     "files_per_batch": "the most raw files in one micro-batch",
     "interval": "keep running and look for new files this often, as in '1 minute'",
+    "silver_database": "the database whose views name the silver tables",
+    "gold_database": "the database whose views name the marts",
+    "table": "only this one of the eight tables",
+    "as_of": "the last day to report, such as 2025-12-31",
     "strict": "fail if any date cannot be read",
     "force": "rebuild even the tables that are up to date",
     "cutoff": "a time such as 2025-10-01, in UTC unless it names a zone",

@@ -15,10 +15,10 @@ from fleetlake.functions import rules
 from fleetlake.functions.dates import month_label
 from fleetlake.functions.measures import money_times, rounded_mean, total
 from fleetlake.operators.joins import lookup_join
-from fleetlake.silver.facts import AMOUNT, COPIES, counted
+from fleetlake.silver.facts import AMOUNT, COPIES, FACT, counted
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import ORDER_STATUSES, STEP_DATES
-from fleetlake.sources.tables import Table
+from fleetlake.sources.tables import Table, is_stored, read_table
 
 PORTFOLIO = "agg_portfolio_profile"
 OPERATIONS = "agg_operation_status"
@@ -118,27 +118,28 @@ def partner_facts(star: Star, *columns: str) -> DataFrame:
     return counted(facts).where(reduce(and_, partner_requirements().values()))
 
 
+def partner_measures() -> list[Column]:
+    """Volume, backlog, pay and lead times, over :func:`partner_facts` with the contract's status and the dates."""
+    return [
+        F.count_distinct("id_instalacao").alias("total_ordens_servico"),
+        total(COPIES, where=rules.is_installed()).alias("qtd_instalados"),
+        total(COPIES, where=rules.is_idle() & rules.is_active()).alias("qtd_pendentes"),
+        total(COPIES, where=rules.is_removed()).alias("qtd_removidos"),
+        F.sum(AMOUNT).alias("valor_total_repassado"),
+        total(COPIES, where=rules.in_transit()).alias("qtd_em_transito"),
+        total(COPIES, where=rules.has_arrived()).alias("qtd_entregues"),
+        rounded_mean(F.datediff("data_entrega", "data_envio"), COPIES, 1).alias("media_dias_transporte"),
+        rounded_mean(F.datediff("data_instalacao", "data_entrega"), COPIES, 1).alias("media_dias_instalacao"),
+    ]
+
+
 def build_partners(star: Star) -> DataFrame:
     """Volume, backlog, pay and lead times of each installer.
 
     Facts are summed per installer id before they meet the dimension, so the join sees one row for
     even the largest chain. Namesakes share an id, and each shows the figures of all of them.
     """
-    work = (
-        partner_facts(star, "status_contrato", *STEP_DATES)
-        .groupBy("id_instalador")
-        .agg(
-            F.count_distinct("id_instalacao").alias("total_ordens_servico"),
-            total(COPIES, where=rules.is_installed()).alias("qtd_instalados"),
-            total(COPIES, where=rules.is_idle() & rules.is_active()).alias("qtd_pendentes"),
-            total(COPIES, where=rules.is_removed()).alias("qtd_removidos"),
-            F.sum(AMOUNT).alias("valor_total_repassado"),
-            total(COPIES, where=rules.in_transit()).alias("qtd_em_transito"),
-            total(COPIES, where=rules.has_arrived()).alias("qtd_entregues"),
-            rounded_mean(F.datediff("data_entrega", "data_envio"), COPIES, 1).alias("media_dias_transporte"),
-            rounded_mean(F.datediff("data_instalacao", "data_entrega"), COPIES, 1).alias("media_dias_instalacao"),
-        )
-    )
+    work = partner_facts(star, "status_contrato", *STEP_DATES).groupBy("id_instalador").agg(*partner_measures())
     partners = star.installers.select("id_instalador", "nome_instalador", "cidade_base", "uf", "empresa_credenciada")
     return lookup_join(partners, work, "id_instalador", "inner").drop("id_instalador")
 
@@ -177,3 +178,17 @@ def agg_partner_ranking(
     """
     mart = build_partners(Star(spark, bronze_dir, silver_dir))
     return in_display_order(PARTNERS, Table(spark, gold_dir, PARTNERS).replace(mart))
+
+
+def unlinked_partner_orders(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Report the orders and pay of installers whom the stored fact names but the stored dimension has lost.
+
+    The partner mart leaves these out. One row per installer id with the mart's measures, at the prices
+    stored in the fact, and a total without an id. It is empty if every installer is still listed.
+    """
+    installers = read_table(spark, silver_dir, "dim_installers").select("id_instalador")
+    if not is_stored(spark, silver_dir, FACT):
+        raise FileNotFoundError(f"{FACT} has not been stored at {silver_dir}")
+    facts = partner_facts(Star(spark, None, silver_dir), "status_contrato", *STEP_DATES)
+    figures = lookup_join(facts, installers, "id_instalador", "left_anti").rollup("id_instalador")
+    return figures.agg(F.lit(V.UNLINKED_PARTNER).alias("nome_instalador"), *partner_measures())

@@ -22,6 +22,17 @@ BOARD_COUNTS = f"""
     count(*) FILTER ({INSTALLED} AND termo_assinado = 'NÃO') AS qtd_risco_termo,
     count(*) AS total_veiculos"""
 
+PARTNER_MEASURES = f"""
+    count(DISTINCT id_instalacao) AS total_ordens_servico,
+    count(*) FILTER ({INSTALLED}) AS qtd_instalados,
+    count(*) FILTER ({IDLE} AND {ACTIVE}) AS qtd_pendentes,
+    count(*) FILTER (status_instalacao = 'REMOVIDO') AS qtd_removidos,
+    sum(valor_instalacao) AS valor_total_repassado,
+    count(*) FILTER ({IN_TRANSIT}) AS qtd_em_transito,
+    count(*) FILTER (status_envio IN ('ENTREGUE', 'N/A')) AS qtd_entregues,
+    {_mean_days("data_entrega - data_envio")} AS media_dias_transporte,
+    {_mean_days("data_instalacao - data_entrega")} AS media_dias_instalacao"""
+
 MART_VIEWS = f""", portfolio_rows AS (
     SELECT {month("data_contrato")} AS mes_referencia, uf, linha_veiculo, id_instalacao, status_contrato, valor_fipe
     FROM facts LEFT JOIN dim_vehicles USING (id_veiculo) LEFT JOIN dim_members USING (id_associado)
@@ -32,16 +43,7 @@ MART_VIEWS = f""", portfolio_rows AS (
 ), operations AS (
     SELECT uf_entrega, {BOARD_COUNTS} FROM followed GROUP BY ALL
 ), partners AS (
-    SELECT nome_instalador, cidade_base, uf, empresa_credenciada,
-           count(DISTINCT id_instalacao) AS total_ordens_servico,
-           count(*) FILTER ({INSTALLED}) AS qtd_instalados,
-           count(*) FILTER ({IDLE} AND {ACTIVE}) AS qtd_pendentes,
-           count(*) FILTER (status_instalacao = 'REMOVIDO') AS qtd_removidos,
-           sum(valor_instalacao) AS valor_total_repassado,
-           count(*) FILTER ({IN_TRANSIT}) AS qtd_em_transito,
-           count(*) FILTER (status_envio IN ('ENTREGUE', 'N/A')) AS qtd_entregues,
-           {_mean_days("data_entrega - data_envio")} AS media_dias_transporte,
-           {_mean_days("data_instalacao - data_entrega")} AS media_dias_instalacao
+    SELECT nome_instalador, cidade_base, uf, empresa_credenciada, {PARTNER_MEASURES}
     FROM facts JOIN dim_installers USING (id_instalador)
     WHERE status_envio <> 'PENDENTE' AND status_instalacao <> 'JÁ POSSUI'
     GROUP BY ALL

@@ -11,7 +11,7 @@ from fleetlake.incremental import dimension_merges, fact_merge, restatement
 from fleetlake.matching import dictionary, identity, names
 from fleetlake.models import anomalies, book_value, brands, cancellations, demand, lead_time, segments
 from fleetlake.operations import coverage, logistics, payments, worklists
-from fleetlake.plans import catalog, exports, refresh
+from fleetlake.plans import catalog, exports, publishing, refresh
 from fleetlake.quality import dates, keys, loads, raw_values, reconciliation
 from fleetlake.silver import dimensions, facts
 from fleetlake.sketches import estimates
@@ -21,6 +21,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         refresh.warehouse_full_refresh,
+        publishing.publish_warehouse,
+        publishing.warehouse_apply_deliveries,
         refresh.run_silver_dimensions,
         refresh.run_gold_marts,
         refresh.store_current_rows,
@@ -45,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         marts.agg_portfolio_profile,
         marts.agg_operation_status,
         marts.agg_partner_ranking,
+        marts.unlinked_partner_orders,
         dashboard.partner_efficiency_ranking,
         dashboard.state_bottleneck_heatmap,
         dashboard.operational_funnel,

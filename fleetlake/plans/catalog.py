@@ -1,9 +1,10 @@
 """Names for the stored tables, so that Spark SQL and the dashboard can query a layer as a database."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlake.sources.files import Folder
-from fleetlake.sources.tables import Versions
+from fleetlake.sources.tables import RETIRED, Versions
 
 
 def _stored(spark: SparkSession, layer_dir: str) -> list[Versions]:
@@ -15,18 +16,41 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _current_rows(table: Versions) -> str:
+    """A query of a table's live folders, in which each upsert displaces the earlier rows of its keys."""
+    schema = StructType.fromJson(table.notes["schema"])
+    types = {_quoted(column.name): column.dataType.simpleString() for column in schema if column.name[0] != "_"}
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+    same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(_quoted, table.notes.get("keys", ())))
+    query = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in types.items())} WHERE false"
+    for number, folder in enumerate(table.live_folders()):
+        # A partitioned write of no rows leaves no file that would tell Spark the columns.
+        if Folder(table.spark, folder).names("[^_.]*"):
+            written = f"SELECT {columns} FROM parquet.{_quoted(folder)}"
+            kept = f"SELECT * FROM ({query}) old ANTI JOIN ({written}) new ON {same_key}"
+            query = f"{kept} UNION ALL {written} WHERE {RETIRED} IS NULL" if number else written
+    return query
+
+
+def register_table(spark: SparkSession, layer_dir: str, database: str, name: str) -> None:
+    """Point the view ``<database>.<name>`` at the current version of a stored table."""
+    table = Versions(spark, Folder(spark, layer_dir).uri, name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    view = f"{_quoted(database)}.{_quoted(name)}"
+    # Replacing a view drops it first, while altering it leaves no moment without one.
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {_current_rows(table)}")
+
+
 def register_layer(spark: SparkSession, layer_dir: str, database: str) -> DataFrame:
     """Point a view in ``database`` at the current version of each table in a layer, and list the views.
 
-    Run it after a refresh; until then the views keep showing the versions before it. Tables that are merged
-    key by key span several folders and get no view. Use ``read_table`` for those.
+    A refresh that is given the database does this itself. After any other write, such as a merge, the views
+    keep showing the versions before it until this job runs.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for table in _stored(spark, Folder(spark, layer_dir).uri):
-        if "schema" in table.notes and "keys" not in table.notes:
-            (folder,) = table.live_folders()
-            view = f"{_quoted(database)}.{_quoted(table.name)}"
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
+    for table in _stored(spark, layer_dir):
+        if "schema" in table.notes:
+            register_table(spark, layer_dir, database, table.name)
     return spark.sql(f"SHOW VIEWS IN {_quoted(database)}").where("NOT isTemporary").drop("isTemporary")
 
 

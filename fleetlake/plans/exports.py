@@ -1,9 +1,13 @@
 """CSV exports of the silver and gold layers.
 
-Each export is read back and compared with its table before it takes the place of the one before it.
+The files of a table always lie directly in ``<export_dir>/<name>/``. A new export is written under
+``_staging`` and compared with its table, and only then takes that place. The one before it is kept under
+``_earlier`` for a retention policy to clear.
 """
 
+import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +16,11 @@ from pyspark.sql import functions as F
 from fleetlake.functions.measures import total
 from fleetlake.gold.marts import PORTFOLIO, in_display_order
 from fleetlake.operators.reshape import union_all
-from fleetlake.plans.refresh import if_stored, store_gold, store_silver
+from fleetlake.plans.refresh import MARTS, if_stored, store_gold, store_silver
 from fleetlake.session import run_together
 from fleetlake.sources.csv_files import read_csv, write_csv
-from fleetlake.sources.tables import Versions
+from fleetlake.sources.files import Folder
+from fleetlake.sources.scratch import run_folder
 
 
 class ExportMismatchError(RuntimeError):
@@ -34,19 +39,23 @@ def verify_copy(rows: DataFrame, copy: DataFrame, name: str) -> None:
         raise ExportMismatchError(f"The CSV files of {name} differ from the table")
 
 
-def export_csv(rows: DataFrame, export: Versions) -> DataFrame:
+def export_csv(rows: DataFrame, export_dir: str | None, name: str) -> DataFrame:
     """Publish a frame as a verified folder of CSV files, in the frame's order. Returns it as read back."""
-
-    def write(folder: str) -> None:
-        write_csv(rows, folder)
-        verify_copy(rows, read_csv(export.spark, folder, rows.schema), export.name)
-
-    export.publish(write)
-    return read_csv(export.spark, *export.live_folders(), rows.schema)
-
-
-def _export_all(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str | None) -> dict[str, DataFrame]:
-    steps = (partial(export_csv, rows, Versions(spark, export_dir, name)) for name, rows in tables.items())
+    spark = rows.sparkSession
+    exports = Folder(spark, export_dir or run_folder(spark))
+    run = f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    write_csv(rows, f"{exports.path}/_staging/{run}")
+    verify_copy(rows, read_csv(spark, f"{exports.path}/_staging/{run}", rows.schema), name)
+    if exports.has(name):
+        exports.rename(name, f"_earlier/{run}")
+    exports.rename(f"_staging/{run}", name)
+    return read_csv(spark, f"{exports.path}/{name}", rows.schema)
+
+
+def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str | None) -> dict[str, DataFrame]:
+    """Export the named tables side by side, the marts in display order, and return them as read back."""
+    ordered = {name: in_display_order(name, rows) if name in MARTS else rows for name, rows in tables.items()}
+    steps = (partial(export_csv, rows, export_dir, name) for name, rows in ordered.items())
     return dict(zip(tables, run_together(spark, *steps)))
 
 
@@ -68,7 +77,7 @@ def export_silver_csv(
             total(empties).alias("empty_cells"),
         )
 
-    copies = _export_all(spark, store_silver(spark, bronze_dir, silver_dir, reuse=if_stored), export_dir)
+    copies = export_tables(spark, store_silver(spark, bronze_dir, silver_dir, reuse=if_stored), export_dir)
     return union_all(describe(name, rows) for name, rows in copies.items())
 
 
@@ -83,6 +92,5 @@ def export_gold_csv(
 
     A table that has never been stored is built first.
     """
-    marts = store_gold(spark, bronze_dir, silver_dir, gold_dir, if_stored)
-    copies = _export_all(spark, {name: in_display_order(name, rows) for name, rows in marts.items()}, export_dir)
+    copies = export_tables(spark, store_gold(spark, bronze_dir, silver_dir, gold_dir, if_stored), export_dir)
     return in_display_order(PORTFOLIO, copies[PORTFOLIO])

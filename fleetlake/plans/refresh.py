@@ -4,6 +4,7 @@ Tables that do not depend on each other are written side by side. Each stage rea
 before it stored, so the stages can also be scheduled as separate runs.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -14,18 +15,28 @@ from fleetlake.functions.measures import total
 from fleetlake.functions.parsing import MONEY
 from fleetlake.gold.marts import OPERATIONS, PARTNERS, PORTFOLIO, build_operations, build_partners, build_portfolio
 from fleetlake.operators.reshape import union_all
+from fleetlake.plans.catalog import register_layer
 from fleetlake.quality.dates import strict_date_gate
 from fleetlake.session import run_together
 from fleetlake.silver import dimensions
-from fleetlake.silver.facts import FACT, build_installations, report_fact_dates
+from fleetlake.silver.facts import (
+    FACT,
+    build_installations,
+    dimension_versions,
+    dimensions_newer_than_fact,
+    report_fact_dates,
+)
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import RAW_TABLES, Contracts, Extract, FleetLog, Installers
 from fleetlake.sources.files import fingerprint
 from fleetlake.sources.scratch import run_folder
-from fleetlake.sources.tables import Table
+from fleetlake.sources.tables import Table, read_table
+
+logger = logging.getLogger(__name__)
 
 DIMENSIONS = tuple(dimensions.DIMENSION_IDS)
 SILVER_TABLES = (*DIMENSIONS, FACT)
+MARTS = (PORTFOLIO, OPERATIONS, PARTNERS)
 MART_INPUTS = ("dim_installers", "dim_members", "dim_vehicles", FACT)
 
 Reuse = Callable[[Table], bool]
@@ -64,9 +75,9 @@ def store_silver(
             strict_date_gate(spark, bronze_dir, silver_dir, strict=True)
         builders = {
             "dim_installers": partial(dimensions.build_installers, installers),
-            "dim_members": partial(dimensions.build_members, contracts),
+            "dim_members": partial(dimensions.build_members, contracts, mergeable=True),
             "dim_vehicles": partial(dimensions.build_vehicles, contracts, keywords),
-            "dim_devices": partial(dimensions.build_devices, log),
+            "dim_devices": partial(dimensions.build_devices, log, mergeable=True),
         }
 
         def store_dimension(name: str) -> None:
@@ -80,8 +91,9 @@ def store_silver(
         run_together(spark, *steps)
         if FACT in stale:
             vehicles, workshops = tables["dim_vehicles"].read(), tables["dim_installers"].read()
-            tables[FACT].replace(build_installations(contracts, log, vehicles, workshops), **notes)
-    return {name: tables[name].read().drop(dimensions.PROCESSED_AT) for name in names}
+            facts = build_installations(contracts, log, vehicles, workshops)
+            tables[FACT].replace(facts, made_from=dimension_versions(spark, silver_dir), **notes)
+    return {name: read_table(spark, silver_dir, name).drop(dimensions.PROCESSED_AT) for name in names}
 
 
 def store_gold(
@@ -94,16 +106,19 @@ def store_gold(
 ) -> dict[str, DataFrame]:
     """Rebuild the marts, except those that ``reuse`` accepts, and return them all as stored.
 
-    They read only stored silver tables. One that is missing is stored first.
+    They read only stored silver tables. One that is missing is stored first. A fact that is older than a
+    dimension that it was made from is reported, since the marts leave out the orders of installers who have gone.
     """
     silver_dir = silver_dir or run_folder(spark)
     store_silver(spark, bronze_dir, silver_dir, MART_INPUTS, if_stored)
+    if newer := dimensions_newer_than_fact(spark, silver_dir):
+        logger.warning("%s/%s is older than %s; see unlinked_partner_orders", silver_dir, FACT, " and ".join(newer))
     star = Star(spark, bronze_dir, silver_dir)
     builders = {PORTFOLIO: build_portfolio, OPERATIONS: build_operations, PARTNERS: build_partners}
 
     def store(name: str) -> DataFrame:
         table = Table(spark, gold_dir, name)
-        return table.read() if reuse(table) else table.replace(builders[name](star), **notes)
+        return read_table(spark, gold_dir, name) if reuse(table) else table.replace(builders[name](star), **notes)
 
     return dict(zip(builders, run_together(spark, *(partial(store, name) for name in builders))))
 
@@ -143,7 +158,8 @@ def run_gold_marts(
 ) -> DataFrame:
     """Rebuild the three marts from the stored silver tables, and give the control totals of each.
 
-    ``bronze_dir`` is needed only to make a silver table that has never been stored.
+    ``bronze_dir`` is needed only to make a silver table that has never been stored. The run warns if the fact
+    is older than a dimension that it was made from.
     """
     marts = store_gold(spark, bronze_dir, silver_dir, gold_dir)
     control_totals = {
@@ -164,16 +180,19 @@ def warehouse_full_refresh(
     gold_dir: str | None = None,
     strict: bool = False,
     force: bool = False,
+    silver_database: str | None = None,
+    gold_database: str | None = None,
 ) -> DataFrame:
     """Rebuild the whole warehouse in dependency order, and count the rows of each table.
 
     Every table is committed with a fingerprint of the raw files. A run that was stopped and is
     started again skips the tables that already carry it, while changed raw files rebuild everything.
-    ``force`` rebuilds regardless, as after a change to the code.
+    ``force`` rebuilds regardless, as after a change to the code. Where a layer's database is named, its
+    views move to the new versions once all tables are built.
     """
     if silver_dir and gold_dir and silver_dir.rstrip("/") == gold_dir.rstrip("/"):
         raise ValueError("The silver and gold layers need separate locations")
-    silver_dir = silver_dir or run_folder(spark)
+    silver_dir, gold_dir = silver_dir or run_folder(spark), gold_dir or run_folder(spark)
     source = fingerprint(spark, *(raw.locate(spark, bronze_dir) for raw in RAW_TABLES))
 
     def is_finished(table: Table) -> bool:
@@ -181,6 +200,9 @@ def warehouse_full_refresh(
 
     silver = store_silver(spark, bronze_dir, silver_dir, reuse=is_finished, strict=strict, source=source)
     gold = store_gold(spark, bronze_dir, silver_dir, gold_dir, is_finished, source=source)
+    for location, database in ((silver_dir, silver_database), (gold_dir, gold_database)):
+        if database:
+            register_layer(spark, location, database)
     return union_all(
         rows.agg(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), F.count("*").alias("row_count"))
         for layer, tables in (("silver", silver), ("gold", gold))

@@ -14,7 +14,7 @@ from fleetlake.plans.refresh import SILVER_TABLES, run_gold_marts, run_silver_di
 from fleetlake.quality.dates import UnreadableDatesError
 from fleetlake.silver.facts import FACT, fct_installations
 from fleetlake.sources.extracts import FleetLog, SchemaError
-from fleetlake.sources.tables import Table, Versions, read_table
+from fleetlake.sources.tables import Table, read_table
 from tests.compare import assert_matches_sql, by_key, rows_of
 from tests.made_up import contract, listing, log_row, write_tables
 from tests.odd_tables import odd_tables
@@ -136,7 +136,7 @@ def test_a_new_export_takes_the_place_of_the_old_one(spark, tmp_path):
     bronze, exports = one_vehicle(tmp_path)[0], f"{tmp_path}/exports"
     export_gold_csv(spark, bronze, export_dir=exports)
     export_gold_csv(spark, write_tables(bronze, [contract("B", cpf="2")], [log_row("B")]), export_dir=exports)
-    (file,) = Path(*Versions(spark, exports, OPERATIONS).live_folders()).glob("*.csv")
+    (file,) = Path(exports, OPERATIONS).rglob("*.csv")
     assert file.read_text().splitlines()[1:] == ["PR,0,0,2,0,2"]
 
 
@@ -164,7 +164,7 @@ def test_registered_layers_can_be_queried_by_name(spark, layers, odd_dir):
 
 def test_exported_files_hold_a_mart_in_its_order(unusual_spark, layers, tmp_path):
     export_gold_csv(unusual_spark, NO_BRONZE, **layers, export_dir=str(tmp_path))
-    files = sorted(Path(*Versions(unusual_spark, str(tmp_path), PARTNERS).live_folders()).glob("*.csv"))
+    files = sorted((tmp_path / PARTNERS).glob("*.csv"))
     installed = [int(row["qtd_instalados"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
     stored = rows_of(read_table(unusual_spark, layers["gold_dir"], PARTNERS).select("qtd_instalados"))
     assert len(files) > 1 and installed == sorted((count for (count,) in stored), reverse=True)
