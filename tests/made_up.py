@@ -62,6 +62,7 @@ def listing(instalador: str | None = "OFICINA UM", loaded: str = "2025-01-01", *
         "instalador": instalador,
         "cidade": "Vila Norte",
         "uf": "PR",
+        "atende_leves": "SIM",
         "atende_pesados": "SIM",
         "valor_leves": "R$ 100,00",
         "valor_pesados": "R$ 150,00",

@@ -60,6 +60,19 @@ def test_held_out_book_values_are_close(spark, medium_dir, tmp_path):
     assert PipelineModel.load(*Versions(spark, str(tmp_path), "fipe_value_imputation").live_folders()).stages
 
 
+def test_book_values_are_close_on_the_large_tables(spark, large_dir, tmp_path):
+    JOBS["fipe_value_imputation"](spark, large_dir, str(tmp_path))
+    metrics = reported(spark, "fipe_value_imputation", tmp_path)
+    assert metrics["median_relative_error"] <= 0.15 and metrics["converged"]
+
+
+def test_each_of_thousands_of_models_has_its_own_value(spark, tmp_path):
+    models = [(f"Modelo {number}", str(5_000 + number * 7_919 % 400_000)) for number in range(5_000)] * 4
+    contracts = [contract(f"P{number}", modelo=model, valor_fipe=value) for number, (model, value) in enumerate(models)]
+    JOBS["fipe_value_imputation"](spark, write_tables(tmp_path / "raw", contracts), str(tmp_path))
+    assert reported(spark, "fipe_value_imputation", tmp_path)["median_relative_error"] <= 0.02
+
+
 def test_held_out_cancellations_rank_above_the_rest(spark, medium_dir, tmp_path):
     held_out = run(spark, "cancellation_risk", medium_dir, tmp_path).query("holdout")
     lost, kept = (held_out.risk[held_out.cancelled == outcome].to_numpy() for outcome in (True, False))
@@ -182,6 +195,27 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
     assert (scores["DEAR"], scores["SLOW"], scores["P0"]) == ((1, "price_for_line"), (2, "days_to_install"), (3, None))
 
 
+def test_every_signal_finds_its_planted_case(spark, tmp_path):
+    def order(plate: str, **columns) -> dict:
+        return log_row(plate, **{"valor_instalacao": "100", "uf": "PR", **columns})
+
+    planted = {
+        "price_against_list": {"auto_eletrica_compativel": "CARA"},
+        "price_for_line": {"auto_eletrica_compativel": "CARA", "valor_instalacao": "900"},
+        "days_in_transit": {"dt_envio": "01/06/2024"},
+        "days_to_install": {"dt_instalacao": "01/12/2025"},
+        "installer_in_other_state": {"uf": "AC"},
+        "value_for_line": {},
+        "heavy_vehicle_not_served": {},
+    }
+    vehicles = {"value_for_line": {"valor_fipe": "900.000"}, "heavy_vehicle_not_served": {"linha": "CAMINHÃO"}}
+    log = [*(order(f"P{n}") for n in range(50)), *(order(signal, **columns) for signal, columns in planted.items())]
+    contracts = [contract(row["placa"], **vehicles.get(row["placa"], {})) for row in log]
+    installers = [listing(atende_pesados="NÃO", valor_pesados="100"), listing("CARA", valor_leves="900")]
+    scores = JOBS["installation_anomaly_scores"](spark, write_tables(tmp_path, contracts, log, installers))
+    assert by_key(scores.where("score > 0"), "placa", "main_signal") == {signal.upper(): signal for signal in planted}
+
+
 def test_anomaly_scores_cope_with_odd_and_empty_input(spark, odd_dir, empty_dir):
     scores = rows_of(JOBS["installation_anomaly_scores"](spark, odd_dir).select("score"))
     assert scores and all(math.isfinite(score) and score >= 0 for (score,) in scores)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.gold.marts import build_operations, build_partners, build_portfolio
+from fleetlake.matching.names import duplicate_member_candidates
 from fleetlake.operators.joins import lookup_join
 from fleetlake.silver.dimensions import build_installers, build_vehicles
 from fleetlake.silver.facts import fct_installations
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import BrandKeywords, Contracts, FleetLog, Installers
-from tests.compare import rows_of
+from tests.compare import largest_task_share, rows_of
 from tests.made_up import contract, listing, log_row, write_tables
 
 
@@ -89,3 +90,27 @@ def test_a_chain_with_many_branches_is_counted_and_not_multiplied(spark, tmp_pat
     assert rows_of(build_operations(star)) == [("PR", 0, 0, facts, 0, facts)]
     figures = build_partners(star).groupBy("total_ordens_servico", "qtd_instalados", "valor_total_repassado").count()
     assert rows_of(figures) == [(len(plates), facts, 100 * facts, branches)]
+
+
+@pytest.fixture(params=["-1", "10m"], ids=["shuffled", "broadcast"])
+def sixteen_tasks(spark, request):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    return session
+
+
+def test_no_task_multiplies_a_quarter_of_a_chains_orders(sixteen_tasks, tmp_path):
+    plates, chain = [f"P{number}" for number in range(1_000)], [listing(cidade=f"C{number}") for number in range(300)]
+    log = [*map(log_row, plates), log_row("P0", "2025-03-01", auto_eletrica_compativel=None)]
+    log.append(log_row("P1", "2025-03-01", auto_eletrica_compativel="SOZINHA"))
+    bronze = write_tables(tmp_path, list(map(contract, plates)), log, [*chain, listing("SOZINHA", valor_leves="7")])
+    facts = Star(sixteen_tasks, bronze).facts("id_veiculo", "cidade_entrega", "valor_instalacao")
+    assert largest_task_share(facts) < 0.25
+    assert dict(rows_of(facts.distinct().groupBy("valor_instalacao").count())) == {100: 998 * 300, 7: 1, None: 1}
+
+
+def test_no_task_makes_a_quarter_of_the_pairs_of_namesakes(sixteen_tasks, tmp_path):
+    bronze = write_tables(tmp_path, [contract("A", cpf=str(number)) for number in range(1_500)])
+    pairs = duplicate_member_candidates(sixteen_tasks, bronze)
+    assert largest_task_share(pairs) < 0.25 and pairs.count() == 1_500 * 1_499 // 2

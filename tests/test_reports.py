@@ -49,6 +49,31 @@ def test_a_late_row_is_stale_but_a_replacement_tracker_is_not(spark, tmp_path):
     assert by_key(stale, "placa", "furthest_stage", "current_stage") == {"LATE": ("installed", "shipped")}
 
 
+def test_a_late_row_without_a_tracker_is_stale_unless_the_tracker_was_removed(spark, tmp_path):
+    ordered = {"imei_aparelho": "", "status_envio": "PENDENTE", **IDLE}
+    log = [log_row("LATE"), log_row("AGAIN"), log_row("AGAIN", "2025-02-10", status_instalacao="REMOVIDO")]
+    log += [log_row(plate, "2025-03-01", **ordered) for plate in ("LATE", "AGAIN", "FIRST")]
+    assert rows_of(JOBS["stale_shipment_overrides"](spark, write_tables(tmp_path, log=log))) == [
+        ("LATE", "000000000000001", "no_tracker", "installed", at("2025-02-01"), "contracted", at("2025-03-01"))
+    ]
+
+
+@pytest.mark.parametrize(("as_of", "log_days", "contract_days"), [(None, 14, 0), (date(2025, 2, 21), 17, 3)])
+def test_a_feed_that_has_stopped_is_missing(spark, tmp_path, as_of, log_days, contract_days):
+    days = [str(date(2025, 1, 1) + timedelta(number)) for number in range(49) for _ in range(40)]
+    bronze = write_tables(tmp_path, [contract("A", day) for day in days], [log_row("A", day) for day in days[: 35 * 40]])
+    missing = rows_of(JOBS["load_volume_monitor"](spark, bronze, as_of).where("verdict = 'missing'").select("source_table"))
+    assert (missing.count(("base_frota",)), missing.count(("associados",))) == (log_days, contract_days)
+
+
+def test_an_installer_of_heavy_vehicles_only_gets_and_keeps_no_light_one(spark, tmp_path):
+    place = {"cidade": "Vila Sul", "uf": "SC"}
+    installers = [listing("PESADA", atende_leves="NÃO", valor_leves="1", **place), listing("GERAL", **place)]
+    installers.append(listing("CALADA", atende_leves=None, valor_leves="2", **place))
+    bronze = write_tables(tmp_path, [contract("CAR")], [log_row("CAR", auto_eletrica_compativel="pesada", **IDLE)], installers)
+    assert by_key(JOBS["installer_reassignments"](spark, bronze), "placa", "suggestion") == {"CAR": "GERAL"}
+
+
 def test_namesakes_multiply_the_pay_that_the_mart_shows(spark, tmp_path):
     installers = [listing(), listing(cidade="Outra", valor_leves="80")]
     bronze = write_tables(tmp_path, [contract("A")], [log_row("A")], installers)
