@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args
 
@@ -64,11 +64,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=parse, default=parameter.default, help=f"{text} (default: %(default)s)")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser whose commands and help come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="fleetlake", description="Run one of the warehouse's jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run a job. Returns 1, with a message in place of a traceback, if the data made it stop."""
     options = vars(build_parser().parse_args(arguments))
     job, output, kind = (options.pop(name) for name in ("job", "output", "format"))
@@ -90,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetlake").setLevel(logging.INFO)
     try:
-        result = JOBS[job](spark, **options)
+        result = jobs[job](spark, **options)
     except (FileNotFoundError, SchemaError, UnreadableDatesError, ExportMismatchError) as error:
         print(f"fleetlake {job}: {error}", file=sys.stderr)
         return 1

@@ -141,7 +141,7 @@ def build_partners(star: Star) -> DataFrame:
     """
     work = partner_facts(star, "status_contrato", *STEP_DATES).groupBy("id_instalador").agg(*partner_measures())
     partners = star.installers.select("id_instalador", "nome_instalador", "cidade_base", "uf", "empresa_credenciada")
-    return lookup_join(partners, work, "id_instalador", "inner").drop("id_instalador")
+    return partners.join(work, "id_instalador").drop("id_instalador")
 
 
 def agg_portfolio_profile(
