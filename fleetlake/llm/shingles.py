@@ -51,7 +51,7 @@ def ranked_shingles(docs: DataFrame, width: int, crowded_from: int = CROWDED_FRO
         # A task that is run again must cut the same chunks, in whatever order its rows arrive.
         .sortWithinPartitions(F.xxhash64("text"))
         .mapInArrow(partial(_deal, width=width, buckets=buckets, crowded=crowded), _PARCEL)
-        .repartitionById(buckets, "bucket")
+        .repartitionById(min(buckets, 16 * shuffle_partitions(spark)), "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda parcels: _rank(parcels, buckets, *crowded.value), _PARCEL)
         .groupBy("chunk")
