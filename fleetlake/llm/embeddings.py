@@ -4,6 +4,10 @@ A vector is described by its nearest reference points (pivots) in order. Close v
 same pivots, so the candidates are those that share several, which inverted lists over the pivots
 bring together. Each candidate's cosine is then computed exactly. See Tellez, Chávez and Navarro,
 "Succinct Nearest Neighbor Search" (2013).
+
+The vectors within half the linking angle of a pivot are its core. By the triangle inequality they
+all link with each other, and with none in another core. So they are counted and not compared, and
+a large group of near copies, which is sure to supply a pivot, costs no more than its size.
 """
 
 from collections.abc import Iterator
@@ -26,6 +30,8 @@ from fleetlake.operators.joins import lookup_join
 from fleetlake.session import shuffle_partitions
 
 _SCORES_AT_ONCE = 1 << 22
+# Cosines to the pivots are in single precision.
+_ROUNDING_MARGIN = 1e-4
 
 
 def near_duplicate_vectors(
@@ -67,16 +73,19 @@ def near_duplicate_vectors(
     count = points.count()
     pivots = choose_pivots(points, min(max_pivots, ceil(4 * sqrt(count))), threshold)
     nearest, min_shared = min(nearest, len(pivots)), min(min_shared, len(pivots))
-    describe = partial(_describe, pivots=vectors.sparkSession.sparkContext.broadcast(pivots), nearest=nearest)
+    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
     plain = points.select("point", "copies", "embedding")
-    described = settle(plain.mapInArrow(describe, StructType([*plain.schema, *StructType.fromDDL("order array<int>")])))
+    schema = StructType([*plain.schema, *StructType.fromDDL("order array<int>, in_core boolean")])
+    describe = partial(_describe, pivots=shared, nearest=nearest, threshold=threshold)
+    described = settle(plain.mapInArrow(describe, schema))
+
+    def mean_list_rows(depth: int) -> float:
+        return count * comb(nearest - min_shared + depth, depth) / comb(len(pivots), depth)
 
-    depths = range(1, min_shared)
-    mean_list = {depth: count * comb(nearest - min_shared + depth, depth) / comb(len(pivots), depth) for depth in depths}
-    depth = next((depth for depth in depths if mean_list[depth] <= max_list_rows), min_shared)
+    depth = next((depth for depth in range(1, min_shared) if mean_list_rows(depth) <= max_list_rows), min_shared)
     tiles = _tiles(described, nearest - min_shared + depth, depth, band_rows).groupBy("list", "low", "high")
     found = tiles.applyInArrow(lambda tile: _compare(tile, threshold, min_shared), "point long, links long, root long")
-    return _report(rows, points, settle(found))
+    return _report(rows, points, settle(found.unionByName(_links_in_cores(described))))
 
 
 def choose_pivots(points: DataFrame, count: int, threshold: float) -> np.ndarray:
@@ -101,26 +110,34 @@ def _tiles(described: DataFrame, leading: int, depth: int, band_rows: int) -> Da
     """Each point in its inverted lists, once for every pair of bands (``low``, ``high``) that it is part of.
 
     A pair is tried in the list of its ``depth`` lowest-numbered common pivots. If it has enough in
-    common, these are among the ``leading`` lowest-numbered of either point.
+    common, these are among the ``leading`` lowest-numbered of either point. In a crowded
+    list, the points of cores have bands of their own, which meet only the other points' bands.
     """
     numbered = described.withColumn("order", F.sort_array("order"))
-    keys = (
-        F.struct(F.size("embedding").alias("dimension"), F.array(*(F.col("order")[at] for at in chosen)).alias("pivots"))
-        for chosen in combinations(range(leading), depth)
-    )
-    postings = numbered.withColumn("list", F.explode(F.array(*keys)))
-    crowded = settle(postings.groupBy("list").agg(F.ceil(F.count("*") / band_rows).alias("bands")).where("bands > 1"))
-    bands = F.coalesce("bands", F.lit(1))
+    subsets = (F.array(*(F.col("order")[at] for at in chosen)) for chosen in combinations(range(leading), depth))
+    keys = (F.struct(F.size("embedding").alias("dimension"), subset.alias("pivots")) for subset in subsets)
+    postings, in_core = numbered.withColumn("list", F.explode(F.array(*keys))), F.col("in_core")
+    sizes = postings.groupBy("list").agg(F.count_if(~in_core).alias("outside"), F.count_if(in_core).alias("inside"))
+    crowded = settle(sizes.where(F.col("outside") + F.col("inside") > band_rows))
+    outer = F.greatest(F.ceil(F.col("outside") / band_rows), F.lit(1))
+    inner, draw = F.greatest(F.ceil(F.col("inside") / band_rows), F.lit(0)), F.xxhash64("point")
     return (
         lookup_join(postings, crowded, "list")
-        .withColumn("band", F.pmod(F.xxhash64("point"), bands))
-        .withColumn("crossing", F.explode(F.sequence(F.lit(0), bands - 1)))
+        .withColumn("band", F.when(in_core & (inner > 0), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("crossing", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)))
         .withColumns({"low": F.least("band", "crossing"), "high": F.greatest("band", "crossing")})
-        .drop("bands", "crossing")
+        .drop("outside", "inside", "crossing")
         .repartition(shuffle_partitions(described.sparkSession), "list", "low", "high")
     )
 
 
+def _links_in_cores(described: DataFrame) -> DataFrame:
+    members = described.where("in_core").select("point", "copies", F.col("order")[0].alias("pivot"))
+    cores = members.groupBy("pivot").agg(F.sum("copies").alias("rows"), F.min("point").alias("root"))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return lookup_join(members, cores, "pivot", "inner").select("point", links, "root")
+
+
 def _report(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
     edges = found.where("root < point").select(F.col("point").alias("child"), F.col("root").alias("parent")).distinct()
     linked = (
@@ -152,21 +169,26 @@ def _unit_rows(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(min=0.5)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], pivots: Broadcast, nearest: int) -> Iterator[pa.RecordBatch]:
-    """Add ``order``: the numbers of each vector's nearest pivots, the nearest first."""
+def _describe(
+    batches: Iterator[pa.RecordBatch], pivots: Broadcast, nearest: int, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Add the ``order`` of each vector's nearest pivots, the nearest first, and whether it is ``in_core`` of that."""
+    dimension, half_angle = pivots.value.shape[1], sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
     step = max(1, _SCORES_AT_ONCE // max(pivots.value.shape))
     for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
-        distances = -_unit_rows(batch["embedding"], pivots.value.shape[1]).astype(np.float32) @ pivots.value.T
+        distances = -_unit_rows(batch["embedding"], dimension).astype(np.float32) @ pivots.value.T
         chosen = np.argpartition(distances, nearest - 1)[:, :nearest]
         order = np.take_along_axis(chosen, np.take_along_axis(distances, chosen, 1).argsort(), 1)
-        yield batch.append_column("order", lists_of(order.astype(np.int32).ravel(), np.full(len(batch), nearest)))
+        in_core = (-distances.min(axis=1) >= half_angle) & (batch["embedding"].value_lengths().to_numpy() == dimension)
+        orders = lists_of(order.astype(np.int32).ravel(), np.full(len(batch), nearest))
+        yield batch.append_column("order", orders).append_column("in_core", pa.array(in_core))
 
 
 def _compare(tile: pa.Table, threshold: float, min_shared: int) -> pa.Table:
     """For the points of two bands of a list that link here: to how many rows, and the lowest point they reach."""
     key, low, high = (tile[name][0].as_py() for name in ("list", "low", "high"))
     tile = tile.sort_by("point")
-    points, copies, bands = (tile[name].to_numpy() for name in ("point", "copies", "band"))
+    points, copies, bands, in_core = (tile[name].to_numpy() for name in ("point", "copies", "band", "in_core"))
     orders = tile["order"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     left, right = np.flatnonzero(bands == low), np.flatnonzero(bands == high)
 
@@ -178,6 +200,7 @@ def _compare(tile: pa.Table, threshold: float, min_shared: int) -> pa.Table:
     is_lower = (orders[left] < max(key["pivots"])) & ~np.isin(orders[left], key["pivots"])
     tried_elsewhere = (listed[lists[left]] & is_lower[:, :, None]).any(axis=1)
     candidates = (shared >= min_shared) & ~tried_elsewhere & ((left[:, None] < right) | (low != high))
+    candidates &= ~np.outer(in_core[left], in_core[right])
 
     has_left, has_right = candidates.any(axis=1), candidates.any(axis=0)
     left, right, candidates = left[has_left], right[has_right], candidates[has_left][:, has_right]

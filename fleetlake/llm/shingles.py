@@ -28,7 +28,9 @@ CROWDED_FROM = 1_000
 MAX_CROWDED = 1_000_000
 
 # A chunk's shingles for one bucket, and which of its sets own them. One parcel of each chunk describes those sets.
-_PARCEL = "bucket int, chunk long, owners array<int>, shingles array<long>, fingerprints array<binary>, sizes array<int>"
+_PARCEL = (
+    "bucket int, chunk long, owners array<int>, shingles array<long>, fingerprints array<binary>, sizes array<int>"
+)
 
 
 def ranked_shingles(docs: DataFrame, width: int, crowded_from: int = CROWDED_FROM) -> tuple[DataFrame, DataFrame]:
@@ -158,7 +160,8 @@ def _rank(parcels: pa.Table, buckets: int, crowded: np.ndarray, crowds: np.ndarr
 
     kept = np.flatnonzero(tokens)
     counts = np.diff(np.searchsorted(kept, offsets_of(pc.list_value_length(parcels["shingles"]).to_numpy())))
-    shared = {"owners": lists_of(_flat(parcels, "owners").take(kept), counts), "shingles": lists_of(tokens[kept], counts)}
+    owners = _flat(parcels, "owners").take(kept)
+    shared = {"owners": lists_of(owners, counts), "shingles": lists_of(tokens[kept], counts)}
     is_needed = (counts > 0) | (pc.list_value_length(parcels["sizes"]).to_numpy() > 0)
     return pa.table({name: shared.get(name, parcels[name]) for name in parcels.column_names}).filter(is_needed)
 

@@ -213,7 +213,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     travels once from each task.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    content = F.struct(F.xxhash64(payload).alias("check"), F.sha1(payload).alias("sha1"), F.length(payload).alias("size"))
+    hashes = (F.xxhash64(payload).alias("check"), F.sha1(payload).alias("sha1"))
+    content = F.struct(*hashes, F.length(payload).alias("size"))
     page = F.struct(F.isnull("page_id").alias("unnamed"), F.col("page_id").cast("long").alias("page_id"), "url")
     pages = pages.select(content.alias("content"), page.alias("page"), payload.alias("payload"))
     originals = pages.groupBy("content").agg(F.min("page").alias("page"), F.first("payload").alias("payload"))

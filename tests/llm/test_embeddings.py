@@ -58,13 +58,27 @@ def test_a_third_of_the_rows_in_one_group_however_the_lists_are_cut(spark, band_
     assert found_links(spark, rows, band_rows=band_rows, max_list_rows=max_list_rows) == brute_force(rows)
 
 
+def test_tight_groups_are_counted_and_their_outskirts_compared(spark):
+    draw = np.random.default_rng(2)
+    centres = unit(draw.normal(size=(2, 16)))
+    groups = turned(np.repeat(centres, 15_000, axis=0), 0.9995, draw)
+    outskirts = turned(np.repeat(centres[:1], 20, axis=0), np.repeat([[0.98], [0.93]], 10, axis=0), draw)
+    rows = np.vstack([groups, outskirts])
+    linked = rows @ outskirts.T >= 0.95
+    found = found_links(spark, rows)
+    assert [found[number][:2] for number in range(30_000)] == [
+        (14_999 + linked[number].sum(), number // 15_000 * 15_000) for number in range(30_000)
+    ]
+
+
 def test_odd_rows(spark):
     nan, infinite, long = float("nan"), float("inf"), [1.0] * 20_000
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [infinite, 1.0]]
-    rows = [*enumerate(unusable * 2), (20, [3.0, 4.0]), (20, [3.0, 4.0]), (None, [3e300, 4e300]), (21, [3e-300, 4e-300])]
+    rows = [*enumerate(unusable * 2), *[(20, [3.0, 4.0])] * 2, (None, [3e300, 4e300]), (21, [3e-300, 4e-300])]
     rows += [(22, [3.0, 4.0, 0.0]), (23, long), (24, [2.0, *long[1:]]), (None, [-1.0, 0.0])]
     expected = [(number, 0, number, True) for number in (*range(12), 22)] + [(None, 0, None, False)]
-    expected += [(20, 3, 20, True)] * 2 + [(None, 3, 20, False), (21, 3, 20, False), (23, 1, 23, True), (24, 1, 23, False)]
+    expected += [(20, 3, 20, True)] * 2 + [(None, 3, 20, False), (21, 3, 20, False)]
+    expected += [(23, 1, 23, True), (24, 1, 23, False)]
     assert_same_rows(rows_of(near_duplicate_vectors(with_clashing_columns(vector_table(spark, rows)))), expected)
 
 

@@ -48,7 +48,8 @@ def test_unseen_forms_of_an_insult_count(spark, model):
 
 def test_odd_rows(spark, model):
     long, toxic = made_up_text("long", words=400_000), made_up_text("toxic", 4)
-    rows = [(1, None), (2, ""), (3, long), (4, f"{long} {toxic}"), (None, toxic), (5, toxic), (5, toxic), (6, "z" * 10**6)]
+    rows = [(1, None), (2, ""), (3, long), (4, f"{long} {toxic}"), (None, toxic), (5, toxic), (5, toxic)]
+    rows.append((6, "z" * 1_000_000))
     scores = rows_of(model.score(with_clashing_columns(with_ids(spark, rows))))
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted, _ in scores)
     expected = [(1, 0), (2, 0), (3, 0), (4, 1), (None, 1), (5, 1), (5, 1), (6, 0)]
@@ -71,6 +72,7 @@ def test_held_out_accuracy(spark, large_dir):
 
 def test_held_out_labels_change_no_score(spark, medium_dir, tmp_path):
     flipped = F.when(fold(5) == 0, 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    jobs.read_table(spark, medium_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = jobs.read_table(spark, medium_dir, "labels")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     jobs.read_table(spark, medium_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(*(rows_of(jobs.toxicity_scores(spark, folder)) for folder in (str(tmp_path), medium_dir)))

@@ -42,7 +42,8 @@ def test_site_rules_and_odd_urls(spark):
         None: ("", "", None, "allow"),
     }
     rows = [*enumerate(cases), *[(None, "http://example.org/en/17")] * 2]
-    rules = rule_table(spark, [*jobs.SITES, *jobs.SITES, (None, "/", "block")], [("||casino-", "block"), (None, "block")])
+    sites = [*jobs.SITES, *jobs.SITES, (None, "/", "block")]
+    rules = rule_table(spark, sites, [("||casino-", "block"), (None, "block")])
     judged = judge_urls(with_clashing_columns(page_table(spark, rows)), rules).drop("pattern")
     assert_same_rows(rows_of(judged), [(page_id, *cases[url]) for page_id, url in rows])
 

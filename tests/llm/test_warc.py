@@ -33,7 +33,8 @@ def test_odd_pages_come_back(spark, tmp_path):
     folder = f"{tmp_path}/an archive"
     index = write_archives(with_clashing_columns(page_table(spark, rows)), folder, shard_bytes=100_000)
     records = read_archives(spark, folder).collect()
-    assert_same_rows([(row.page_id, row.file.split("/")[-1], row.offset) for row in records], rows_of(index.drop("length")))
+    places = [(row.page_id, row.file.split("/")[-1], row.offset) for row in records]
+    assert_same_rows(places, rows_of(index.drop("length")))
     by_id = {row.record_id: row for row in records}
     assert len(by_id) == len(rows)
 
