@@ -93,4 +93,5 @@ def test_a_new_file_reads_no_earlier_line_and_late_lines_and_headers_load(spark,
     intake = Intake(spark, DeliveredLines, landing, Table(spark, bronze, "ref_marcas_intake"), "ref_marcas")
     assert rows_scanned(touched_files(intake).rows) == 8 + 3
     assert bronze_load_brand_keywords(spark, landing, bronze).count() == 50_005
-    assert by_key(bronze_load_manifest(spark, landing, bronze), "id_arquivo", "accepted") == {1: 50_000, 2: 2, 3: 2, 4: 1}
+    manifest = bronze_load_manifest(spark, landing, bronze)
+    assert by_key(manifest, "id_arquivo", "accepted") == {1: 50_000, 2: 2, 3: 2, 4: 1}

@@ -46,7 +46,8 @@ def test_names_and_folders_give_the_last_finished_run(spark, failing_commit, tmp
 
 
 def test_deliveries_reach_every_layer_once(spark, failing_commit, tmp_path):
-    bronze = write_tables(tmp_path / "bronze", [contract("A", marca=None)], [log_row("A")], [listing()], [keyword("X", "Y")])
+    unbranded = contract("A", marca=None)
+    bronze = write_tables(tmp_path / "bronze", [unbranded], [log_row("A")], [listing()], [keyword("X", "Y")])
     new_price = "Oficina Um,Vila Norte,PR,,SIM,SIM,120,150,,2025-03-01 00:00:00 UTC".upper()
     lines = delivered_file(1, "ref_marcas", "palavra_chave,marca_normalizada", "X,Y", "BETA,GAMA", "one field")
     lines += delivered_file(2, "instaladores", ",".join(Installers.schema.names), new_price)
@@ -71,8 +72,8 @@ def test_orders_of_an_installer_who_has_left_are_reported(spark, tmp_path):
     log = [log_row("A"), log_row("B", status_envio="ENVIADO", status_instalacao="PENDENTE", dt_entrega=None)]
     log += [log_row("C", auto_eletrica_compativel="FICA"), log_row("D", status_envio="PENDENTE")]
     contracts = [contract(row["placa"], cpf=str(number)) for number, row in enumerate(log)]
-    bronze, silver = write_tables(tmp_path / "bronze", contracts, log, [listing(), listing("FICA")]), f"{tmp_path}/silver"
-    warnings = BufferingHandler(1_000)
+    bronze = write_tables(tmp_path / "bronze", contracts, log, [listing(), listing("FICA")])
+    silver, warnings = f"{tmp_path}/silver", BufferingHandler(1_000)
     warnings.addFilter(lambda record: silver in record.getMessage())
     logging.getLogger("fleetlake.plans.refresh").addHandler(warnings)
 
@@ -80,7 +81,8 @@ def test_orders_of_an_installer_who_has_left_are_reported(spark, tmp_path):
     assert spark.table(f"moved_gold.{PARTNERS}").count() == 2
     assert JOBS["unlinked_partner_orders"](spark, silver).isEmpty() and not warnings.buffer
 
-    JOBS["dim_installers"](spark, write_tables(tmp_path / "reissued", installers=[listing("FICA", cidade="Outra")]), silver)
+    reissued = write_tables(tmp_path / "reissued", installers=[listing("FICA", cidade="Outra")])
+    JOBS["dim_installers"](spark, reissued, silver)
     figures = ("PARCEIRO NÃO VINCULADO", 2, 1, 0, 0, 200, 1, 1, 4.0, 1.0)
     expected = [(installer, *figures) for installer in (hashlib.md5(b"OFICINA UM").hexdigest(), None)]
     assert_same_rows(rows_of(JOBS["unlinked_partner_orders"](spark, silver)), expected)

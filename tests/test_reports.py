@@ -61,8 +61,9 @@ def test_a_late_row_without_a_tracker_is_stale_unless_the_tracker_was_removed(sp
 @pytest.mark.parametrize(("as_of", "log_days", "contract_days"), [(None, 14, 0), (date(2025, 2, 21), 17, 3)])
 def test_a_feed_that_has_stopped_is_missing(spark, tmp_path, as_of, log_days, contract_days):
     days = [str(date(2025, 1, 1) + timedelta(number)) for number in range(49) for _ in range(40)]
-    bronze = write_tables(tmp_path, [contract("A", day) for day in days], [log_row("A", day) for day in days[: 35 * 40]])
-    missing = rows_of(JOBS["load_volume_monitor"](spark, bronze, as_of).where("verdict = 'missing'").select("source_table"))
+    contracts, log = [contract("A", day) for day in days], [log_row("A", day) for day in days[: 35 * 40]]
+    verdicts = JOBS["load_volume_monitor"](spark, write_tables(tmp_path, contracts, log), as_of)
+    missing = rows_of(verdicts.where("verdict = 'missing'").select("source_table"))
     assert (missing.count(("base_frota",)), missing.count(("associados",))) == (log_days, contract_days)
 
 
@@ -70,7 +71,8 @@ def test_an_installer_of_heavy_vehicles_only_gets_and_keeps_no_light_one(spark,
     place = {"cidade": "Vila Sul", "uf": "SC"}
     installers = [listing("PESADA", atende_leves="NÃO", valor_leves="1", **place), listing("GERAL", **place)]
     installers.append(listing("CALADA", atende_leves=None, valor_leves="2", **place))
-    bronze = write_tables(tmp_path, [contract("CAR")], [log_row("CAR", auto_eletrica_compativel="pesada", **IDLE)], installers)
+    log = [log_row("CAR", auto_eletrica_compativel="pesada", **IDLE)]
+    bronze = write_tables(tmp_path, [contract("CAR")], log, installers)
     assert by_key(JOBS["installer_reassignments"](spark, bronze), "placa", "suggestion") == {"CAR": "GERAL"}
 
 

@@ -113,7 +113,7 @@ def test_upserts_replace_and_retire_keys_through_a_compaction(spark, tmp_path, p
 
 def test_small_batches_neither_rewrite_nor_read_a_large_table(spark, tmp_path):
     def numbered(start: int, end: int, value: int):
-        return spark.range(start, end, numPartitions=1).select(F.md5(F.col("id").cast("string")), F.lit(value)).toDF(*"kv")
+        return spark.range(start, end, numPartitions=1).selectExpr("md5(string(id)) AS k", f"{value} AS v")
 
     table = KeyedTable(spark, str(tmp_path), "t", ["k"])
     table.replace(numbered(0, 50_000, 0))

@@ -121,7 +121,8 @@ def test_a_cancellation_on_the_last_day_of_a_horizon_counts(spark, tmp_path):
 def test_a_plate_carries_over_into_months_without_rows(spark, tmp_path):
     contracts = [contract("A", "2025-01-31 23:59:59"), contract("A", "2025-03-01", estado="BA", situacao="INATIVO")]
     contracts += [contract("B", estado=None, valor_fipe=value) for value in ("5", "sem valor")]
-    earlier = [(month, *row) for month in ("2025-01", "2025-02") for row in (("PR", 1, 1, 0, 10_000), (None, 1, 1, 0, 0))]
+    states = [("PR", 1, 1, 0, 10_000), (None, 1, 1, 0, 0)]
+    earlier = [(month, *row) for month in ("2025-01", "2025-02") for row in states]
     snapshots = JOBS["portfolio_month_end_snapshots"](spark, write_tables(tmp_path, contracts))
     assert_same_rows(rows_of(snapshots), [*earlier, ("2025-03", "BA", 1, 0, 1, 0), ("2025-03", None, 1, 1, 0, 0)])
 
