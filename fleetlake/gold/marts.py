@@ -47,7 +47,7 @@ def portfolio_rows(star: Star) -> DataFrame:
     listings = star.vehicles.groupBy("id_veiculo", "linha_veiculo").agg(
         F.count("*").alias("listings"), F.sum("valor_fipe").alias("valor_fipe")
     )
-    valued = lookup_join(facts, listings, "id_veiculo")
+    valued = lookup_join(facts, listings, "id_veiculo", spread_by="id_associado")
     members = star.members.select("id_associado", "uf")
     return lookup_join(valued, members, "id_associado", spread_by="id_veiculo").withColumns(
         {

@@ -16,7 +16,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -157,11 +157,14 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self._max_upserts = max_upserts
 
-    def read(self) -> DataFrame:
-        """The current rows: for each key, those of the last write that named it. Null keys match."""
+    def read(self, only: Column | str = "true") -> DataFrame:
+        """The current rows: for each key, those of the last write that named it. Null keys match.
+
+        ``only`` is a condition on the keys, which is applied in the scan of every write.
+        """
         if len(folders := self.live_folders()) == 1:
-            return super().read()
-        return self._last_writes(folders).where(F.isnull(RETIRED)).drop(RETIRED)
+            return super().read().where(only)
+        return self._last_writes(folders, only).where(F.isnull(RETIRED)).drop(RETIRED)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the table's whole content, and record the keys for readers that do not know them."""
@@ -170,7 +173,7 @@ class KeyedTable(Table):
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``, which are computed twice. A few keys read a few pages."""
         key, near = F.struct(*self.keys), may_match(self.keys[0], rows.select(self.keys[0]))
-        return self.read().where(near).join(rows.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
+        return self.read(near).join(rows.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
 
     def upsert(self, rows: DataFrame, retire: DataFrame | None = None, **notes: Any) -> None:
         """In one commit, drop the stored rows of the keys in ``rows`` or ``retire``, and add ``rows``."""
@@ -193,10 +196,10 @@ class KeyedTable(Table):
         else:
             self.replace(self.read().repartitionByRange(*self.keys), **self.notes)
 
-    def _last_writes(self, folders: Sequence[str]) -> DataFrame:
+    def _last_writes(self, folders: Sequence[str], only: Column | str = "true") -> DataFrame:
         """For each key, the rows of the last of these folders that names it. Those of a retired key say so."""
         first, *later = (
-            self._scan(folder, StructField(RETIRED, BooleanType())).withColumn("_write", F.lit(number))
+            self._scan(folder, StructField(RETIRED, BooleanType())).where(only).withColumn("_write", F.lit(number))
             for number, folder in enumerate(folders)
         )
         key = F.struct(*self.keys)

@@ -63,16 +63,16 @@ def _outcomes(events: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def _earlier_events(events: DataFrame, outcomes: DataFrame, history: DataFrame, now: Column, moved: bool) -> DataFrame:
+def _earlier_events(events: DataFrame, outcomes: KeyedTable, history: DataFrame, clock: int | None) -> DataFrame:
     """What new events have to be weighed against.
 
     That is the events behind the verdicts of their plates and of the contracts whose time has run out, and the
     earlier dispatches that are close enough in time to serve a new contract.
     """
     plates = events.select("placa").distinct()
-    own = may_match("placa", plates)
-    overdue = outcomes.where(F.lit(moved) & (F.col("outcome") == "open") & (_dispatch_deadline() < now))
-    reopened = lookup_join(outcomes.where(own), plates, "placa", "left_semi").unionByName(overdue)
+    own, has_moved = may_match("placa", plates), F.lit(clock != outcomes.notes["clock"])
+    overdue = outcomes.read().where(has_moved & (F.col("outcome") == "open") & (_dispatch_deadline() < _as_time(clock)))
+    reopened = lookup_join(outcomes.read(own), plates, "placa", "left_semi").unionByName(overdue)
     grounds = labelled("kind", LOAD_TIME, {"contract": "opened_at", "dispatch": "dispatched_at"})
     first, last = map(_as_time, _time_span(events.where("kind = 'contract'")))
     in_reach = F.col(LOAD_TIME).between(first, hours_after(last, DISPATCH_HOURS))
@@ -95,8 +95,7 @@ def update_outcomes(outcomes: KeyedTable, history: Ledger, batch: DataFrame, num
     if not outcomes.exists:
         outcomes.replace(_outcomes(events, now), clock=clock)
         return
-    moved = clock != outcomes.notes["clock"]
-    with cached(_earlier_events(events, outcomes.read(), history.read(), now, moved)) as earlier:
+    with cached(_earlier_events(events, outcomes, history.read(), clock)) as earlier:
         outcomes.upsert(_outcomes(events.unionByName(earlier), now), clock=clock)
 
 
@@ -170,9 +169,8 @@ def update_waits(waits: KeyedTable, history: Ledger, batch: DataFrame, number: i
     if not waits.exists:
         waits.replace(_waits(_moments(recent), sizes).withColumn("stalled", is_stalled), clock=clock)
         return
-    stored = waits.read()
     starts = batch.groupBy(F.col("plate").alias("placa")).agg(F.min(LOAD_TIME).alias("replay_from"))
-    own = stored.where(may_match("placa", batch.select("plate")))
+    own = waits.read(may_match("placa", batch.select("plate")))
     reopened = lookup_join(own, starts, "placa", "inner").where("resolved_at IS NULL OR resolved_at >= replay_from")
     under_way = reopened.where("waiting_since < replay_from").select(
         "placa", F.col("waiting_since").alias(LOAD_TIME), "nome_instalador", F.lit(True).alias("waiting")
@@ -180,7 +178,7 @@ def update_waits(waits: KeyedTable, history: Ledger, batch: DataFrame, number: i
     replayed = lookup_join(recent, starts.withColumnRenamed("placa", "plate"), "plate", "inner")
     moments = _moments(replayed.where(F.col(LOAD_TIME) >= F.col("replay_from"))).unionByName(under_way)
     has_come_due = F.lit(clock != waits.notes["clock"]) & is_stalled & ~F.col("stalled")
-    newly_due = lookup_join(stored.where(has_come_due), starts, "placa", "left_anti")
+    newly_due = lookup_join(waits.read().where(has_come_due), starts, "placa", "left_anti")
     changed = union_all([_waits(moments, sizes), newly_due]).withColumn("stalled", is_stalled)
     waits.upsert(changed, retire=reopened, clock=clock)
 
