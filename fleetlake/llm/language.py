@@ -7,6 +7,7 @@ Text Categorization" (1994).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.frames import settle
 from fleetlake.llm.words import chunks, slices
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.1
+MIN_FIT = 0.4
 
 _BLANK, _LETTER_BITS = ord(" "), 21
 
 
-@dataclass(frozen=True)
-class LanguageProfiles:
+class RankTable(NamedTuple):
     """``ranks[i, j]`` is the rank of ``ngrams[i]`` in ``languages[j]``, or -1 if that profile lacks it."""
 
     languages: tuple[str, ...]
@@ -32,6 +33,35 @@ class LanguageProfiles:
     language_size: int
     document_size: int
 
+    def predict(self, texts: pa.Array) -> pa.Array:
+        """The language and score of each text."""
+        found = []
+        for rows in slices(texts):
+            letters = _lower_case_letters(texts[rows])
+            has_letter = pc.match_substring_regex(letters, r"\pL").to_pylist()
+            found += [
+                self._nearest(text) if usable and self.languages else (UNDETERMINED, 0.0)
+                for text, usable in zip(letters.to_pylist(), has_letter)
+            ]
+        return pa.array(found, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
+
+    def _nearest(self, letters: str) -> tuple[str, float]:
+        ngrams, counts = count_ngrams(letters)
+        profile = ngrams[np.argsort(-counts, kind="stable")[: self.document_size]]
+        rows = np.searchsorted(self.ngrams, profile)
+        ranks = self.ranks[np.where(self.ngrams.take(rows, mode="clip") == profile, rows, 0)]
+        out_of_place = np.where(ranks < 0, self.language_size, np.abs(ranks - np.arange(len(profile))[:, None]))
+        distances = out_of_place.sum(axis=0)
+        return self.languages[distances.argmin()], 1 - distances.min() / (len(profile) * self.language_size)
+
+
+@dataclass(frozen=True)
+class LanguageProfiles:
+    """The languages' profiles, and for each its ``coverage``: the share of the language's n-grams that it holds."""
+
+    table: RankTable
+    coverage: dict[str, float]
+
     @classmethod
     def learn(
         cls, examples: DataFrame, language_size: int = 1000, document_size: int = 300, max_languages: int = 300
@@ -43,17 +73,16 @@ class LanguageProfiles:
         ``max_languages`` languages are an error, which bounds the size of the profiles.
         """
         by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "ngram")
-        top = (
+        counts = settle(
             examples.select("lang", "text")
             .dropna()
             .mapInArrow(_count_by_language, "lang string, ngram long, count long")
             .groupBy("lang", "ngram")
             .agg(F.sum("count").alias("count"))
-            .withColumn("rank", F.row_number().over(by_frequency))
-            .where(F.col("rank") <= language_size)
-            .limit(max_languages * language_size + 1)
-            .toArrow()
         )
+        ranked = counts.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= language_size)
+        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+        top = ranked.join(totals, "lang").limit(max_languages * language_size + 1).toArrow().sort_by("rank")
         languages, columns = np.unique(top["lang"].to_numpy(), return_inverse=True)
         if len(languages) > max_languages:
             raise ValueError(f"The examples name more than {max_languages} languages")
@@ -61,7 +90,9 @@ class LanguageProfiles:
         ngrams, rows = np.unique(np.append(top["ngram"].to_numpy(), 0), return_inverse=True)
         ranks = np.full((len(ngrams), len(languages)), -1, np.min_scalar_type(-language_size))
         ranks[rows[:-1], columns] = top["rank"].to_numpy() - 1
-        return cls(tuple(languages), ngrams, ranks, language_size, min(document_size, language_size))
+        table = RankTable(tuple(languages), ngrams, ranks, language_size, min(document_size, language_size))
+        coverage = np.bincount(columns, top["count"].to_numpy() / top["total"].to_numpy())
+        return cls(table, dict(zip(languages, coverage.tolist())))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """For each row of ``docs``: ``doc_id``, the nearest language ``lang_pred``, and a ``score`` from 0 to 1.
@@ -73,39 +104,23 @@ class LanguageProfiles:
         """
         return docs.select("doc_id", self._prediction().alias("found")).select("doc_id", "found.*")
 
-    def accepted(self, docs: DataFrame, min_score: float = MIN_SCORE, languages: tuple[str, ...] = ()) -> DataFrame:
+    def accepted(self, docs: DataFrame, min_fit: float = MIN_FIT, languages: tuple[str, ...] = ()) -> DataFrame:
         """The rows, with all their columns, that fit a learned language (one of ``languages``, if given).
 
-        If no language was learned, only the texts without a letter can be rejected.
+        A text fits if it scores ``min_fit`` times its language's coverage, since a language with many
+        letters scores low throughout. Gibberish and unrelated languages fall short of that. If no
+        language was learned, only the texts without a letter can be rejected.
         """
-        if not self.languages:
+        if not self.coverage:
             return docs.where(F.col("text").rlike(r"\p{L}"))
         found = self._prediction()
-        return docs.where(found["lang_pred"].isin(*(languages or self.languages)) & (found["score"] >= min_score))
-
-    def nearest(self, letters: str) -> tuple[str, float]:
-        """The language and score of one lower-case text that has a letter."""
-        ngrams, counts = count_ngrams(letters)
-        profile = ngrams[np.argsort(-counts, kind="stable")[: self.document_size]]
-        rows = np.searchsorted(self.ngrams, profile)
-        ranks = self.ranks[np.where(self.ngrams.take(rows, mode="clip") == profile, rows, 0)]
-        out_of_place = np.where(ranks < 0, self.language_size, np.abs(ranks - np.arange(len(profile))[:, None]))
-        distances = out_of_place.sum(axis=0)
-        return self.languages[distances.argmin()], 1 - distances.min() / (len(profile) * self.language_size)
+        coverage = F.map_from_arrays(F.lit(list(self.coverage)), F.lit(list(self.coverage.values())))
+        fits = found["score"] >= min_fit * coverage[found["lang_pred"]]
+        return docs.where(fits & found["lang_pred"].isin(*(languages or self.coverage)))
 
     def _prediction(self) -> Column:
-        def predict(texts: pa.Array) -> pa.Array:
-            found = []
-            for rows in slices(texts):
-                letters = _lower_case_letters(texts[rows])
-                has_letter = pc.match_substring_regex(letters, r"\pL").to_pylist()
-                found += [
-                    self.nearest(text) if usable and self.languages else (UNDETERMINED, 0.0)
-                    for text, usable in zip(letters.to_pylist(), has_letter)
-                ]
-            return pa.array(found, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
-
-        return F.arrow_udf(predict, "lang_pred string, score double")("text")
+        table = self.table
+        return F.arrow_udf(lambda texts: table.predict(texts), "lang_pred string, score double")("text")
 
 
 def count_ngrams(letters: str) -> tuple[np.ndarray, np.ndarray]:

@@ -54,7 +54,7 @@ def test_odd_rows(spark, examples):
     rows = [(1, None), (2, ""), (3, "12 %§ ²"), (4, mostly_later), (None, text), (5, text), (5, text), (6, "αβγ δεζ")]
     docs = with_clashing_columns(with_ids(spark, rows))
     profiles = LanguageProfiles.learn(with_clashing_columns(examples))
-    assert profiles.languages == ("aa", "bb", "cc")
+    assert profiles.table.languages == ("aa", "bb", "cc")
     found = profiles.identify(docs).select("doc_id", "lang_pred", F.col("score") > 0)
     unread = [(doc_id, "und", False) for doc_id in (1, 2, 3)]
     read = [(4, "cc", True), (None, "aa", True), (5, "aa", True), (5, "aa", True), (6, "aa", False)]
@@ -64,6 +64,14 @@ def test_odd_rows(spark, examples):
     assert rows_of(profiles.accepted(docs, languages=("cc",)).select("doc_id")) == [(4,)]
 
 
+def test_gibberish_is_rejected_but_a_language_with_many_letters_is_not(spark, examples):
+    ideographs = "".join(chr(0x4E00 + number) * (1 + 400 // (number + 1)) for number in range(3_000))
+    many = spark.createDataFrame([("ff", prose("many", 20_000, ideographs))], examples.schema)
+    texts = [prose("known", 100, ALPHABETS["aa"]), prose("unseen", 100, ideographs), prose("gibberish", 100)]
+    accepted = LanguageProfiles.learn(examples.union(many)).accepted(documents(spark, texts))
+    assert by_key(accepted, "doc_id", "text").keys() == {0, 1}
+
+
 def test_no_examples_or_no_documents(spark, examples):
     docs, unlearned = documents(spark, ["words", "42"]), LanguageProfiles.learn(examples.limit(0))
     assert by_key(unlearned.identify(docs), "doc_id", "lang_pred", "score") == {0: ("und", 0), 1: ("und", 0)}
