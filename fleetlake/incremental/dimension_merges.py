@@ -56,15 +56,16 @@ def batches_of(extract: Extract, period: str) -> list[Batch]:
 
 
 def _merge(table: KeyedTable, label: str, rows: DataFrame, **aggregates: Column) -> None:
-    """Upsert the later of each key's stored and new row. The label is committed with the rows."""
+    """Upsert the later of each key's stored and new row, where that is a change. The label is committed with the rows."""
     merged = table.notes.get("batches", [])
     if label in merged:
         return
     if table.exists:
         rows = materialize(rows)
         carried = [name for name in rows.columns if name not in (*table.keys, SOURCE_ROW, *aggregates)]
-        rivals = table.matching(rows).drop(PROCESSED_AT).unionByName(rows)
-        rows = latest_by(rivals, table.keys, [SOURCE_ROW, *carried], **aggregates).select(rows.columns)
+        stored = materialize(table.matching(rows).select(rows.columns))
+        winners = latest_by(stored.unionByName(rows), table.keys, [SOURCE_ROW, *carried], **aggregates)
+        rows = winners.select(rows.columns).subtract(stored)
     table.upsert(rows.withColumn(PROCESSED_AT, F.current_timestamp()), batches=[*merged[-_REMEMBERED_BATCHES:], label])
 
 

@@ -29,6 +29,7 @@ from fleetlake.silver.facts import (
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import RAW_TABLES, Contracts, Extract, FleetLog, Installers
 from fleetlake.sources.files import fingerprint
+from fleetlake.sources.intake import Intake
 from fleetlake.sources.scratch import run_folder
 from fleetlake.sources.tables import Table, read_table
 
@@ -70,6 +71,12 @@ def store_silver(
     if stale := {name for name in names if not reuse(tables[name])}:
         if bronze_dir is None:
             raise FileNotFoundError(f"A bronze location is needed to build {', '.join(sorted(stale))}")
+        # Later merges into these dimensions need not open the files that they are built from.
+        intakes = {
+            name: Intake(spark, raw, bronze_dir, Table(spark, silver_dir, f"{name}_intake"), origin=None)
+            for name, raw in (("dim_members", Contracts), ("dim_devices", FleetLog))
+            if name in stale
+        }
         contracts, log, installers, keywords = (raw.read(spark, bronze_dir) for raw in RAW_TABLES)
         if strict:
             strict_date_gate(spark, bronze_dir, silver_dir, strict=True)
@@ -82,6 +89,8 @@ def store_silver(
 
         def store_dimension(name: str) -> None:
             dimensions.store_dimension(tables[name], builders[name](), **notes)
+            if name in intakes:
+                intakes[name].commit(tables[name].origin)
 
         steps = [partial(store_dimension, name) for name in DIMENSIONS if name in stale]
         if "dim_members" in stale:

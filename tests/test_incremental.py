@@ -122,6 +122,10 @@ def test_merges_reach_the_marts_their_views_and_the_exports(spark, tmp_path):
     moved = [contract("A", "2025-11-01", estado="BA"), contract("B", "2024-01-01", cpf="2", estado="AC")]
     changes = JOBS["dim_members_upsert"](spark, write_tables(tmp_path / "load", moved), silver)
     assert by_key(changes, "uf", "change") == {"BA": "updated", "PR": "unchanged"}
+    merged = Versions(spark, silver, "dim_members")
+    assert spark.read.parquet(*merged.live_folders()[1:]).count() == 1
+    record = Table(spark, silver, "dim_members_intake")
+    assert Intake(spark, Contracts, bronze, record, merged.notes["origin"]).new.rows.isEmpty()
     JOBS["run_gold_marts"](spark, None, silver, gold)
     assert by_key(read_table(spark, gold, mart), "mes_referencia", "uf") == {"2025-01": "BA", "2024-01": "PR"}
 
