@@ -8,7 +8,7 @@ def _versions(rows: str, key: str, state: str) -> str:
     SELECT DISTINCT ON ({key}, ingested_at) * FROM {rows} WHERE {key} <> '' ORDER BY recency DESC
 ), starts AS (
     SELECT * FROM moments
-    QUALIFY [{state}] IS DISTINCT FROM lag([{state}]) OVER (PARTITION BY {key} ORDER BY ingested_at)
+    QUALIFY row({state}) IS DISTINCT FROM lag(row({state})) OVER (PARTITION BY {key} ORDER BY ingested_at)
 )
 SELECT {key}, (row_number() OVER w)::INT AS version, {state}, ingested_at AS valid_from,
        lead(ingested_at) OVER w AS valid_to, lead(ingested_at) OVER w IS NULL AS is_current
@@ -17,7 +17,7 @@ FROM starts WINDOW w AS (PARTITION BY {key} ORDER BY ingested_at)"""
 
 CONTRACT_VERSIONS = _versions("contract_rows", "placa", "cpf, status_contrato")
 
-PRICE_VERSIONS = _versions("installer_rows", "nome_instalador", "preco_padrao, preco_pesados")
+PRICE_VERSIONS = _versions("installer_rows", "nome_instalador", "cidade_base, preco_padrao, preco_pesados")
 
 TRACKER_ASSIGNMENTS = f"""{RAW}, moments AS (
     SELECT DISTINCT ON (imei, ingested_at) * FROM log_rows WHERE placa <> '' AND imei <> '' ORDER BY recency DESC

@@ -42,8 +42,12 @@ def contract_status_history(spark: SparkSession, bronze_dir: str, silver_dir: st
 
 
 def installer_price_history(spark: SparkSession, bronze_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Store the versions of each installer's price list, against which an old invoice can be checked."""
-    versions = versions_of(Installers.read(spark, bronze_dir), ["preco_padrao", "preco_pesados"])
+    """Store the versions of each installer's price list, against which an old invoice can be checked.
+
+    The log knows an installer only by name. So a namesake's listing starts a new version, and ``cidade_base``
+    tells it from a change of price.
+    """
+    versions = versions_of(Installers.read(spark, bronze_dir), ["cidade_base", "preco_padrao", "preco_pesados"])
     return Table(spark, silver_dir, "installer_price_history").replace(versions)
 
 
