@@ -15,12 +15,14 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(bronze_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view of each raw table."""
+    """An in-process database with a view of each raw table, and of any other Parquet file beside them."""
     connection = duckdb.connect()
     for raw in (*RAW_TABLES, DeliveredLines):
         path = Path(bronze_dir, f"{raw.name}.parquet")
         files = f"{path}/**/*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {raw.name} AS SELECT {', '.join(raw.schema.names)} FROM '{files}'")
+    for file in filter(Path.is_file, Path(bronze_dir).glob("*.parquet")):
+        connection.execute(f"CREATE VIEW IF NOT EXISTS {file.stem} AS FROM '{file}'")
     return connection
 
 
