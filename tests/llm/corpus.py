@@ -4,12 +4,9 @@ import random
 import string
 from collections.abc import Iterable
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.compare import SPARK_TYPES, assert_same_rows, rows_of
-
 # Names that the operators give to their results or use on the way.
 CLASHING = (
     "key row score predicted held_out lang_pred found size count rank position offset start draw number group token "
@@ -60,14 +57,3 @@ def smallest_reached(nodes: Iterable[int], links: Iterable[tuple[int, int]]) ->
         lower, higher = sorted(map(root, link))
         parents[higher] = lower
     return {node: root(node) for node in parents}
-
-
-def assert_matches_sql(result: DataFrame, sql: str, corpus_dir: str) -> None:
-    """Check a result's names, types and rows against a statement over the same corpus."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
-        expected = connection.sql(sql)
-        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(rows_of(result), expected.fetchall())

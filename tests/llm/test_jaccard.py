@@ -9,16 +9,8 @@ import pytest
 from fleetlake.llm import jobs, spec_sql
 from fleetlake.llm.jaccard import JaccardJoin
 from fleetlake.llm.words import WORD
-from tests.compare import assert_same_rows, by_key, rows_of
-from tests.llm.corpus import (
-    assert_matches_sql,
-    documents,
-    edited,
-    prose,
-    smallest_reached,
-    with_clashing_columns,
-    with_ids,
-)
+from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of
+from tests.llm.corpus import documents, edited, prose, smallest_reached, with_clashing_columns, with_ids
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import jobs, spec_sql
 from fleetlake.llm.url_filter import index_rules, judge_urls, pattern_rules, site_rules
-from tests.compare import assert_same_rows, by_key, rows_of
-from tests.llm.corpus import assert_matches_sql, with_clashing_columns
+from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of
+from tests.llm.corpus import with_clashing_columns
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 

@@ -9,8 +9,8 @@ import pytest
 
 from fleetlake.llm import jobs, spec_sql
 from fleetlake.llm.warc import read_archives, read_records, write_archives
-from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import assert_matches_sql, prose, with_clashing_columns
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.llm.corpus import prose, with_clashing_columns
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
