@@ -11,6 +11,8 @@ have in common. Any document can be read without its neighbours. A store is a fo
 
 import hashlib
 import json
+import re
+import string
 from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
@@ -29,17 +31,22 @@ from fleetlake.llm.words import CHUNK_BYTES, chunks
 from fleetlake.session import shuffle_partitions
 from fleetlake.sources.files import Folder
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_300_000
 
 _CACHED_WORD_BYTES = 40
-_PROBE = "It's  a\ttest,\n\nof 12 34 .\r\n' s \u0301e \x0bÉté\x0c(x) ; y ".encode()
+_SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
+# Those letters or A-Z, in UTF-8, and any full stop or comma after them.
+_PLAIN_WORD = re.compile(rb"((?:[A-Za-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++)([.,]?)")
+_PROBE = f"{_SMALL_LETTERS} It's  A\tTest, Café. OK\n\nof 12 34 .\r\n' s \u0301e \x0bÉté\x0c(x) ; y ".encode()
 
 
 class Encoder(dict):
     """Turns a text into the bytes of its ids, and remembers those of the words that it has seen.
 
     Words are encoded one by one only if a probe shows that the tokenizer drops the white space
-    between them. Any other tokenizer is given whole texts.
+    between them, ignores case and parts letters from punctuation. Any other is given whole texts.
+    Most new words are plain letters. Those go straight to the tokenizer's model, each letter spelled as
+    the steps before the model would spell it, which takes a quarter of the time.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -49,9 +56,11 @@ class Encoder(dict):
         self._tokenizer.no_padding()
         self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
         self._end = np.array([end_id], self.id_type).tobytes()
+        self._spelling = {ord(letter): self._spell(letter) for letter in _SMALL_LETTERS}
+        self._model = self._tokenizer.model
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        drops_blanks = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
-        self._by_word = drops_blanks and all(content.split() == [content] for content in added)
+        agrees = self._ids(_PROBE) == b"".join(self[word] for word in _PROBE.split())
+        self._by_word = agrees and all(re.fullmatch(r"[<\[]\S*", content) for content in added)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, null being empty, and then the end id."""
@@ -59,13 +68,24 @@ class Encoder(dict):
         return (b"".join(map(self.__getitem__, data.split())) if self._by_word else self._ids(data)) + self._end
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word)
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            ids = self._ids(word)
+        elif (letters := plain[1].lower()) != word:
+            ids = self[letters] + self[plain[2]]
+        else:
+            tokens = self._model.tokenize(word.decode().translate(self._spelling))
+            ids = np.array([token.id for token in tokens], self.id_type).tobytes()
         if len(word) <= _CACHED_WORD_BYTES:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def _spell(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
     def _ids(self, text: bytes) -> bytes:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.id_type).tobytes()
 

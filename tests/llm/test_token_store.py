@@ -34,6 +34,7 @@ def plain_ids(texts: list[str | None], name: str = jobs.TOKENIZER, end_id: int =
 def test_encoding_by_word_equals_encoding_whole_texts(name):
     signs = [*"aB'st1.,é\u0301ΣΑİß字😀\0\x1c\x85\xa0 \t\n\x0b\r   ", "<|endoftext|>", "'ll"]
     texts = [prose(number, number % 9, signs) for number in range(2_000)]
+    texts += [prose(number, 5, "aeTHnßàçéñöøÿÉ.,") for number in range(2_000)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), end_id=70_000)
     assert [encoder.encode(text) for text in texts] == plain_ids(texts, name, 70_000)
 
