@@ -7,7 +7,7 @@ display order. They read the silver tables stored in ``silver_dir``, and derive
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake import vocabulary as V
@@ -41,13 +41,15 @@ def portfolio_rows(star: Star) -> DataFrame:
     Each of a plate's facts counts once for each of its rows in the vehicle dimension. Both sides are counted
     first and the product is carried as ``weight``, so the join does not square a much-sold plate.
     """
-    facts = star.facts("id_instalacao", "id_veiculo", "id_associado", "data_contrato", "status_contrato")
+    columns = ("id_instalacao", "id_veiculo", "id_associado", "data_contrato", "status_contrato")
+    facts, owners = star.facts(*columns, count_owners=False), F.sum("listings").over(Window.partitionBy("id_veiculo"))
     if COPIES not in facts.columns:
-        facts = facts.groupBy(facts.columns).agg(F.count("*").alias(COPIES))
+        facts, owners = facts.groupBy(facts.columns).agg(F.count("*").alias(COPIES)), F.lit(1)
     listings = star.vehicles.groupBy("id_veiculo", "linha_veiculo").agg(
         F.count("*").alias("listings"), F.sum("valor_fipe").alias("valor_fipe")
     )
-    valued = lookup_join(facts, listings, "id_veiculo", spread_by="id_associado")
+    valued = lookup_join(facts, listings.withColumn("owners", owners), "id_veiculo", spread_by="id_associado")
+    valued = valued.withColumn(COPIES, F.col(COPIES) * F.coalesce("owners", F.lit(1)))
     members = star.members.select("id_associado", "uf")
     return lookup_join(valued, members, "id_associado", spread_by="id_veiculo").withColumns(
         {

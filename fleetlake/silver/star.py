@@ -54,15 +54,17 @@ class Star:
         """The tracker inventory."""
         return self._table("dim_devices", lambda: build_devices(self._raw(FleetLog)))
 
-    def facts(self, *columns: str) -> DataFrame:
+    def facts(self, *columns: str, count_owners: bool = True) -> DataFrame:
         """The named columns of the installation fact, which may include ``amount``.
 
         Unless the fact is stored, rows that agree in them are not written out but counted in ``copies``.
+        A caller that joins the vehicles itself can leave their owners out of that count, which saves a join.
         """
         if is_stored(self._spark, self._silver_dir, FACT):
             stored = read_table(self._spark, self._silver_dir, FACT)
             return stored.withColumn(AMOUNT, stored["valor_instalacao"]).select(*columns)
-        return count_installations(self._raw(Contracts), self._raw(FleetLog), self.vehicles, self.installers, columns)
+        vehicles = self.vehicles if count_owners else self.vehicles.limit(0)
+        return count_installations(self._raw(Contracts), self._raw(FleetLog), vehicles, self.installers, columns)
 
     @cached_property
     def vehicles_by_plate(self) -> DataFrame:
