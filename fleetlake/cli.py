@@ -70,8 +70,9 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         about = inspect.getdoc(job)
+        summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
-            name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+            name, help=summary, description=about, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
@@ -84,7 +85,7 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run a job. Returns 1, with a message in place of a traceback, if the data made it stop."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, kind = (options.pop(name) for name in ("job", "output", "format"))
     spark = build_session(options.pop("master"), dict(options.pop("conf") or ()))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
