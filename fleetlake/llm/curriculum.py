@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.frames import document_key, settle, with_running_totals
+from fleetlake.llm.frames import document_key, key_hash, settle, with_running_totals
 from fleetlake.llm.words import WORD
 from fleetlake.operators.joins import lookup_join
 
@@ -55,7 +55,7 @@ class Curriculum:
     def __init__(self, docs: DataFrame, schedule: Column, budget: float = 1.0, max_epochs: float = 1.0, seed: int = 0):
         if budget < 0 or max_epochs <= 0:
             raise ValueError("The budget must not be negative, and max_epochs must be positive")
-        others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
+        others = key_hash(F.to_json(F.struct("*").dropFields("text")))
         self._docs = docs.select(document_key().withField("others", others).alias("key"), F.struct("*").alias("row"))
         self._epochs = ceil(max_epochs)
         sized = settle(

@@ -25,9 +25,17 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def key_hash(value: Column) -> Column:
+    """A hash for use in a key. It may be null, as all stored columns may, so a join with stored keys needs no cast.
+
+    Such a cast would make Spark shuffle again what is already partitioned by the key.
+    """
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
 def document_key() -> Column:
     """The column ``key``, which leads from a decision back to its document even if ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    return F.struct("doc_id", key_hash(F.col("text")).alias("text_hash")).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
