@@ -56,7 +56,7 @@ def batches_of(extract: Extract, period: str) -> list[Batch]:
 
 
 def _merge(table: KeyedTable, label: str, rows: DataFrame, **aggregates: Column) -> None:
-    """Upsert the later of each key's stored and new row, where that is a change. The label is committed with the rows."""
+    """Upsert the later of each key's stored and new row, where that is a change, and commit the label too."""
     merged = table.notes.get("batches", [])
     if label in merged:
         return
