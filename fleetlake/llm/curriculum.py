@@ -44,7 +44,8 @@ class Curriculum:
     The sources share ``budget`` times all words by their mean weights. No source gives more than
     ``max_epochs`` times its words; what it lacks is shared among the others in the same way. Each
     source is read in an order shuffled by ``seed``, from the top again in each epoch, and stops at
-    the boundary between documents that is nearest to its target. Texts of any length stay whole.
+    the boundary between documents that is nearest to its target. Texts of any length stay whole, so
+    the last epoch then gains or loses the one document that best makes up for the difference.
 
     Null is a source of its own. A null or blank text has no words and is never taken. Null and
     repeated ids are allowed, and each of several equal rows is a document. Documents at one
@@ -57,7 +58,6 @@ class Curriculum:
             raise ValueError("The budget must not be negative, and max_epochs must be positive")
         others = key_hash(F.to_json(F.struct("*").dropFields("text")))
         self._docs = docs.select(document_key().withField("others", others).alias("key"), F.struct("*").alias("row"))
-        self._epochs = ceil(max_epochs)
         sized = settle(
             self._docs.select(
                 "key",
@@ -70,9 +70,8 @@ class Curriculum:
         self._sources = _plan_sources(sized, schedule, budget, max_epochs)
         order = [F.asc_nulls_last("group.source"), "draw", "key", "number"]
         lined_up = with_running_totals(sized, order, {"offset": F.col("size")})
-        self._queue = lookup_join(lined_up, self._sources, "group", "inner").withColumn(
-            "middle", F.col("offset") - F.col("source_offset") + F.col("size") / 2
-        )
+        queue = lookup_join(lined_up, self._sources, "group", "inner").withColumn("demands", _demands(ceil(max_epochs)))
+        self._queue = _closer_to_targets(queue)
 
     def shares(self) -> DataFrame:
         """For each row: ``doc_id``, its ``size``, the ``source_size`` and ``target``, and the words ``taken`` of it.
@@ -99,10 +98,8 @@ class Curriculum:
         rates = self._sources.where("weight > 0").select("target", "weight", weight)
         rates = rates.groupBy("point").agg(F.sum((F.col("rate") * F.col("target") / F.col("weight")).cast("dec(38,9)")))
         total_rates = [float(rate) for _, rate in sorted(rates.collect())]
-
-        demands = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(self._epochs)))
-        met = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
-        return self._queue.withColumn("positions", F.transform(met, lambda demand: _position(demand, total_rates)))
+        positions = F.transform("demands", lambda demand: _position(demand, total_rates))
+        return self._queue.withColumn("positions", positions)
 
 
 def _plan_sources(sized: DataFrame, schedule: Column, budget: float, max_epochs: float) -> DataFrame:
@@ -130,6 +127,29 @@ def _plan_sources(sized: DataFrame, schedule: Column, budget: float, max_epochs:
         level = raised
 
 
+def _demands(epochs: int) -> Column:
+    """For each time that a document is taken, the words that its source has given up to the document's middle."""
+    middle = F.col("offset") - F.col("source_offset") + F.col("size") / 2
+    demands = F.array(*(middle + epoch * F.col("source_size") for epoch in range(epochs)))
+    return F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
+
+
+def _closer_to_targets(queue: DataFrame) -> DataFrame:
+    """Add to each source's last epoch, or take out of it, the document whose size is nearest to the source's miss."""
+    size, times, miss = F.col("size"), F.size("demands"), F.col("miss")
+    misses = settle(queue.groupBy("group").agg((F.first("target") - F.sum(times * size)).alias("miss")))
+
+    epochs = F.try_divide("target", "source_size")
+    helps = (size > 0) & (size < 2 * F.abs(miss)) & F.when(miss > 0, times < epochs).otherwise(times > epochs)
+    best = F.min(F.struct(F.abs(size - F.abs(miss)).alias("left"), "offset", "miss")).alias("change")
+    changes = settle(lookup_join(queue, misses, "group", "inner").where(helps).groupBy("group").agg(best))
+
+    once_more, once_less = F.array_append("demands", F.col("target") - size / 2), F.slice("demands", 1, times - 1)
+    changed = F.when(F.col("change.miss") > 0, once_more).otherwise(once_less)
+    demands = F.when((F.col("offset") == F.col("change.offset")) & (size > 0), changed).otherwise(F.col("demands"))
+    return lookup_join(queue, changes, "group").withColumn("demands", demands)
+
+
 def _position(demand: Column, total_rates: Sequence[float]) -> Column:
     """The words that all sources have asked for by the time when this row's source has asked for ``demand``."""
     rates, steps = F.lit(list(total_rates)).cast("array<double>"), max(len(total_rates) - 1, 1)

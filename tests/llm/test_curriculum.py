@@ -52,6 +52,21 @@ def test_the_job_meets_its_targets(spark, medium_dir):
     assert_meets_targets(shares)
 
 
+def test_the_job_misses_no_target_by_over_one_percent(spark, medium_dir):
+    taken = jobs.curriculum_mix(spark, medium_dir).groupBy("source", "target").agg(F.sum("taken"))
+    assert all(words == pytest.approx(target, rel=0.01) for _, target, words in rows_of(taken))
+
+
+@pytest.mark.parametrize("budget", [0.5, 1.5])
+def test_one_document_makes_up_for_a_long_one_at_the_end(spark, budget):
+    # Each source's last epoch should give 110 words: one long and one short document, in whatever order they come.
+    sizes = [10, 10, 100, 100]
+    docs = sourced(spark, ((number, str(number // 4), prose(number, sizes[number % 4])) for number in range(160)))
+    shares = Curriculum(docs, in_turn((1, 1)), budget, max_epochs=2).shares()
+    assert {words for _, words in rows_of(shares.groupBy("source").agg(F.sum("taken")))} == {220 * budget}
+    assert {len(positions) for (positions,) in rows_of(shares.select("positions"))} == {budget - 0.5, budget + 0.5}
+
+
 def test_the_order_follows_the_schedules(spark):
     docs = sourced(spark, ((number, "ab"[number % 2], prose(number, 10)) for number in range(4_000)))
     mix = Curriculum(docs, by_name({"a": (1, 0)}, others=(0, 1)))
