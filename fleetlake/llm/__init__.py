@@ -1,4 +1,7 @@
-"""Operators that prepare a text corpus for training a language model."""
+"""Operators that prepare a text corpus for training a language model.
+
+Bytes that are not UTF-8 stop no operator. Those that read characters take them for U+FFFD.
+"""
 
 import sys
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlake.llm.frames import document_key, keyed, settle
+from fleetlake.llm.frames import document_key, keyed, readable, settle
 from fleetlake.llm.words import Words, chunks, hash_positions, lists_of
 from fleetlake.operators.joins import lookup_join, tiled_join
 
@@ -116,7 +116,8 @@ def _bloom_filter(seeds: DataFrame, count: int) -> Broadcast:
 def _seeds(texts: DataFrame, masks: Sequence[str], wanted: Broadcast | None = None) -> DataFrame:
     """The seeds of the texts, or those that pass a filter, each with the frame's first column."""
     schema = StructType([texts.schema[0], *StructType.fromDDL(_SEED_COLUMNS)])
-    return texts.mapInArrow(partial(_hash_seeds, masks=masks, wanted=wanted), schema)
+    task = partial(_hash_seeds, masks=masks, wanted=wanted)
+    return texts.withColumn("text", readable("text")).mapInArrow(task, schema)
 
 
 def _hash_seeds(

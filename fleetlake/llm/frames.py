@@ -43,6 +43,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def readable(name: str) -> Column:
+    """A text column with U+FFFD in place of bytes that are not UTF-8. Spark passes those on, and Arrow refuses them."""
+    return F.make_valid_utf8(name).alias(name)
+
+
 def fold(folds: int) -> Column:
     """The fold of a document, from 0 to ``folds - 1``: the CRC-32 of its id as text. Null without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -68,7 +73,8 @@ def sample_texts(docs: DataFrame, candidates: DataFrame, max_rows: int, max_byte
     drawn = lowest_draws(settle(sizes.distinct()), max_rows)
     chosen = drawn.withColumn("spent", F.sum("bytes").over(Window.orderBy("draw"))).where(F.col("spent") <= max_bytes)
     texts = docs.select(F.xxhash64("text").alias("draw"), "text").join(F.broadcast(chosen), "draw", "left_semi")
-    return texts.dropDuplicates(["draw"]).toArrow().sort_by("draw")["text"].combine_chunks()
+    sample = texts.dropDuplicates(["draw"]).select("draw", readable("text"))
+    return sample.toArrow().sort_by("draw")["text"].combine_chunks()
 
 
 def totals_before(ranged: DataFrame, values: Mapping[str, Column]) -> DataFrame:

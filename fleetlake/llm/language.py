@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.frames import settle
+from fleetlake.llm.frames import readable, settle
 from fleetlake.llm.words import chunks, slices
 
 UNDETERMINED = "und"
@@ -74,8 +74,8 @@ class LanguageProfiles:
         """
         by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "ngram")
         counts = settle(
-            examples.select("lang", "text")
-            .dropna()
+            examples.dropna(subset=["lang", "text"])
+            .select(readable("lang"), readable("text"))
             .mapInArrow(_count_by_language, "lang string, ngram long, count long")
             .groupBy("lang", "ngram")
             .agg(F.sum("count").alias("count"))
@@ -120,7 +120,7 @@ class LanguageProfiles:
 
     def _prediction(self) -> Column:
         table = self.table
-        return F.arrow_udf(lambda texts: table.predict(texts), "lang_pred string, score double")("text")
+        return F.arrow_udf(lambda texts: table.predict(texts), "lang_pred string, score double")(readable("text"))
 
 
 def count_ngrams(letters: str) -> tuple[np.ndarray, np.ndarray]:

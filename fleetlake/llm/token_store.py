@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlake.llm.frames import document_key, sample_texts, settle, totals_before
+from fleetlake.llm.frames import document_key, readable, sample_texts, settle, totals_before
 from fleetlake.llm.shards import SHARD_BYTES, ShardWriter, locate
 from fleetlake.llm.words import CHUNK_BYTES, chunks
 from fleetlake.session import shuffle_partitions
@@ -136,7 +136,7 @@ class TokenStore:
         written = settle(
             ranked.repartitionByRange(shuffle_partitions(self._spark), *ranks)
             .sortWithinPartitions(*ranks)
-            .select("doc_id", "text")
+            .select("doc_id", readable("text"))
             .mapInArrow(task, "doc_id long, _range int, n_tokens long, shard string, offset long, length long, at long")
         )
         index = written.join(totals_before(written, {"base": F.col("n_tokens")}), "_range")

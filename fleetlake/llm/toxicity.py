@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.frames import document_key, sample_texts, settle
+from fleetlake.llm.frames import document_key, readable, sample_texts, settle
 from fleetlake.llm.words import Words, hash_positions, slices
 from fleetlake.operators.joins import lookup_join
 
@@ -98,7 +98,7 @@ class ToxicityModel:
         suspect windows. Null ids and repeated rows stay as they are, other columns are ignored,
         and no rows give no rows.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        texts = docs.select(F.col("doc_id").cast("long"), readable("text"))
         scored = texts.mapInArrow(partial(_judge, **vars(self)), "doc_id long, score double, suspect_windows long")
         predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
         return scored.select("doc_id", "score", predicted, "suspect_windows")

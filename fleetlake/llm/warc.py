@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetlake.llm.frames import settle
+from fleetlake.llm.frames import readable, settle
 from fleetlake.llm.shards import SHARD_BYTES, ShardWriter, locate
 from fleetlake.llm.words import CHUNK_BYTES
 from fleetlake.operators.joins import lookup_join, repeat_rows
@@ -215,7 +215,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     hashes = (F.xxhash64(payload).alias("check"), F.sha1(payload).alias("sha1"))
     content = F.struct(*hashes, F.length(payload).alias("size"))
-    page = F.struct(F.isnull("page_id").alias("unnamed"), F.col("page_id").cast("long").alias("page_id"), "url")
+    page_id = F.col("page_id").cast("long").alias("page_id")
+    page = F.struct(F.isnull("page_id").alias("unnamed"), page_id, readable("url"))
     pages = pages.select(content.alias("content"), page.alias("page"), payload.alias("payload"))
     originals = pages.groupBy("content").agg(F.min("page").alias("page"), F.first("payload").alias("payload"))
 
