@@ -18,7 +18,7 @@ from fleetlake.llm.jaccard import JaccardJoin
 from fleetlake.llm.language import LanguageProfiles
 from fleetlake.llm.line_templates import LineTemplates
 from fleetlake.llm.token_store import TokenStore
-from fleetlake.llm.toxicity import ToxicityModel
+from fleetlake.llm.toxicity import learn_and_score
 from fleetlake.llm.url_filter import ALLOW, BLOCK, judge_urls, pattern_rules, site_rules
 from fleetlake.llm.warc import read_archives, write_archives
 from fleetlake.operators.joins import lookup_join
@@ -71,7 +71,7 @@ def store_tokens(
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's toxicity by dictionaries learned from its labelled peers. One fifth is ``held_out``."""
     docs, held_out = read_table(spark, corpus_dir, "documents"), fold(5) == 0
-    scores = ToxicityModel.learn(docs, read_table(spark, corpus_dir, "labels").where(~held_out)).score(docs)
+    _, scores = learn_and_score(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "suspect_windows")
 
 

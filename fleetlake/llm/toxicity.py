@@ -2,8 +2,8 @@
 
 A toxic document is mostly ordinary text, so dictionaries trained on whole documents differ by little
 but chance. The toxic one is therefore trained on the windows that set the toxic examples apart, and
-the ordinary one on the ordinary windows that come closest to those. Examples that neither has seen
-then calibrate how many saved bytes make a window suspect, and how many suspect windows a document.
+the ordinary one on the ordinary windows that come closest to those. All labelled documents that neither
+has seen then calibrate how many saved bytes make a window suspect, and how many suspect windows a document.
 
 A window is one word, since each further word adds noise of about the size of the signal.
 """
@@ -17,12 +17,13 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.frames import document_key, readable, sample_texts, settle
-from fleetlake.llm.words import Words, hash_positions, slices
+from fleetlake.llm.words import Words, chunks, hash_positions, lists_of, slices
 from fleetlake.operators.joins import lookup_join
 
 PASSAGE_WINDOWS = 200
@@ -44,51 +45,10 @@ class ToxicityModel:
     threshold: int
     weights: tuple[float, ...]
 
-    @classmethod
-    def learn(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        sample_rows: int = 4_000,
-        sample_bytes: int = 8 << 20,
-        dictionary_bytes: int = 112 << 10,
-    ) -> "ToxicityModel":
-        """Fit on the ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks as 1 or 0.
-
-        The fit sees at most ``sample_rows`` whole texts and ``sample_bytes`` of each class, weighed
-        by the shares of the classes among all labelled documents. Copies count once. An id with
-        both labels is toxic. Null labels and ids, and null or empty texts, teach nothing. Without
-        examples of both classes, every document scores the share of toxic ones.
-        """
-        marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-        sized = docs.select("doc_id", document_key(), F.octet_length("text").alias("bytes")).where("bytes > 0")
-        labelled = settle(lookup_join(sized, marks, "doc_id", "inner"))
-        toxic, ordinary = (
-            sample_texts(docs, labelled.where(F.col("toxic") == mark), sample_rows, sample_bytes)
-            for mark in (True, False)
-        )
-        share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-        return cls.fit(toxic, ordinary, share, dictionary_bytes)
-
-    @classmethod
-    def fit(cls, toxic: pa.Array, ordinary: pa.Array, toxic_share: float, dictionary_bytes: int) -> "ToxicityModel":
-        """Train the dictionaries on three quarters of the examples, and calibrate on the rest."""
-        classes = [_without_near_copies(texts) for texts in (toxic, ordinary)]
-        if not all(map(len, classes)):
-            return cls(b"", b"", THRESHOLDS[-1], (log((toxic_share + 1e-9) / (1 - toxic_share + 1e-9)), 0.0, 0.0))
-        dictionaries = _train(*(texts.filter(np.arange(len(texts)) % 4 != 0) for texts in classes), dictionary_bytes)
-
-        unseen = [texts[::4] for texts in classes]
-        savings = list(_savings_by_text(pa.concat_arrays(unseen), _saving(*dictionaries)))
-        sizes = np.array([len(texts) for texts in unseen])
-        is_toxic = np.repeat([1.0, 0.0], sizes)
-        importance = np.repeat(np.array([toxic_share, 1 - toxic_share]) * sizes.sum() / sizes, sizes)
-        fits = {
-            threshold: _logistic_fit(np.array([_evidence(each, threshold) for each in savings]), is_toxic, importance)
-            for threshold in THRESHOLDS
-        }
-        threshold = min(fits, key=lambda threshold: fits[threshold][0])
-        return cls(*dictionaries, threshold, tuple(fits[threshold][1].tolist()))
+    @staticmethod
+    def learn(docs: DataFrame, labels: DataFrame, **sizes: int) -> "ToxicityModel":
+        """The model that ``learn_and_score`` fits, for use on other documents."""
+        return learn_and_score(docs, labels, **sizes)[0]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, a ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and ``suspect_windows``.
@@ -98,22 +58,117 @@ class ToxicityModel:
         suspect windows. Null ids and repeated rows stay as they are, other columns are ignored,
         and no rows give no rows.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), readable("text"))
-        scored = texts.mapInArrow(partial(_judge, **vars(self)), "doc_id long, score double, suspect_windows long")
-        predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-        return scored.select("doc_id", "score", predicted, "suspect_windows")
+        return _scores(_measured(docs, (self.toxic, self.ordinary)), self.threshold, self.weights)
+
+
+def learn_and_score(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 4_000,
+    sample_bytes: int = 8 << 20,
+    dictionary_bytes: int = 112 << 10,
+) -> tuple[ToxicityModel, DataFrame]:
+    """Fit on the ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks as 1 or 0.
+
+    Returns the model and its ``score`` of all of ``docs``, whose windows are compressed once for both.
+
+    The dictionaries see at most ``sample_rows`` whole texts and ``sample_bytes`` of each class. The
+    threshold and the weights are calibrated on all other labelled documents, where copies and
+    most near copies count once. An id with both labels is toxic. Null labels and ids, and null or
+    empty texts, teach nothing. Without examples of both classes, every document scores the share
+    of toxic ones.
+    """
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+    sized = docs.select("doc_id", document_key(), F.octet_length("text").alias("bytes")).where("bytes > 0")
+    labelled = settle(lookup_join(sized, marks, "doc_id", "inner"))
+    toxic, ordinary = (
+        _examples(sample_texts(docs, labelled.where(F.col("toxic") == mark), sample_rows, sample_bytes), mark)
+        for mark in (True, False)
+    )
+    dictionaries = _train(toxic["text"].combine_chunks(), ordinary["text"].combine_chunks(), dictionary_bytes)
+
+    measured = settle(_measured(docs, dictionaries))
+    seen = docs.sparkSession.createDataFrame(pa.concat_tables([toxic, ordinary]).drop_columns("text"))
+    marked = lookup_join(measured.where("has_text"), marks, "doc_id", "inner")
+    share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    threshold, weights = _calibrate(marked.join(F.broadcast(seen), seen.columns, "left_anti"), share)
+    return ToxicityModel(*dictionaries, threshold, weights), _scores(measured, threshold, weights)
+
+
+def _measured(docs: DataFrame, dictionaries: tuple[bytes, bytes]) -> DataFrame:
+    """For each text and threshold, the number of its ``suspects`` and the most of them in one passage (``peaks``)."""
+    schema = "doc_id long, has_text boolean, family long, windows long, suspects array<long>, peaks array<long>"
+    texts = docs.select(F.col("doc_id").cast("long"), readable("text"))
+    return texts.mapInArrow(partial(_measure, dictionaries=dictionaries), schema)
+
+
+def _evidence(peak: Column) -> dict[str, Column]:
+    """What a score is made of: a constant, the most suspect windows in one passage, and their share of it."""
+    passage = F.least(F.col("windows") + 1, F.lit(PASSAGE_WINDOWS))
+    return {"constant": F.lit(1.0), "number": F.log1p(peak), "density": F.log1p(100 * peak / passage)}
+
+
+def _calibrate(marked: DataFrame, toxic_share: float) -> tuple[int, tuple[float, ...]]:
+    """The threshold under which a logistic regression fits the marks best, and that regression's weights.
+
+    Spark counts the documents with equal evidence. The length of a passage bounds the number of such counts.
+    """
+    distinct = marked.groupBy("family", "toxic").agg(F.min(F.struct("windows", "peaks")).alias("one"))
+    peaks = distinct.select("toxic", "one.windows", F.posexplode("one.peaks").alias("threshold", "peak"))
+    evidence = _evidence(F.col("peak"))
+    cells = ["threshold", "toxic", *evidence]
+    counted = peaks.withColumns(evidence).groupBy(*cells).count().orderBy(*cells).toArrow()
+    if len(counted["toxic"].unique()) < 2:
+        return THRESHOLDS[-1], (log((toxic_share + 1e-9) / (1 - toxic_share + 1e-9)), 0.0, 0.0)
+
+    def fit(threshold: int) -> tuple[float, int, tuple[float, ...]]:
+        rows = counted.filter(pc.field("threshold") == threshold)
+        marks, counts = rows["toxic"].to_numpy().astype(int), rows["count"].to_numpy()
+        by_class = np.array([1 - toxic_share, toxic_share]) * counts.sum() / np.bincount(marks, counts)
+        terms = np.column_stack([rows[name] for name in evidence])
+        loss, weights = _logistic_fit(terms, marks, counts * by_class[marks])
+        return loss, threshold, tuple(weights.tolist())
+
+    return min(map(fit, THRESHOLDS))[1:]
+
+
+def _scores(measured: DataFrame, threshold: int, weights: Sequence[float]) -> DataFrame:
+    terms = _evidence(F.col("peaks")[threshold]).values()
+    score = (1 + F.tanh(sum(weight * term for weight, term in zip(weights, terms)) / 2)) / 2
+    return measured.select(
+        "doc_id",
+        score.alias("score"),
+        (score >= 0.5).cast("int").alias("predicted"),
+        F.col("suspects")[threshold].alias("suspect_windows"),
+    )
 
 
-def _judge(
-    batches: Iterator[pa.RecordBatch], toxic: bytes, ordinary: bytes, threshold: int, weights: Sequence[float]
-) -> Iterator[pa.RecordBatch]:
-    saving = _saving(toxic, ordinary)
-    for batch in batches:
-        scores, suspects = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-        for row, savings in enumerate(_savings_by_text(batch["text"], saving)):
-            scores[row] = _sigmoid(np.dot(_evidence(savings, threshold), weights))
-            suspects[row] = (savings >= threshold).sum()
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "suspect_windows": suspects})
+def _measure(batches: Iterator[pa.RecordBatch], dictionaries: tuple[bytes, bytes]) -> Iterator[pa.RecordBatch]:
+    saving = _saving(*dictionaries)
+    for chunk in chunks(batches):
+        words = Words.normalized(chunk["text"])
+        savings = np.fromiter(map(saving, words.data.split()), np.int32, len(words.starts))
+        owners = np.repeat(np.arange(len(chunk)), words.counts)
+        # The texts lie a passage apart, so that none spans two.
+        places = np.arange(len(owners)) + owners * PASSAGE_WINDOWS
+        suspects, peaks = np.zeros((2, len(THRESHOLDS), len(chunk)), np.int64)
+        for threshold in THRESHOLDS:
+            passes = savings >= threshold
+            savings, owners, places = savings[passes], owners[passes], places[passes]
+            suspects[threshold] = np.bincount(owners, minlength=len(chunk))
+            following = np.searchsorted(places, places + PASSAGE_WINDOWS) - np.arange(len(places))
+            np.maximum.at(peaks[threshold], owners, following)
+        per_text = np.full(len(chunk), len(THRESHOLDS))
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "has_text": pc.not_equal(chunk["text"], ""),
+                "family": _families(words),
+                "windows": words.counts,
+                "suspects": lists_of(suspects.T.ravel(), per_text),
+                "peaks": lists_of(peaks.T.ravel(), per_text),
+            }
+        )
 
 
 def _window(word: bytes) -> bytes:
@@ -146,15 +201,22 @@ def _words_by_text(texts: pa.Array) -> Iterator[list[bytes]]:
         yield from (split[start:end] for start, end in zip(words.offsets, words.offsets[1:]))
 
 
-def _savings_by_text(texts: pa.Array, saving: Callable[[bytes], int]) -> Iterator[np.ndarray]:
-    return (np.fromiter(map(saving, words), np.int32, len(words)) for words in _words_by_text(texts))
+def _families(words: Words) -> np.ndarray:
+    """The lowest shingle hash of each text, which its copies and most of its near copies share."""
+    hashes, starts = words.padded_hashes(5)
+    shingles = np.where(hashes != 0, hash_positions(hashes, range(5)), np.iinfo(np.uint64).max)
+    return np.minimum.reduceat(shingles, starts).view(np.int64)
 
 
-def _without_near_copies(texts: pa.Array) -> pa.Array:
-    """One of the texts that agree in their lowest shingle hash. Any word of a much copied text would seem telling."""
-    hashes, starts = Words.normalized(texts).padded_hashes(5)
-    shingles = np.where(hashes != 0, hash_positions(hashes, range(5)), np.iinfo(np.uint64).max)
-    return texts.take(np.sort(np.unique(np.minimum.reduceat(shingles, starts), return_index=True)[1]))
+def _examples(sample: pa.Array, toxic: bool) -> pa.Table:
+    """One ``text`` of each ``family``, since any word of a much copied text would seem telling.
+
+    Every fourth family is left out, so that some remain for calibration however few there are.
+    """
+    texts = sample.sort()
+    families, firsts = np.unique(_families(Words.normalized(texts)), return_index=True)
+    examples = pa.table({"family": families, "toxic": np.full(len(firsts), toxic), "text": texts.take(firsts)})
+    return examples.take(np.flatnonzero(np.arange(len(examples)) % 4))
 
 
 def _train(toxic: pa.Array, ordinary: pa.Array, size: int) -> tuple[bytes, bytes]:
@@ -196,22 +258,16 @@ def _dictionary(words: Sequence[bytes], size: int) -> bytes:
         return b"".join(samples)
 
 
-def _evidence(savings: np.ndarray, threshold: int) -> tuple[float, float, float]:
-    """What a score is made of: a constant, the most suspect windows in one passage, and their share of it."""
-    suspects = np.flatnonzero(savings >= threshold)
-    most = (np.searchsorted(suspects, suspects + PASSAGE_WINDOWS) - np.arange(len(suspects))).max(initial=0)
-    return 1.0, log(1 + most), log(1 + 100 * most / min(len(savings) + 1, PASSAGE_WINDOWS))
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
-
-
 def _logistic_fit(evidence: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss and the weights of a logistic regression, by Newton's method with a little ridge."""
+    """The loss and the weights of a logistic regression, by Newton's method with a little ridge.
+
+    Among few examples, chance can make suspect windows seem to speak for a text. Such evidence is left out.
+    """
     weights, ridge = np.zeros(evidence.shape[1]), 0.05 * np.eye(evidence.shape[1])
     for _ in range(30):
-        scores = _sigmoid(evidence @ weights)
+        scores = (1 + np.tanh(evidence @ weights / 2)) / 2
         curvature = (evidence.T * importance * scores * (1 - scores)) @ evidence + ridge
         weights -= np.linalg.solve(curvature, evidence.T @ (importance * (scores - labels)) + ridge @ weights)
+    if weights[1:].min() < 0:
+        return _logistic_fit(evidence * (np.arange(len(weights)) != 1 + weights[1:].argmin()), labels, importance)
     return importance @ np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)), weights

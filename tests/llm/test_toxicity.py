@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import jobs
 from fleetlake.llm.frames import fold
-from fleetlake.llm.toxicity import ToxicityModel
+from fleetlake.llm.toxicity import ToxicityModel, learn_and_score
 from tests.compare import assert_same_rows, by_key, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_ids
 
@@ -64,6 +64,23 @@ def test_too_few_examples_give_the_share_of_toxic_ones(spark, labels, share):
     assert scores == pytest.approx(dict.fromkeys(range(3), share), abs=1e-6)
 
 
+def test_labels_beyond_the_sample_calibrate_the_score(spark):
+    # Texts too long for the sample are the only ones to show whether two insults are enough.
+    texts = [made_up_text(number, 6 * (number % 2), words=60) for number in range(200)]
+    texts += [made_up_text(number, 2, words=60) + " " * 50_000 for number in range(200, 240)]
+    docs = documents(spark, texts)
+    for mark in (0, 1):
+        marks = {number: number % 2 if number < 200 else mark for number in range(240)}
+        model, scores = learn_and_score(docs, label_table(spark, list(marks.items())), sample_bytes=50_000)
+        assert by_key(scores, "doc_id", "predicted") == marks
+        assert_same_rows(rows_of(model.score(docs)), rows_of(scores))
+
+
+def test_suspect_windows_never_lower_a_score_however_few_the_examples(spark, small_dir):
+    docs, labels = (jobs.read_table(spark, small_dir, name) for name in ("documents", "labels"))
+    assert min(ToxicityModel.learn(docs, labels.where(fold(5) != 0)).weights[1:]) >= 0
+
+
 def test_held_out_accuracy(spark, large_dir):
     scored = jobs.toxicity_scores(spark, large_dir).join(jobs.read_table(spark, large_dir, "labels"), "doc_id")
     f1 = 2 * F.sum(F.col("predicted") * F.col("toxic")) / F.sum(F.col("predicted") + F.col("toxic"))
