@@ -148,7 +148,7 @@ def _report(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
     )
     named = lookup_join(linked, linked.groupBy("component").agg(F.min("first_id").alias("name")), "component")
     component_id = F.coalesce("name", "vec_id").cast("long")
-    return lookup_join(rows.select("vec_id", "digest"), named, "digest").select(
+    return lookup_join(rows.select("vec_id", "digest"), named, "digest", spread_by="vec_id").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),

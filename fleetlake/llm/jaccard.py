@@ -98,7 +98,8 @@ class JaccardJoin:
         leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
         led = lookup_join(linked, leaders, "component", "inner").select("fingerprint", "leader")
         leader = F.coalesce("leader.key", "first.key", "key")
-        return lookup_join(self._members, firsts.join(led, "fingerprint", "left"), "fingerprint").withColumns(
+        named = firsts.join(led, "fingerprint", "left")
+        return lookup_join(self._members, named, "fingerprint", spread_by="key").withColumns(
             {"copy_of": F.coalesce("first.key", "key").doc_id, "component_id": leader.doc_id, "leader": leader}
         )
 

@@ -138,7 +138,7 @@ def page_archive(spark: SparkSession, corpus_dir: str, archive_dir: str | None =
     records = settle(read_archives(spark, archive_dir).select("record_id", "refers_to", "record_type", summary))
     responses = records.where("record_type = 'response'").select("record_id", "own").toDF("refers_to", "original")
     return (
-        lookup_join(records, responses, "refers_to")
+        lookup_join(records, responses, "refers_to", spread_by="record_id")
         .withColumns({"full": F.coalesce("original", "own"), "refers_to": F.col("original.page_id")})
         .select("own.page_id", "full.payload_bytes", "full.payload_digest", "record_type", "refers_to")
     )
