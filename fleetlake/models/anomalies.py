@@ -78,7 +78,7 @@ def installation_anomaly_scores(spark: SparkSession, bronze_dir: str, model_dir:
         .join(contracts, "placa", "left")
     )
     installations = materialize(
-        lookup_join(fitted, installers.withColumnRenamed("uf", "uf_base"), "nome_instalador")
+        lookup_join(fitted, installers.withColumnRenamed("uf", "uf_base"), "nome_instalador", spread_by="placa")
         .withColumn("list_price", rules.list_price())
         .withColumn("cells", _signals())
         .select("placa", "nome_instalador", "uf", "linha_veiculo", "logged_price", "list_price", "cells")

@@ -85,6 +85,6 @@ def installation_price_as_of(spark: SparkSession, bronze_dir: str) -> DataFrame:
     then = as_of_join(dated, listings, "nome_instalador", "data_instalacao", "listed_on").select(
         *job, "linha_veiculo", F.col(LOAD_TIME).alias("listed_at"), rules.list_price().alias("price_then")
     )
-    return lookup_join(then, installers.current(*PRICES), "nome_instalador").select(
+    return lookup_join(then, installers.current(*PRICES), "nome_instalador", spread_by="placa").select(
         *job, "listed_at", "price_then", rules.list_price().alias("price_now")
     )

@@ -20,7 +20,8 @@ def unsigned_term_worklist(spark: SparkSession, bronze_dir: str) -> DataFrame:
     regular = contracts.current("cpf", "status_contrato").where(rules.in_good_standing())
     contacts = contracts.having("cpf").latest_by("cpf", "telefone", "email")
     days_open = F.datediff(log.last_day(), "data_instalacao").alias("days_open")
-    return lookup_join(regular.join(shipments.where(rules.lacks_consent()), "placa"), contacts, "cpf").select(
+    unsigned = regular.join(shipments.where(rules.lacks_consent()), "placa")
+    return lookup_join(unsigned, contacts, "cpf", spread_by="placa").select(
         "placa", "cpf", "telefone", "email", "nome_instalador", "data_instalacao", days_open
     )
 

@@ -21,13 +21,13 @@ def lookup_join(
     its size allows, and otherwise shuffles and splits the oversized partitions. It only splits a
     join whose sides were both shuffled for it and whose partitioning is not needed afterwards,
     which is not so next to an aggregation on the same key. Joining on a derived lane as well as
-    on the key guarantees both. Facts without a key are spread over the lanes by the column
-    ``spread_by``. It must be named unless their first other column tells such facts apart.
+    on the key guarantees both. Where facts may lack the key, ``spread_by`` names a column that tells
+    those apart, and they are spread over the lanes by it. Otherwise null is a hot key like any other.
     """
-    spread = spread_by or next((name for name in facts.columns if name != key), key)
     lane = F.xxhash64(_in_common_type(facts, dimension, key))
+    own_lane = F.when(F.isnull(key), F.xxhash64(spread_by)).otherwise(lane) if spread_by else lane
     return (
-        facts.withColumn("_lane", F.when(F.isnull(key), F.xxhash64(spread)).otherwise(lane))
+        facts.withColumn("_lane", own_lane)
         .join(dimension.withColumn("_lane", lane), ["_lane", key], how)
         .drop("_lane")
     )

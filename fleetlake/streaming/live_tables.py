@@ -105,7 +105,8 @@ def stream_operation_status(
     state = F.when(rules.in_good_standing(), F.coalesce("uf_base", "uf")).alias("uf_entrega")
 
     def refresh(shipments: DataFrame, number: int) -> None:
-        placed = lookup_join(shipments.join(contracts, "placa", "left"), installers, "nome_instalador")
+        ordered = shipments.join(contracts, "placa", "left")
+        placed = lookup_join(ordered, installers, "nome_instalador", spread_by="placa")
         with cached(placed.select("placa", state, *ORDER_STATUSES)) as moved:
             move_vehicles(board, positions, moved, number)
 

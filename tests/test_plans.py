@@ -14,6 +14,7 @@ from fleetlake.silver.dimensions import build_installers, build_vehicles
 from fleetlake.silver.facts import fct_installations
 from fleetlake.silver.star import Star
 from fleetlake.sources.extracts import BrandKeywords, Contracts, FleetLog, Installers
+from fleetlake.sources.scratch import materialize
 from tests.compare import largest_task_share, rows_of
 from tests.made_up import contract, listing, log_row, write_tables
 
@@ -74,6 +75,14 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, hot_key):
     assert max(tasks.field("counts").to_pylist()) < 60_000 / 8
 
 
+def test_facts_without_a_key_are_spread_by_the_named_column(unusual_spark):
+    facts = unusual_spark.range(3_000).select(F.lit(None).cast("long").alias("key"), F.lit("same").alias("kind"), "id")
+    stored = materialize(facts)
+    joined = lookup_join(stored, unusual_spark.range(10).toDF("key"), "key", spread_by="id")
+    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
+    assert max(tasks.field("counts").to_pylist()) < 3_000 / 2
+
+
 def test_a_plate_with_many_owners_is_counted_and_not_multiplied(spark, tmp_path):
     owners = 20_000
     star = Star(spark, write_tables(tmp_path, [contract("AAA0001", cpf=str(number)) for number in range(owners)]))
