@@ -6,23 +6,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.words import CHUNK_BYTES
 from fleetlake.sources.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES),
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store a frame in the shared folder, and have Spark free the shuffle files behind it at once.
 
-    Those can be as large as the corpus, and would otherwise stay until the next garbage collection.
+    Those can be as large as the corpus, and would otherwise stay until the next garbage collection. Arrow
+    batches are cut by bytes meanwhile, since the JVM and Python each hold copies of one outside the heap.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_SETTLING}
+    for name, value in _WHILE_SETTLING.items():
+        settings.set(name, value)
     try:
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def key_hash(value: Column) -> Column:

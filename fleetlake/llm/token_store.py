@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +28,13 @@ from tokenizers import Tokenizer
 
 from fleetlake.llm.frames import document_key, readable, sample_texts, settle, totals_before
 from fleetlake.llm.shards import SHARD_BYTES, ShardWriter, locate
-from fleetlake.llm.words import CHUNK_BYTES, chunks
+from fleetlake.llm.words import CHUNK_BYTES, Words, chunks, offsets_of
 from fleetlake.session import shuffle_partitions
 from fleetlake.sources.files import Folder
 
 CACHED_WORDS = 1_300_000
 
+_BYTES = pa.large_binary()
 _CACHED_WORD_BYTES = 40
 _SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
 # Those letters or A-Z, in UTF-8, and any full stop or comma after them.
@@ -40,7 +42,48 @@ _PLAIN_WORD = re.compile(rb"((?:[A-Za-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++)([.,]?)")
 _PROBE = f"{_SMALL_LETTERS} It's  A\tTest, Café. OK\n\nof 12 34 .\r\n' s \u0301e \x0bÉté\x0c(x) ; y ".encode()
 
 
-class Encoder(dict):
+class WordCache:
+    """The ids of short words, held in flat arrays, which take a fraction of the memory of Python objects.
+
+    A hash only leads to a word, which is then compared whole. The cache starts afresh once it has ``max_words``.
+    """
+
+    def __init__(self, max_words: int = CACHED_WORDS):
+        self._max_words = max_words
+        self._clear()
+
+    def find(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; null where they are not known."""
+        if not len(self._words):
+            return pa.nulls(len(words), _BYTES)
+        places = self._places.take(np.searchsorted(self._hashes, self._hash(words)), mode="clip")
+        return pc.if_else(pc.equal(self._words.take(places), words), self._ids.take(places), None)
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember distinct words that are not known yet."""
+        if len(self._words) >= self._max_words:
+            self._clear()
+        hashes = self._hash(words)
+        kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= _CACHED_WORD_BYTES)
+        kept = kept[np.argsort(hashes[kept])]
+        before = np.searchsorted(self._hashes, hashes[kept])
+        self._hashes = np.insert(self._hashes, before, hashes[kept])
+        self._places = np.insert(self._places, before, len(self._words) + np.arange(len(kept)))
+        self._words = pa.concat_arrays([self._words, words.take(kept)], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, ids.take(kept)], pa.system_memory_pool())
+
+    def _clear(self) -> None:
+        self._hashes = self._places = np.zeros(0, np.uint32)
+        self._words = self._ids = pa.array([], _BYTES)
+
+    @staticmethod
+    def _hash(words: pa.Array) -> np.ndarray:
+        bounds = offsets_of(pc.binary_length(words).to_numpy())
+        (data,) = _joined(words, [0, len(words)])
+        return Words(data + bytes(8), bounds[:-1], bounds[1:], np.array([0, len(words)])).hashes().astype(np.uint32)
+
+
+class Encoder:
     """Turns a text into the bytes of its ids, and remembers those of the words that it has seen.
 
     Words are encoded one by one only if a probe shows that the tokenizer drops the white space
@@ -50,36 +93,47 @@ class Encoder(dict):
     """
 
     def __init__(self, definition: str, end_id: int):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
         self._end = np.array([end_id], self.id_type).tobytes()
         self._spelling = {ord(letter): self._spell(letter) for letter in _SMALL_LETTERS}
-        self._model = self._tokenizer.model
+        self._model, self._cache = self._tokenizer.model, WordCache()
+        self._marks = {mark: self._ids(mark) for mark in (b"", b".", b",")}
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        agrees = self._ids(_PROBE) == b"".join(self[word] for word in _PROBE.split())
+        agrees = self._ids(_PROBE) == b"".join(self._new_ids(_PROBE.split()))
         self._by_word = agrees and all(re.fullmatch(r"[<\[]\S*", content) for content in added)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, null being empty, and then the end id."""
-        data = (text or "").encode()
-        return (b"".join(map(self.__getitem__, data.split())) if self._by_word else self._ids(data)) + self._end
-
-    def __missing__(self, word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            ids = self._ids(word)
-        elif (letters := plain[1].lower()) != word:
-            ids = self[letters] + self[plain[2]]
-        else:
-            tokens = self._model.tokenize(word.decode().translate(self._spelling))
-            ids = np.array([token.id for token in tokens], self.id_type).tobytes()
-        if len(word) <= _CACHED_WORD_BYTES:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        return self.encode_all(pa.array([text], pa.large_string()))[0]
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """What :meth:`encode` gives for each text. Their words are looked up together, which is much faster."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if not self._by_word:
+            return [self._ids(text) + self._end for text in texts.cast(_BYTES).to_pylist()]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.cast(_BYTES).dictionary_encode()
+        ids = self._cache.find(words.dictionary)
+        if ids.null_count:
+            new = words.dictionary.filter(ids.is_null())
+            new_ids = pa.array(self._new_ids(new.to_numpy(zero_copy_only=False)), _BYTES)
+            self._cache.add(new, new_ids)
+            ids = pc.replace_with_mask(ids, ids.is_null(), new_ids)
+        return [each + self._end for each in _joined(ids.take(words.indices), split.offsets)]
+
+    def _new_ids(self, words: Sequence[bytes]) -> list[bytes]:
+        parts = [plain and (plain[1].lower(), plain[2]) for plain in map(_PLAIN_WORD.fullmatch, words)]
+        stems = list({part[0] for part in parts if part})
+        known = self._cache.find(pa.array(stems, _BYTES)).to_numpy(zero_copy_only=False)
+        ids = {stem: found or self._letter_ids(stem) for stem, found in zip(stems, known)}
+        return [ids[part[0]] + self._marks[part[1]] if part else self._ids(word) for word, part in zip(words, parts)]
+
+    def _letter_ids(self, letters: bytes) -> bytes:
+        tokens = self._model.tokenize(letters.decode().translate(self._spelling))
+        return np.array([token.id for token in tokens], self.id_type).tobytes()
 
     def _spell(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -90,6 +144,11 @@ class Encoder(dict):
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.id_type).tobytes()
 
 
+def _joined(pieces: pa.Array, offsets: Sequence[int]) -> list[bytes]:
+    """The pieces between each two neighbouring offsets, written one after another."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), pa.scalar(b"", _BYTES)).to_pylist()
+
+
 def file_order() -> list[Column]:
     """The order in which rows lie in the files that they are read from, such as that of a stored curriculum."""
     return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
@@ -125,8 +184,8 @@ class TokenStore:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         encoder = Encoder(definition, end_id)
         candidates = docs.select(document_key(), F.octet_length("text").alias("bytes"))
-        sample = sample_texts(docs, candidates, sample_rows, sample_bytes).to_pylist()
-        dictionary = _train_dictionary([encoder.encode(text) for text in sample], dictionary_bytes)
+        sample = sample_texts(docs, candidates, sample_rows, sample_bytes)
+        dictionary = _train_dictionary(encoder.encode_all(sample), dictionary_bytes)
 
         order = order or [F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text"), F.spark_partition_id()]
         ranks = {f"rank_{number}": column for number, column in enumerate(order)}
@@ -201,12 +260,15 @@ def _write(
     if "encoder" not in shared.value:
         shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
     encoder = shared.value["encoder"]
+    # The allocators still hold what this worker's earlier tasks have freed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     dictionary = zstandard.ZstdCompressionDict(shared.value["dictionary"])
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True, write_dict_id=False)
     partition, earlier = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
     with ShardWriter(folder, ".zst", shard_bytes) as writer:
         for chunk in chunks(batches):
-            documents = [encoder.encode(text) for text in chunk["text"].to_pylist()]
+            documents = encoder.encode_all(chunk["text"])
             frames = [compressor.compress(ids) for ids in documents]
             shards, offsets = zip(*map(writer.append, frames))
             counts = np.array([len(ids) for ids in documents]) // np.dtype(encoder.id_type).itemsize

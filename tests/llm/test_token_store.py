@@ -7,12 +7,14 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
 
 from fleetlake.llm import jobs
-from fleetlake.llm.token_store import Encoder, TokenStore
+from fleetlake.llm.frames import settle
+from fleetlake.llm.token_store import Encoder, TokenStore, WordCache
 from tests.compare import by_key, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_ids
 
@@ -37,6 +39,23 @@ def test_encoding_by_word_equals_encoding_whole_texts(name):
     texts += [prose(number, 5, "aeTHnßàçéñöøÿÉ.,") for number in range(2_000)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), end_id=70_000)
     assert [encoder.encode(text) for text in texts] == plain_ids(texts, name, 70_000)
+    assert encoder.encode_all(pa.array([None, *texts])[:3_000]) == plain_ids([None, *texts][:3_000], name, 70_000)
+
+
+def test_a_full_word_cache_starts_afresh_and_keeps_no_long_word():
+    cache, words = WordCache(2), pa.array([b"", b"a", b"a\0", b"b" * 41], pa.large_binary())
+    cache.add(words[:2], words[1:3])
+    assert cache.find(words).to_pylist() == [b"a", b"a\0", None, None]
+    cache.add(words[2:], words[:2])
+    assert cache.find(words).to_pylist() == [None, None, b"", None]
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    session, limit = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = session.conf.get(limit)
+    texts = session.range(0, 2_000, numPartitions=1).selectExpr("rpad(id, 10000, 'x') AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n long")
+    assert max(rows_of(settle(sizes))) < (5 << 20,) and session.conf.get(limit) == before
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
