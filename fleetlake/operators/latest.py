@@ -5,10 +5,16 @@ holds a third of the table sends one row per partition to its reducer. Null is a
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Packed texts sort as the texts themselves do: null is the lowest byte, the end of a text the next, and the
+# three lowest bytes within a text are escaped in their order.
+_NULL, _END = "chr(0)", "chr(1)"
+_ESCAPES = [(f"chr({byte})", f"chr(2) || chr({byte + 3})") for byte in (2, 1, 0)]
+
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The last row of each key when sorted by the ``order`` columns, ascending with nulls first.
@@ -16,15 +22,43 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggr
     Returns the keys, the ``order`` columns, and any ``aggregates`` over all of the key's rows.
     Since every returned column takes part in the order, the result never depends on how the input
     is arranged. It is a plain aggregation, so it works on streams too.
+
+    Neighbouring text columns cross the shuffle as one value, which spares each its offset and padding.
+    A stream keeps them apart, since they are its stored state.
     """
+    types, packed, unpacked = dict(rows.dtypes), [], []
+    for is_text, run in groupby(order, lambda name: types.get(name) == "string" and not rows.isStreaming):
+        names = list(run)
+        if is_text and len(names) > 1:
+            packed.append(_packed(names).alias(names[0]))
+            unpacked += [_unpacked(f"_row.`{names[0]}`", place).alias(name) for place, name in enumerate(names, 1)]
+        else:
+            packed += names
+            unpacked += [f"_row.{name}" for name in names]
     return (
-        rows.withColumn("_row", F.struct(*order))
+        rows.withColumn("_row", F.struct(*packed))
         .groupBy(*keys)
         .agg(F.max("_row").alias("_row"), *(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .select(*keys, "_row.*", *aggregates)
+        .select(*keys, *unpacked, *aggregates)
     )
 
 
+def _packed(names: Sequence[str]) -> Column:
+    texts = [f"`{name}`" for name in names]
+    for plain, escaped in _ESCAPES:
+        texts = [f"replace({text}, {plain}, {escaped})" for text in texts]
+    ended = ", ".join(f"coalesce({text} || {_END}, {_NULL})" for text in texts)
+    return F.expr(f"concat({ended})")
+
+
+def _unpacked(packed: str, place: int) -> Column:
+    ended = f"replace({packed}, {_NULL}, {_NULL} || {_END})"
+    text = f"nullif(substring_index(substring_index({ended}, {_END}, {place}), {_END}, -1), {_NULL})"
+    for plain, escaped in reversed(_ESCAPES):
+        text = f"replace({text}, {escaped}, {plain})"
+    return F.expr(text)
+
+
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first whole row of each key, for orders that mix ascending and descending columns."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -68,10 +68,14 @@ def _refresh_one(spark: SparkSession, name: str, bronze_dir: str, silver_dir: st
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row that counts the rows of two states of a table, and those added and removed. Repeats count."""
-    states = {"old": before, "new": after}
-    sides = (rows.select(F.struct("*").alias("row"), F.lit(1).alias(name)) for name, rows in states.items())
-    counts = union_all(sides).groupBy("row").agg(F.count("old").alias("old"), F.count("new").alias("new"))
+    """One row that counts the rows of two states of a table, and those added and removed. Repeats count.
+
+    A row is shuffled as a 128-bit digest of all its columns. Spark's hash skips nulls, so their places are hashed too.
+    """
+    states, cells = {"old": before, "new": after}, (*after.columns, *map(F.isnull, after.columns))
+    digest = {half: F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low")}
+    sides = (rows.select(*digest.values(), F.lit(1).alias(name)) for name, rows in states.items())
+    counts = union_all(sides).groupBy(*digest).agg(F.count("old").alias("old"), F.count("new").alias("new"))
     gain = F.col("new") - F.col("old")
     return counts.agg(total("old"), total("new"), total(gain, where=gain > 0), total(-gain, where=gain < 0))
 

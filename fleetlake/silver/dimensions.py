@@ -6,7 +6,7 @@ stored dimension and return its rows.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import vocabulary as V
@@ -49,10 +49,16 @@ def build_installers(installers: Installers) -> DataFrame:
     return cleaned.select(surrogate_key("nome_instalador").alias("id_instalador"), "*")
 
 
+def _source_row(order: list[str], mergeable: bool) -> tuple[list[str], list[Column]]:
+    """The raw fields to ask of the latest row, and the column that keeps them. Neither, unless ``mergeable``."""
+    fields = {f"raw_{name}": F.col(f"raw_{name}").alias(name) for name in order}
+    return (list(fields), [F.struct(*fields.values()).alias(SOURCE_ROW)]) if mergeable else ([], [])
+
+
 def build_members(contracts: Contracts, mergeable: bool = False) -> DataFrame:
     """One row per tax number, taken whole from its latest row. If ``mergeable``, it keeps its source row."""
-    source = {SOURCE_ROW: F.max(F.struct(*Contracts.order(*MEMBER_DETAILS)))} if mergeable else {}
-    return contracts.latest_by("cpf", "nome_associado", *MEMBER_DETAILS, **source).select(
+    raw_fields, source = _source_row(Contracts.order(*MEMBER_DETAILS), mergeable)
+    return contracts.latest_by("cpf", "nome_associado", *MEMBER_DETAILS, *raw_fields).select(
         surrogate_key("cpf").alias("id_associado"), "nome_associado", "cpf", *MEMBER_DETAILS, *source
     )
 
@@ -89,11 +95,11 @@ def _resolve_brands(vehicles: DataFrame, keywords: BrandKeywords) -> DataFrame:
 
 def build_devices(log: FleetLog, mergeable: bool = False) -> DataFrame:
     """One row per tracker number: its latest vendor and first load. If ``mergeable``, it keeps its source row."""
-    source = {SOURCE_ROW: F.max(F.struct(*FleetLog.order("empresa")))} if mergeable else {}
+    raw_fields, source = _source_row(FleetLog.order("empresa"), mergeable)
     return (
         log.where(is_filled("imei_aparelho"))
-        .latest_by("imei", "empresa", data_primeira_aparicao=F.min(LOAD_TIME), **source)
-        .select(surrogate_key("imei").alias("id_dispositivo"), "*")
+        .latest_by("imei", "empresa", *raw_fields, data_primeira_aparicao=F.min(LOAD_TIME))
+        .select(surrogate_key("imei").alias("id_dispositivo"), "imei", "empresa", "data_primeira_aparicao", *source)
     )
 
 

@@ -92,6 +92,21 @@ def rows_scanned(frame: DataFrame) -> int:
     return count(frame._jdf.queryExecution().executedPlan())
 
 
+def bytes_shuffled(frame: DataFrame) -> int:
+    """Run a frame, and add up the uncompressed sizes of its shuffles."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(count(node.children().apply(number)) for number in range(node.children().size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 def largest_task_share(frame: DataFrame) -> float:
     """The share of a frame's rows that its busiest task makes."""
     counts = frame.select(F.spark_partition_id(), F.hash("*")).toArrow()[0].value_counts().field("counts").to_pylist()
