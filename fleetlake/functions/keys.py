@@ -7,3 +7,8 @@ from pyspark.sql import functions as F
 def surrogate_key(*parts: Column | str) -> Column:
     """The MD5 of the parts written one after another, in lower-case hex; null if any part is null."""
     return F.md5(F.concat(*parts) if len(parts) > 1 else parts[0])
+
+
+def key_bytes(key: Column | str) -> Column:
+    """A surrogate key as its 16 bytes, the form in which to shuffle it. Its hex digits hardly compress."""
+    return F.unhex(key)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake import vocabulary as V
 from fleetlake.functions import rules
-from fleetlake.functions.keys import surrogate_key
+from fleetlake.functions.keys import key_bytes, surrogate_key
 from fleetlake.functions.measures import money_times
 from fleetlake.operators.joins import lookup_join, multiplying_join, repeat_rows
 from fleetlake.operators.reshape import labelled
@@ -64,29 +64,36 @@ def count_installations(
         only_for(F.col("uf"), "uf_entrega").alias("uf_base"),
     ).agg(F.count("*").alias("namesakes"), *(F.sum(price).alias(price) for price in PRICES))
 
-    signed = contracts.latest_by("raw_placa", "placa", *_CONTRACT_FIELDS, LOAD_TIME).withColumns(
-        {"id_veiculo": surrogate_key("placa"), "id_associado": surrogate_key("cpf")}
-    )
-    ordered = signed.join(_spelled_orders(log, columns), "id_veiculo", "left")
+    # Plates and tax numbers are far shorter than their ids, which are therefore derived after the joins.
+    signed = contracts.latest_by("raw_placa", "placa", *_CONTRACT_FIELDS, LOAD_TIME)
+    ordered = signed.join(_spelled_orders(log, columns), _vehicle_key("placa") == _vehicle_key("logged_plate"), "left")
     joined = _with_owners(ordered, vehicles, is_heavy=only_for(rules.is_heavy(), "valor_instalacao", AMOUNT))
     derived = {
-        "id_instalacao": surrogate_key("placa", "id_associado"),
+        "id_veiculo": surrogate_key("placa"),
+        "id_associado": surrogate_key("cpf"),
+        "id_instalacao": surrogate_key("placa", surrogate_key("cpf")),
         AMOUNT: money_times("valor_instalacao", "owners"),
         COPIES: F.col("owners") * F.col("namesakes"),
     }
     join = multiplying_join if any(name in columns for name in by_city) else lookup_join
-    placed = join(joined, namesakes, "nome_instalador", spread_by="id_veiculo")
+    placed = join(joined, namesakes, "nome_instalador", spread_by="placa")
     return _complete(placed).fillna({"namesakes": 1}).withColumns(derived).select(*columns, COPIES)
 
 
+def _vehicle_key(plate: str) -> Column:
+    """What contracts, orders and vehicles are all joined on, so that one shuffle serves both joins."""
+    return key_bytes(surrogate_key(plate))
+
+
 def _with_owners(contracts: DataFrame, vehicles: DataFrame, is_heavy: Column) -> DataFrame:
     """Each contract as a heavy vehicle, as another, or as both, with the ``owners`` who list its plate that way.
 
     A plate that nobody lists counts once, as not heavy.
     """
-    listings = vehicles.groupBy("id_veiculo").agg(F.count("*").alias("listed"), F.count_if(is_heavy).alias("heavy"))
+    by_vehicle = vehicles.groupBy(key_bytes("id_veiculo").alias("vehicle"))
+    listings = by_vehicle.agg(F.count("*").alias("listed"), F.count_if(is_heavy).alias("heavy"))
     by_line = {V.HEAVY: "heavy", "other": F.coalesce(F.col("listed") - F.col("heavy"), F.lit(1))}
-    joined = contracts.join(listings, "id_veiculo", "left")
+    joined = contracts.join(listings, _vehicle_key("placa") == F.col("vehicle"), "left")
     return joined.select(*contracts.columns, labelled("linha_veiculo", "owners", by_line)).where("owners > 0")
 
 
@@ -96,7 +103,7 @@ def _spelled_orders(log: FleetLog, columns: Sequence[str]) -> DataFrame:
     fields = _ORDER_FIELDS if in_detail else ("imei", "nome_instalador")
     unread = (F.lit(None).alias(name) for name in _ORDER_FIELDS if name not in fields)
     latest = log.latest_by("raw_placa", "placa", *fields)
-    return latest.select(surrogate_key("placa").alias("id_veiculo"), *fields, *unread)
+    return latest.select(F.col("placa").alias("logged_plate"), *fields, *unread)
 
 
 def build_installations(contracts: Contracts, log: FleetLog, vehicles: DataFrame, installers: DataFrame) -> DataFrame:

@@ -172,7 +172,8 @@ class Extract:
         return type(self)(table.read()) if is_fresh else None
 
     def _named(self, *names: str) -> list[Column]:
-        return [self.field(name).alias(name) for name in names]
+        # Renaming the load time to itself would keep the branches of a union from sharing their shuffles.
+        return [F.col(name) if name == LOAD_TIME else self.field(name).alias(name) for name in names]
 
 
 class Contracts(Extract):

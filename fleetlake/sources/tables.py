@@ -14,6 +14,7 @@ at a time. Columns whose names start with an underscore serve the table's upkeep
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ from fleetlake.sources.scratch import run_folder
 logger = logging.getLogger(__name__)
 
 RETIRED = "_retired"
+# Most of a table is its hex keys, which this codec halves and Spark's default leaves as they are.
+COMPRESSION = "zstd"
 
 _COMMIT = "_commit.json"
 
@@ -128,8 +131,8 @@ class Table(Versions):
 
     def _writer(self, rows: DataFrame) -> Callable[[str], None]:
         if self._partition_by:
-            return rows.hint("rebalance", *self._partition_by).write.partitionBy(self._partition_by).parquet
-        return rows.write.parquet
+            rows = rows.hint("rebalance", *self._partition_by)
+        return partial(rows.write.parquet, partitionBy=self._partition_by or None, compression=COMPRESSION)
 
     def _scan(self, folder: str, *extra: StructField) -> DataFrame:
         schema = StructType([*StructType.fromJson(self.notes["schema"]), *extra])
