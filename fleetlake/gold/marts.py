@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlake import vocabulary as V
 from fleetlake.functions import rules
 from fleetlake.functions.dates import month_label
+from fleetlake.functions.keys import key_bytes
 from fleetlake.functions.measures import money_times, rounded_mean, total
 from fleetlake.operators.joins import lookup_join
 from fleetlake.silver.facts import AMOUNT, COPIES, FACT, counted
@@ -38,19 +39,18 @@ def in_display_order(name: str, mart: DataFrame) -> DataFrame:
 def portfolio_rows(star: Star) -> DataFrame:
     """Each fact with its month, its member's state and its vehicle's line and value.
 
-    Each of a plate's facts counts once for each of its rows in the vehicle dimension. Both sides are counted
-    first and the product is carried as ``weight``, so the join does not square a much-sold plate.
+    Each of a plate's facts counts once for each of its rows in the vehicle dimension. Those are counted
+    first and the product is carried as ``weight``, so the join does not square a much-sold plate. The ids are bytes.
     """
-    columns = ("id_instalacao", "id_veiculo", "id_associado", "data_contrato", "status_contrato")
-    facts, owners = star.facts(*columns, count_owners=False), F.sum("listings").over(Window.partitionBy("id_veiculo"))
-    if COPIES not in facts.columns:
-        facts, owners = facts.groupBy(facts.columns).agg(F.count("*").alias(COPIES)), F.lit(1)
-    listings = star.vehicles.groupBy("id_veiculo", "linha_veiculo").agg(
+    ids = {name: key_bytes(name).alias(name) for name in ("id_instalacao", "id_veiculo", "id_associado")}
+    facts = star.facts(*ids, "data_contrato", "status_contrato", count_owners=False).withColumns(ids)
+    owners = F.sum("listings").over(Window.partitionBy("id_veiculo")) if COPIES in facts.columns else F.lit(1)
+    listings = star.vehicles.groupBy(ids["id_veiculo"], "linha_veiculo").agg(
         F.count("*").alias("listings"), F.sum("valor_fipe").alias("valor_fipe")
     )
-    valued = lookup_join(facts, listings.withColumn("owners", owners), "id_veiculo", spread_by="id_associado")
+    valued = lookup_join(counted(facts), listings.withColumn("owners", owners), "id_veiculo", spread_by="id_associado")
     valued = valued.withColumn(COPIES, F.col(COPIES) * F.coalesce("owners", F.lit(1)))
-    members = star.members.select("id_associado", "uf")
+    members = star.members.select(ids["id_associado"], "uf")
     return lookup_join(valued, members, "id_associado", spread_by="id_veiculo").withColumns(
         {
             "mes_referencia": month_label("data_contrato"),
